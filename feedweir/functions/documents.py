@@ -21,6 +21,15 @@ TYPE_BY_FIRST_CHARACTER = {
     "n": "null",
 }
 
+# The same by the first letters of the type that Spark gives a parsed value.
+TYPE_BY_SCHEMA_PREFIX = {
+    "ARRA": "array",
+    "OBJE": "object",
+    "STRI": "string",
+    "BOOL": "boolean",
+    "VOID": "null",
+}
+
 
 def _sealed(text: Column) -> tuple[Column, Column]:
     """Parse `[<text>,<seal>]`, where the seal is a hash of the text.
@@ -58,24 +67,20 @@ def array_length(text: Column) -> Column:
     return F.when(is_json(text), F.json_array_length(text).cast("long"))
 
 
+def _named_type(sign: Column, types: dict[str, str]) -> Column:
+    names = F.create_map(*[F.lit(text) for pair in types.items() for text in pair])
+    return F.coalesce(F.try_element_at(names, sign), F.lit("number"))
+
+
 def root_type(text: Column) -> Column:
     """'array', 'object', 'string', 'number', 'boolean' or 'null'; null if it isn't JSON."""
-    types = F.create_map(*[F.lit(s) for pair in TYPE_BY_FIRST_CHARACTER.items() for s in pair])
     first = F.substring(F.ltrim(text, F.lit(" \t\r\n")), 1, 1)
-    return F.when(is_json(text), F.coalesce(F.try_element_at(types, first), F.lit("number")))
+    return F.when(is_json(text), _named_type(first, TYPE_BY_FIRST_CHARACTER))
 
 
 def variant_type(value: Column) -> Column:
-    """The JSON type of a parsed value, named as in `root_type`."""
-    kind = F.schema_of_variant(value)
-    return (
-        F.when(kind == "STRING", "string")
-        .when(kind.startswith("OBJECT"), "object")
-        .when(kind.startswith("ARRAY"), "array")
-        .when(kind == "BOOLEAN", "boolean")
-        .when(kind == "VOID", "null")
-        .otherwise("number")
-    )
+    """The JSON type of a parsed, non-null value, named as in `root_type`."""
+    return _named_type(F.substring(F.schema_of_variant(value), 1, 4), TYPE_BY_SCHEMA_PREFIX)
 
 
 def is_empty_payload(text: Column) -> Column:

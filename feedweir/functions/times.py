@@ -20,14 +20,17 @@ EPOCH = datetime(1970, 1, 1)
 
 def utc_now() -> datetime:
     """The current time. A job takes it once and passes it on, so all its rows agree."""
-    return datetime.now(timezone.utc).replace(tzinfo=None)
+    return without_zone(datetime.now(timezone.utc))
+
+
+def without_zone(value: datetime) -> datetime:
+    """The UTC clock reading of `value`. A value without a zone is one already."""
+    return value if value.tzinfo is None else value.astimezone(timezone.utc).replace(tzinfo=None)
 
 
 def moment(value: datetime) -> Column:
     """`value` as a zone-less literal."""
-    if value.tzinfo is not None:
-        value = value.astimezone(timezone.utc).replace(tzinfo=None)
-    return F.expr(f"TIMESTAMP_NTZ '{value.isoformat(sep=' ')}'")
+    return F.expr(f"TIMESTAMP_NTZ '{without_zone(value)}'")
 
 
 def coerce_timestamp(value: Column) -> Column:

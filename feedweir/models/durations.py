@@ -42,7 +42,7 @@ def timed_runs(run_log: DataFrame) -> DataFrame:
 def fit_durations(runs: DataFrame) -> DurationModel:
     """Ordinary least squares from one pass that gathers means and covariances.
 
-    The equations are scaled and solved by pseudo-inverse, so constant or collinear work is no error.
+    The scaled equations are solved by pseudo-inverse, so constant or collinear work is no error.
     """
     names = [*WORK, SECONDS]
     means, covariances = runs.agg(

@@ -39,5 +39,5 @@ def user_activity_segments(spark: SparkSession, data_dir: str, now: datetime = N
 
 
 def title_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten topics learned from the titles, with their words and weekly share of the posts."""
+    """The topics learned from the titles, with their words and weekly share of the posts."""
     return topics.title_topics(read_table(spark, data_dir, POSTS))

@@ -35,7 +35,9 @@ def _nearest(centres: list[list[float]]) -> Column:
     return (F.array_position(listed, F.array_min(listed)) - 1).cast("int")
 
 
-def activity_segments(posts: DataFrame, now: datetime, segments: int = 5, seed: int = 0) -> DataFrame:
+def activity_segments(
+    posts: DataFrame, now: datetime, segments: int = 5, seed: int = 0
+) -> DataFrame:
     """Each user's measures and k-means `segment`, numbered from the fewest posts to the most.
 
     A user's point is the logarithm of the measures. Many users share one, so the model learns from

@@ -3,7 +3,7 @@
 A title has a handful of words, too few to mix topics. So the model is a mixture of unigrams (Nigam,
 McCallum, Thrun and Mitchell, 2000): each title has one topic, and each topic its word frequencies.
 It is learned by expectation-maximisation. In each pass the tasks weigh all titles against the
-topics, and Spark sums their expected word counts. Only the model, vocabulary by topics, is gathered.
+topics, and Spark sums their expected word counts. Only the model, words by topics, is gathered.
 """
 
 from __future__ import annotations
@@ -20,9 +20,7 @@ from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedweir.functions.text import words
-from feedweir.functions.times import week_of
-from feedweir.operators.skew import on_all_cores
+from feedweir.reports.titles import title_words
 from feedweir.scratch import materialize
 
 # The functions that run in tasks are sent along with them, so executors don't need the package.
@@ -32,11 +30,18 @@ VOCABULARY_SIZE = 20_000
 SMOOTHING = 0.05
 LABEL_WORDS = 5
 
-# EM finds a local optimum. So each task tries a few random starts on its first titles, and the
-# passes over all titles begin from the best of them.
-TRIAL_TITLES, TRIAL_STARTS, TRIAL_STEPS = 4_000, 3, 30
+# EM finds a local optimum. So each task tries a random start on its first titles, and the passes
+# over all titles begin from the best of them.
+TRIAL_TITLES, TRIAL_STEPS = 5_000, 30
 
-# Learning stops when a pass raises the log-likelihood by less than this fraction.
+# Learning begins with more topics than expected, and merges those whose word counts have a larger
+# cosine than this. A spare topic costs little, while two themes that share one never part again.
+MAX_TOPICS, ALIKE = 24, 0.6
+
+# A topic with fewer titles than this fraction of the largest one's is given up.
+MIN_SIZE = 0.05
+
+# Learning stops when a pass changes the log-likelihood by less than this fraction.
 MAX_PASSES, TOLERANCE = 20, 1e-3
 
 # Every title counts as holding this extra word, whose expected counts are the topics' sizes.
@@ -61,6 +66,22 @@ def _weigh(titles: pa.ListArray, weights: np.ndarray) -> tuple[np.ndarray, np.nd
     return chances, counts, float((best + np.log(totals)).sum())
 
 
+def _merge_alike(counts: np.ndarray) -> np.ndarray:
+    """Add up the two most similar topics for as long as they are `ALIKE`."""
+    usage = counts[:, 1:] / (np.linalg.norm(counts[:, 1:], axis=1, keepdims=True) + SMOOTHING)
+    cosines = np.triu(usage @ usage.T, 1)
+    if cosines.max() <= ALIKE:
+        return counts
+    pair = list(np.unravel_index(cosines.argmax(), cosines.shape))
+    return _merge_alike(np.vstack([np.delete(counts, pair, axis=0), counts[pair].sum(axis=0)]))
+
+
+def _simplify(counts: np.ndarray) -> np.ndarray:
+    merged = _merge_alike(counts)
+    sizes = merged[:, EVERY_TITLE]
+    return merged[sizes >= MIN_SIZE * sizes.max()]
+
+
 def _encode(batches: Iterator[pa.RecordBatch], vocabulary: list[str]) -> Iterator[pa.RecordBatch]:
     """Replace the `words` of each title by their numbers. Unknown words are left out."""
     known = pa.array(["", *vocabulary])
@@ -72,7 +93,7 @@ def _encode(batches: Iterator[pa.RecordBatch], vocabulary: list[str]) -> Iterato
         yield pa.record_batch({"week_start": batch["week_start"], "words": encoded})
 
 
-def _try_starts(
+def _try_start(
     batches: Iterator[pa.RecordBatch], shape: tuple[int, int], seed: int
 ) -> Iterator[pa.RecordBatch]:
     random = np.random.default_rng([seed, TaskContext.get().partitionId()])
@@ -80,11 +101,10 @@ def _try_starts(
         return
     titles = batch["words"][:TRIAL_TITLES]
     _, _, without_topics = _weigh(titles, _log_weights(_weigh(titles, np.zeros((1, shape[1])))[1]))
-    for _ in range(TRIAL_STARTS):
-        counts = random.uniform(1, 2, shape)
-        for _ in range(TRIAL_STEPS):
-            _, counts, likelihood = _weigh(titles, _log_weights(counts))
-        yield pa.record_batch({"gain": [likelihood - without_topics], "counts": [counts.ravel()]})
+    counts = random.uniform(1, 2, shape)
+    for _ in range(TRIAL_STEPS):
+        _, counts, likelihood = _weigh(titles, _log_weights(counts))
+    yield pa.record_batch({"gain": [likelihood - without_topics], "counts": [counts.ravel()]})
 
 
 def _expect(batches: Iterator[pa.RecordBatch], weights: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -120,42 +140,38 @@ class TopicModel:
         return [" ".join(self.vocabulary[word] for word in topic) for topic in ranked]
 
 
-def title_words(posts: DataFrame) -> DataFrame:
-    """The week and the distinct `words` of each post that has a title and a time."""
-    titled = on_all_cores(posts.select("post_title", "process_ts").dropna())
-    return titled.select(
-        week_of("process_ts").alias("week_start"),
-        F.array_distinct(words(F.col("post_title"))).alias("words"),
-    )
-
-
 def common_words(titles: DataFrame, size: int = VOCABULARY_SIZE) -> list[str]:
-    usage = titles.select(F.explode("words").alias("word")).groupBy("word").count()
+    usage = titles.select(F.explode_outer("words").alias("word")).dropna().groupBy("word").count()
     return [row.word for row in usage.orderBy(F.desc("count"), "word").take(size)]
 
 
 def encode_titles(titles: DataFrame, vocabulary: list[str]) -> DataFrame:
     marked = titles.withColumn("words", F.array_insert("words", EVERY_TITLE + 1, F.lit("")))
-    return marked.mapInArrow(partial(_encode, vocabulary=vocabulary), "week_start date, words array<int>")
+    encode = partial(_encode, vocabulary=vocabulary)
+    return marked.mapInArrow(encode, "week_start date, words array<int>")
 
 
-def fit_topics(encoded: DataFrame, vocabulary: list[str], topics: int, seed: int = 0) -> TopicModel:
-    shape = (topics, len(vocabulary) + 1)
+def fit_topics(
+    encoded: DataFrame, vocabulary: list[str], max_topics: int = MAX_TOPICS, seed: int = 0
+) -> TopicModel:
+    """Learn up to `max_topics` distinct topics from all encoded titles."""
+    shape = (max_topics, len(vocabulary) + 1)
     trials = encoded.mapInArrow(
-        partial(_try_starts, shape=shape, seed=seed), "gain double, counts array<double>"
+        partial(_try_start, shape=shape, seed=seed), "gain double, counts array<double>"
     )
     start = trials.orderBy(F.desc("gain")).first()
     if start is None:
         return TopicModel(vocabulary, np.zeros(shape))
-    counts, likelihood = np.reshape(start.counts, shape), -np.inf
+    counts, likelihood = _simplify(np.reshape(start.counts, shape)), -np.inf
     for _ in range(MAX_PASSES):
         expected = encoded.mapInArrow(
             partial(_expect, weights=_log_weights(counts)), "cell long, amount double"
         )
         summed = expected.groupBy("cell").agg(F.sum("amount").alias("amount")).toArrow()
         cells = np.bincount(summed["cell"], summed["amount"], counts.size + 1)
-        counts, gain, likelihood = cells[:-1].reshape(shape), cells[-1] - likelihood, cells[-1]
-        if gain <= TOLERANCE * abs(likelihood):
+        counts = _simplify(cells[:-1].reshape(counts.shape))
+        change, likelihood = abs(cells[-1] - likelihood), cells[-1]
+        if change <= TOLERANCE * abs(likelihood):
             break
     return TopicModel(vocabulary, counts[np.argsort(-counts[:, EVERY_TITLE], kind="stable")])
 
@@ -178,9 +194,9 @@ def weekly_shares(encoded: DataFrame, model: TopicModel) -> DataFrame:
     )
 
 
-def title_topics(posts: DataFrame, topics: int = 10, seed: int = 0) -> DataFrame:
-    """Learn `topics` topics from all titles, and report their `weekly_shares`."""
+def title_topics(posts: DataFrame, max_topics: int = MAX_TOPICS, seed: int = 0) -> DataFrame:
+    """Learn the topics of all titles, and report their `weekly_shares`."""
     titles = title_words(posts)
     vocabulary = common_words(titles)
     encoded = materialize(encode_titles(titles, vocabulary))
-    return weekly_shares(encoded, fit_topics(encoded, vocabulary, topics, seed))
+    return weekly_shares(encoded, fit_topics(encoded, vocabulary, max_topics, seed))

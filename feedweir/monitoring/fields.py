@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedweir.functions.documents import parse_json_as, variant_type
+from feedweir.operators.skew import on_all_cores
 from feedweir.scratch import materialize
 
 # The fields that the extraction reads.
@@ -16,39 +17,51 @@ KNOWN_FIELDS = ("postId", "title", "user", "user.userId", "user.name", "user.cit
 # Levels of nesting that one pass opens. The feed has two.
 LEVELS_PER_PASS = 3
 
+OBJECT = "map<string,variant>"
+
 
 def _open_objects(fields: DataFrame) -> DataFrame:
-    """Follow each field that holds an unopened `object` by the fields of that object."""
-    children = F.transform(
-        F.map_entries("object"),
-        lambda entry: F.struct(
-            F.concat_ws(".", "field_path", entry.key).alias("field_path"),
-            variant_type(entry.value).alias("json_type"),
-            entry.value.try_cast("map<string,variant>").alias("object"),
-        ),
+    """Keep each field, and add the fields of the `object` that it holds, if any."""
+    itself = "array((string(NULL) AS key, CAST(NULL AS variant) AS value))"
+    entries = f"inline(concat({itself}, coalesce(map_entries(object), array())))"
+    json_type = F.when(F.col("key").isNull(), F.col("json_type")).otherwise(
+        variant_type(F.col("value"))
+    )
+    return fields.selectExpr("*", entries).select(
+        "id",
+        "insert_ts",
+        "occurrences",
+        F.expr("coalesce(field_path || '.' || key, field_path, key) AS field_path"),
+        json_type.alias("json_type"),
+        F.col("value").try_cast(OBJECT).alias("object"),
     )
-    itself = F.expr("array((field_path, json_type, CAST(NULL AS map<string,variant>) AS object))")
-    return fields.select("id", "insert_ts", F.inline(F.coalesce(F.concat(itself, children), itself)))
 
 
 def document_fields(raw: DataFrame) -> DataFrame:
-    """(id, insert_ts, field_path, json_type) of every key in the elements, at any depth.
+    """The `occurrences` of each `field_path` and `json_type` in each document, at any depth.
 
-    Arrays inside an element are not entered. Only what lies too deep for one pass is stored for
-    the next.
+    Arrays inside an element are not entered. The documents are parsed once; objects that lie too
+    deep for one pass are handed to the next as text.
     """
-    elements = parse_json_as(F.col("json_file"), "array<map<string,variant>>")
-    unopened = raw.select(
-        "id", "insert_ts", F.expr("string(NULL) AS field_path"), F.explode(elements).alias("object")
+    elements = F.explode(parse_json_as(F.col("json_file"), f"array<{OBJECT}>"))
+    fields = on_all_cores(raw).withColumn("object", elements).withColumns(
+        {"field_path": F.expr("string(NULL)"), "occurrences": F.lit(1)}
     )
     passes = []
-    while not passes or not unopened.isEmpty():
-        fields = unopened.withColumn("json_type", F.expr("string(NULL)"))
+    while not passes or not fields.isEmpty():
+        fields = fields.withColumn("json_type", F.expr("string(NULL)"))
         for _ in range(LEVELS_PER_PASS):
             fields = _open_objects(fields)
-        passes.append(fields.where("json_type IS NOT NULL").drop("object"))
-        unopened = materialize(fields.where("object IS NOT NULL"))
-    return reduce(DataFrame.union, passes)
+        counted = (
+            fields.where("json_type IS NOT NULL")
+            .withColumn("rest", F.to_json("object"))
+            .groupBy("id", "insert_ts", "field_path", "json_type", "rest")
+            .agg(F.sum("occurrences").alias("occurrences"))
+        )
+        passes.append(materialize(counted))
+        too_deep = passes[-1].where("rest IS NOT NULL")
+        fields = too_deep.withColumn("object", F.parse_json("rest").cast(OBJECT))
+    return reduce(DataFrame.union, passes).drop("rest")
 
 
 def field_profile(raw: DataFrame) -> DataFrame:
@@ -57,7 +70,7 @@ def field_profile(raw: DataFrame) -> DataFrame:
         document_fields(raw)
         .groupBy("field_path", "json_type")
         .agg(
-            F.count("*").alias("occurrences"),
+            F.sum("occurrences").alias("occurrences"),
             F.count_distinct("id").alias("documents"),
             F.min("insert_ts").alias("first_seen_ts"),
             F.max("insert_ts").alias("last_seen_ts"),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from feedweir.operators.elements import flatten_documents
 from feedweir.operators.posts import has_key, latest_titles, post_keys
 from feedweir.operators.states import in_state
-from feedweir.operators.users import user_ids
+from feedweir.operators.users import orphan_authors
 from feedweir.reports.view import dated_posts, profiles
 from feedweir.schemas import CLAIMED, DONE, FAILED, NEW, POST_KEY
 
@@ -25,7 +25,6 @@ def validate_tables(
     raw: DataFrame, staged: DataFrame, users: DataFrame, posts: DataFrame, run_log: DataFrame
 ) -> DataFrame:
     """Sizes, document states, duplicate and null keys, orphan posts and failed runs."""
-    authors = posts.where("user_id IS NOT NULL").groupBy("user_id").count()
     reports = [
         _checks(
             raw,
@@ -52,7 +51,7 @@ def validate_tables(
             posts.where(has_key()).groupBy(*POST_KEY).count(),
             duplicate_post_keys="count_if(count > 1)",
         ),
-        _checks(authors.join(user_ids(users), "user_id", "left_anti"), orphan_posts="sum(count)"),
+        _checks(orphan_authors(posts, users), orphan_posts="sum(orphan_posts)"),
         _checks(run_log, log_rows="count(*)", failed_runs=f"count_if(status = '{FAILED}')"),
     ]
     return reduce(DataFrame.union, reports)
@@ -74,6 +73,25 @@ def duplicate_user_impact(users: DataFrame, posts: DataFrame) -> DataFrame:
     )
 
 
+def city_spellings(users: DataFrame) -> DataFrame:
+    """Cities that differ from a commoner one only in case or padding, with that usual spelling.
+
+    The dashboard compares cities exactly, so each of them counts as a city of its own.
+    """
+    spellings = (
+        users.where("user_city IS NOT NULL")
+        .groupBy("user_city")
+        .agg(F.count("*").alias("user_rows"))
+        .withColumn("folded", F.lower(F.trim("user_city")))
+    )
+    usual = spellings.groupBy("folded").agg(
+        F.expr("min_by(user_city, (-user_rows, user_city)) AS usual_city"),
+        F.max("user_rows").alias("usual_rows"),
+    )
+    variants = spellings.join(usual, "folded").where("user_city <> usual_city")
+    return variants.select("user_city", "user_rows", "usual_city", "usual_rows")
+
+
 def reconcile_posts(raw: DataFrame, posts: DataFrame) -> DataFrame:
     """Posts of finished documents that are 'missing' from the table, or whose 'title_differs'."""
     delivered = latest_titles(flatten_documents(in_state(raw, DONE)))
@@ -112,6 +130,9 @@ def snapshot_changes(snapshots: DataFrame) -> DataFrame:
         copies.selectExpr("*", "lag((snapshot_ts, users)) OVER (ORDER BY snapshot_ts) AS before")
         .withColumn("kept", F.expr("if(nearest.last_seen = before.snapshot_ts, nearest.users, 0)"))
         .selectExpr(
-            "snapshot_ts", "users", "users - kept AS added", "coalesce(before.users, 0) - kept AS removed"
+            "snapshot_ts",
+            "users",
+            "users - kept AS added",
+            "coalesce(before.users, 0) - kept AS removed",
         )
     )

@@ -11,7 +11,9 @@ from feedweir.defaults import INTERVAL
 from feedweir.functions.documents import array_length
 from feedweir.functions.polls import polled_seconds
 from feedweir.functions.times import SECOND, day_of, epoch_seconds, floor_time
+from feedweir.operators.skew import salted_join
 from feedweir.operators.states import is_pending
+from feedweir.scratch import cached, materialize
 from feedweir.sources.stage import LOADED
 
 
@@ -49,6 +51,26 @@ def ingest_status(listing: DataFrame, raw: DataFrame) -> DataFrame:
     )
 
 
+def duplicate_files(files: DataFrame) -> DataFrame:
+    """The non-empty files whose content an older file has too, each with that original.
+
+    The loader goes by name, so each of them delivers its posts again. Only digests are shuffled.
+    """
+    digests = files.where("content <> ''").selectExpr(
+        "filename", "modified_ts", "unhex(sha2(content, 256)) AS digest"
+    )
+    with cached(digests):
+        originals = (
+            digests.groupBy("digest")
+            .agg(F.min(F.struct("modified_ts", "filename")).alias("first"), F.expr("count(*) AS n"))
+            .where("n > 1")
+        )
+        copies = salted_join(digests, originals, ["digest"]).where("filename <> first.filename")
+        return materialize(
+            copies.selectExpr("filename", "modified_ts", "first.filename AS original_filename")
+        )
+
+
 def describe_documents(raw: DataFrame) -> DataFrame:
     """`raw` with the number of `elements` in place of each payload; null if it is no array."""
     return raw.withColumn("elements", array_length(F.col("json_file"))).drop("json_file")

@@ -34,7 +34,7 @@ def poll_health(responses: DataFrame) -> DataFrame:
         .groupBy("url")
         .agg(
             F.count("*").alias("polls"),
-            *[F.expr(f"count_if(outcome = '{o}') AS {name}") for o, name in OUTCOME_COLUMNS.items()],
+            *[F.count_if(F.col("outcome") == o).alias(name) for o, name in OUTCOME_COLUMNS.items()],
             F.expr("max(second - previous_second) AS longest_gap_seconds"),
             F.expr("count_if(second = previous_second) AS same_second_polls"),
         )
@@ -46,8 +46,9 @@ def payload_changes(responses: DataFrame) -> DataFrame:
     body = F.col("body")
     elements = parse_json_as(body, "array<struct<postId:string>>")
     ids = F.array_distinct(F.array_compact(F.transform(elements, lambda e: whole_number(e.postId))))
+    answered = responses.where(polls.was_answered(F.col("http_status")) & ~is_empty_payload(body))
     # Exploding a list of at most one drops bodies that are no array; a filter would parse twice.
-    usable = responses.where(polls.was_answered(F.col("http_status")) & ~is_empty_payload(body)).select(
+    usable = answered.select(
         "poll_id", "url", "polled_ts", F.explode(F.array_compact(F.array(ids))).alias("ids")
     )
     return (

@@ -41,6 +41,11 @@ def ingest_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.ingest_status(loads.inventory_listing(files), raw)
 
 
+def stage_duplicate_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged files that repeat another file's content under a new name."""
+    return loads.duplicate_files(read_table(spark, data_dir, STAGE_FILES))
+
+
 def file_load_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, the time that files took from their poll to the raw table."""
     return loads.file_load_delay(read_table(spark, data_dir, RAW_DOCUMENTS))
@@ -81,6 +86,11 @@ def duplicate_user_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.duplicate_user_impact(*read_tables(spark, data_dir, USERS, POSTS))
 
 
+def city_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Other spellings of a city, which split its numbers on the dashboard."""
+    return integrity.city_spellings(read_table(spark, data_dir, USERS))
+
+
 def raw_posts_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts of finished documents that the posts table lacks or holds with another title."""
     return integrity.reconcile_posts(*read_tables(spark, data_dir, RAW_DOCUMENTS, POSTS))
@@ -101,6 +111,11 @@ def run_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.run_outcomes(read_table(spark, data_dir, RUN_LOG))
 
 
+def run_schedule_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pauses in which scheduled sync runs never started."""
+    return runs.schedule_gaps(read_table(spark, data_dir, RUN_LOG))
+
+
 def run_health_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs, failures, throughput and durations per procedure and day."""
     tables = open_tables(spark, data_dir)

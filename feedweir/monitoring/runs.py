@@ -7,9 +7,9 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedweir.defaults import SYNC_PROCEDURE
+from feedweir.defaults import INTERVAL, SYNC_PROCEDURE
 from feedweir.functions.messages import error_text, failed_message, processed_message, sql_state
-from feedweir.functions.times import HOUR, day_of, moment, seconds_between, shifted
+from feedweir.functions.times import HOUR, SECOND, day_of, moment, seconds_between, shifted
 from feedweir.operators.ordering import OrderedRows
 from feedweir.operators.states import in_state
 from feedweir.schemas import DONE, FAILED, STARTED, SUCCESS
@@ -46,6 +46,7 @@ def run_outcomes(run_log: DataFrame) -> DataFrame:
         .withColumn("end", F.when(F.col("next.status").isin(SUCCESS, FAILED), F.col("next")))
     )
     outcome = F.coalesce("end.status", F.lit(NO_END))
+    elapsed = seconds_between(F.col("run_timestamp"), F.col("end.run_timestamp"))
     message = (
         F.when(outcome == SUCCESS, processed_message(F.col("end.rows_processed")))
         .when(outcome == FAILED, failed_message(F.col("end.error_message")))
@@ -57,11 +58,29 @@ def run_outcomes(run_log: DataFrame) -> DataFrame:
         F.col("run_timestamp").alias("started_ts"),
         F.col("end.log_id").alias("end_log_id"),
         outcome.alias("outcome"),
-        seconds_between(F.col("run_timestamp"), F.col("end.run_timestamp")).alias("elapsed_seconds"),
+        elapsed.alias("elapsed_seconds"),
         message.alias("message"),
     )
 
 
+def schedule_gaps(run_log: DataFrame, interval: timedelta = INTERVAL) -> DataFrame:
+    """The pauses in which a procedure skipped at least one of its scheduled runs.
+
+    A run that never started leaves no entry, so no other report shows it.
+    """
+    starts = run_log.where(has_status(STARTED)).select("procedure_name", *LOG_ORDER)
+    step = interval // SECOND
+    return (
+        OrderedRows.of(starts, ["procedure_name"], LOG_ORDER)
+        .with_next("resumed_ts", F.col("run_timestamp"))
+        .rows()
+        .selectExpr("procedure_name", "run_timestamp AS last_start_ts", "resumed_ts")
+        .withColumn("gap_seconds", seconds_between(F.col("last_start_ts"), F.col("resumed_ts")))
+        .withColumn("missed_runs", F.expr(f"(gap_seconds - {step // 2}) div {step}"))
+        .where("missed_runs > 0")
+    )
+
+
 def run_health_daily(run_log: DataFrame, unlisted_ids: DataFrame | None = None) -> DataFrame:
     """Runs, failures, work done and durations per procedure and day.
 
@@ -171,6 +190,7 @@ def document_sync_wait(
         .with_next("run", F.when(F.col("id").isNull(), F.struct(*LOG_ORDER)))
         .rows()
         .where("id IS NOT NULL")
-        .selectExpr("id", "run_timestamp AS insert_ts", "run.log_id", "run.run_timestamp AS synced_ts")
+        .select("id", "run_timestamp", "run.log_id", "run.run_timestamp")
+        .toDF("id", "insert_ts", "log_id", "synced_ts")
     )
     return waits.withColumn("wait_seconds", seconds_between(F.col("insert_ts"), F.col("synced_ts")))

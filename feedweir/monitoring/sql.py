@@ -16,7 +16,7 @@ from feedweir.operators.sql import (
 POLL_HEALTH_SQL = f"""
 WITH polls AS (
     SELECT url, date_trunc('second', polled_ts) AS second,
-           date_diff('second', lag(second) OVER (PARTITION BY url ORDER BY polled_ts), second) AS gap,
+           date_diff('s', lag(second) OVER (PARTITION BY url ORDER BY polled_ts), second) AS gap,
            CASE WHEN http_status IS NULL THEN 1 WHEN NOT ({ANSWERED}) THEN 2
                 WHEN NOT {is_json_sql("body")} THEN 3 WHEN {IS_EMPTY} THEN 4 ELSE 5 END AS class
     FROM api_responses)
@@ -56,6 +56,13 @@ SELECT count(*) AS staged_files, count(*) FILTER (loaded) AS loaded_files,
 FROM files
 """
 
+DUPLICATE_FILES_SQL = """
+SELECT filename, modified_ts,
+       first_value(filename) OVER (PARTITION BY content ORDER BY modified_ts, filename)
+           AS original_filename
+FROM stage_files WHERE content <> '' QUALIFY filename <> original_filename
+"""
+
 LOAD_DELAY_SQL = r"""
 SELECT insert_ts::DATE AS load_day, count(*) AS files, count(*) - count(delay) AS undated_files,
        count(*) FILTER (delay > 300) AS late_files, avg(delay) AS mean_delay_seconds,
@@ -155,6 +162,14 @@ FROM (SELECT user_id, count(*) AS user_rows, count(DISTINCT [user_name, user_cit
       FROM feed_users u GROUP BY user_id HAVING count(user_id) > 1)
 """
 
+CITY_SPELLINGS_SQL = """
+SELECT user_city, user_rows, first_value(user_city) OVER city AS usual_city,
+       first_value(user_rows) OVER city AS usual_rows
+FROM (SELECT user_city, count(*) AS user_rows FROM feed_users GROUP BY user_city)
+WINDOW city AS (PARTITION BY lower(trim(user_city, ' ')) ORDER BY user_rows DESC, user_city)
+QUALIFY user_city <> usual_city
+"""
+
 RECONCILIATION_SQL = f"""
 WITH {elements_sql("sync_ind = 'Y'")},
 latest AS (
@@ -169,7 +184,7 @@ HAVING count(sl_no) FILTER (post_title IS NOT DISTINCT FROM raw_title) = 0
 
 SNAPSHOT_CHANGES_SQL = """
 WITH copies AS (
-    SELECT snapshot_ts, list_distinct(list(user_id)) AS ids FROM user_snapshots GROUP BY snapshot_ts),
+    SELECT snapshot_ts, list_distinct(list(user_id)) AS ids FROM user_snapshots GROUP BY ALL),
 pairs AS (SELECT *, lag(ids, 1, []) OVER (ORDER BY snapshot_ts) AS before FROM copies)
 SELECT snapshot_ts, len(ids) AS users, len(ids) - len(list_intersect(ids, before)) AS added,
        len(before) - len(list_intersect(ids, before)) AS removed
@@ -195,6 +210,16 @@ FROM log s LEFT JOIN log e
 WHERE s.status = 'STARTED'
 """
 
+SCHEDULE_GAPS_SQL = """
+SELECT *, date_diff('second', last_start_ts, resumed_ts) AS gap_seconds,
+       floor(gap_seconds / 300 + 0.5)::BIGINT - 1 AS missed_runs
+FROM (SELECT procedure_name, run_timestamp AS last_start_ts,
+             lead(run_timestamp) OVER (PARTITION BY procedure_name ORDER BY run_timestamp)
+                 AS resumed_ts
+      FROM run_log WHERE status = 'STARTED')
+WHERE missed_runs > 0
+"""
+
 RUN_HEALTH_SQL = """
 SELECT procedure_name, run_timestamp::DATE AS run_day,
        count(*) FILTER (status = 'STARTED') AS started, count(*) FILTER (ok) AS succeeded,

@@ -19,7 +19,7 @@ def component_roots(edges: DataFrame, left: str, right: str) -> DataFrame:
 
     The root is the smallest node of the component. Roots and lone nodes have no row.
     """
-    oriented = edges.select(F.greatest(left, right).alias("high"), F.least(left, right).alias("low"))
+    oriented = edges.select(F.greatest(left, right), F.least(left, right)).toDF("high", "low")
     links = materialize(oriented.where("high > low").distinct())
     while not _are_stars(links):
         links = materialize(_small_star(materialize(_large_star(links))))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedweir.functions.documents import parse_json_as, whole_number
+from feedweir.operators.skew import on_all_cores
 from feedweir.schemas import STAGED_POSTS
 
 # The fields that are read from an element. Keys are case-sensitive and others are ignored. Ids
@@ -18,13 +19,13 @@ BAD_ID_REASONS = ("bad_post_id", "bad_user_id")
 
 
 def flatten_documents(documents: DataFrame) -> DataFrame:
-    """One row per element of each raw document that is a JSON array. There is no shuffle.
+    """One row per element of each raw document that is a JSON array.
 
     A row has the columns of the staging table, with the document's `id` as `delivery_id` and its
-    `insert_ts` as `delivered_ts`, and also `filename`, the parsed `element` and `reason`. The
-    reason says why the element lacks two good ids, and is null if it has them.
+    `insert_ts` as `delivered_ts`, and also its `filename`. An element that lacks two good ids has
+    the `reason` for that, and its JSON text in `element`; for the others both are null.
     """
-    typed = F.transform(
+    parsed = F.transform(
         parse_json_as(F.col("json_file"), "array<variant>"),
         lambda element, pos: F.struct(
             pos.alias("pos"),
@@ -32,13 +33,14 @@ def flatten_documents(documents: DataFrame) -> DataFrame:
             element.try_cast(ELEMENT_FIELDS).alias("fields"),
         ),
     )
-    elements = documents.select("id", "filename", "insert_ts", F.inline(typed)).withColumns(
+    untyped = on_all_cores(documents).select("id", "filename", "insert_ts", F.inline(parsed))
+    elements = untyped.withColumns(
         {
             "post_id": whole_number(F.col("fields.postId")),
             "user_id": whole_number(F.col("fields.user.userId")),
         }
     )
-    return elements.selectExpr(
+    judged = elements.selectExpr(
         "post_id",
         "fields.title AS post_title",
         "user_id",
@@ -56,12 +58,13 @@ def flatten_documents(documents: DataFrame) -> DataFrame:
                 WHEN user_id IS NULL THEN 'missing_user_id'
            END AS reason""",
     )
+    return judged.withColumn("element", F.expr("if(reason IS NULL, NULL, to_json(element))"))
 
 
 def is_rejected(require_keys: bool) -> Column:
     """True for an element with an unreadable id or, if keys are required, a missing one."""
     reason = F.col("reason")
-    return reason.isNotNull() if require_keys else reason.isNotNull() & reason.isin(*BAD_ID_REASONS)
+    return reason.isNotNull() if require_keys else reason.isin(*BAD_ID_REASONS).eqNullSafe(True)
 
 
 def staging_rows(elements: DataFrame, require_keys: bool = False) -> DataFrame:
@@ -72,5 +75,5 @@ def staging_rows(elements: DataFrame, require_keys: bool = False) -> DataFrame:
 def quarantine_rows(elements: DataFrame, require_keys: bool = False) -> DataFrame:
     """The elements that `staging_rows` leaves out, as JSON text with their origin and reason."""
     return elements.where(is_rejected(require_keys)).selectExpr(
-        "delivery_id AS raw_id", "pos", "filename", "reason", "to_json(element) AS element"
+        "delivery_id AS raw_id", "pos", "filename", "reason", "element"
     )

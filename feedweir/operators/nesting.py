@@ -2,44 +2,45 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedweir.operators.skew import hot_key_filter, on_all_cores
+
 # One staging row as an element of the feed.
 ELEMENT = """named_struct(
     'postId', post_id,
     'title', post_title,
     'user', named_struct('userId', user_id, 'name', user_name, 'city', user_city))"""
 
-# Positions per part. A longer delivery is put together by several tasks.
+# A very long delivery is put together by several tasks, from parts of this many positions.
 PART_ELEMENTS = 10_000
 
 
-def _joined_in_order(place: str, text: str) -> str:
-    return f"array_join(sort_array(collect_list(struct({place}, {text}))).{text}, ',')"
-
-
-def document_parts(staged: DataFrame, part_elements: int = PART_ELEMENTS) -> DataFrame:
-    """(delivery_id, part, elements, items): each range of positions as comma-separated JSON."""
-    items = (
-        staged.drop("delivered_ts")
-        .distinct()
-        .withColumn("item", F.to_json(F.expr(ELEMENT), {"ignoreNullFields": "false"}))
-    )
-    return items.groupBy("delivery_id", F.expr(f"pos div {part_elements} AS part")).agg(
-        F.count("*").alias("elements"), F.expr(_joined_in_order("pos", "item")).alias("items")
+def _joined_in_order(pieces: DataFrame, *keys: Column | str) -> DataFrame:
+    """Join each group's distinct pieces of `text` with commas, in the order of their `place`."""
+    gathered = F.expr("sort_array(collect_set(struct(place, elements, text))) AS pieces")
+    return (
+        pieces.groupBy(*keys)
+        .agg(gathered)
+        .withColumn("elements", F.expr("aggregate(pieces.elements, 0L, (sum, n) -> sum + n)"))
+        .withColumn("text", F.expr("array_join(pieces.text, ',')"))
     )
 
 
 def nest_documents(staged: DataFrame, part_elements: int = PART_ELEMENTS) -> DataFrame:
     """One JSON array per delivery, with its rows in order. Repeated rows count once.
 
-    A document is one value, so it must fit into memory. Sorting and writing its elements is
-    spread over tasks, and only finished parts meet in the last step.
+    A document is one value, so it must fit into memory. But if a delivery is hot, sorting and
+    joining its elements is spread over tasks, and only finished parts meet in the last step.
     """
-    document = f"concat('[', {_joined_in_order('part', 'items')}, ']') AS document"
-    return (
-        document_parts(staged, part_elements)
-        .groupBy("delivery_id")
-        .agg(F.sum("elements").alias("elements"), F.expr(document))
+    text = F.to_json(F.expr(ELEMENT), {"ignoreNullFields": "false"})
+    pieces = on_all_cores(staged).withColumns(
+        {"place": F.col("pos"), "elements": F.lit(1), "text": text}
+    )
+    if hot_key_filter(staged, ["delivery_id"]) is not None:
+        part = F.expr(f"pos div {part_elements} AS place")
+        pieces = _joined_in_order(pieces, "delivery_id", part)
+    return _joined_in_order(pieces, "delivery_id").selectExpr(
+        "delivery_id", "elements", "concat('[', text, ']') AS document"
     )

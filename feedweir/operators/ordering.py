@@ -143,6 +143,21 @@ class OrderedRows:
             merge=lambda own, carried: own + carried,
         )
 
+    def with_running_max(self, name: str, value: Column) -> OrderedRows:
+        """Add the largest `value` up to and including each row."""
+
+        def largest(window: WindowSpec, last: int) -> Column:
+            return F.max(name).over(window.rowsBetween(Window.unboundedPreceding, last))
+
+        return self._with_column(
+            name,
+            value,
+            within=lambda window: largest(window, Window.currentRow),
+            summary=F.max(name),
+            across=lambda window: largest(window, -1),
+            merge=F.greatest,
+        )
+
     def with_stretches(self, columns: Sequence[str]) -> OrderedRows:
         """Number the stretches of consecutive rows that agree in `columns`.
 
@@ -190,7 +205,7 @@ class OrderedRows:
             carried = valued.groupBy(*part).agg(summary.alias(name)).select(*part, owed)
             sliced = (
                 valued.withColumn(name, within(Window.partitionBy(*part).orderBy("_place")))
-                .join(carried, part)
+                .join(carried, part, "left")
                 .withColumn(name, merge(F.col(name), F.col("_carried")))
                 .select(*valued.columns)
             )

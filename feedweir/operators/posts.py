@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedweir.operators.elements import BAD_ID_REASONS
-from feedweir.operators.ordering import last_rows
-from feedweir.operators.skew import fits_broadcast, salted_join
+from feedweir.operators.ordering import last_rows, number_rows
+from feedweir.operators.skew import anti_join, fits_broadcast, salted_join
 from feedweir.schemas import ARRIVAL_ORDER, ELEMENT_VALUES, POST_KEY
 
 BAD_ID = "bad_id"
@@ -55,6 +55,12 @@ def unmatched(source: DataFrame, stored: DataFrame) -> DataFrame:
     return salted_join(source, post_keys(stored), POST_KEY, "left_anti")
 
 
+def number_new_keys(posts: DataFrame, staged: DataFrame) -> DataFrame:
+    """The complete keys that `posts` lacks, with the `sl_no` values that follow its highest."""
+    new = anti_join(post_keys(staged), post_keys(posts), POST_KEY)
+    return number_rows(new, POST_KEY, "sl_no", after=posts.agg(F.max("sl_no")).first()[0] or 0)
+
+
 def merge_actions(posts: DataFrame, staged: DataFrame) -> DataFrame:
     """What a merge would do with each key: 'update', 'insert' or 'keep', with the rows behind it.
 
@@ -122,9 +128,9 @@ def document_faults(staged: DataFrame, quarantined: DataFrame, posts: DataFrame)
         .groupBy(*POST_KEY)
         .count()
         .where("count > 1")
-        .join(post_keys(posts), POST_KEY, "left_semi")
+        .join(post_keys(posts), POST_KEY)
     )
-    rivals = salted_join(staged.select(*POST_KEY, *ARRIVAL_ORDER), contested, POST_KEY, "left_semi")
+    rivals = salted_join(staged.select(*POST_KEY, *ARRIVAL_ORDER), contested, POST_KEY)
     return (
         unreadable.select(F.col("raw_id").alias("id"), F.lit(BAD_ID).alias("reason"))
         .union(rivals.select("delivery_id", F.lit(CONFLICT)))

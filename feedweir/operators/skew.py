@@ -28,7 +28,10 @@ ROW_BYTES = 64
 BROADCAST_ROWS = 2_000_000
 
 # With less input per core than this, a scan has too few row groups to keep all cores busy.
-SPLIT_BYTES = 16 << 20
+SPLIT_BYTES = 8 << 20
+
+# Less input than this is not worth a task.
+MIN_TASK_BYTES = 128 << 10
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -61,24 +64,34 @@ def hot_key_filter(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     return digest.isin([row.digest for row in heaviest]) if heaviest else None
 
 
+def anti_join(rows: DataFrame, distinct_keys: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The `rows` whose key is not among `distinct_keys`, for `rows` that come from an aggregation.
+
+    Spark may move a true anti join to before that aggregation, where a hot key still has all its
+    rows. It leaves an outer join where it is.
+    """
+    marked = distinct_keys.select(*keys, F.lit(True).alias("_matched"))
+    return rows.join(marked, list(keys), "left").where("_matched IS NULL").select(*rows.columns)
+
+
 def salted_join(
     many: DataFrame, few: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Equi-join in which a hot key of `many` is spread over all tasks.
+    """An inner, left or left_anti equi-join in which a hot key of `many` is spread over all tasks.
 
     The rows of `few` that have such a key are repeated for each task. The salt is a hash of the
     whole row, so a task that is run again sends its rows to the same place; `many` should thus
     hold a column that tells its rows apart.
     """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"a {how} join would return the repeated rows")
-    hot = hot_key_filter(many, keys)
-    if hot is None:
-        return many.join(few, list(keys), how)
-    salts = F.when(hot, 4 * shuffle_partitions(many.sparkSession)).otherwise(1)
-    spread = many.withColumn("_salt", F.pmod(F.hash(*many.columns), salts))
-    repeated = few.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread.join(repeated, [*keys, "_salt"], how).drop("_salt")
+    if how not in ("inner", "left", "left_anti"):
+        raise ValueError(f"a {how} join can't be salted")
+    if (hot := hot_key_filter(many, keys)) is not None:
+        salts = F.when(hot, 4 * shuffle_partitions(many.sparkSession)).otherwise(1)
+        many = many.withColumn("_salt", F.pmod(F.hash(*many.columns), salts))
+        few = few.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        keys = [*keys, "_salt"]
+    joined = anti_join(many, few, keys) if how == "left_anti" else many.join(few, list(keys), how)
+    return joined.drop("_salt")
 
 
 def fits_broadcast(row_count: int | None) -> bool:
@@ -88,5 +101,6 @@ def fits_broadcast(row_count: int | None) -> bool:
 
 def on_all_cores(rows: DataFrame) -> DataFrame:
     """Deal out an input that is too small to be split by itself, before costly work per row."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if estimated_bytes(rows) < cores * SPLIT_BYTES else rows
+    cores, size = rows.sparkSession.sparkContext.defaultParallelism, estimated_bytes(rows)
+    tasks = min(cores, size // MIN_TASK_BYTES)
+    return rows.repartition(tasks) if tasks > 1 and size < cores * SPLIT_BYTES else rows

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedweir.operators.ordering import first_rows
-from feedweir.operators.skew import salted_join
+from feedweir.operators.skew import anti_join, salted_join
 from feedweir.schemas import ARRIVAL_ORDER, USER_VALUES
 
 
@@ -44,15 +44,20 @@ def unseen_users(candidates: DataFrame, users: DataFrame) -> DataFrame:
     )
 
 
+def not_stored(per_user: DataFrame, users: DataFrame) -> DataFrame:
+    """Of rows with distinct ids, those whose id no users row has. Stored null ids don't matter."""
+    return anti_join(per_user, user_ids(users), ["user_id"])
+
+
+def orphan_authors(posts: DataFrame, users: DataFrame) -> DataFrame:
+    """The authors who have no users row, each with the number of their `orphan_posts`."""
+    authored = posts.dropna(subset="user_id")
+    return not_stored(authored.groupBy("user_id").agg(F.count("*").alias("orphan_posts")), users)
+
+
 def missing_authors(posts: DataFrame, users: DataFrame, staged: DataFrame) -> DataFrame:
-    """Authors who have posts but no users row, with the profile that the staging rows give."""
-    orphans = (
-        posts.dropna(subset="user_id")
-        .groupBy("user_id")
-        .agg(F.count("*").alias("orphan_posts"))
-        .join(user_ids(users), "user_id", "left_anti")
-    )
+    """The `orphan_authors`, with the first profile that the staging rows give for each."""
     found = first_seen_users(staged).withColumn("found", F.lit(True))
-    return orphans.join(found, "user_id", "left").selectExpr(
+    return orphan_authors(posts, users).join(found, "user_id", "left").selectExpr(
         "user_id", "orphan_posts", "found IS NOT NULL AS recovered", "user_name", "user_city"
     )

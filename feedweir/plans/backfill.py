@@ -18,7 +18,7 @@ from feedweir.operators.elements import flatten_documents, quarantine_rows, stag
 from feedweir.operators.ordering import number_rows
 from feedweir.operators.posts import has_key, unmatched
 from feedweir.operators.skew import salted_join
-from feedweir.operators.users import first_seen_users, user_ids
+from feedweir.operators.users import first_seen_users, not_stored
 from feedweir.schemas import (
     ARRIVAL_ORDER,
     ELEMENT_VALUES,
@@ -30,11 +30,18 @@ from feedweir.schemas import (
     USER_VALUES,
     USERS,
 )
-from feedweir.scratch import materialize
+from feedweir.scratch import cached, materialize
 from feedweir.session import together
 from feedweir.sources.warehouse import Change, Warehouse
 
-DAILY_COUNTS = ["staged_rows", "set_aside_rows", "users_inserted", "posts_inserted", "posts_updated"]
+RUN_ORDER = ["run_ts", *ARRIVAL_ORDER]
+DAILY_COUNTS = [
+    "staged_rows",
+    "set_aside_rows",
+    "users_inserted",
+    "posts_inserted",
+    "posts_updated",
+]
 
 
 def rebuild_tables(
@@ -45,35 +52,37 @@ def rebuild_tables(
     Each document counts as taken by the first scheduled run after its load. Returns the new posts,
     each with the time of the run that inserted it as `first_run_ts`.
     """
-    run_order = ["run_ts", *ARRIVAL_ORDER]
     with warehouse.change(now) as change:
-        elements = flatten_documents(change.base.read(RAW_DOCUMENTS))
-        staged = staging_rows(elements, require_keys=True).withColumn(
-            "run_ts", next_mark(F.col("delivered_ts"), interval)
-        )
-
-        def replace_posts() -> DataFrame:
-            keys = staged.groupBy(*POST_KEY).agg(
-                F.min("run_ts").alias("first_run_ts"),
-                F.max("run_ts").alias("process_ts"),
-                F.max_by("post_title", F.struct(*run_order)).alias("post_title"),
+        with cached(flatten_documents(change.base.read(RAW_DOCUMENTS))) as elements:
+            rejected = quarantine_rows(elements, require_keys=True)
+            staged = staging_rows(elements, require_keys=True).withColumn(
+                "run_ts", next_mark(F.col("delivered_ts"), interval)
+            )
+            posts, *_ = together(
+                change.spark,
+                lambda: _rebuild_posts(change, staged),
+                lambda: change.replace(USERS, first_seen_users(staged, RUN_ORDER)),
+                lambda: change.replace(QUARANTINED_ELEMENTS, rejected),
             )
-            # Numbers are never reused, so retained history can't be mistaken for a new row's.
-            last_number = max(change.base.last_serial(POSTS) or 0, 0)
-            posts = number_rows(keys, ["first_run_ts", *POST_KEY], "sl_no", last_number)
-            change.replace(POSTS, posts)
-            return posts
-
-        posts, *_ = together(
-            change.spark,
-            replace_posts,
-            lambda: change.replace(USERS, first_seen_users(staged, run_order)),
-            lambda: change.replace(QUARANTINED_ELEMENTS, quarantine_rows(elements, True)),
-        )
     return posts.select(*POSTS.columns, "first_run_ts")
 
 
-def replay_backlog(warehouse: Warehouse, staged: DataFrame, now: datetime | None = None) -> DataFrame:
+def _rebuild_posts(change: Change, staged: DataFrame) -> DataFrame:
+    keys = staged.groupBy(*POST_KEY).agg(
+        F.min("run_ts").alias("first_run_ts"),
+        F.max("run_ts").alias("process_ts"),
+        F.max_by("post_title", F.struct(*RUN_ORDER)).alias("post_title"),
+    )
+    # Numbers are never reused, so retained history can't be mistaken for a new row's.
+    last_number = max(change.base.last_serial(POSTS) or 0, 0)
+    posts = number_rows(keys, ["first_run_ts", *POST_KEY], "sl_no", last_number)
+    change.replace(POSTS, posts)
+    return posts
+
+
+def replay_backlog(
+    warehouse: Warehouse, staged: DataFrame, now: datetime | None = None
+) -> DataFrame:
     """Apply `staged` as one run per day of `delivered_ts` would, each at the end of its day.
 
     Rows without a complete key go to the `unkeyed_posts` table. Returns one row per day with the
@@ -108,12 +117,9 @@ def replay_backlog(warehouse: Warehouse, staged: DataFrame, now: datetime | None
 def _replay_users(change: Change, keyed: DataFrame) -> DataFrame:
     """Insert the profiles that each unknown id has on its first day; return one event for each."""
     profiles = keyed.groupBy(*USER_VALUES).agg(F.min("run_day").alias("run_day"))
-    first_days = (
-        profiles.groupBy("user_id")
-        .agg(F.min("run_day").alias("run_day"))
-        .join(user_ids(change.base.read(USERS)), "user_id", "left_anti")
-    )
-    new = materialize(salted_join(profiles, first_days, ["user_id", "run_day"], "left_semi"))
+    first_days = profiles.groupBy("user_id").agg(F.min("run_day").alias("run_day"))
+    unknown = not_stored(first_days, change.base.read(USERS))
+    new = materialize(salted_join(profiles, unknown, ["user_id", "run_day"]))
     change.append(USERS, new)
     return new.selectExpr("run_day", "1 AS users_inserted")
 

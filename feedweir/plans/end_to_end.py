@@ -29,11 +29,10 @@ def run_feed(
 ) -> FeedResult:
     """Take `responses` through every stage into the warehouse at `root`, creating it if need be.
 
-    The stage is the folder `stage` under `root`. Each step skips what it has done before, so the
-    same call can follow a crash, or a success, and changes no user or post twice.
+    Each step skips what it has done before. So the same call can follow a crash, or a success, and
+    changes no user or post twice.
     """
     warehouse = Warehouse.create(responses.sparkSession, root)
-    stage_dir = warehouse.root / "stage"
-    staged_files = stage_answers(responses, stage_dir)
-    load = load_stage(warehouse, stage_dir, now)
+    staged_files = stage_answers(responses, warehouse.stage_dir)
+    load = load_stage(warehouse, warehouse.stage_dir, now)
     return FeedResult(warehouse, staged_files, load, sync_documents(warehouse, rules, now))

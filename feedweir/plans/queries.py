@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 from feedweir.defaults import INTERVAL, NOW
 from feedweir.functions.messages import processed_message
 from feedweir.operators.elements import flatten_documents, quarantine_rows, staging_rows
-from feedweir.operators.ordering import number_rows
-from feedweir.operators.posts import post_keys
+from feedweir.operators.posts import number_new_keys
 from feedweir.operators.states import claims, completions, pending
 from feedweir.plans import backfill, maintenance, publishing
 from feedweir.plans.end_to_end import run_feed
@@ -34,7 +33,6 @@ from feedweir.reports.view import user_posts
 from feedweir.schemas import (
     API_RESPONSES,
     ELEMENT_VALUES,
-    POST_KEY,
     POST_VERSIONS,
     POSTS,
     QUARANTINED_ELEMENTS,
@@ -105,7 +103,9 @@ def claim_and_complete(
     )
 
 
-def users_insert_new(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def users_insert_new(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Add the unseen users of the staging rows; return the users table with the new rows marked."""
     with branch(spark, data_dir, USERS, root=output_dir).change() as change:
         added = insert_users(change, read_table(spark, data_dir, STAGED_POSTS))
@@ -125,9 +125,7 @@ def posts_merge(
 
 def assign_serial_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number the staging rows' new post keys in key order, continuing the posts table."""
-    staged, posts = read_tables(spark, data_dir, STAGED_POSTS, POSTS)
-    new = post_keys(staged).join(post_keys(posts), POST_KEY, "left_anti")
-    return number_rows(new, POST_KEY, "sl_no", posts.agg(F.max("sl_no")).first()[0] or 0)
+    return number_new_keys(*read_tables(spark, data_dir, POSTS, STAGED_POSTS))
 
 
 def sync_pending_documents(
@@ -139,6 +137,17 @@ def sync_pending_documents(
     return warehouse.read(POSTS)
 
 
+def sync_step_counts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, now: datetime = NOW
+) -> DataFrame:
+    """Run one sync over the pending documents; return the rows that each of its steps affected."""
+    warehouse = branch(spark, data_dir, RAW_DOCUMENTS, USERS, POSTS, root=output_dir)
+    result = sync_documents(warehouse, now=now)
+    result.raise_if_failed()
+    counts = list(result.affected_rows.items())
+    return spark.createDataFrame(counts, "step string, affected_rows long")
+
+
 def sync_strict_retry(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, now: datetime = NOW
 ) -> DataFrame:
@@ -174,7 +183,9 @@ def success_log_entries(
     )
 
 
-def rebuild_from_raw(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def rebuild_from_raw(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Rebuild users and posts from all raw documents; return the posts with their first run."""
     return backfill.rebuild_tables(branch(spark, data_dir, RAW_DOCUMENTS, root=output_dir))
 

@@ -64,6 +64,19 @@ WITH {PENDING_ELEMENTS},
 batch AS (SELECT *, raw_id AS delivery_id FROM elements WHERE NOT has_bad_id), {MERGE}
 """
 
+STEP_COUNTS_SQL = f"""
+WITH {PENDING_ELEMENTS},
+batch AS (SELECT DISTINCT {FIVE_VALUES} FROM elements WHERE NOT has_bad_id)
+SELECT 'claimed' AS step, count(*) AS affected_rows FROM raw_documents WHERE sync_ind IN ('N', 'P')
+UNION ALL SELECT 'staged', count(*) FROM elements WHERE NOT has_bad_id
+UNION ALL SELECT 'quarantined', count(*) FROM elements WHERE has_bad_id
+UNION ALL SELECT 'users_inserted', count(DISTINCT (user_id, user_name, user_city)) FROM batch
+          WHERE user_id NOT IN (SELECT user_id FROM feed_users)
+UNION ALL SELECT 'posts_updated', count(*) FROM feed_posts SEMI JOIN batch USING (post_id, user_id)
+UNION ALL SELECT 'posts_inserted', count(*) FROM batch ANTI JOIN feed_posts USING (post_id, user_id)
+UNION ALL SELECT 'completed', count(*) FROM raw_documents WHERE sync_ind IN ('N', 'P')
+"""
+
 SERIAL_NUMBERS_SQL = f"""
 SELECT post_id, user_id, {LAST_SERIAL} + row_number() OVER (ORDER BY post_id, user_id) AS sl_no
 FROM (SELECT post_id, user_id FROM staged_posts WHERE post_id IS NOT NULL AND user_id IS NOT NULL

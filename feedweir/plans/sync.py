@@ -28,6 +28,7 @@ from feedweir.schemas import (
     DOCUMENT_FAULTS,
     DONE,
     FAILED,
+    NEW,
     POSTS,
     QUARANTINED_DOCUMENTS,
     QUARANTINED_ELEMENTS,
@@ -37,6 +38,7 @@ from feedweir.schemas import (
     STARTED,
     SUCCESS,
 )
+from feedweir.scratch import cached
 from feedweir.session import together
 from feedweir.sources.warehouse import Change, Snapshot, Warehouse, Written
 
@@ -50,6 +52,17 @@ FAULTS = {
 }
 UNKNOWN_STATE = "XX000"
 
+# The steps whose affected rows a run counts.
+COUNTED_STEPS = (
+    "claimed",
+    "staged",
+    "quarantined",
+    "users_inserted",
+    "posts_updated",
+    "posts_inserted",
+    "completed",
+)
+
 
 @dataclass(frozen=True)
 class SyncRules:
@@ -108,7 +121,7 @@ class SyncRun:
     ) -> None:
         self.warehouse, self.rules, self.procedure = warehouse, rules, procedure
         self.started = now or utc_now()
-        self.affected_rows = {"claimed": 0}
+        self.affected_rows = dict.fromkeys(COUNTED_STEPS, 0)
         self._began = time.monotonic()
         self._change: Change
         self._documents: DataFrame
@@ -131,12 +144,14 @@ class SyncRun:
     def stage(self) -> None:
         """Flatten the claimed documents into the staging table and the quarantine."""
         change, require_keys = self._change, self.rules.require_keys
-        elements = flatten_documents(self._documents)
-        self._staged, quarantined = together(
-            change.spark,
-            lambda: change.replace(STAGED_POSTS, staging_rows(elements, require_keys)),
-            lambda: change.append(QUARANTINED_ELEMENTS, quarantine_rows(elements, require_keys)),
-        )
+        with cached(flatten_documents(self._documents)) as elements:
+            good = staging_rows(elements, require_keys)
+            bad = quarantine_rows(elements, require_keys)
+            self._staged, quarantined = together(
+                change.spark,
+                lambda: change.replace(STAGED_POSTS, good),
+                lambda: change.append(QUARANTINED_ELEMENTS, bad),
+            )
         self.affected_rows.update(staged=self._staged.count, quarantined=quarantined.count)
         if self.rules.strict:
             self._refuse_faults(quarantined.rows)
@@ -151,8 +166,9 @@ class SyncRun:
         self.affected_rows.update(posts_updated=merged.updated, posts_inserted=merged.inserted)
 
     def mark_done(self) -> None:
-        self._change.update(RAW_DOCUMENTS, marks(self._claimed.rows, DONE))
-        self._change.counters[SETTLED_THROUGH] = self._claimed.last
+        done = self._change.update(RAW_DOCUMENTS, marks(self._claimed.rows, DONE))
+        self._change.counters[SETTLED_THROUGH] = done.last
+        self.affected_rows["completed"] = done.count
 
     def succeed(self) -> SyncResult:
         """Log the success, and make it visible together with all that the run wrote."""
@@ -197,7 +213,7 @@ def sync_documents(
     run = SyncRun(warehouse, rules, now, procedure)
     try:
         if not run.claim(through_id):
-            return SyncResult(STARTED)
+            return SyncResult(STARTED, affected_rows=run.affected_rows)
         run.stage()
         together(warehouse.spark, run.write_users, run.write_posts, run.mark_done)
         return run.succeed()
@@ -205,6 +221,17 @@ def sync_documents(
         return run.fail(error)
 
 
+def requeue_documents(warehouse: Warehouse, ids: DataFrame, now: datetime | None = None) -> int:
+    """Set the documents with these `id` values back to new; return how many there are."""
+    with warehouse.change(now) as change:
+        chosen = change.base.read(RAW_DOCUMENTS).join(ids, "id", "left_semi")
+        requeued = change.update(RAW_DOCUMENTS, marks(chosen, NEW))
+        if requeued.count and (settled := change.base.counters.get(SETTLED_THROUGH)) is not None:
+            first_id = requeued.rows.agg(F.min("id")).first()[0]
+            change.counters[SETTLED_THROUGH] = min(settled, first_id - 1)
+        return requeued.count
+
+
 def set_aside_faulty_documents(warehouse: Warehouse, now: datetime | None = None) -> int:
     """Move the documents that failed the last run to the quarantine; return their number.
 

@@ -43,9 +43,9 @@ def upsert_posts(
     updated = change.update(POSTS, retitled.withColumn("process_ts", moment(change.now)))
 
     columns = [*POST_KEY, "post_title"]
-    source = variants(staged).select(*columns)
+    source = variants(staged)
     if one_per_key:
-        source = latest_titles(staged).select(*columns).unionByName(source.where(~has_key()))
-    last_number = change.base.last_serial(POSTS) or 0
-    new = number_rows(unmatched(source, updated.rows), columns, "sl_no", last_number)
-    return MergeResult(updated.count, change.append(POSTS, new).count)
+        source = latest_titles(staged).unionByName(source.where(~has_key()), True)
+    new = unmatched(source, updated.rows).select(*columns)
+    numbered = number_rows(new, columns, "sl_no", after=change.base.last_serial(POSTS) or 0)
+    return MergeResult(updated.count, change.append(POSTS, numbered).count)

@@ -119,11 +119,14 @@ def linked_accounts(posts: DataFrame) -> DataFrame:
     )
     roots = component_roots(salted_join(keys, shared, ["post_id"]), "user_id", "first_user")
     sizes = roots.groupBy("root").agg(F.expr("count(*) + 1 AS group_size"))
-    linked = salted_join(roots, sizes, ["root"]).unionByName(sizes.withColumn("node", F.col("root")))
+    members = salted_join(roots, sizes, ["root"])
+    linked = members.unionByName(sizes.withColumn("node", F.col("root")))
     return (
         user_ids(posts)
         .join(linked.withColumnRenamed("node", "user_id"), "user_id", "left")
         .selectExpr(
-            "user_id", "coalesce(root, user_id) AS group_id", "coalesce(group_size, 1) AS group_size"
+            "user_id",
+            "coalesce(root, user_id) AS group_id",
+            "coalesce(group_size, 1) AS group_size",
         )
     )

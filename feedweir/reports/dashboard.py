@@ -9,7 +9,13 @@ from feedweir.functions.times import add_micros, micros_between, quotient
 from feedweir.operators.ordering import OrderedRows, number_rows
 from feedweir.operators.skew import salted_join
 from feedweir.operators.users import user_ids
-from feedweir.reports.view import dated_posts, join_profiles, named, user_posts, with_authors
+from feedweir.reports.view import (
+    dated_posts,
+    join_profiles,
+    named,
+    untitled_user_posts,
+    with_authors,
+)
 
 BINS = 10
 PAGE_ROWS = 100
@@ -79,7 +85,7 @@ def _bin_start(bins: int) -> Column:
 def posts_over_time(users: DataFrame, posts: DataFrame, bins: int = BINS) -> DataFrame:
     """View rows per user name, in equal bins from the view's first time to its last."""
     dated = dated_posts(posts)
-    span = _user_spans(dated).join(user_ids(users), "user_id", "left_semi").agg(_span())
+    span = _user_spans(dated).join(user_ids(users), "user_id").agg(_span())
     binned = _binned(dated.withColumn("span", span.scalar()), bins)
     per_user = binned.groupBy("user_id", "bin", _bin_start(bins)).count()
     return (
@@ -91,7 +97,7 @@ def posts_over_time(users: DataFrame, posts: DataFrame, bins: int = BINS) -> Dat
 
 def user_histograms(users: DataFrame, posts: DataFrame, bins: int = BINS) -> DataFrame:
     """What `posts_over_time` gives for each name alone, for all names at once."""
-    dated = dated_posts(posts).select("user_id", "process_ts", "sl_no")
+    dated = dated_posts(posts).drop("post_title")
     members = join_profiles(_user_spans(dated), users.where("user_name IS NOT NULL"), "user_name")
     spans = members.groupBy("user_name").agg(_span())
     scales = salted_join(members.select("user_id", "user_name", "copies"), spans, ["user_name"])
@@ -107,7 +113,7 @@ def recent_posts(users: DataFrame, posts: DataFrame) -> DataFrame:
 
     Ranks are worked out on the distinct times, of which there is one per sync run.
     """
-    per_time = user_posts(users, posts).groupBy("process_ts").count()
+    per_time = untitled_user_posts(users, posts).groupBy("process_ts").count()
     ranks = (
         OrderedRows.of(per_time, [], [F.desc("process_ts")])
         .with_running_total("through", F.col("count"))
@@ -129,7 +135,7 @@ def first_page(users: DataFrame, posts: DataFrame, rows: int = PAGE_ROWS) -> Dat
     dated = dated_posts(posts)
     cutoff = (
         _user_spans(dated)
-        .join(user_ids(users), "user_id", "left_semi")
+        .join(user_ids(users), "user_id")
         .orderBy(F.desc("hi"))
         .limit(rows)
         .selectExpr(f"if(count(*) = {rows}, min(hi), min(lo))")
@@ -140,7 +146,9 @@ def first_page(users: DataFrame, posts: DataFrame, rows: int = PAGE_ROWS) -> Dat
     return candidates.orderBy(*order).limit(rows).select(position, *LISTED_COLUMNS)
 
 
-def panels(users: DataFrame, posts: DataFrame, user_name: str | None = None) -> dict[str, DataFrame]:
+def panels(
+    users: DataFrame, posts: DataFrame, user_name: str | None = None
+) -> dict[str, DataFrame]:
     """All panels by name. The headline numbers and the filter's options ignore the filter."""
     chosen = named(users, user_name)
     return {

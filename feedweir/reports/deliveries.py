@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedweir.functions.times import day_of
+from feedweir.defaults import INTERVAL
+from feedweir.functions.times import SECOND, day_of, seconds_between
 from feedweir.operators.ordering import OrderedRows, last_rows
 from feedweir.operators.posts import has_key
 from feedweir.reports.view import join_profiles
@@ -17,7 +20,7 @@ PROFILE = ["user_name", "user_city"]
 
 
 def redelivery_daily(staged: DataFrame) -> DataFrame:
-    """Each day's rows split into first deliveries, unchanged repeats, edits and rows without key."""
+    """Each day's rows as first deliveries, unchanged repeats, edits and rows without key."""
     keyed = staged.where(has_key()).select(*POST_KEY, *SENT_ORDER, "post_title")
     classified = (
         OrderedRows.of(keyed, POST_KEY, SENT_ORDER, distinct=True)
@@ -42,10 +45,36 @@ def redelivery_daily(staged: DataFrame) -> DataFrame:
     )
 
 
+def late_deliveries_daily(staged: DataFrame, interval: timedelta = INTERVAL) -> DataFrame:
+    """Per day of sending, the deliveries that were overtaken by one sent over `interval` later.
+
+    In a merge the last arrival wins, so each of their rows may have undone a newer title.
+    """
+    deliveries = staged.groupBy("delivery_id").agg(
+        F.max("delivered_ts").alias("sent_ts"), F.count("*").alias("delivered_rows")
+    )
+    timed = (
+        OrderedRows.of(deliveries, [], ["delivery_id"])
+        .with_running_max("newest_ts", F.col("sent_ts"))
+        .rows()
+        .withColumn("behind", seconds_between(F.col("sent_ts"), F.col("newest_ts")))
+    )
+    late = F.col("behind") > interval // SECOND
+    return timed.groupBy(day_of("sent_ts").alias("delivered_day")).agg(
+        F.count("*").alias("deliveries"),
+        F.count_if(late).alias("late_deliveries"),
+        F.sum(F.when(late, F.col("delivered_rows")).otherwise(0)).alias("late_rows"),
+        F.max("behind").alias("max_seconds_behind"),
+    )
+
+
 def profile_drift(staged: DataFrame, users: DataFrame) -> DataFrame:
     """Stored users whose latest delivered name and city are on none of their rows."""
     latest = last_rows(staged, ["user_id"], SENT_ORDER, PROFILE).selectExpr(
-        "user_id", "user_name AS latest_name", "user_city AS latest_city", "delivered_ts AS latest_ts"
+        "user_id",
+        "user_name AS latest_name",
+        "user_city AS latest_city",
+        "delivered_ts AS latest_ts",
     )
     return (
         join_profiles(latest, users, *PROFILE)

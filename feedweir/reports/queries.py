@@ -97,6 +97,11 @@ def redelivery_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.redelivery_daily(read_table(spark, data_dir, STAGED_POSTS))
 
 
+def late_deliveries_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each day's deliveries arrived after newer ones, and how far behind."""
+    return deliveries.late_deliveries_daily(read_table(spark, data_dir, STAGED_POSTS))
+
+
 def user_profile_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored users whose name or city the feed has since changed."""
     return deliveries.profile_drift(*read_tables(spark, data_dir, STAGED_POSTS, USERS))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedweir.functions.times import moment, seconds_between, week_of
-from feedweir.reports.view import user_posts
+from feedweir.reports.view import untitled_user_posts
 
 # 2^13 HyperLogLog registers: a standard error of about 1.2%, in at most 8 KB.
 LOG_REGISTERS = 13
@@ -62,11 +62,15 @@ def heavy_posters(staged: DataFrame, share: float = 0.01) -> DataFrame:
         staged.where("user_id IS NOT NULL")
         .withColumn("merge_group", F.spark_partition_id() % MERGE_GROUPS)
         .groupBy("merge_group")
-        .agg(F.expr(f"approx_top_k_accumulate(user_id, {tracked}) AS summary"), F.count("*").alias("n"))
+        .agg(
+            F.expr(f"approx_top_k_accumulate(user_id, {tracked}) AS summary"),
+            F.count("*").alias("total_rows"),
+        )
     )
     # Grouping by a constant gives no row for no input, where a global merge would fail.
     merged = summaries.groupBy(F.lit(True)).agg(
-        F.expr(f"approx_top_k_combine(summary, {tracked}) AS summary"), F.sum("n").alias("total_rows")
+        F.expr(f"approx_top_k_combine(summary, {tracked}) AS summary"),
+        F.sum("total_rows").alias("total_rows"),
     )
     return (
         merged.selectExpr(f"inline(approx_top_k_estimate(summary, {reported}))", "total_rows")
@@ -80,10 +84,12 @@ def post_age_by_city(users: DataFrame, posts: DataFrame, now: datetime) -> DataF
     age = seconds_between(F.col("process_ts"), moment(now))
     quantiles = F.percentile_approx(age, list(AGE_QUANTILES.values()), QUANTILE_ACCURACY)
     return (
-        user_posts(users.where("user_city IS NOT NULL"), posts)
+        untitled_user_posts(users.where("user_city IS NOT NULL"), posts)
         .groupBy("user_city")
         .agg(F.count("*").alias("view_rows"), quantiles.alias("ages"))
         .selectExpr(
-            "user_city", "view_rows", *[f"ages[{i}] AS {name}" for i, name in enumerate(AGE_QUANTILES)]
+            "user_city",
+            "view_rows",
+            *[f"ages[{place}] AS {name}" for place, name in enumerate(AGE_QUANTILES)],
         )
     )

@@ -178,6 +178,17 @@ SELECT delivered_day, count(*) AS deliveries, count(*) FILTER (kind = 'first') A
 FROM kinds GROUP BY delivered_day
 """
 
+LATE_DELIVERIES_SQL = """
+SELECT sent_ts::DATE AS delivered_day, count(*) AS deliveries,
+       count(*) FILTER (behind > 300) AS late_deliveries,
+       coalesce(sum(n) FILTER (behind > 300), 0)::BIGINT AS late_rows,
+       max(behind) AS max_seconds_behind
+FROM (SELECT *, date_diff('second', sent_ts, max(sent_ts) OVER (ORDER BY delivery_id)) AS behind
+      FROM (SELECT delivery_id, max(delivered_ts) AS sent_ts, count(*) AS n
+            FROM staged_posts GROUP BY delivery_id))
+GROUP BY delivered_day
+"""
+
 PROFILE_DRIFT_SQL = """
 WITH latest AS (
     SELECT user_id, user_name AS latest_name, user_city AS latest_city, delivered_ts AS latest_ts

@@ -9,22 +9,27 @@ from feedweir.functions.text import words
 from feedweir.functions.times import week_of
 from feedweir.operators.history import STATE_VALUES, all_states
 from feedweir.operators.ordering import OrderedRows, last_rows, top_rows
+from feedweir.operators.skew import on_all_cores
+
+
+def title_words(posts: DataFrame) -> DataFrame:
+    """The week and the distinct `words` of each post that has a title and a time."""
+    titled = on_all_cores(posts.select("post_title", "process_ts").dropna())
+    return titled.select(
+        week_of("process_ts").alias("week_start"),
+        F.array_distinct(words(F.col("post_title"))).alias("words"),
+    )
 
 
 def trending_words(posts: DataFrame, count: int = 10) -> DataFrame:
     """Each week's `count` words whose number of posts rose most over the week before."""
-    weekly = (
-        posts.where("process_ts IS NOT NULL")
-        .select(
-            week_of("process_ts").alias("week_start"),
-            F.explode(F.array_distinct(words(F.col("post_title")))).alias("word"),
-        )
-        .groupBy("word", "week_start")
-        .agg(F.count("*").alias("posts"))
-    )
+    # An inner explode would make Spark split each title a second time, to test for emptiness.
+    used = title_words(posts).select("week_start", F.explode_outer("words").alias("word")).dropna()
+    weekly = used.groupBy("word", "week_start").agg(F.count("*").alias("posts"))
     week_before = """sum(posts) OVER (
         PARTITION BY word ORDER BY week_start RANGE BETWEEN 7 PRECEDING AND 7 PRECEDING)"""
-    rising = weekly.withColumn("gain", F.expr(f"posts - coalesce({week_before}, 0)")).where("gain > 0")
+    gain = F.expr(f"posts - coalesce({week_before}, 0)")
+    rising = weekly.withColumn("gain", gain).where("gain > 0")
     top = top_rows(rising, ["week_start"], [F.desc("gain"), "word"], count, "trend_rank")
     return top.select("week_start", "trend_rank", "word", "posts", "gain")
 

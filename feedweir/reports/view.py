@@ -50,3 +50,8 @@ def with_authors(users: DataFrame, posts: DataFrame) -> DataFrame:
 def user_posts(users: DataFrame, posts: DataFrame) -> DataFrame:
     """The view itself. Column names may come in any case."""
     return with_authors(users, dated_posts(posts)).select(*VIEW_COLUMNS)
+
+
+def untitled_user_posts(users: DataFrame, posts: DataFrame) -> DataFrame:
+    """The view without titles, which a salted join would read even if nothing else needs them."""
+    return with_authors(users, dated_posts(posts).drop("post_title"))

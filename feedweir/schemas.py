@@ -139,3 +139,19 @@ RUN_LOG = Table(
 RUN_POST_IDS = Table("run_post_ids", schema_of(log_id=LONG, run_timestamp=TIME, post_id=LONG))
 
 CORE_TABLES = (RAW_DOCUMENTS, STAGED_POSTS, USERS, POSTS, RUN_LOG)
+
+TABLES = {
+    table.name: table
+    for table in (
+        API_RESPONSES,
+        *CORE_TABLES,
+        REJECTED_FILES,
+        QUARANTINED_ELEMENTS,
+        QUARANTINED_DOCUMENTS,
+        DOCUMENT_FAULTS,
+        UNKEYED_POSTS,
+        POST_VERSIONS,
+        USER_SNAPSHOTS,
+        RUN_POST_IDS,
+    )
+}

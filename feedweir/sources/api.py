@@ -46,7 +46,8 @@ def request_urls(
         connections=options.connections,
     )
     tasks = options.tasks or endpoints.sparkSession.sparkContext.defaultParallelism
-    return endpoints.repartition(tasks).mapInArrow(fetch, T.StructType([*endpoints.schema, *answer]))
+    schema = T.StructType([*endpoints.schema, *answer])
+    return endpoints.repartition(tasks).mapInArrow(fetch, schema)
 
 
 def json_or_empty(answers: DataFrame) -> DataFrame:

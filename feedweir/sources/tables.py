@@ -58,7 +58,9 @@ def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[Data
     return [source.read(table) for table in tables]
 
 
-def branch(spark: SparkSession, data_dir: str, *tables: Table, root: str | None = None) -> Warehouse:
+def branch(
+    spark: SparkSession, data_dir: str, *tables: Table, root: str | None = None
+) -> Warehouse:
     """A new warehouse that starts with `tables` as they are in `data_dir`, and is otherwise empty.
 
     Jobs can change it and leave `data_dir` untouched. It lies at `root`, by default in the shared

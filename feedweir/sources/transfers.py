@@ -39,7 +39,8 @@ def get(
     try:
         if urlsplit(url or "").scheme not in schemes:
             raise ValueError(f"the URL must start with one of {', '.join(schemes)}")
-        with urlopen(Request(url, headers={"Accept": "application/json"}), timeout=timeout) as reply:
+        request = Request(url, headers={"Accept": "application/json"})
+        with urlopen(request, timeout=timeout) as reply:
             body = reply.read().decode(reply.headers.get_content_charset("utf-8"))
             return reply.status or 200, None, body
     except HTTPError as error:

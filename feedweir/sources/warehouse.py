@@ -16,6 +16,7 @@ Each table has one writer at a time. Jobs that write different tables may run si
 from __future__ import annotations
 
 import json
+import re
 import threading
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
@@ -38,6 +39,9 @@ from feedweir.sources.files import Folder
 
 COMMIT_FILE = "_commits/%012d.json"
 
+# A data folder is named by the commit that its job started from, and a random part.
+DATA_FOLDER = re.compile(r"(?P<version>\d{12})-[0-9a-f]{12}")
+
 _committing = threading.Lock()
 
 
@@ -238,11 +242,12 @@ def _commit_text(at: datetime, schemas: dict, folders: dict, counters: dict) ->
 
 
 class Warehouse:
-    """The tables under one root folder."""
+    """The tables under one root folder. `stage_dir` in it is the default place of the stage."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = configure(spark)
         self.root = Folder(spark, root)
+        self.stage_dir = self.root / "stage"
         self._latest: Snapshot | None = None
 
     @classmethod
@@ -254,6 +259,7 @@ class Warehouse:
         if not warehouse.exists():
             schemas = {table.name: table.schema.simpleString() for table in tables}
             text = _commit_text(datetime.min, schemas, dict.fromkeys(schemas, []), {})
+            warehouse.root.create("stage")
             warehouse.root.write_new_text(COMMIT_FILE % 1, text)
         return warehouse
 
@@ -281,6 +287,29 @@ class Warehouse:
             early, late = (middle, late) if in_time else (early, middle)
         return Snapshot(self, early)
 
+    def expired_folders(
+        self, now: datetime | None = None, retention: timedelta = RETENTION
+    ) -> list[str]:
+        """The data folders that no read within the retention can need.
+
+        They belong to replaced tables and to jobs that died. Removing them is left to the owner.
+        """
+        now = now or utc_now()
+        oldest, latest = self.as_of(now - retention, now, retention), self.snapshot()
+        needed = {
+            folder.get("path")
+            for version in range(oldest.version, latest.version + 1)
+            for folders in Snapshot(self, version).folders.values()
+            for folder in folders
+        }
+        begun_earlier = [
+            f"{entry}/{name}"
+            for entry in latest.folders
+            for name in self.root.names_in(entry)
+            if (match := DATA_FOLDER.fullmatch(name)) and int(match["version"]) < oldest.version
+        ]
+        return [self.root / path for path in begun_earlier if path not in needed]
+
     def read(self, table: Table) -> DataFrame:
         return self.snapshot().read(table)
 

@@ -14,12 +14,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedweir.defaults import INTERVAL
 from feedweir.functions.times import SECOND, epoch_seconds, floor_time, tick_time
+from feedweir.operators.skew import anti_join
 from feedweir.reports.view import dated_posts, join_profiles
 from feedweir.schemas import INT, LONG, TEXT, TIME, Table, schema_of
 from feedweir.scratch import materialize
 from feedweir.session import together
 from feedweir.sources.warehouse import Change, Warehouse
-from feedweir.streaming.batches import Schedule, start_exactly_once, within_range_of
+from feedweir.streaming.batches import Schedule, among_values_of, start_exactly_once
 
 CITY_ACTIVITY = Table(
     "city_activity", schema_of(user_city=TEXT, users=LONG, posts=LONG, last_process_ts=TIME)
@@ -94,8 +95,8 @@ def start_delivery_windows(
 
     def apply(change: Change, batch: DataFrame) -> None:
         listed = batch.selectExpr("window", ROW_MEMBERS).where("member_id IS NOT NULL")
-        seen = change.base.read(WINDOW_MEMBERS).where(within_range_of(batch, "window"))
-        unseen = listed.distinct().join(seen, WINDOW_MEMBERS.columns, "left_anti")
+        seen = change.base.read(WINDOW_MEMBERS).where(among_values_of(batch, "window"))
+        unseen = anti_join(listed.distinct(), seen, WINDOW_MEMBERS.columns)
         new = change.append(WINDOW_MEMBERS, unseen.sortWithinPartitions("window")).rows
         increments = new.groupBy(tick_time(F.col("window"), SECOND).alias("window_start")).agg(
             *[F.expr(f"count_if(kind = '{kind}') AS {kind}") for kind in KINDS]

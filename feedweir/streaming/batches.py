@@ -1,6 +1,6 @@
 """Running a stream against the warehouse.
 
-None of the streams may drop a row for being late, so none could ever let a state store forget a key.
+No stream may drop a row for being late, so none could ever let a state store forget a key.
 Their state is kept in warehouse tables instead, where it costs no executor memory, can be queried,
 and changes in the same commit as the results.
 """
@@ -18,6 +18,8 @@ from pyspark.sql.streaming import StreamingQuery
 from feedweir.defaults import INTERVAL
 from feedweir.sources.warehouse import Change, Warehouse
 
+MAX_LISTED_VALUES = 5_000
+
 
 @dataclass(frozen=True)
 class Schedule:
@@ -72,10 +74,20 @@ def start_exactly_once(
 
 
 def within_range_of(batch: DataFrame, column: str) -> Column:
-    """True where `column` lies between its extremes in `batch`.
+    """True where the number `column` lies between its extremes in `batch`.
 
     The bounds are literals, so Parquet skips the stored rows that the batch can't concern.
     """
-    kind = batch.schema[column].dataType
-    extremes = batch.selectExpr(f"string(min({column}))", f"string(max({column}))").first()
-    return F.col(column).between(*[F.lit(bound).cast(kind) for bound in extremes])
+    return F.col(column).between(*batch.agg(F.min(column), F.max(column)).first())
+
+
+def among_values_of(batch: DataFrame, column: str) -> Column:
+    """`within_range_of`, narrowed to the batch's very values if those are few enough to list.
+
+    One late row then costs the state of its own time, and not that of all the time since.
+    """
+    distinct = batch.select(column).dropna().distinct()
+    values = [str(value) for (value,) in distinct.take(MAX_LISTED_VALUES)]
+    if 0 < len(values) < MAX_LISTED_VALUES:
+        return F.expr(f"{column} IN ({', '.join(values)})")
+    return within_range_of(batch, column)

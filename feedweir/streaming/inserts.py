@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feedweir.operators.users import first_seen_users, user_ids
+from feedweir.operators.skew import anti_join
+from feedweir.operators.users import first_seen_users, not_stored
 from feedweir.schemas import LONG, RAW_DOCUMENTS, TEXT, USERS, Table, schema_of
-from feedweir.scratch import cached
 from feedweir.sources.warehouse import Change, Warehouse
 from feedweir.streaming.batches import Schedule, start_exactly_once, within_range_of
 
@@ -28,8 +27,7 @@ def start_first_seen_users(
     """Add each unknown user of a stream of staging rows to the users table, as first seen."""
 
     def apply(change: Change, batch: DataFrame) -> None:
-        known = user_ids(change.base.read(USERS))
-        new = first_seen_users(batch).join(known, "user_id", "left_anti")
+        new = not_stored(first_seen_users(batch), change.base.read(USERS))
         arrivals = new.withColumnRenamed("delivery_id", "first_delivery_id")
         change.append(USERS, change.append(USER_ARRIVALS, arrivals).rows)
 
@@ -46,12 +44,8 @@ def start_raw_inserts(
     """
 
     def apply(change: Change, batch: DataFrame) -> None:
-        with cached(batch):
-            seen = known.select("id").union(change.base.read(RAW_INSERTS).select("id"))
-            new = batch.dropDuplicates(["id"]).join(
-                seen.where(within_range_of(batch, "id")), "id", "left_anti"
-            )
-            change.append(RAW_INSERTS, new)
-
-    identified = documents.where(F.col("id").isNotNull())
-    return start_exactly_once(identified, warehouse, "raw_inserts", apply, schedule)
+        handed_over = known.select("id").union(change.base.read(RAW_INSERTS).select("id"))
+        nearby = handed_over.where(within_range_of(batch, "id"))
+        change.append(RAW_INSERTS, anti_join(batch.dropDuplicates(["id"]), nearby, ["id"]))
+
+    return start_exactly_once(documents, warehouse, "raw_inserts", apply, schedule)

@@ -23,7 +23,9 @@ def start_polling(
     The source gives one tick per trigger. So ticks that fall into a pause are not made up for with
     a burst of requests, and a schedule that only catches up polls exactly once.
     """
+
+    def poll(tick: DataFrame, tick_number: int) -> None:
+        poll_feeds(warehouse, feeds, stage_dir, options)
+
     ticks = warehouse.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
-    return start(
-        ticks, warehouse, "polling", lambda *_: poll_feeds(warehouse, feeds, stage_dir, options), schedule
-    )
+    return start(ticks, warehouse, "polling", poll, schedule)
