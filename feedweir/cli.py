@@ -14,6 +14,7 @@ from feedweir.catalog import named_queries
 from feedweir.defaults import INTERVAL
 from feedweir.functions.times import utc_now, without_zone
 from feedweir.monitoring import integrity, loads, runs
+from feedweir.operators.history import OutsideRetention
 from feedweir.plans import backfill, maintenance, publishing
 from feedweir.plans.load import load_stage
 from feedweir.plans.polls import poll_feeds
@@ -38,7 +39,7 @@ from feedweir.sources.api import FetchOptions
 from feedweir.sources.exports import publish
 from feedweir.sources.stage import list_stage
 from feedweir.sources.tables import branch, open_tables, read_tables
-from feedweir.sources.warehouse import Warehouse
+from feedweir.sources.warehouse import ConcurrentChange, Warehouse
 from feedweir.streaming.batches import Schedule
 from feedweir.streaming.ingest import start_ingest
 from feedweir.streaming.polling import start_polling
@@ -53,7 +54,7 @@ def init(spark: SparkSession, args: Namespace) -> None:
         warehouse = Warehouse.create(spark, args.warehouse)
     else:
         source = open_tables(spark, args.tables)
-        present = [table for table in TABLES.values() if source.read_if_present(table) is not None]
+        present = [table for table in TABLES.values() if source.has(table)]
         warehouse = branch(spark, args.tables, *present, root=args.warehouse)
     print(f"Warehouse at {warehouse.root.path}")
 
@@ -122,9 +123,9 @@ def rebuild(spark: SparkSession, args: Namespace) -> None:
 
 
 def maintain(spark: SparkSession, args: Namespace) -> None:
-    """Compact users, posts and run log, copy the users to their history, and expire old history."""
+    """Compact the tables, copy the users to their history, and expire old history."""
     warehouse = Warehouse(spark, args.warehouse)
-    maintenance.compact_tables(warehouse, USERS, POSTS, RUN_LOG)
+    maintenance.compact_tables(warehouse, *TABLES.values())
     maintenance.snapshot_users(warehouse)
     maintenance.expire_history(warehouse)
     for folder in warehouse.expired_folders():
@@ -167,6 +168,11 @@ def share(spark: SparkSession, args: Namespace) -> None:
     print(f"Published {published.count()} posts")
 
 
+def changes(spark: SparkSession, args: Namespace) -> None:
+    """Publish what has changed in the raw table since this command last ran."""
+    _show(publishing.export_raw_changes(Warehouse(spark, args.warehouse), args.export), args)
+
+
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query over a warehouse or a folder of Parquet tables, which it never changes."""
     function = named_queries()[args.name]
@@ -255,6 +261,8 @@ def build_parser() -> ArgumentParser:
     command.add_argument("export", help="the folder to publish to")
     command.add_argument("--since", type=timestamp, help="the time of the reader's copy, in UTC")
 
+    add(changes, showing).add_argument("export", help="the folder to publish to")
+
     command = add(query, showing)
     command.add_argument("name", choices=named_queries(), metavar="name")
     command.add_argument("--now", type=timestamp, help="the time to take as now, in UTC")
@@ -269,4 +277,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         for name, function in named_queries().items():
             print(f"{name:26}{function.__doc__}")
         return 0
-    return args.run(get_session(), args) or 0
+    try:
+        return args.run(get_session(), args) or 0
+    except (FileNotFoundError, FileExistsError, OutsideRetention, ConcurrentChange) as error:
+        raise SystemExit(f"feedweir: {error}") from error

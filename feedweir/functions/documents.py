@@ -67,6 +67,11 @@ def array_length(text: Column) -> Column:
     return F.when(is_json(text), F.json_array_length(text).cast("long"))
 
 
+def first_character(text: Column) -> Column:
+    """The first character that is no white space."""
+    return F.regexp_substr(text, F.lit(r"\S"))
+
+
 def _named_type(sign: Column, types: dict[str, str]) -> Column:
     names = F.create_map(*[F.lit(text) for pair in types.items() for text in pair])
     return F.coalesce(F.try_element_at(names, sign), F.lit("number"))
@@ -74,8 +79,7 @@ def _named_type(sign: Column, types: dict[str, str]) -> Column:
 
 def root_type(text: Column) -> Column:
     """'array', 'object', 'string', 'number', 'boolean' or 'null'; null if it isn't JSON."""
-    first = F.substring(F.ltrim(text, F.lit(" \t\r\n")), 1, 1)
-    return F.when(is_json(text), _named_type(first, TYPE_BY_FIRST_CHARACTER))
+    return F.when(is_json(text), _named_type(first_character(text), TYPE_BY_FIRST_CHARACTER))
 
 
 def variant_type(value: Column) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from feedweir.functions.times import DAY, EPOCH, shifted, tick_number
 from feedweir.reports.view import dated_posts
-from feedweir.scratch import cached, materialize
+from feedweir.scratch import materialize
 
 PERIOD_DAYS = 28
 
@@ -49,16 +49,13 @@ def _labelled(user_days: DataFrame, day: int) -> DataFrame:
 
 def _log_odds(examples: DataFrame, period_days: int) -> Column:
     """Fit a logistic regression, and return it as an expression over the feature columns."""
-    rows = examples.select(
-        array_to_vector(F.array(*FEATURES)).alias("features"), F.expr("double(lapsed) AS label")
-    )
-    with cached(rows) as training:
-        kinds = training.selectExpr("count_if(label = 0)", "count_if(label = 1)").first()
-        if min(kinds) < MIN_EXAMPLES:
-            # Even odds after a whole idle period.
-            return F.col("idle_days") - F.log1p(F.lit(period_days))
-        learner = GeneralizedLinearRegression(family="binomial", regParam=0.01, tol=1e-3)
-        model = learner.fit(training)
+    features = array_to_vector(F.array(*FEATURES)).alias("features")
+    training = materialize(examples.select(features, F.expr("double(lapsed) AS label")))
+    kinds = training.selectExpr("count_if(label = 0)", "count_if(label = 1)").first()
+    if min(kinds) < MIN_EXAMPLES:
+        # Even odds after a whole idle period.
+        return F.col("idle_days") - F.log1p(F.lit(period_days))
+    model = GeneralizedLinearRegression(family="binomial", regParam=0.01, tol=1e-3).fit(training)
     effects = [F.col(name) * float(weight) for name, weight in zip(FEATURES, model.coefficients)]
     return sum(effects, F.lit(model.intercept))
 

@@ -119,7 +119,8 @@ def run_schedule_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_health_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs, failures, throughput and durations per procedure and day."""
     tables = open_tables(spark, data_dir)
-    return runs.run_health_daily(tables.read(RUN_LOG), tables.read_if_present(RUN_POST_IDS))
+    unlisted = tables.read(RUN_POST_IDS) if tables.has(RUN_POST_IDS) else None
+    return runs.run_health_daily(tables.read(RUN_LOG), unlisted)
 
 
 def failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,7 +136,7 @@ def failure_causes(spark: SparkSession, data_dir: str) -> DataFrame:
 def post_run_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The successful runs behind each post id, and whether the post is stored."""
     tables = open_tables(spark, data_dir)
-    unlisted = tables.read_if_present(RUN_POST_IDS)
+    unlisted = tables.read(RUN_POST_IDS) if tables.has(RUN_POST_IDS) else None
     return runs.post_run_lineage(tables.read(RUN_LOG), tables.read(POSTS), unlisted)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedweir.operators.skew import salted_join
-from feedweir.scratch import materialize
+from feedweir.scratch import stored
 
 
 def component_roots(edges: DataFrame, left: str, right: str) -> DataFrame:
@@ -20,9 +20,10 @@ def component_roots(edges: DataFrame, left: str, right: str) -> DataFrame:
     The root is the smallest node of the component. Roots and lone nodes have no row.
     """
     oriented = edges.select(F.greatest(left, right), F.least(left, right)).toDF("high", "low")
-    links = materialize(oriented.where("high > low").distinct())
+    links = stored(oriented.where("high > low").distinct(), "links")
     while not _are_stars(links):
-        links = materialize(_small_star(materialize(_large_star(links))))
+        links = stored(_large_star(links), "links")
+        links = stored(_small_star(links), "links")
     return links.selectExpr("high AS node", "low AS root")
 
 

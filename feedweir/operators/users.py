@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedweir.operators.ordering import first_rows
-from feedweir.operators.skew import anti_join, salted_join
+from feedweir.operators.skew import anti_join, fits_broadcast, salted_join
 from feedweir.schemas import ARRIVAL_ORDER, USER_VALUES
 
 
@@ -27,21 +27,24 @@ def first_seen_users(staged: DataFrame, order: Sequence[str] = tuple(ARRIVAL_ORD
     return first_rows(staged.dropna(subset="user_id"), ["user_id"], order, USER_VALUES[1:])
 
 
-def unseen_users(candidates: DataFrame, users: DataFrame) -> DataFrame:
+def unseen_users(
+    candidates: DataFrame, users: DataFrame, batch_rows: int | None = None
+) -> DataFrame:
     """The candidates whose id is `NOT IN` the stored ids, by the null rules of SQL.
 
     A null id gets into an empty table only, and once stored it blocks all additions. Spark's own
     `NOT IN` broadcasts the stored ids whatever their size, so the null rules are settled by one
-    count and the rest is an ordinary anti join.
+    count and the rest is an ordinary anti join. `batch_rows` is an upper bound on the candidates.
     """
     stored, identified = users.agg(F.count("*"), F.count("user_id")).first()
     if stored == 0:
         return candidates
     if identified < stored:
         return candidates.limit(0)
-    return salted_join(
-        candidates.dropna(subset="user_id"), user_ids(users), ["user_id"], "left_anti"
-    )
+    if fits_broadcast(batch_rows) and not fits_broadcast(stored):
+        users = users.join(F.broadcast(candidates.select("user_id")), "user_id", "left_semi")
+    with_id = candidates.dropna(subset="user_id")
+    return salted_join(with_id, user_ids(users), ["user_id"], "left_anti")
 
 
 def not_stored(per_user: DataFrame, users: DataFrame) -> DataFrame:

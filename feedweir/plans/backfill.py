@@ -53,7 +53,7 @@ def rebuild_tables(
     each with the time of the run that inserted it as `first_run_ts`.
     """
     with warehouse.change(now) as change:
-        with cached(flatten_documents(change.base.read(RAW_DOCUMENTS))) as elements:
+        with cached(flatten_documents(change.base.inserted(RAW_DOCUMENTS))) as elements:
             rejected = quarantine_rows(elements, require_keys=True)
             staged = staging_rows(elements, require_keys=True).withColumn(
                 "run_ts", next_mark(F.col("delivered_ts"), interval)
@@ -74,7 +74,7 @@ def _rebuild_posts(change: Change, staged: DataFrame) -> DataFrame:
         F.max_by("post_title", F.struct(*RUN_ORDER)).alias("post_title"),
     )
     # Numbers are never reused, so retained history can't be mistaken for a new row's.
-    last_number = max(change.base.last_serial(POSTS) or 0, 0)
+    last_number = max(change.base.last_serial(POSTS), 0)
     posts = number_rows(keys, ["first_run_ts", *POST_KEY], "sl_no", last_number)
     change.replace(POSTS, posts)
     return posts
@@ -91,12 +91,10 @@ def replay_backlog(
     dated = staged.withColumn("run_day", day_of("delivered_ts"))
     keyed = dated.where(has_key())
     with warehouse.change(now) as change:
-        users, posts, user_rows, post_rows, _ = together(
+        users, posts, _ = together(
             change.spark,
             lambda: _replay_users(change, keyed),
             lambda: _replay_posts(change, keyed),
-            change.base.read(USERS).count,
-            change.base.read(POSTS).count,
             lambda: change.append(UNKEYED_POSTS, staged.where(~has_key())),
         )
     arrivals = dated.select(
@@ -106,6 +104,7 @@ def replay_backlog(
     days = events.groupBy("run_day").agg(
         *[F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in DAILY_COUNTS]
     )
+    user_rows, post_rows = change.base.row_count(USERS), change.base.row_count(POSTS)
     # The window runs over one row per day.
     return days.selectExpr(
         "*",
@@ -133,7 +132,7 @@ def _replay_posts(change: Change, keyed: DataFrame) -> list[DataFrame]:
             F.expr("CAST(date_add(max(run_day), 1) AS timestamp_ntz) AS process_ts"),
         )
     )
-    stored = change.base.read(POSTS).select("sl_no", *POST_KEY).where(has_key())
+    stored = change.base.inserted(POSTS).select("sl_no", *POST_KEY).where(has_key())
     retitled = salted_join(stored, keys, POST_KEY).withColumnRenamed("last_title", "post_title")
     updated = change.update(POSTS, retitled).rows
 
@@ -144,7 +143,7 @@ def _replay_posts(change: Change, keyed: DataFrame) -> list[DataFrame]:
         .withColumn("post_title", F.expr("if(size(days) > 1, last_title, post_title)"))
         .select("first_day", *POST_KEY, "post_title", "process_ts", "days")
     )
-    last_number = change.base.last_serial(POSTS) or 0
+    last_number = change.base.last_serial(POSTS)
     inserted = number_rows(new, ["first_day", *POST_KEY, "post_title"], "sl_no", last_number)
     change.append(POSTS, inserted)
     return [

@@ -33,10 +33,10 @@ def _not_among(files: DataFrame, stored: DataFrame) -> DataFrame:
 def _append_documents(change: Change, files: DataFrame) -> int:
     # A later id wins a merge, so ids follow the time of the poll and not the luck of the upload.
     polled = F.coalesce(polled_seconds(F.col("filename")), epoch_seconds(F.col("modified_ts")))
-    fresh = _not_among(files, change.base.read(RAW_DOCUMENTS)).select(
+    fresh = _not_among(files, change.base.inserted(RAW_DOCUMENTS)).select(
         "filename", F.col("content").alias("json_file"), polled.alias("polled")
     )
-    last_id = change.base.last_serial(RAW_DOCUMENTS) or 0
+    last_id = change.base.last_serial(RAW_DOCUMENTS)
     numbered = number_rows(fresh, ["polled", "filename"], "id", last_id)
     return change.append(RAW_DOCUMENTS, numbered).count
 

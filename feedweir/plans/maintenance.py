@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import datetime, timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -16,10 +15,13 @@ from feedweir.scratch import materialize
 from feedweir.session import together
 from feedweir.sources.warehouse import Change, Warehouse
 
+# The posts table is rewritten once it has this many unfolded updates per row.
+UPDATES_PER_ROW = 0.2
+
 
 def _archive_post_states(change: Change) -> None:
     """Move the overwritten states to the history table, before the posts table is rewritten."""
-    if change.base.has_updates(POSTS):
+    if change.base.parts(POSTS.updates):
         change.append(POST_VERSIONS, change.base.superseded(POSTS))
 
 
@@ -68,15 +70,16 @@ def expire_history(
 
 
 def compact_tables(warehouse: Warehouse, *tables: Table, now: datetime | None = None) -> None:
-    """Rewrite each table as one folder with its updates folded in. No row changes.
+    """Merge the small folders that runs have added since the last compaction. No row changes.
 
-    Every run adds a few small folders, and reads get slower as they pile up.
+    That costs only what was added. The posts table is rewritten as a whole, with its updates
+    folded in, when they have become so many that every read pays for them.
     """
-
-    def rewrite(table: Table) -> None:
+    for table in tables:
         with warehouse.change(now) as change:
-            if table is POSTS:
+            size = change.base.row_count
+            if table is POSTS and size(POSTS.updates) > UPDATES_PER_ROW * size(POSTS):
                 _archive_post_states(change)
-            change.replace(table, change.base.read(table).hint("rebalance"))
-
-    together(warehouse.spark, *[partial(rewrite, table) for table in tables])
+                change.replace(POSTS, change.base.read(POSTS).hint("rebalance"))
+            else:
+                change.merge_new_parts(table)

@@ -66,11 +66,11 @@ def poll_feeds(
     between, the next call stages them along with its own.
     """
     with warehouse.change(now) as change:
-        last_poll = change.base.last_serial(API_RESPONSES) or 0
+        last_poll = change.base.last_serial(API_RESPONSES)
         polls = number_rows(feeds.select("url").dropna().distinct(), ["url"], "poll_id", last_poll)
         change.append(API_RESPONSES, request_urls(polls, options=options))
     with warehouse.change(now) as change:
         stored = change.base
-        unstaged = stored.read(API_RESPONSES, after=stored.counters.get(STAGED_THROUGH))
-        change.counters[STAGED_THROUGH] = stored.last_serial(API_RESPONSES) or 0
+        unstaged = stored.read(API_RESPONSES, after=stored.counter(STAGED_THROUGH))
+        change.counters[STAGED_THROUGH] = stored.last_serial(API_RESPONSES)
         return stage_answers(unstaged, stage_dir)

@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame
 
 from feedweir.operators.history import changes_since
 from feedweir.operators.nesting import nest_documents
+from feedweir.operators.states import net_changes
 from feedweir.reports.dashboard import panels
-from feedweir.schemas import POSTS
+from feedweir.schemas import POSTS, RAW_DOCUMENTS, RAW_SNAPSHOT
 from feedweir.session import together
 from feedweir.sources.exports import publish
+from feedweir.sources.warehouse import Warehouse
 
 
 def export_posts(posts: DataFrame, export_dir: str) -> DataFrame:
@@ -27,6 +29,15 @@ def export_post_changes(
     return publish(changes_since(versions, posts, since), export_dir)
 
 
+def export_raw_changes(warehouse: Warehouse, export_dir: str) -> DataFrame:
+    """Publish the raw table's net changes since the last call, and only then note them as seen."""
+    with warehouse.change() as change:
+        raw = change.base.read(RAW_DOCUMENTS)
+        published = publish(net_changes(change.base.read(RAW_SNAPSHOT), raw), export_dir)
+        change.replace(RAW_SNAPSHOT, raw)
+        return published
+
+
 def export_documents(staged: DataFrame, export_dir: str) -> DataFrame:
     """Publish staging rows as documents of the feed's shape, one per delivery."""
     return publish(nest_documents(staged), export_dir)

@@ -158,12 +158,13 @@ def sync_strict_retry(
         result = sync_documents(warehouse, SyncRules(strict=True), now + (number - 1) * INTERVAL)
         if not isinstance(result.error, FaultyDocuments):
             result.raise_if_failed()
-        return warehouse.read(USERS).agg(
+        tables = warehouse.snapshot()
+        return tables.read(USERS).agg(
             F.lit(number).alias("run_no"),
             F.lit(result.status).alias("status"),
             F.lit(result.documents).cast("long").alias("rows_processed"),
             F.count("*").alias("user_rows"),
-            warehouse.read(POSTS).agg(F.count("*")).scalar().alias("post_rows"),
+            tables.inserted(POSTS).agg(F.count("*")).scalar().alias("post_rows"),
         )
 
     first = run(1)

@@ -19,7 +19,7 @@ MAX_LISTED_IDS = 10_000_000
 
 
 def _entry(change: Change, procedure: str, at: datetime, **values: object) -> DataFrame:
-    log_id = (change.base.last_serial(RUN_LOG) or 0) + 1
+    log_id = change.base.last_serial(RUN_LOG) + 1
     given = {"log_id": log_id, "procedure_name": procedure, **values}
     columns = {"run_timestamp": moment(at), **{name: F.lit(v) for name, v in given.items()}}
     return change.spark.range(0, 1, numPartitions=1).withColumns(columns)
@@ -84,7 +84,7 @@ def log_backlog_runs(
         F.count("*").alias("staged_rows"),
         F.lit(procedure).alias("procedure_name"),
     )
-    last_id = change.base.last_serial(RUN_LOG) or 0
+    last_id = change.base.last_serial(RUN_LOG)
     return _append_successes(change, number_rows(runs, ["run_timestamp"], "log_id", last_id), rows)
 
 

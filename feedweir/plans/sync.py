@@ -105,7 +105,7 @@ class FaultyDocuments(ValueError):
 
 def pending_documents(tables: Snapshot, through_id: int | None = None) -> DataFrame:
     """The raw documents that a run would take: all pending ones, or those up to an id."""
-    waiting = pending(tables.read(RAW_DOCUMENTS, after=tables.counters.get(SETTLED_THROUGH)))
+    waiting = pending(tables.read(RAW_DOCUMENTS, after=tables.counter(SETTLED_THROUGH)))
     return waiting if through_id is None else waiting.where(F.col("id") <= through_id)
 
 
@@ -157,7 +157,8 @@ class SyncRun:
             self._refuse_faults(quarantined.rows)
 
     def write_users(self) -> None:
-        inserted = insert_users(self._change, self._staged.rows, self.rules.one_per_key)
+        staged = self._staged
+        inserted = insert_users(self._change, staged.rows, self.rules.one_per_key, staged.count)
         self.affected_rows["users_inserted"] = inserted.count
 
     def write_posts(self) -> None:
@@ -189,7 +190,7 @@ class SyncRun:
 
     def _refuse_faults(self, quarantined: DataFrame) -> None:
         with self.warehouse.change(self.started) as change:
-            found = document_faults(self._staged.rows, quarantined, change.base.read(POSTS))
+            found = document_faults(self._staged.rows, quarantined, change.base.inserted(POSTS))
             faults = change.replace(DOCUMENT_FAULTS, found)
         if faults.count:
             first = faults.rows.orderBy("reason", "id").first()
@@ -224,11 +225,10 @@ def sync_documents(
 def requeue_documents(warehouse: Warehouse, ids: DataFrame, now: datetime | None = None) -> int:
     """Set the documents with these `id` values back to new; return how many there are."""
     with warehouse.change(now) as change:
-        chosen = change.base.read(RAW_DOCUMENTS).join(ids, "id", "left_semi")
+        chosen = change.base.inserted(RAW_DOCUMENTS).join(ids, "id", "left_semi")
         requeued = change.update(RAW_DOCUMENTS, marks(chosen, NEW))
-        if requeued.count and (settled := change.base.counters.get(SETTLED_THROUGH)) is not None:
-            first_id = requeued.rows.agg(F.min("id")).first()[0]
-            change.counters[SETTLED_THROUGH] = min(settled, first_id - 1)
+        if requeued.count and (settled := change.base.counter(SETTLED_THROUGH)) is not None:
+            change.counters[SETTLED_THROUGH] = min(settled, requeued.first - 1)
         return requeued.count
 
 

@@ -1,4 +1,7 @@
-"""Applying one batch of staging rows to the stored users and posts."""
+"""Applying one batch of staging rows to the stored users and posts.
+
+`batch_rows` is the size of the batch, if known. A small batch is joined without shuffling a table.
+"""
 
 from __future__ import annotations
 
@@ -20,14 +23,16 @@ class MergeResult:
     inserted: int
 
 
-def insert_users(change: Change, staged: DataFrame, one_per_key: bool = False) -> Written:
+def insert_users(
+    change: Change, staged: DataFrame, one_per_key: bool = False, batch_rows: int | None = None
+) -> Written:
     """Append the users whose id isn't stored. Known users are never updated.
 
     A new id gets a row for each name and city that it comes with or, if `one_per_key`, only for
     the first.
     """
     candidates = first_seen_users(staged) if one_per_key else distinct_users(staged)
-    return change.append(USERS, unseen_users(candidates, change.base.read(USERS)))
+    return change.append(USERS, unseen_users(candidates, change.base.read(USERS), batch_rows))
 
 
 def upsert_posts(
@@ -39,7 +44,7 @@ def upsert_posts(
     New rows are numbered in key order, so a replay hands out the same numbers. Only changed rows
     are written, and the stored table is read once: what was not updated is what must be inserted.
     """
-    retitled = retitled_posts(change.base.read(POSTS), staged, batch_rows)
+    retitled = retitled_posts(change.base.inserted(POSTS), staged, batch_rows)
     updated = change.update(POSTS, retitled.withColumn("process_ts", moment(change.now)))
 
     columns = [*POST_KEY, "post_title"]
@@ -47,5 +52,5 @@ def upsert_posts(
     if one_per_key:
         source = latest_titles(staged).unionByName(source.where(~has_key()), True)
     new = unmatched(source, updated.rows).select(*columns)
-    numbered = number_rows(new, columns, "sl_no", after=change.base.last_serial(POSTS) or 0)
+    numbered = number_rows(new, columns, "sl_no", after=change.base.last_serial(POSTS))
     return MergeResult(updated.count, change.append(POSTS, numbered).count)

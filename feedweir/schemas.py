@@ -40,6 +40,17 @@ class Table:
     def columns(self) -> list[str]:
         return self.schema.fieldNames()
 
+    @property
+    def updates(self) -> Table:
+        """The table of this table's updates. For each row, the highest `revision` counts."""
+        fields = [self.schema[name] for name in (self.serial, *self.mutable)]
+        schema = T.StructType(fields).add("revision", LONG)
+        return Table(f"{self.name}.updates", schema, self.serial)
+
+    @property
+    def with_updates(self) -> list[Table]:
+        return [self, self.updates] if self.mutable else [self]
+
 
 def schema_of(**columns: T.DataType) -> T.StructType:
     """A schema of nullable columns, in the order given."""
@@ -145,6 +156,7 @@ TABLES = {
     for table in (
         API_RESPONSES,
         *CORE_TABLES,
+        RAW_SNAPSHOT,
         REJECTED_FILES,
         QUARANTINED_ELEMENTS,
         QUARANTINED_DOCUMENTS,

@@ -37,6 +37,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame, label: str) -> DataFrame:
+    """Like `materialize`, but as Parquet, so that the optimizer learns the true size.
+
+    A checkpoint inherits its plan's estimate, which in a loop of joins is squared at every pass.
+    """
+    spark = rows.sparkSession
+    folder = new_folder(spark, label)
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors for the length of a block that reads them several times."""

@@ -50,8 +50,8 @@ class Folder:
         finally:
             stream.close()
 
-    def write_new_text(self, name: str, text: str) -> None:
-        """Create a file that readers see whole or not at all. An existing one is an error."""
+    def write_new_text(self, name: str, text: str) -> bool:
+        """Create a file that readers see whole or not at all; False if it exists already."""
         target = self._path_of(self / name)
         draft = self._path_of(target.getParent(), f"_draft-{uuid.uuid4().hex}")
         stream = self._fs.create(draft, False)
@@ -59,6 +59,9 @@ class Folder:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        if self._fs.exists(target) or not self._fs.rename(draft, target):
-            self._fs.delete(draft, False)
-            raise FileExistsError(self / name)
+        if not self.has(name) and self._fs.rename(draft, target):
+            return True
+        self._fs.delete(draft, False)
+        if not self.has(name):
+            raise OSError(f"could not create {self / name}")
+        return False

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from feedweir.functions.documents import is_json
+from feedweir.functions.documents import first_character, is_json
 from feedweir.functions.times import as_utc
 from feedweir.session import configure
 from feedweir.sources import transfers
@@ -88,7 +88,7 @@ def with_outcome(files: DataFrame) -> DataFrame:
     content = F.col("content")
     outcome = (
         F.when(~(F.is_valid_utf8(content) & is_json(content)), MALFORMED)
-        .when(F.ltrim(content, F.lit(" \t\r\n")).startswith("["), LOADED)
+        .when(first_character(content) == "[", LOADED)
         .otherwise(NOT_ARRAY)
     )
     return files.withColumn("outcome", outcome)

@@ -2,50 +2,63 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from feedweir.schemas import POST_VERSIONS, POSTS, Table
+from feedweir.schemas import POST_VERSIONS, POSTS, STAGE_FILES, Table
 from feedweir.scratch import new_folder
-from feedweir.session import configure
+from feedweir.session import together
 from feedweir.sources.files import Folder
-from feedweir.sources.warehouse import COMMIT_FILE, Snapshot, Warehouse
+from feedweir.sources.snapshot import Snapshot
+from feedweir.sources.stage import read_stage
+from feedweir.sources.warehouse import Warehouse
 
 
 class ParquetTables:
     """A folder with one Parquet file or folder per table, read with the declared schemas."""
 
     def __init__(self, spark: SparkSession, folder: Folder) -> None:
-        self.spark, self.folder = configure(spark), folder
+        self.spark, self.folder = spark, folder
+
+    def has(self, table: Table) -> bool:
+        return self.folder.has(f"{table.name}.parquet")
 
-    def path(self, table: Table) -> str:
+    def origin(self, table: Table) -> str:
         return self.folder / f"{table.name}.parquet"
 
     def read(self, table: Table) -> DataFrame:
-        return self.spark.read.schema(table.schema).parquet(self.path(table))
-
-    def read_if_present(self, table: Table) -> DataFrame | None:
-        return self.read(table) if self.folder.has(f"{table.name}.parquet") else None
+        return self.spark.read.schema(table.schema).parquet(self.origin(table))
 
 
 class WarehouseTables:
-    """A warehouse's latest commit. Its post history includes the states not archived yet."""
+    """A warehouse's latest commit.
+
+    Its `stage_files` are those on its stage, and its `post_versions` include the states that have
+    not been archived yet.
+    """
+
+    def __init__(self, warehouse: Warehouse) -> None:
+        self.snapshot, self.stage_dir = warehouse.snapshot(), warehouse.stage_dir
 
-    def __init__(self, snapshot: Snapshot) -> None:
-        self.snapshot = snapshot
+    def has(self, table: Table) -> bool:
+        return bool(self.snapshot.parts(table))
+
+    def origin(self, table: Table) -> Snapshot:
+        return self.snapshot
 
     def read(self, table: Table) -> DataFrame:
+        if table is STAGE_FILES:
+            return read_stage(self.snapshot.spark, self.stage_dir).select(*table.columns)
         rows = self.snapshot.read(table)
         return rows.unionByName(self.snapshot.superseded(POSTS)) if table is POST_VERSIONS else rows
 
-    def read_if_present(self, table: Table) -> DataFrame | None:
-        return self.read(table) if self.snapshot.has(table) else None
-
 
 def open_tables(spark: SparkSession, data_dir: str) -> ParquetTables | WarehouseTables:
-    folder = Folder(spark, data_dir)
-    if folder.has(COMMIT_FILE % 1):
-        return WarehouseTables(Warehouse(spark, data_dir).snapshot())
-    return ParquetTables(spark, folder)
+    warehouse = Warehouse(spark, data_dir)
+    if warehouse.exists():
+        return WarehouseTables(warehouse)
+    return ParquetTables(spark, warehouse.root)
 
 
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
@@ -63,15 +76,12 @@ def branch(
 ) -> Warehouse:
     """A new warehouse that starts with `tables` as they are in `data_dir`, and is otherwise empty.
 
-    Jobs can change it and leave `data_dir` untouched. It lies at `root`, by default in the shared
-    folder. Plain Parquet tables are used where they lie.
+    No row is copied, and jobs that change the branch leave `data_dir` untouched. It lies at `root`,
+    by default in the shared folder.
     """
     source = open_tables(spark, data_dir)
     warehouse = Warehouse.create(spark, root or new_folder(spark, "warehouse"))
-    with warehouse.change() as change:
-        for table in tables:
-            if isinstance(source, ParquetTables):
-                change.attach(table, source.path(table))
-            else:
-                change.replace(table, source.read(table))
+    if tables:
+        with warehouse.change() as change:
+            together(spark, *[partial(change.attach, t, source.origin(t)) for t in tables])
     return warehouse

@@ -15,32 +15,30 @@ Each table has one writer at a time. Jobs that write different tables may run si
 
 from __future__ import annotations
 
-import json
 import re
 import threading
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from bisect import bisect_right
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedweir.defaults import RETENTION
 from feedweir.functions.times import moment, utc_now
 from feedweir.operators.history import check_retained
-from feedweir.operators.ordering import last_rows
-from feedweir.schemas import CORE_TABLES, INT, NEW, Table
+from feedweir.schemas import CORE_TABLES, NEW, Table
 from feedweir.session import configure
 from feedweir.sources.files import Folder
+from feedweir.sources.snapshot import COMMIT_FILE, Commit, Part, Snapshot, scan
 
-COMMIT_FILE = "_commits/%012d.json"
-
-# A data folder is named by the commit that its job started from, and a random part.
-DATA_FOLDER = re.compile(r"(?P<version>\d{12})-[0-9a-f]{12}")
+# A part is named by the version that its job started from, and a random suffix.
+PART_NAME = re.compile(r"(?P<version>\d{12})-[0-9a-f]{12}")
 
 _committing = threading.Lock()
 
@@ -49,115 +47,47 @@ class ConcurrentChange(RuntimeError):
     """Another job changed a table while this one was writing it."""
 
 
-def conform(
-    rows: DataFrame, table: Table, now: datetime | None = None, keep: Sequence[str] = ()
-) -> DataFrame:
+def conform(rows: DataFrame, table: Table, now: datetime, keep: Sequence[str] = ()) -> DataFrame:
     """`rows` with the columns and types of `table`, and of their other columns those in `keep`.
 
-    A column that is left out takes its default: 'N' for a document's state, the current time for
-    the table's clock, else null. A null that is given stays null.
+    A column that is left out takes its default: 'N' for a document's state, `now` for the table's
+    clock, else null. A null that is given stays null.
     """
-    defaults = {"sync_ind": F.lit(NEW), table.clock: moment(now or utc_now())}
+    defaults = {"sync_ind": F.lit(NEW), table.clock: moment(now)}
     absent = set(table.columns) - {name.lower() for name in rows.columns}
     filled = rows.withColumns({name: defaults.get(name, F.lit(None)) for name in absent})
     typed = [f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in table.schema]
     return filled.selectExpr(*typed, *keep)
 
 
-def _updates_of(table: Table) -> str:
-    return f"{table.name}.updates"
-
-
-def _scan(spark: SparkSession, schema: T.StructType, paths: list[str]) -> DataFrame:
-    if paths:
-        return spark.read.schema(schema).parquet(*paths)
-    return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
+def _extent(table: Table) -> list[Column]:
+    """The aggregates that give a part's `count` and its `first` and `last` serial numbers."""
+    serial = table.serial or "bigint(NULL)"
+    totals = ["count(1) AS count", f"min({serial}) AS first", f"max({serial}) AS last"]
+    return [F.expr(total) for total in totals]
 
 
 @dataclass
 class Written:
-    """The rows that one step of a change wrote: their `count` and their `last` serial number."""
+    """The rows that one step of a change wrote, with their `count` and range of serial numbers."""
 
     spark: SparkSession
     schema: T.StructType
     path: str
     count: int
+    first: int | None
     last: int | None
 
     @cached_property
     def rows(self) -> DataFrame:
-        return _scan(self.spark, self.schema, [self.path] if self.count else [])
-
-
-class Snapshot:
-    """The tables as one commit left them."""
-
-    def __init__(self, warehouse: Warehouse, version: int) -> None:
-        self.spark, self.root, self.version = warehouse.spark, warehouse.root, version
-        commit = json.loads(self.root.read_text(COMMIT_FILE % version))
-        self.committed_at = datetime.fromisoformat(commit["committed_at"])
-        self.schemas: dict[str, str] = commit["schemas"]
-        self.folders: dict[str, list[dict]] = commit["folders"]
-        self.counters: dict[str, int] = commit["counters"]
-
-    def has(self, table: Table) -> bool:
-        return table.name in self.folders
-
-    def has_updates(self, table: Table) -> bool:
-        return bool(self.folders.get(_updates_of(table)))
-
-    def read(self, table: Table, after: int | None = None) -> DataFrame:
-        """The rows of `table`, or those with a serial number above `after`.
-
-        Folders that hold no such number aren't even listed.
-        """
-        rows = self._inserts(table, after)
-        update_folders = len(self._paths(_updates_of(table), after))
-        if not update_folders:
-            return rows
-        updates = self._updates(table, after)
-        if update_folders > 1:
-            updates = last_rows(updates, [table.serial], ["revision"], table.mutable)
-        latest = updates.select(table.serial, F.struct(*table.mutable).alias("_new"))
-        applied = {name: F.expr(f"if(_new IS NULL, {name}, _new.{name})") for name in table.mutable}
-        return rows.join(latest, table.serial, "left").withColumns(applied).select(*table.columns)
-
-    def superseded(self, table: Table) -> DataFrame:
-        """The row states that updates have overwritten since `table` was last rewritten."""
-        inserts, updates = self._inserts(table), self._updates(table)
-        newest = updates.groupBy(table.serial).agg(F.max("revision").alias("newest"))
-        first_states = inserts.join(newest, table.serial)
-        later_states = first_states.drop(*table.mutable).join(updates, table.serial)
-        overwritten = later_states.where("revision < newest").drop("revision")
-        return first_states.unionByName(overwritten).select(*table.columns)
-
-    def last_serial(self, table: Table) -> int | None:
-        """The highest serial number that `table` has handed out, if any."""
-        if table.name in self.counters or not self.folders.get(table.name):
-            return self.counters.get(table.name)
-        return self._inserts(table).agg(F.max(table.serial)).first()[0]
-
-    def _paths(self, entry: str, after: int | None) -> list[str]:
-        return [
-            folder.get("external") or self.root / folder["path"]
-            for folder in self.folders.get(entry, [])
-            if after is None or folder.get("last") is None or folder["last"] > after
-        ]
-
-    def _inserts(self, table: Table, after: int | None = None) -> DataFrame:
-        rows = _scan(self.spark, table.schema, self._paths(table.name, after))
-        return rows if after is None else rows.where(F.col(table.serial) > after)
-
-    def _updates(self, table: Table, after: int | None = None) -> DataFrame:
-        fields = [table.schema[name] for name in (table.serial, *table.mutable)]
-        schema = T.StructType(fields).add("revision", INT)
-        return self._inserts(Table(_updates_of(table), schema, table.serial), after)
+        return scan(self.spark, self.schema, [self.path] if self.count else [])
 
 
 class Change:
     """Writes to several tables that become visible together, on `commit`.
 
-    `base` holds the tables as they were when the change began.
+    `base` holds the tables as they were when the change began. Entries put into `counters` are
+    committed too.
     """
 
     def __init__(self, warehouse: Warehouse, now: datetime | None = None) -> None:
@@ -165,7 +95,7 @@ class Change:
         self.base = warehouse.snapshot()
         self.now = now or utc_now()
         self.counters: dict[str, int] = {}
-        self._folders: dict[str, list[dict]] = {}
+        self._parts: dict[str, list[Part]] = {}
         self._schemas: dict[str, str] = {}
         self._began = utc_now()
 
@@ -174,71 +104,94 @@ class Change:
 
         Further columns named in `keep` come back in the result, but are no part of the table.
         """
-        return self._write(table, table.name, conform(rows, table, self.now, keep))
+        highest = next((part.last for part in reversed(self._parts_of(table))), None)
+        written = self._write(table, conform(rows, table, self.now, keep))
+        if None not in (highest, written.first) and written.first <= highest:
+            raise ValueError(f"new rows of {table.name} need a {table.serial} above {highest}")
+        self._count_up_to(table.name, written.last)
+        return written
 
     def update(self, table: Table, rows: DataFrame) -> Written:
         """Set the mutable columns of the rows with these serial numbers, each given once."""
         if missing := {table.serial, *table.mutable} - set(rows.columns):
             raise ValueError(f"an update of {table.name} needs the columns {missing}")
-        revision = F.lit(len(self._list(_updates_of(table))))
-        return self._write(table, _updates_of(table), rows.withColumn("revision", revision))
+        updates = table.updates
+        revision = self.counters.get(updates.name, self.base.counter(updates.name) or 0) + 1
+        self.counters[updates.name] = revision
+        others = [name for name in rows.columns if name not in updates.columns]
+        revised = rows.withColumn("revision", F.lit(revision))
+        return self._write(updates, conform(revised, updates, self.now, others))
 
     def clear(self, table: Table) -> None:
         """Empty `table`. Its files stay, for readers of earlier commits."""
-        self._folders[table.name] = []
-        if table.mutable:
-            self._folders[_updates_of(table)] = []
+        for stored in table.with_updates:
+            self._parts_of(stored).clear()
 
     def replace(self, table: Table, rows: DataFrame, keep: Sequence[str] = ()) -> Written:
         self.clear(table)
         return self.append(table, rows, keep)
 
-    def attach(self, table: Table, path: str) -> None:
-        """Start `table` from existing Parquet data, which is neither copied nor ever changed."""
-        if self._list(table.name) or table.name in self.base.counters:
-            raise ValueError(f"{table.name} has been written to already")
-        self._list(table.name).append({"external": Folder(self.spark, path).path})
+    def merge_new_parts(self, table: Table) -> None:
+        """Rewrite the parts that were added since the last merge as one. No row changes."""
+        for stored in table.with_updates:
+            parts = self.base.parts(stored)
+            new = [self.base.path(part) for part in parts if not part.merged]
+            if len(new) > 1:
+                self._parts_of(stored)[:] = [part for part in parts if part.merged]
+                self._write(stored, scan(self.spark, stored.schema, new).hint("rebalance"), True)
+
+    def attach(self, table: Table, source: str | Snapshot) -> None:
+        """Start `table` from a Parquet path or another warehouse. Nothing is copied or changed."""
+        if self._parts_of(table):
+            raise FileExistsError(f"{table.name} has rows already")
+        if isinstance(source, Snapshot):
+            for stored in table.with_updates:
+                parts = [part._replace(path=source.path(part)) for part in source.parts(stored)]
+                self._parts_of(stored).extend(parts)
+                self._count_up_to(stored.name, source.counter(stored.name))
+            return
+        count, _, last = scan(self.spark, table.schema, [source]).agg(*_extent(table)).first()
+        if count:
+            self._parts_of(table).append(Part(Folder(self.spark, source).path, count, last, True))
+            self._count_up_to(table.name, last)
 
     def commit(self) -> None:
-        root = self.warehouse.root
+        """Make the change visible, on top of what other jobs have done to other tables."""
         with _committing:
-            while True:
-                latest = self.warehouse.snapshot()
-                for entry in self._folders:
-                    if latest.folders.get(entry) != self.base.folders.get(entry):
-                        raise ConcurrentChange(f"{entry} changed since version {self.base.version}")
-                text = _commit_text(
-                    max(self.now + (utc_now() - self._began), latest.committed_at),
-                    latest.schemas | self._schemas,
-                    latest.folders | self._folders,
-                    latest.counters | self.counters,
-                )
-                try:
-                    return root.write_new_text(COMMIT_FILE % (latest.version + 1), text)
-                except FileExistsError:
-                    if not root.has(COMMIT_FILE % (latest.version + 1)):
-                        raise
-
-    def _list(self, entry: str) -> list[dict]:
-        return self._folders.setdefault(entry, list(self.base.folders.get(entry, [])))
-
-    def _write(self, table: Table, entry: str, rows: DataFrame) -> Written:
-        name = f"{entry}/{self.base.version:012d}-{uuid.uuid4().hex[:12]}"
-        path, seen = self.warehouse.root / name, Observation()
-        highest = F.expr(f"max({table.serial or 'CAST(NULL AS bigint)'}) AS last")
-        rows.observe(seen, F.expr("count(1) AS count"), highest).write.parquet(path)
-        count, last = seen.get["count"], seen.get["last"]
+            while not self._commit_after(self.warehouse.snapshot()):
+                pass
+
+    def _commit_after(self, latest: Snapshot) -> bool:
+        """False if another process has taken the next version meanwhile."""
+        before = latest.commit
+        for name in self._parts:
+            if before.parts.get(name, []) != self.base.commit.parts.get(name, []):
+                raise ConcurrentChange(f"{name} has changed since version {self.base.version}")
+        after = Commit(
+            max(self.now + (utc_now() - self._began), before.time),
+            before.schemas | self._schemas,
+            before.parts | self._parts,
+            before.counters | self.counters,
+        )
+        return latest.root.write_new_text(COMMIT_FILE % (latest.version + 1), after.to_json())
+
+    def _parts_of(self, table: Table) -> list[Part]:
         self._schemas[table.name] = table.schema.simpleString()
-        self._list(entry).extend([{"path": name, "last": last}] if count else [])
-        if last is not None and entry == table.name:
-            known = (self.base.counters | self.counters).get(table.name, last)
-            self.counters[table.name] = max(known, last)
-        return Written(self.spark, rows.schema, path, count, last)
+        return self._parts.setdefault(table.name, self.base.parts(table))
 
+    def _count_up_to(self, name: str, value: int | None) -> None:
+        known = (value, self.counters.get(name), self.base.counter(name))
+        if value is not None:
+            self.counters[name] = max(number for number in known if number is not None)
 
-def _commit_text(at: datetime, schemas: dict, folders: dict, counters: dict) -> str:
-    commit = {"schemas": schemas, "folders": folders, "counters": counters}
-    return json.dumps({"committed_at": at.isoformat(), **commit})
+    def _write(self, table: Table, rows: DataFrame, merged: bool = False) -> Written:
+        name = f"{table.name}/{self.base.version:012d}-{uuid.uuid4().hex[:12]}"
+        path, extent = self.warehouse.root / name, Observation()
+        rows.observe(extent, *_extent(table)).write.parquet(path)
+        written = Written(self.spark, rows.schema, path, **extent.get)
+        if written.count:
+            self._parts_of(table).append(Part(name, written.count, written.last, merged))
+        return written
 
 
 class Warehouse:
@@ -251,16 +204,13 @@ class Warehouse:
         self._latest: Snapshot | None = None
 
     @classmethod
-    def create(
-        cls, spark: SparkSession, root: str, tables: Iterable[Table] = CORE_TABLES
-    ) -> Warehouse:
+    def create(cls, spark: SparkSession, root: str) -> Warehouse:
         """Open the warehouse at `root`, first creating it with empty tables if there is none."""
         warehouse = cls(spark, root)
         if not warehouse.exists():
-            schemas = {table.name: table.schema.simpleString() for table in tables}
-            text = _commit_text(datetime.min, schemas, dict.fromkeys(schemas, []), {})
+            schemas = {table.name: table.schema.simpleString() for table in CORE_TABLES}
             warehouse.root.create("stage")
-            warehouse.root.write_new_text(COMMIT_FILE % 1, text)
+            warehouse.root.write_new_text(COMMIT_FILE % 1, Commit(datetime.min, schemas).to_json())
         return warehouse
 
     def exists(self) -> bool:
@@ -272,20 +222,26 @@ class Warehouse:
         if latest is None or self.root.has(COMMIT_FILE % (latest.version + 1)):
             if not (version := self.root.last_number(COMMIT_FILE)):
                 raise FileNotFoundError(f"there is no warehouse at {self.root.path}")
-            latest = self._latest = Snapshot(self, version)
+            latest = self._latest = self._version(version)
         return latest
 
+    def read(self, table: Table) -> DataFrame:
+        return self.snapshot().read(table)
+
+    @contextmanager
+    def change(self, now: datetime | None = None) -> Iterator[Change]:
+        """A change that is committed at the end of the block, unless the block raises."""
+        change = Change(self, now)
+        yield change
+        change.commit()
+
     def as_of(
         self, at: datetime, now: datetime | None = None, retention: timedelta = RETENTION
     ) -> Snapshot:
         """The tables as they were at `at`, which must lie within the retention."""
         check_retained(at, now or utc_now(), retention)
-        early, late = 1, self.snapshot().version + 1
-        while late - early > 1:
-            middle = (early + late) // 2
-            in_time = Snapshot(self, middle).committed_at <= at
-            early, late = (middle, late) if in_time else (early, middle)
-        return Snapshot(self, early)
+        versions = range(1, self.snapshot().version + 1)
+        return self._version(bisect_right(versions, at, key=lambda v: self._version(v).commit.time))
 
     def expired_folders(
         self, now: datetime | None = None, retention: timedelta = RETENTION
@@ -297,25 +253,18 @@ class Warehouse:
         now = now or utc_now()
         oldest, latest = self.as_of(now - retention, now, retention), self.snapshot()
         needed = {
-            folder.get("path")
+            part.path
             for version in range(oldest.version, latest.version + 1)
-            for folders in Snapshot(self, version).folders.values()
-            for folder in folders
+            for parts in self._version(version).commit.parts.values()
+            for part in parts
         }
         begun_earlier = [
-            f"{entry}/{name}"
-            for entry in latest.folders
-            for name in self.root.names_in(entry)
-            if (match := DATA_FOLDER.fullmatch(name)) and int(match["version"]) < oldest.version
+            f"{table}/{name}"
+            for table in latest.commit.schemas
+            for name in self.root.names_in(table)
+            if (match := PART_NAME.fullmatch(name)) and int(match["version"]) < oldest.version
         ]
         return [self.root / path for path in begun_earlier if path not in needed]
 
-    def read(self, table: Table) -> DataFrame:
-        return self.snapshot().read(table)
-
-    @contextmanager
-    def change(self, now: datetime | None = None) -> Iterator[Change]:
-        """A change that is committed at the end of the block, unless the block raises."""
-        change = Change(self, now)
-        yield change
-        change.commit()
+    def _version(self, version: int) -> Snapshot:
+        return Snapshot(self.spark, self.root, version)

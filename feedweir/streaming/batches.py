@@ -65,7 +65,8 @@ def start_exactly_once(
         # A stream that has lost its position counts from 0 again, but under a new id.
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         last_batch = f"last batch of {name} {query_id}"
-        if batch_id > warehouse.snapshot().counters.get(last_batch, -1):
+        applied = warehouse.snapshot().counter(last_batch)
+        if applied is None or batch_id > applied:
             with warehouse.change() as change:
                 apply(change, batch)
                 change.counters[last_batch] = batch_id

@@ -39,8 +39,7 @@ def _await_commit(warehouse: Warehouse, last_id: int) -> None:
     """
     deadline = time.monotonic() + COMMIT_WAIT_SECONDS
     while time.monotonic() < deadline:
-        committed = warehouse.snapshot().last_serial(RAW_DOCUMENTS)
-        if committed is not None and committed >= last_id:
+        if warehouse.snapshot().parts(RAW_DOCUMENTS, after=last_id - 1):
             return
         time.sleep(0.5)
 

@@ -53,7 +53,7 @@ def post(post_id: object, user_id: object = 1, title: object = "", **user: objec
 def add_documents(warehouse: Warehouse, *documents: object, now: datetime = T0) -> None:
     """Append each value to the raw table as a new document."""
     with warehouse.change(now) as change:
-        first_id = (change.base.last_serial(RAW_DOCUMENTS) or 0) + 1
+        first_id = change.base.last_serial(RAW_DOCUMENTS) + 1
         rows = [(n, json.dumps(value), f"{n}.json") for n, value in enumerate(documents, first_id)]
         columns = "id long, json_file string, filename string"
         change.append(RAW_DOCUMENTS, frame(warehouse.spark, columns, rows).coalesce(1))

@@ -35,6 +35,9 @@ def test_from_feeds_to_dashboard(spark, run, tmp_path):
     run("maintain")
 
     assert "failed_runs" in run("status")
+    assert run("query", "ingest_status").splitlines()[3].replace(" ", "").startswith("|4|4|0|")
+    assert run("changes", tmp_path / "changes").count("INSERT") == 4
+    assert "INSERT" not in run("changes", tmp_path / "changes")
     assert "edited" in run("show", "feed_posts")
     assert "post 1" in run("query", "title_edit_history")
     run("dashboard", tmp_path / "panels", "--user", "user 2")
@@ -48,6 +51,13 @@ def test_existing_tables_can_be_adopted(run, odd_dir):
     assert "2026-03-15" in run("query", "users_as_of", "--at", "2026-03-16", "--now", "2026-05-01")
     with pytest.raises(SystemExit, match="needs --at"):
         run("query", "users_as_of")
+    with pytest.raises(SystemExit, match="has rows already"):
+        run("init", "--tables", odd_dir)
+
+
+def test_a_missing_warehouse_is_reported_in_one_line(run):
+    with pytest.raises(SystemExit, match="there is no warehouse"):
+        run("sync")
 
 
 def test_every_query_is_listed_with_its_purpose(capsys):

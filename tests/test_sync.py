@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedweir.monitoring.queries import post_run_lineage, run_health_daily
+from feedweir.operators import skew
 from feedweir.plans import run_log, sync
 from feedweir.plans.queries import quarantine_elements
 from feedweir.plans.sync import (
@@ -100,6 +101,13 @@ def test_merge_rules(stocked):
     assert list(result.affected_rows.values()) == [2, 8, 0, 2, 3, 4, 2]
 
 
+def test_a_small_batch_finds_its_new_users_in_a_large_table(stocked, monkeypatch):
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", 3)
+    add_documents(stocked, [post(11, 6), post(12, 7), post(13, None)])
+    sync_documents(stocked, now=LATER)
+    assert counted(stocked.read(USERS)) == Counter([*SIX_USERS, (7, "user 7", "city 7")])
+
+
 def test_one_row_per_key_on_request(warehouse):
     add_documents(warehouse, [post(1, 7, "a", city="x"), post(1, 7, "b", city="a"), post(None, 7)])
     sync_documents(warehouse, SyncRules(one_per_key=True), T0)

@@ -84,6 +84,28 @@ def test_serial_numbers_never_go_back(warehouse):
     assert warehouse.snapshot().last_serial(RAW_DOCUMENTS) == 2
 
 
+def test_new_rows_must_have_higher_serial_numbers(spark, warehouse):
+    add_documents(warehouse, [], [])
+    with pytest.raises(ValueError, match="above 2"), warehouse.change() as change:
+        change.append(RAW_DOCUMENTS, spark.range(2, 5))
+    assert warehouse.read(RAW_DOCUMENTS).count() == 2
+
+
+def test_merging_parts_keeps_the_rows_and_touches_only_what_is_new(spark, warehouse):
+    for merges in (1, 2):
+        for state in ("P", "Y"):
+            add_documents(warehouse, [])
+            with warehouse.change() as change:
+                change.update(RAW_DOCUMENTS, frame(spark, "id int, sync_ind string", [(1, state)]))
+        before = warehouse.snapshot()
+        with warehouse.change() as change:
+            change.merge_new_parts(RAW_DOCUMENTS)
+        after = warehouse.snapshot()
+        assert counted(after.read(RAW_DOCUMENTS)) == counted(before.read(RAW_DOCUMENTS))
+        for table in RAW_DOCUMENTS.with_updates:
+            assert after.parts(table)[:-1] == before.parts(table)[: merges - 1]
+
+
 def test_writers_of_different_tables_may_overlap_but_not_of_the_same(spark, warehouse):
     first, second = Change(warehouse), Change(Warehouse(spark, warehouse.root.path))
     first.append(USERS, users(spark, 1))
