@@ -30,9 +30,9 @@ VOCABULARY_SIZE = 20_000
 SMOOTHING = 0.05
 LABEL_WORDS = 5
 
-# EM finds a local optimum. So each task tries a random start on its first titles, and the passes
-# over all titles begin from the best of them.
-TRIAL_TITLES, TRIAL_STEPS = 5_000, 30
+# EM finds a local optimum. So a few tasks each try a random start on a sample, and the passes over
+# all titles begin from the best of them.
+TRIALS, TRIAL_TITLES, TRIAL_STEPS = 8, 5_000, 30
 
 # Learning begins with more topics than expected, and merges those whose word counts have a larger
 # cosine than this. A spare topic costs little, while two themes that share one never part again.
@@ -97,9 +97,9 @@ def _try_start(
     batches: Iterator[pa.RecordBatch], shape: tuple[int, int], seed: int
 ) -> Iterator[pa.RecordBatch]:
     random = np.random.default_rng([seed, TaskContext.get().partitionId()])
-    if (batch := next(batches, None)) is None:
+    if not (sampled := [batch["words"] for batch in batches]):
         return
-    titles = batch["words"][:TRIAL_TITLES]
+    titles = pa.concat_arrays(sampled)
     _, _, without_topics = _weigh(titles, _log_weights(_weigh(titles, np.zeros((1, shape[1])))[1]))
     counts = random.uniform(1, 2, shape)
     for _ in range(TRIAL_STEPS):
@@ -156,7 +156,9 @@ def fit_topics(
 ) -> TopicModel:
     """Learn up to `max_topics` distinct topics from all encoded titles."""
     shape = (max_topics, len(vocabulary) + 1)
-    trials = encoded.mapInArrow(
+    samples = max(encoded.count() / TRIAL_TITLES, 1)
+    sample = encoded.sample(min(TRIALS / samples, 1.0), seed).repartition(min(int(samples), TRIALS))
+    trials = sample.mapInArrow(
         partial(_try_start, shape=shape, seed=seed), "gain double, counts array<double>"
     )
     start = trials.orderBy(F.desc("gain")).first()

@@ -41,6 +41,21 @@ def poll_health(responses: DataFrame) -> DataFrame:
     )
 
 
+def staging_yield(responses: DataFrame, staged_answers: DataFrame) -> DataFrame:
+    """Per feed: its polls, the failed ones, and the files and elements that reached the stage."""
+    failed = ~polls.was_answered(F.col("http_status"))
+    return (
+        responses.join(staged_answers, "poll_id", "left")
+        .groupBy("url")
+        .agg(
+            F.count("*").alias("polls"),
+            F.count_if(failed).alias("failed_polls"),
+            F.count("path").alias("staged_files"),
+            F.zeroifnull(F.sum("elements")).alias("staged_elements"),
+        )
+    )
+
+
 def payload_changes(responses: DataFrame) -> DataFrame:
     """For each poll that brought a non-empty array, the post ids gained and lost since the last."""
     body = F.col("body")

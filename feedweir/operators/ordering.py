@@ -33,13 +33,18 @@ def _slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return materialize(ranged.withColumns({"_slice": F.spark_partition_id(), "_place": place}))
 
 
+def _slice_count(sliced: DataFrame) -> int:
+    return max(sliced.rdd.getNumPartitions(), 1)
+
+
 def number_rows(
     rows: DataFrame, order: Sequence[Column | str], name: str, after: int = 0
 ) -> DataFrame:
     """Add `name`, running from `after + 1` without gaps in the given order."""
     sliced = _slices(rows, order)
-    sizes = dict(sliced.groupBy("_slice").count().collect())
-    earlier = (sizes.get(number, 0) for number in range(max(sizes, default=0)))
+    last_slice = _slice_count(sliced) - 1
+    sizes = dict(sliced.groupBy("_slice").count().collect()) if last_slice else {}
+    earlier = (sizes.get(number, 0) for number in range(last_slice))
     starts = ", ".join(f"{start}L" for start in accumulate(earlier, initial=after + 1))
     number = F.expr(f"array({starts})[_slice] + _place")
     return sliced.withColumn(name, number).drop("_slice", "_place")
@@ -86,7 +91,9 @@ class OrderedRows:
 
     _window: WindowSpec
     _whole: DataFrame | None
-    _sliced: DataFrame | None
+    _sliced: DataFrame | None = None
+    # How many slices have yet to be given a task each. Hashing would put several into one.
+    _unplaced: int = 0
 
     @classmethod
     def of(
@@ -113,11 +120,11 @@ class OrderedRows:
         if distinct and whole is not None:
             whole = whole.repartition(*keys).distinct()
         if hot is None:
-            return cls(window, whole, None)
+            return cls(window, whole)
         sliced = _slices(hot.distinct() if distinct else hot, [*keys, *order])
         # Structs compare null fields as equal, so a null key finds its own slices again.
         key = F.struct(*keys) if keys else F.lit(0)
-        return cls(window, whole, sliced.withColumn("_key", key))
+        return cls(window, whole, sliced.withColumn("_key", key), _slice_count(sliced))
 
     def with_previous(self, name: str, value: Column) -> OrderedRows:
         """Add the nearest non-null `value` before each row. Wrap it in a struct to see nulls."""
@@ -203,10 +210,11 @@ class OrderedRows:
             valued = sliced.withColumn(name, value)
             owed = across(Window.partitionBy("_key").orderBy("_slice")).alias("_carried")
             carried = valued.groupBy(*part).agg(summary.alias(name)).select(*part, owed)
+            placed = valued.repartitionById(self._unplaced, "_slice") if self._unplaced else valued
             sliced = (
-                valued.withColumn(name, within(Window.partitionBy(*part).orderBy("_place")))
+                placed.withColumn(name, within(Window.partitionBy(*part).orderBy("_place")))
                 .join(carried, part, "left")
                 .withColumn(name, merge(F.col(name), F.col("_carried")))
                 .select(*valued.columns)
             )
-        return replace(self, _whole=whole, _sliced=sliced)
+        return replace(self, _whole=whole, _sliced=sliced, _unplaced=0)

@@ -50,9 +50,9 @@ def retitled_posts(posts: DataFrame, staged: DataFrame, batch_rows: int | None =
     return matched.select("sl_no", *POST_KEY, "post_title")
 
 
-def unmatched(source: DataFrame, stored: DataFrame) -> DataFrame:
+def unmatched(source: DataFrame, stored: DataFrame, sized_by: DataFrame | None = None) -> DataFrame:
     """The rows of `source` whose key no row of `stored` has, those with a null key included."""
-    return salted_join(source, post_keys(stored), POST_KEY, "left_anti")
+    return salted_join(source, post_keys(stored), POST_KEY, "left_anti", sized_by)
 
 
 def number_new_keys(posts: DataFrame, staged: DataFrame) -> DataFrame:

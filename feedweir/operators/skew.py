@@ -31,7 +31,7 @@ BROADCAST_ROWS = 2_000_000
 SPLIT_BYTES = 8 << 20
 
 # Less input than this is not worth a task.
-MIN_TASK_BYTES = 128 << 10
+MIN_TASK_BYTES = 512 << 10
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -75,17 +75,22 @@ def anti_join(rows: DataFrame, distinct_keys: DataFrame, keys: Sequence[str]) ->
 
 
 def salted_join(
-    many: DataFrame, few: DataFrame, keys: Sequence[str], how: str = "inner"
+    many: DataFrame,
+    few: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    sized_by: DataFrame | None = None,
 ) -> DataFrame:
     """An inner, left or left_anti equi-join in which a hot key of `many` is spread over all tasks.
 
     The rows of `few` that have such a key are repeated for each task. The salt is a hash of the
     whole row, so a task that is run again sends its rows to the same place; `many` should thus
-    hold a column that tells its rows apart.
+    hold a column that tells its rows apart. If `many` comes from a shuffle, give the table before
+    it as `sized_by`, so that the search for hot keys doesn't run that shuffle too.
     """
     if how not in ("inner", "left", "left_anti"):
         raise ValueError(f"a {how} join can't be salted")
-    if (hot := hot_key_filter(many, keys)) is not None:
+    if (hot := hot_key_filter(many if sized_by is None else sized_by, keys)) is not None:
         salts = F.when(hot, 4 * shuffle_partitions(many.sparkSession)).otherwise(1)
         many = many.withColumn("_salt", F.pmod(F.hash(*many.columns), salts))
         few = few.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))

@@ -28,23 +28,25 @@ def first_seen_users(staged: DataFrame, order: Sequence[str] = tuple(ARRIVAL_ORD
 
 
 def unseen_users(
-    candidates: DataFrame, users: DataFrame, batch_rows: int | None = None
+    staged: DataFrame, users: DataFrame, first_only: bool = False, batch_rows: int | None = None
 ) -> DataFrame:
-    """The candidates whose id is `NOT IN` the stored ids, by the null rules of SQL.
+    """The distinct or first-seen users of a batch whose id is `NOT IN` the stored ids.
 
-    A null id gets into an empty table only, and once stored it blocks all additions. Spark's own
-    `NOT IN` broadcasts the stored ids whatever their size, so the null rules are settled by one
-    count and the rest is an ordinary anti join. `batch_rows` is an upper bound on the candidates.
+    By the null rules of SQL, a null id gets into an empty table only, and once stored it blocks all
+    additions. Spark's own `NOT IN` broadcasts the stored ids whatever their size, so these rules
+    are settled by one count and the rest is an ordinary anti join. If `batch_rows` shows the batch
+    to be small, a large table is narrowed to the batch's ids before anything is shuffled.
     """
+    candidates = first_seen_users(staged) if first_only else distinct_users(staged)
     stored, identified = users.agg(F.count("*"), F.count("user_id")).first()
     if stored == 0:
         return candidates
     if identified < stored:
         return candidates.limit(0)
     if fits_broadcast(batch_rows) and not fits_broadcast(stored):
-        users = users.join(F.broadcast(candidates.select("user_id")), "user_id", "left_semi")
+        users = users.join(F.broadcast(staged.select("user_id")), "user_id", "left_semi")
     with_id = candidates.dropna(subset="user_id")
-    return salted_join(with_id, user_ids(users), ["user_id"], "left_anti")
+    return salted_join(with_id, user_ids(users), ["user_id"], "left_anti", sized_by=staged)
 
 
 def not_stored(per_user: DataFrame, users: DataFrame) -> DataFrame:

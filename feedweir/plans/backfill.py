@@ -118,7 +118,7 @@ def _replay_users(change: Change, keyed: DataFrame) -> DataFrame:
     profiles = keyed.groupBy(*USER_VALUES).agg(F.min("run_day").alias("run_day"))
     first_days = profiles.groupBy("user_id").agg(F.min("run_day").alias("run_day"))
     unknown = not_stored(first_days, change.base.read(USERS))
-    new = materialize(salted_join(profiles, unknown, ["user_id", "run_day"]))
+    new = materialize(salted_join(profiles, unknown, ["user_id", "run_day"], sized_by=keyed))
     change.append(USERS, new)
     return new.selectExpr("run_day", "1 AS users_inserted")
 
@@ -138,7 +138,7 @@ def _replay_posts(change: Change, keyed: DataFrame) -> list[DataFrame]:
 
     variants = keyed.groupBy(*ELEMENT_VALUES).agg(F.min("run_day").alias("first_day"))
     new = (
-        salted_join(variants, unmatched(keys, updated), POST_KEY)
+        salted_join(variants, unmatched(keys, updated), POST_KEY, sized_by=keyed)
         .where("first_day = days[0]")
         .withColumn("post_title", F.expr("if(size(days) > 1, last_title, post_title)"))
         .select("first_day", *POST_KEY, "post_title", "process_ts", "days")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from feedweir.functions.times import moment
 from feedweir.operators.ordering import number_rows
 from feedweir.operators.posts import has_key, latest_titles, retitled_posts, unmatched, variants
-from feedweir.operators.users import distinct_users, first_seen_users, unseen_users
+from feedweir.operators.users import unseen_users
 from feedweir.schemas import POST_KEY, POSTS, USERS
 from feedweir.sources.warehouse import Change, Written
 
@@ -31,8 +31,8 @@ def insert_users(
     A new id gets a row for each name and city that it comes with or, if `one_per_key`, only for
     the first.
     """
-    candidates = first_seen_users(staged) if one_per_key else distinct_users(staged)
-    return change.append(USERS, unseen_users(candidates, change.base.read(USERS), batch_rows))
+    new = unseen_users(staged, change.base.read(USERS), one_per_key, batch_rows)
+    return change.append(USERS, new)
 
 
 def upsert_posts(
@@ -51,6 +51,6 @@ def upsert_posts(
     source = variants(staged)
     if one_per_key:
         source = latest_titles(staged).unionByName(source.where(~has_key()), True)
-    new = unmatched(source, updated.rows).select(*columns)
+    new = unmatched(source, updated.rows, sized_by=staged).select(*columns)
     numbered = number_rows(new, columns, "sl_no", after=change.base.last_serial(POSTS))
     return MergeResult(updated.count, change.append(POSTS, numbered).count)

@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from feedweir.functions.times import day_of, week_of
 from feedweir.operators.components import component_roots
 from feedweir.operators.ordering import top_rows
-from feedweir.operators.posts import post_keys
+from feedweir.operators.posts import has_key
 from feedweir.operators.skew import salted_join
 from feedweir.operators.users import user_ids
 from feedweir.reports.view import dated_posts, join_profiles
+from feedweir.schemas import POST_KEY
 
 
 def user_activity_summary(users: DataFrame, posts: DataFrame) -> DataFrame:
@@ -111,13 +112,13 @@ def linked_accounts(posts: DataFrame) -> DataFrame:
     The authors of a post are each linked to the smallest of them, not to one another, so links
     grow with the rows and not with their square.
     """
-    keys = post_keys(posts)
+    keyed = posts.where(has_key()).select("sl_no", *POST_KEY)
     shared = (
-        keys.groupBy("post_id")
-        .agg(F.min("user_id").alias("first_user"), F.count("*").alias("authors"))
-        .where("authors > 1")
+        keyed.groupBy("post_id")
+        .agg(F.min("user_id").alias("first_user"), F.max("user_id").alias("last_user"))
+        .where("first_user < last_user")
     )
-    roots = component_roots(salted_join(keys, shared, ["post_id"]), "user_id", "first_user")
+    roots = component_roots(salted_join(keyed, shared, ["post_id"]), "user_id", "first_user")
     sizes = roots.groupBy("root").agg(F.expr("count(*) + 1 AS group_size"))
     members = salted_join(roots, sizes, ["root"])
     linked = members.unionByName(sizes.withColumn("node", F.col("root")))

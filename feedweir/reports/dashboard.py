@@ -100,7 +100,7 @@ def user_histograms(users: DataFrame, posts: DataFrame, bins: int = BINS) -> Dat
     dated = dated_posts(posts).drop("post_title")
     members = join_profiles(_user_spans(dated), users.where("user_name IS NOT NULL"), "user_name")
     spans = members.groupBy("user_name").agg(_span())
-    scales = salted_join(members.select("user_id", "user_name", "copies"), spans, ["user_name"])
+    scales = salted_join(members.drop("lo", "hi"), spans, ["user_name"], sized_by=users)
     return (
         _binned(salted_join(dated, scales, ["user_id"]), bins)
         .groupBy("user_name", "bin", _bin_start(bins))

@@ -39,7 +39,7 @@ def profiles(users: DataFrame, *columns: str) -> DataFrame:
 
 def join_profiles(per_user: DataFrame, users: DataFrame, *columns: str) -> DataFrame:
     """Join figures that were reduced per user to the `profiles` of their users."""
-    return salted_join(profiles(users, *columns), per_user, ["user_id"])
+    return salted_join(profiles(users, *columns), per_user, ["user_id"], sized_by=users)
 
 
 def with_authors(users: DataFrame, posts: DataFrame) -> DataFrame:

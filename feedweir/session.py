@@ -14,6 +14,8 @@ OWN_SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One sync run generates more classes than the default keeps, and would compile them every time.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

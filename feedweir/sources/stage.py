@@ -14,6 +14,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from feedweir.functions.documents import first_character, is_json
 from feedweir.functions.times import as_utc
+from feedweir.operators.skew import on_all_cores
 from feedweir.session import configure
 from feedweir.sources import transfers
 from feedweir.sources.files import Folder
@@ -36,7 +37,7 @@ def write_files(files: DataFrame, folder: str) -> int:
     target = Folder(spark, folder)
     target.create()
     put = partial(transfers.put_all, folder=target.path)
-    written = files.select("filename", "content").mapInArrow(put, "new long")
+    written = on_all_cores(files.select("filename", "content")).mapInArrow(put, "new long")
     return written.agg(F.sum("new")).first()[0] or 0
 
 
