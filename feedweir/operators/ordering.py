@@ -136,34 +136,13 @@ class OrderedRows:
 
     def with_running_total(self, name: str, value: Column) -> OrderedRows:
         """Add the sum of `value` up to and including each row. Nulls count as 0."""
-
-        def total(window: WindowSpec, last: int) -> Column:
-            frame = window.rowsBetween(Window.unboundedPreceding, last)
-            return F.coalesce(F.sum(name).over(frame), F.lit(0))
-
-        return self._with_column(
-            name,
-            value,
-            within=lambda window: total(window, Window.currentRow),
-            summary=F.sum(name),
-            across=lambda window: total(window, -1),
-            merge=lambda own, carried: own + carried,
+        return self._with_running(
+            name, F.zeroifnull(value), F.sum, lambda own, carried: own + F.zeroifnull(carried)
         )
 
     def with_running_max(self, name: str, value: Column) -> OrderedRows:
         """Add the largest `value` up to and including each row."""
-
-        def largest(window: WindowSpec, last: int) -> Column:
-            return F.max(name).over(window.rowsBetween(Window.unboundedPreceding, last))
-
-        return self._with_column(
-            name,
-            value,
-            within=lambda window: largest(window, Window.currentRow),
-            summary=F.max(name),
-            across=lambda window: largest(window, -1),
-            merge=F.greatest,
-        )
+        return self._with_running(name, value, F.max, F.greatest)
 
     def with_stretches(self, columns: Sequence[str]) -> OrderedRows:
         """Number the stretches of consecutive rows that agree in `columns`.
@@ -187,6 +166,23 @@ class OrderedRows:
             name, value, within=neighbour, summary=at_edge, across=neighbour, merge=F.coalesce
         )
 
+    def _with_running(
+        self,
+        name: str,
+        value: Column,
+        aggregate: Callable[[str], Column],
+        merge: Callable[[Column, Column], Column],
+    ) -> OrderedRows:
+        total, start = aggregate(name), Window.unboundedPreceding
+        return self._with_column(
+            name,
+            value,
+            within=lambda window: total.over(window.rowsBetween(start, Window.currentRow)),
+            summary=total,
+            across=lambda window: total.over(window.rowsBetween(start, -1)),
+            merge=merge,
+        )
+
     def _with_column(
         self,
         name: str,

@@ -40,7 +40,8 @@ from feedweir.schemas import (
 )
 from feedweir.scratch import cached
 from feedweir.session import together
-from feedweir.sources.warehouse import Change, Snapshot, Warehouse, Written
+from feedweir.sources.snapshot import Snapshot
+from feedweir.sources.warehouse import Change, Warehouse, Written
 
 # No document up to this id is pending, so a run never reads that part of the raw table.
 SETTLED_THROUGH = "documents settled through"
@@ -110,7 +111,14 @@ def pending_documents(tables: Snapshot, through_id: int | None = None) -> DataFr
 
 
 class SyncRun:
-    """The steps of one run. Creating it logs the start; `sync_documents` takes it from there."""
+    """The steps of one run, in their order. `sync_documents` goes through them."""
+
+    # Set by `claim`: the documents, their marks, and the change that takes the run's writes.
+    _documents: DataFrame
+    _claimed: Written
+    _change: Change
+    # Set by `stage`.
+    _staged: Written
 
     def __init__(
         self,
@@ -123,12 +131,11 @@ class SyncRun:
         self.started = now or utc_now()
         self.affected_rows = dict.fromkeys(COUNTED_STEPS, 0)
         self._began = time.monotonic()
-        self._change: Change
-        self._documents: DataFrame
-        self._claimed: Written
-        self._staged: Written
-        with warehouse.change(self.started) as change:
-            log_started(change, procedure, self.started)
+
+    def start(self) -> None:
+        """Log the start, and empty the tables that describe the run before."""
+        with self.warehouse.change(self.started) as change:
+            log_started(change, self.procedure, self.started)
             change.clear(STAGED_POSTS)
             change.clear(DOCUMENT_FAULTS)
 
@@ -212,6 +219,7 @@ def sync_documents(
 ) -> SyncResult:
     """Run one sync. An error is logged and reported in the result, not raised."""
     run = SyncRun(warehouse, rules, now, procedure)
+    run.start()
     try:
         if not run.claim(through_id):
             return SyncResult(STARTED, affected_rows=run.affected_rows)

@@ -40,7 +40,7 @@ def scanned(rows):
 
 
 def largest_share(rows):
-    sizes = Counter(tuples(rows.select(F.spark_partition_id(), "*").select("SPARK_PARTITION_ID()")))
+    sizes = Counter(row.task for row in rows.withColumn("task", F.spark_partition_id()).collect())
     return max(sizes.values()) / sizes.total()
 
 
@@ -66,7 +66,7 @@ def test_one_sequence_in_descending_order_is_spread_over_tasks(spark, hot_keys):
     ordered = OrderedRows.of(spark.range(400), [], [F.desc("id")])
     result = ordered.with_running_total("rank", F.lit(1)).rows()
     assert dict(tuples(result)) == {n: 400 - n for n in range(400)}
-    assert largest_share(result.where("rank > 0")) < 0.8
+    assert largest_share(result) < 0.4
 
 
 def test_numbers_are_dense_and_independent_of_partitioning(spark, hot_keys):

@@ -183,6 +183,7 @@ def test_an_error_from_spark_is_logged_with_its_sql_state(stocked, monkeypatch):
 def test_a_run_that_dies_before_its_last_commit_shows_nothing_and_is_redone(spark, stocked):
     add_documents(stocked, [post(11, 7), post(None, 7), post("abc")])
     dying = SyncRun(stocked, now=minutes(1))
+    dying.start()
     for step in (dying.claim, dying.stage, dying.write_users, dying.write_posts, dying.mark_done):
         step()
         assert states(stocked) == "P"
@@ -199,6 +200,7 @@ def test_a_run_that_dies_before_its_last_commit_shows_nothing_and_is_redone(spar
 def test_documents_that_arrive_during_a_run_wait_for_the_next(warehouse):
     add_documents(warehouse, [post(1)])
     run = SyncRun(warehouse, now=T0)
+    run.start()
     run.claim()
     add_documents(warehouse, [post(2)])
     for step in (run.stage, run.write_users, run.write_posts, run.mark_done, run.succeed):
