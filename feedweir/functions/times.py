@@ -10,6 +10,7 @@ from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StringType, TimestampType
 
 MICROSECOND = timedelta(microseconds=1)
 SECOND = timedelta(seconds=1)
@@ -17,6 +18,10 @@ HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 EPOCH = datetime(1970, 1, 1)
 
+# A time of day that is followed by an offset or a zone name. Spark reads it only if it has seconds.
+ZONED_TEXT = r"\d[ T][\d:.]++\s*+[A-Z+-]"
+MINUTES_BEFORE_ZONE = r"\d[ T]\d\d:\d\d(?=\s*+[A-Z+-])"
+
 
 def utc_now() -> datetime:
     """The current time. A job takes it once and passes it on, so all its rows agree."""
@@ -33,11 +38,6 @@ def moment(value: datetime) -> Column:
     return F.expr(f"TIMESTAMP_NTZ '{without_zone(value)}'")
 
 
-def coerce_timestamp(value: Column) -> Column:
-    """A time from a time or from text; null where the text is no valid time."""
-    return value.try_cast("timestamp_ntz")
-
-
 def quotient(dividend: Column, divisor: Column | int) -> Column:
     """Whole-number division, exact over all 64 bits, with the fraction cut off."""
     return F.call_function("div", dividend, F.lit(divisor))
@@ -65,6 +65,20 @@ def as_utc(instant: Column) -> Column:
     return add_micros(moment(EPOCH), F.unix_micros(instant))
 
 
+def coerce_timestamp(value: Column, kind: DataType) -> Column:
+    """A time from a time or text of type `kind`; null where text is no valid time.
+
+    A value that names its zone is converted to UTC.
+    """
+    plain = value.try_cast("timestamp_ntz")
+    if isinstance(kind, TimestampType):
+        return as_utc(value)
+    if isinstance(kind, StringType):
+        zoned = F.regexp_replace(value, MINUTES_BEFORE_ZONE, "$0:00").try_cast("timestamp")
+        return F.when(value.rlike(ZONED_TEXT), as_utc(zoned)).otherwise(plain)
+    return plain
+
+
 def tick_number(time: Column, step: timedelta) -> Column:
     """How many whole steps lie between the epoch and `time`, rounded down."""
     micros, width = epoch_micros(time), step // MICROSECOND

@@ -23,6 +23,7 @@ from feedweir.schemas import (
     ARRIVAL_ORDER,
     ELEMENT_VALUES,
     POST_KEY,
+    POST_VERSIONS,
     POSTS,
     QUARANTINED_ELEMENTS,
     RAW_DOCUMENTS,
@@ -50,9 +51,11 @@ def rebuild_tables(
     """Replace users, posts and the element quarantine by what the whole raw history gives.
 
     Each document counts as taken by the first scheduled run after its load. Returns the new posts,
-    each with the time of the run that inserted it as `first_run_ts`.
+    each with the time of the run that inserted it as `first_run_ts`. The earlier states of the old
+    rows go with them.
     """
     with warehouse.change(now) as change:
+        change.clear(POST_VERSIONS)
         with cached(flatten_documents(change.base.inserted(RAW_DOCUMENTS))) as elements:
             rejected = quarantine_rows(elements, require_keys=True)
             staged = staging_rows(elements, require_keys=True).withColumn(
@@ -73,7 +76,7 @@ def _rebuild_posts(change: Change, staged: DataFrame) -> DataFrame:
         F.max("run_ts").alias("process_ts"),
         F.max_by("post_title", F.struct(*RUN_ORDER)).alias("post_title"),
     )
-    # Numbers are never reused, so retained history can't be mistaken for a new row's.
+    # Numbers are never reused, so a reader's old copy of a row can't be mistaken for a new one.
     last_number = max(change.base.last_serial(POSTS), 0)
     posts = number_rows(keys, ["first_run_ts", *POST_KEY], "sl_no", last_number)
     change.replace(POSTS, posts)

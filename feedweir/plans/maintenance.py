@@ -9,28 +9,29 @@ from pyspark.sql import DataFrame
 from feedweir.defaults import RETENTION
 from feedweir.operators.history import retained_snapshots, retained_versions
 from feedweir.operators.posts import collapse_keys
+from feedweir.operators.skew import salted_join
 from feedweir.operators.users import missing_authors
 from feedweir.schemas import POST_VERSIONS, POSTS, USER_SNAPSHOTS, USERS, Table
 from feedweir.scratch import materialize
 from feedweir.session import together
-from feedweir.sources.warehouse import Change, Warehouse
+from feedweir.sources.warehouse import Warehouse
 
 # The posts table is rewritten once it has this many unfolded updates per row.
 UPDATES_PER_ROW = 0.2
 
 
-def _archive_post_states(change: Change) -> None:
-    """Move the overwritten states to the history table, before the posts table is rewritten."""
-    if change.base.parts(POSTS.updates):
-        change.append(POST_VERSIONS, change.base.superseded(POSTS))
-
-
 def collapse_post_keys(warehouse: Warehouse, now: datetime | None = None) -> DataFrame:
-    """Rewrite the posts table with one row per key. Returns it with each row's `merged_rows`."""
+    """Rewrite the posts table with one row per key. Returns it with each row's `merged_rows`.
+
+    A row that is merged away takes its history with it, or reads of the past would bring it back.
+    """
     with warehouse.change(now) as change:
-        _archive_post_states(change)
-        repaired = collapse_keys(change.base.read(POSTS))
-        return change.replace(POSTS, repaired, keep=["merged_rows"]).rows
+        stored = change.base
+        repaired = change.replace(POSTS, collapse_keys(stored.read(POSTS)), ["merged_rows"]).rows
+        if stored.parts(POST_VERSIONS) or stored.parts(POSTS.updates):
+            history = stored.read(POST_VERSIONS).unionByName(stored.superseded(POSTS))
+            change.replace(POST_VERSIONS, salted_join(history, repaired.select("sl_no"), ["sl_no"]))
+        return repaired
 
 
 def recover_missing_authors(
@@ -73,13 +74,13 @@ def compact_tables(warehouse: Warehouse, *tables: Table, now: datetime | None =
     """Merge the small folders that runs have added since the last compaction. No row changes.
 
     That costs only what was added. The posts table is rewritten as a whole, with its updates
-    folded in, when they have become so many that every read pays for them.
+    folded in and the overwritten states moved to its history, when every read pays for too many.
     """
     for table in tables:
         with warehouse.change(now) as change:
             size = change.base.row_count
             if table is POSTS and size(POSTS.updates) > UPDATES_PER_ROW * size(POSTS):
-                _archive_post_states(change)
+                change.append(POST_VERSIONS, change.base.superseded(POSTS))
                 change.replace(POSTS, change.base.read(POSTS).hint("rebalance"))
             else:
                 change.merge_new_parts(table)

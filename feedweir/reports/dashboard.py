@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,8 +13,8 @@ from feedweir.operators.skew import salted_join
 from feedweir.operators.users import user_ids
 from feedweir.reports.view import (
     dated_posts,
+    filter_by_user,
     join_profiles,
-    named,
     untitled_user_posts,
     with_authors,
 )
@@ -150,13 +152,13 @@ def panels(
     users: DataFrame, posts: DataFrame, user_name: str | None = None
 ) -> dict[str, DataFrame]:
     """All panels by name. The headline numbers and the filter's options ignore the filter."""
-    chosen = named(users, user_name)
+    chosen = filter_by_user(users, posts, user_name)
     return {
         "headline_kpis": headline_kpis(users, posts),
         "user_options": user_options(users, posts),
-        "posts_over_time": posts_over_time(chosen, posts),
-        "users_by_city": users_by_city(chosen, posts),
-        "recent_posts": recent_posts(chosen, posts),
+        "posts_over_time": posts_over_time(*chosen),
+        "users_by_city": users_by_city(*chosen),
+        "recent_posts": recent_posts(*chosen),
     }
 
 
@@ -169,7 +171,5 @@ def panel_totals(tables: dict[str, DataFrame]) -> DataFrame:
         "city": tables["users_by_city"],
         "time": histogram.groupBy(F.col("bin").cast("string")).sum("posts"),
     }
-    first, *rest = [rows.select(F.lit(panel), "*") for panel, rows in parts.items()]
-    for rows in rest:
-        first = first.union(rows)
-    return first.toDF("panel", "label", "total")
+    labelled = [rows.select(F.lit(panel), "*") for panel, rows in parts.items()]
+    return reduce(DataFrame.union, labelled).toDF("panel", "label", "total")

@@ -12,14 +12,14 @@ from feedweir.reports import activity, dashboard, deliveries, sketches, titles,
 from feedweir.schemas import POST_VERSIONS, POSTS, STAGED_POSTS, USER_SNAPSHOTS, USERS
 from feedweir.scratch import new_folder
 from feedweir.sources.exports import publish
-from feedweir.sources.tables import read_table, read_tables
+from feedweir.sources.tables import read_as_stored, read_table, read_tables
 
 LOOK_BACK_TO = datetime(2026, 3, 15)
 
 
 def user_posts_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users joined to their dated posts: the rows behind the dashboard."""
-    return view.user_posts(*read_tables(spark, data_dir, USERS, POSTS))
+    return view.user_posts(*read_as_stored(spark, data_dir, USERS, POSTS))
 
 
 def headline_kpis(spark: SparkSession, data_dir: str) -> DataFrame:

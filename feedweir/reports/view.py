@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from feedweir.functions.times import coerce_timestamp
 from feedweir.operators.skew import salted_join
+from feedweir.operators.users import user_ids
 from feedweir.schemas import USER_VALUES
+from feedweir.scratch import stored
 
 VIEW_COLUMNS = [*USER_VALUES, "post_id", "post_title", "process_ts"]
 
@@ -22,13 +24,23 @@ def lowercase_columns(rows: DataFrame) -> DataFrame:
 
 def dated_posts(posts: DataFrame) -> DataFrame:
     """The posts that have an author id and a valid time. `process_ts` may be given as text."""
-    timed = lowercase_columns(posts).withColumn("process_ts", coerce_timestamp(F.col("process_ts")))
+    rows = lowercase_columns(posts)
+    time = coerce_timestamp(F.col("process_ts"), rows.schema["process_ts"].dataType)
+    timed = rows.withColumn("process_ts", time)
     return timed.where("user_id IS NOT NULL AND process_ts IS NOT NULL")
 
 
-def named(users: DataFrame, user_name: str | None) -> DataFrame:
-    """The users of that name, namesakes included; all users if there is no name."""
-    return users if user_name is None else users.where(F.col("user_name") == user_name)
+def filter_by_user(
+    users: DataFrame, posts: DataFrame, user_name: str | None
+) -> tuple[DataFrame, DataFrame]:
+    """The users of that name, namesakes included, and their posts. No name means no filter.
+
+    The posts are picked out once, so reports on them don't each scan the whole table.
+    """
+    if user_name is None:
+        return users, posts
+    chosen = users.where(F.col("user_name") == user_name)
+    return chosen, stored(salted_join(dated_posts(posts), user_ids(chosen), ["user_id"]), "posts")
 
 
 def profiles(users: DataFrame, *columns: str) -> DataFrame:

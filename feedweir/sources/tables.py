@@ -71,6 +71,14 @@ def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[Data
     return [source.read(table) for table in tables]
 
 
+def read_as_stored(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFrame]:
+    """Like `read_tables`, but plain Parquet keeps the column names and types of its files."""
+    source = open_tables(spark, data_dir)
+    if isinstance(source, ParquetTables):
+        return [spark.read.parquet(source.origin(table)) for table in tables]
+    return [source.read(table) for table in tables]
+
+
 def branch(
     spark: SparkSession, data_dir: str, *tables: Table, root: str | None = None
 ) -> Warehouse:

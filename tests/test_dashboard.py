@@ -1,12 +1,16 @@
 """The view's lenient input, and what the user filter does to each panel."""
 
 from collections import Counter
+from datetime import timezone
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from feedweir.plans.publishing import export_dashboard
 from feedweir.reports import dashboard
-from feedweir.reports.view import VIEW_COLUMNS, user_posts
+from feedweir.reports.queries import user_posts_view
+from feedweir.reports.view import VIEW_COLUMNS
 from feedweir.schemas import POSTS, USERS
 from feedweir.sources.exports import read_export
 from tests.helpers import T0, counted, frame, minutes, tuples
@@ -19,17 +23,24 @@ def tables(spark):
     return frame(spark, USERS, users), frame(spark, POSTS, posts)
 
 
-def test_columns_may_come_in_any_case_and_times_as_text(spark):
-    users = frame(spark, "USER_ID long, User_Name string, USER_CITY string", [(1, "ann", None)])
-    times = [str(T0), "soon", "2026-02-30 00:00:00", "", None]
-    posts = frame(
-        spark,
-        "POST_ID long, POST_TITLE string, USER_ID long, PROCESS_TS string",
-        [(n, "t", 1, text) for n, text in enumerate(times)],
-    )
-    view = user_posts(users, posts)
+@pytest.mark.parametrize(
+    "valid, invalid",
+    [
+        ([str(T0), "2026-04-01T12:00Z", "2026-04-01 14:00:00.0+02:00"], ["soon", "2026-02-30", ""]),
+        ([T0.replace(tzinfo=timezone.utc)], [None]),
+    ],
+)
+def test_columns_may_come_in_any_case_and_times_in_any_form(spark, tmp_path, valid, invalid):
+    users = [{"USER_ID": 1, "User_Name": "ann", "USER_CITY": "x"}]
+    posts = [
+        {"POST_ID": n, "POST_TITLE": "t", "USER_ID": 1, "PROCESS_TS": time}
+        for n, time in enumerate(valid + invalid)
+    ]
+    pq.write_table(pa.Table.from_pylist(users), tmp_path / "feed_users.parquet")
+    pq.write_table(pa.Table.from_pylist(posts), tmp_path / "feed_posts.parquet")
+    view = user_posts_view(spark, str(tmp_path))
     assert view.columns == VIEW_COLUMNS
-    assert tuples(view) == [(1, "ann", None, 0, "t", T0)]
+    assert counted(view) == Counter((1, "ann", "x", n, "t", T0) for n in range(len(valid)))
 
 
 @pytest.mark.parametrize(

@@ -9,12 +9,13 @@ from feedweir.defaults import NOW, RETENTION
 from feedweir.operators.history import OutsideRetention
 from feedweir.operators.users import orphan_authors
 from feedweir.plans import maintenance
+from feedweir.plans.backfill import rebuild_tables
 from feedweir.plans.queries import history_expiry, orphan_users_backfill, posts_key_compaction
 from feedweir.plans.sync import sync_documents
 from feedweir.reports.queries import posts_as_of, title_edit_history, users_as_of
 from feedweir.schemas import POST_VERSIONS, POSTS, USER_SNAPSHOTS, USERS
 from feedweir.sources.tables import read_table, read_tables
-from tests.helpers import T0, add_documents, counted, minutes, post, tuples
+from tests.helpers import T0, add_documents, counted, frame, minutes, post, tuples
 
 
 @pytest.mark.parametrize("look_back", [posts_as_of, users_as_of])
@@ -40,6 +41,17 @@ def test_the_repaired_posts_table_is_stored(spark, odd_dir, tmp_path):
     assert counted(read_table(spark, str(tmp_path), POSTS)) == counted(repaired.drop("merged_rows"))
 
 
+@pytest.mark.parametrize("repair", [maintenance.collapse_post_keys, rebuild_tables])
+def test_history_brings_back_no_row_that_a_repair_removed(spark, warehouse, repair):
+    add_documents(warehouse, [post(1)])
+    with warehouse.change() as change:
+        change.append(POSTS, frame(spark, POSTS, [(n, 1, "new", 1, minutes(5)) for n in (1, 2)]))
+        change.append(POST_VERSIONS, frame(spark, POSTS, [(n, 1, "old", 1, T0) for n in (1, 2)]))
+    repair(warehouse)
+    looked_back = posts_as_of(spark, warehouse.root.path, minutes(9), T0)
+    assert tuples(looked_back) == tuples(warehouse.read(POSTS))
+
+
 def test_recovered_authors_are_orphans_no_more(spark, odd_dir, tmp_path):
     missing = orphan_users_backfill(spark, odd_dir, str(tmp_path))
     left = orphan_authors(*read_tables(spark, str(tmp_path), POSTS, USERS))
