@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedweir.reports.titles import title_words
-from feedweir.scratch import materialize
+from feedweir.scratch import cached, materialize
 
 # The functions that run in tasks are sent along with them, so executors don't need the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -198,7 +198,7 @@ def weekly_shares(encoded: DataFrame, model: TopicModel) -> DataFrame:
 
 def title_topics(posts: DataFrame, max_topics: int = MAX_TOPICS, seed: int = 0) -> DataFrame:
     """Learn the topics of all titles, and report their `weekly_shares`."""
-    titles = title_words(posts)
-    vocabulary = common_words(titles)
-    encoded = materialize(encode_titles(titles, vocabulary))
+    with cached(title_words(posts)) as titles:
+        vocabulary = common_words(titles)
+        encoded = materialize(encode_titles(titles, vocabulary))
     return weekly_shares(encoded, fit_topics(encoded, vocabulary, max_topics, seed))

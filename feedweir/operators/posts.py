@@ -55,6 +55,23 @@ def unmatched(source: DataFrame, stored: DataFrame, sized_by: DataFrame | None =
     return salted_join(source, post_keys(stored), POST_KEY, "left_anti", sized_by)
 
 
+def new_posts(
+    staged: DataFrame, matched: DataFrame, last_only: bool = False, matched_rows: int | None = None
+) -> DataFrame:
+    """Key and title of the rows to insert: those of the batch that no `matched` row took.
+
+    A new key gives a row for each of its variants or, if `last_only`, for the last. Few matched
+    keys are broadcast, which takes their rows out of the batch before it is shuffled.
+    """
+    few = fits_broadcast(matched_rows)
+    if few:
+        staged = staged.join(F.broadcast(matched.select(*POST_KEY)), POST_KEY, "left_anti")
+    rows = variants(staged)
+    if last_only:
+        rows = latest_titles(staged).unionByName(rows.where(~has_key()), allowMissingColumns=True)
+    return (rows if few else unmatched(rows, matched, staged)).select(*POST_KEY, "post_title")
+
+
 def number_new_keys(posts: DataFrame, staged: DataFrame) -> DataFrame:
     """The complete keys that `posts` lacks, with the `sl_no` values that follow its highest."""
     new = anti_join(post_keys(staged), post_keys(posts), POST_KEY)

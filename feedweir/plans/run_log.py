@@ -74,18 +74,19 @@ def log_backlog_runs(
     interval: timedelta = INTERVAL,
 ) -> Written:
     """Log a success for each scheduled run that would have taken some of the staging rows."""
-    rows = (
-        staged.withColumn("run_timestamp", next_mark(F.col("delivered_ts"), interval))
-        .select("run_timestamp", *ARRIVAL_ORDER, "post_id")
-        .distinct()
+    timed = staged.withColumn("run_timestamp", next_mark(F.col("delivered_ts"), interval))
+    # However often its rows are repeated, a delivery has no more of them than it has positions.
+    deliveries = timed.groupBy("run_timestamp", "delivery_id").agg(
+        F.expr("least(count(*), 1L + max(pos) - min(pos)) AS staged_rows")
     )
-    runs = rows.groupBy("run_timestamp").agg(
-        F.count_distinct("delivery_id").alias("rows_processed"),
-        F.count("*").alias("staged_rows"),
+    runs = deliveries.groupBy("run_timestamp").agg(
+        F.count("*").alias("rows_processed"),
+        F.sum("staged_rows").alias("staged_rows"),
         F.lit(procedure).alias("procedure_name"),
     )
-    last_id = change.base.last_serial(RUN_LOG)
-    return _append_successes(change, number_rows(runs, ["run_timestamp"], "log_id", last_id), rows)
+    numbered = number_rows(runs, ["run_timestamp"], "log_id", change.base.last_serial(RUN_LOG))
+    rows = timed.select("run_timestamp", *ARRIVAL_ORDER, "post_id").distinct()
+    return _append_successes(change, numbered, rows)
 
 
 def _append_successes(change: Change, runs: DataFrame, staged: DataFrame) -> Written:

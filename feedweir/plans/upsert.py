@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame
 
 from feedweir.functions.times import moment
 from feedweir.operators.ordering import number_rows
-from feedweir.operators.posts import has_key, latest_titles, retitled_posts, unmatched, variants
+from feedweir.operators.posts import new_posts, retitled_posts
 from feedweir.operators.users import unseen_users
-from feedweir.schemas import POST_KEY, POSTS, USERS
+from feedweir.schemas import POSTS, USERS
 from feedweir.sources.warehouse import Change, Written
 
 
@@ -47,10 +47,6 @@ def upsert_posts(
     retitled = retitled_posts(change.base.inserted(POSTS), staged, batch_rows)
     updated = change.update(POSTS, retitled.withColumn("process_ts", moment(change.now)))
 
-    columns = [*POST_KEY, "post_title"]
-    source = variants(staged)
-    if one_per_key:
-        source = latest_titles(staged).unionByName(source.where(~has_key()), True)
-    new = unmatched(source, updated.rows, sized_by=staged).select(*columns)
-    numbered = number_rows(new, columns, "sl_no", after=change.base.last_serial(POSTS))
+    new = new_posts(staged, updated.rows, one_per_key, updated.count)
+    numbered = number_rows(new, new.columns, "sl_no", after=change.base.last_serial(POSTS))
     return MergeResult(updated.count, change.append(POSTS, numbered).count)

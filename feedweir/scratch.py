@@ -9,20 +9,22 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedweir.sources.files import Folder
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`.
 
     Only a local session may leave the setting out; it then gets a temporary folder.
     """
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if folder is None:
-            if not context.master.startswith("local"):
-                raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-            folder = tempfile.mkdtemp(prefix="feedweir-")
-        context.setCheckpointDir(folder)
+    context, named = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
+    current = context.getCheckpointDir() or ""
+    if named is not None and not current.startswith(Folder(spark, named) / ""):
+        context.setCheckpointDir(named)
+    elif not current:
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="feedweir-"))
     return context.getCheckpointDir()
 
 

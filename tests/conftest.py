@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pytest
 
+from feedweir.operators import skew
 from feedweir.operators.skew import HOT_KEY_SETTING
 from feedweir.session import get_session
 from feedweir.sources.warehouse import Warehouse
@@ -16,11 +17,11 @@ from tests.odd_tables import OddRows, write_tables
 
 @pytest.fixture(scope="session")
 def spark():
-    """A session in a zone with daylight saving, on which no result may depend."""
+    """A session that retries a failed task once. No result may depend on its time zone."""
     session = get_session(
         "feedweir-tests",
         {
-            "spark.master": "local[4]",
+            "spark.master": "local[4,2]",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.ui.retainedExecutions": "10",
@@ -34,8 +35,9 @@ def spark():
 
 
 @pytest.fixture
-def hot_keys(spark):
-    """Treat any key with more than three rows as hot, and keep small partitions apart."""
+def hot_keys(spark, monkeypatch):
+    """Treat small tables as large ones: more than three rows are a hot key, and no broadcast."""
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", 3)
     changed = {HOT_KEY_SETTING: "3", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     with settings(spark, changed):
         yield

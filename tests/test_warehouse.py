@@ -158,6 +158,15 @@ def test_a_cluster_must_name_its_shared_folder():
     cluster.sparkContext.getCheckpointDir.return_value = cluster.conf.get.return_value = None
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
-    cluster.conf.get.return_value = "hdfs:///shared"
-    shared_folder(cluster)
-    cluster.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///shared")
+
+
+def test_intermediate_results_go_to_the_folder_that_the_session_names(spark, tmp_path):
+    session = Mock(wraps=spark, sparkContext=Mock(), _jvm=spark._jvm, _jsc=spark._jsc)
+    session.conf.get.return_value = str(tmp_path)
+    context = session.sparkContext
+    context.getCheckpointDir.return_value = f"file:{tmp_path}/application"
+    assert shared_folder(session) == f"file:{tmp_path}/application"
+    context.setCheckpointDir.assert_not_called()
+    context.getCheckpointDir.return_value = f"file:{tmp_path}-other/application"
+    shared_folder(session)
+    context.setCheckpointDir.assert_called_once_with(str(tmp_path))
