@@ -81,6 +81,6 @@ def compact_tables(warehouse: Warehouse, *tables: Table, now: datetime | None =
             size = change.base.row_count
             if table is POSTS and size(POSTS.updates) > UPDATES_PER_ROW * size(POSTS):
                 change.append(POST_VERSIONS, change.base.superseded(POSTS))
-                change.replace(POSTS, change.base.read(POSTS).hint("rebalance"))
+                change.replace(POSTS, change.base.read(POSTS).orderBy("post_id", "sl_no"))
             else:
                 change.merge_new_parts(table)

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame
 from feedweir.functions.times import moment
 from feedweir.operators.ordering import number_rows
 from feedweir.operators.posts import new_posts, retitled_posts
+from feedweir.operators.pruning import within_range_of
+from feedweir.operators.skew import fits_broadcast
 from feedweir.operators.users import unseen_users
 from feedweir.schemas import POSTS, USERS
 from feedweir.sources.warehouse import Change, Written
@@ -44,7 +46,11 @@ def upsert_posts(
     New rows are numbered in key order, so a replay hands out the same numbers. Only changed rows
     are written, and the stored table is read once: what was not updated is what must be inserted.
     """
-    retitled = retitled_posts(change.base.inserted(POSTS), staged, batch_rows)
+    stored = change.base.inserted(POSTS)
+    if not fits_broadcast(change.base.row_count(POSTS)):
+        # Posts are written in key order, so this skips the files of all older and newer ids.
+        stored = stored.where(within_range_of(staged, "post_id"))
+    retitled = retitled_posts(stored, staged, batch_rows)
     updated = change.update(POSTS, retitled.withColumn("process_ts", moment(change.now)))
 
     new = new_posts(staged, updated.rows, one_per_key, updated.count)

@@ -138,7 +138,9 @@ class Change:
             new = [self.base.path(part) for part in parts if not part.merged]
             if len(new) > 1:
                 self._parts_of(stored)[:] = [part for part in parts if part.merged]
-                self._write(stored, scan(self.spark, stored.schema, new).hint("rebalance"), True)
+                rows = scan(self.spark, stored.schema, new)
+                packed = rows.orderBy(stored.serial) if stored.serial else rows.hint("rebalance")
+                self._write(stored, packed, merged=True)
 
     def attach(self, table: Table, source: str | Snapshot) -> None:
         """Start `table` from a Parquet path or another warehouse. Nothing is copied or changed."""

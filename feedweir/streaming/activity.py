@@ -14,13 +14,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedweir.defaults import INTERVAL
 from feedweir.functions.times import SECOND, epoch_seconds, floor_time, tick_time
+from feedweir.operators.pruning import among_values_of
 from feedweir.operators.skew import anti_join
 from feedweir.reports.view import dated_posts, join_profiles
 from feedweir.schemas import INT, LONG, TEXT, TIME, Table, schema_of
 from feedweir.scratch import materialize
 from feedweir.session import together
 from feedweir.sources.warehouse import Change, Warehouse
-from feedweir.streaming.batches import Schedule, among_values_of, start_exactly_once
+from feedweir.streaming.batches import Schedule, start_exactly_once
 
 CITY_ACTIVITY = Table(
     "city_activity", schema_of(user_city=TEXT, users=LONG, posts=LONG, last_process_ts=TIME)

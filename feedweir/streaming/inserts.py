@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from feedweir.operators.pruning import within_range_of
 from feedweir.operators.skew import anti_join
 from feedweir.operators.users import first_seen_users, not_stored
 from feedweir.schemas import LONG, RAW_DOCUMENTS, TEXT, USERS, Table, schema_of
 from feedweir.sources.warehouse import Change, Warehouse
-from feedweir.streaming.batches import Schedule, start_exactly_once, within_range_of
+from feedweir.streaming.batches import Schedule, start_exactly_once
 
 # The users that the stream added, each with the delivery that brought it.
 USER_ARRIVALS = Table(

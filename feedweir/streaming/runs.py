@@ -11,10 +11,11 @@ from pyspark.sql.streaming import StreamingQuery
 from feedweir.defaults import INTERVAL
 from feedweir.functions.times import moment, shifted, tick_number
 from feedweir.monitoring.runs import has_status
+from feedweir.operators.pruning import within_range_of
 from feedweir.operators.skew import salted_join
 from feedweir.schemas import FAILED, LONG, STARTED, SUCCESS, TEXT, TIME, Table, schema_of
 from feedweir.sources.warehouse import Change, Warehouse
-from feedweir.streaming.batches import Schedule, start_exactly_once, within_range_of
+from feedweir.streaming.batches import Schedule, start_exactly_once
 
 # The starts for which no end has arrived so far.
 OPEN_STARTS = Table(

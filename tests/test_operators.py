@@ -7,6 +7,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from feedweir.operators import pruning
 from feedweir.operators.components import component_roots
 from feedweir.operators.ordering import OrderedRows, number_rows
 from feedweir.operators.skew import HOT_KEY_SETTING, hot_key_filter, salted_join
@@ -106,6 +107,15 @@ def test_joins_that_would_return_the_repeated_side_are_refused(spark):
         salted_join(spark.range(1), spark.range(1), ["id"], "full_outer")
 
 
+@pytest.mark.parametrize(
+    "batch, kept", [([], []), ([-1, None, 7, 7], [-1, 7]), ([1, 3, 5], [1, 2, 3, 4, 5])]
+)
+def test_a_table_is_narrowed_to_few_values_or_else_to_their_range(spark, monkeypatch, batch, kept):
+    monkeypatch.setattr(pruning, "MAX_LISTED_VALUES", 3)
+    condition = pruning.among_values_of(frame(spark, "id long", [(n,) for n in batch]), "id")
+    assert [row.id for row in spark.range(-9, 9).where(condition).collect()] == kept
+
+
 def test_components_of_a_long_chain_a_hub_and_a_cycle(spark, hot_keys):
     chain = Random(2).sample(range(-20, 100), 120)
     groups = [chain, [150, *range(200, 240), 101], [300, 301, 302]]
