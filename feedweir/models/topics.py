@@ -34,9 +34,9 @@ LABEL_WORDS = 5
 # all titles begin from the best of them.
 TRIALS, TRIAL_TITLES, TRIAL_STEPS = 8, 5_000, 30
 
-# Learning begins with more topics than expected, and merges those whose word counts have a larger
+# Learning begins with more topics than expected, and merges those whose use of words has a larger
 # cosine than this. A spare topic costs little, while two themes that share one never part again.
-MAX_TOPICS, ALIKE = 24, 0.6
+MAX_TOPICS, ALIKE = 24, 0.4
 
 # A topic with fewer titles than this fraction of the largest one's is given up.
 MIN_SIZE = 0.05
@@ -68,8 +68,11 @@ def _weigh(titles: pa.ListArray, weights: np.ndarray) -> tuple[np.ndarray, np.nd
 
 def _merge_alike(counts: np.ndarray) -> np.ndarray:
     """Add up the two most similar topics for as long as they are `ALIKE`."""
-    usage = counts[:, 1:] / (np.linalg.norm(counts[:, 1:], axis=1, keepdims=True) + SMOOTHING)
-    cosines = np.triu(usage @ usage.T, 1)
+    usage = counts[:, 1:] + SMOOTHING
+    # Only use beyond the average counts, or words like "the" would make all topics alike.
+    leaning = usage - np.outer(usage.sum(axis=1), usage.sum(axis=0) / usage.sum())
+    leaning /= np.linalg.norm(leaning, axis=1, keepdims=True) + SMOOTHING
+    cosines = np.triu(leaning @ leaning.T, 1)
     if cosines.max() <= ALIKE:
         return counts
     pair = list(np.unravel_index(cosines.argmax(), cosines.shape))
@@ -96,11 +99,13 @@ def _encode(batches: Iterator[pa.RecordBatch], vocabulary: list[str]) -> Iterato
 def _try_start(
     batches: Iterator[pa.RecordBatch], shape: tuple[int, int], seed: int
 ) -> Iterator[pa.RecordBatch]:
+    """Fit a task's sample from a random start. `gain` is the log-likelihood that topics add."""
     random = np.random.default_rng([seed, TaskContext.get().partitionId()])
     if not (sampled := [batch["words"] for batch in batches]):
         return
     titles = pa.concat_arrays(sampled)
-    _, _, without_topics = _weigh(titles, _log_weights(_weigh(titles, np.zeros((1, shape[1])))[1]))
+    _, as_one_topic, _ = _weigh(titles, np.zeros((1, shape[1])))
+    _, _, without_topics = _weigh(titles, _log_weights(as_one_topic))
     counts = random.uniform(1, 2, shape)
     for _ in range(TRIAL_STEPS):
         _, counts, likelihood = _weigh(titles, _log_weights(counts))

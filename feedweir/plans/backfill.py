@@ -7,7 +7,6 @@ jobs compute it with a few aggregations, however many runs there would have been
 from __future__ import annotations
 
 from datetime import datetime, timedelta
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -103,7 +102,9 @@ def replay_backlog(
     arrivals = dated.select(
         "run_day", F.lit(1).alias("staged_rows"), (~has_key()).cast("int").alias("set_aside_rows")
     )
-    events = reduce(lambda a, b: a.unionByName(b, True), [arrivals, users, *posts])
+    events = arrivals
+    for more in (users, *posts):
+        events = events.unionByName(more, allowMissingColumns=True)
     days = events.groupBy("run_day").agg(
         *[F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in DAILY_COUNTS]
     )

@@ -7,19 +7,27 @@ step, and a reader who is still busy with the old one isn't disturbed.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 from feedweir.sources.files import Folder
 
 RELEASE = "release-%06d"
-COMPLETE = f"{RELEASE}/_SUCCESS"
+RELEASE_NAME = re.compile(r"release-(\d{6,})")
+
+
+def _releases(folder: Folder) -> list[int]:
+    """The release numbers, highest first. Old ones may have been cleared away."""
+    matches = map(RELEASE_NAME.fullmatch, folder.names_in())
+    return sorted((int(match[1]) for match in matches if match), reverse=True)
 
 
 def publish(rows: DataFrame, export_dir: str) -> DataFrame:
     """Make `rows` the export in `export_dir`, and return them as they are stored there."""
     spark = rows.sparkSession
     folder = Folder(spark, export_dir)
-    release = folder / (RELEASE % (folder.last_number(RELEASE) + 1))
+    release = folder / (RELEASE % (max(_releases(folder), default=0) + 1))
     rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(release)
     return spark.read.schema(rows.schema).parquet(release)
 
@@ -27,8 +35,8 @@ def publish(rows: DataFrame, export_dir: str) -> DataFrame:
 def current_release(spark: SparkSession, export_dir: str) -> str:
     """The folder of Parquet files that is the export now."""
     folder = Folder(spark, export_dir)
-    for number in range(folder.last_number(RELEASE), 0, -1):
-        if folder.has(COMPLETE % number):
+    for number in _releases(folder):
+        if folder.has(f"{RELEASE % number}/_SUCCESS"):
             return folder / (RELEASE % number)
     raise FileNotFoundError(f"nothing has been published to {export_dir}")
 

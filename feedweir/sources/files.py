@@ -25,8 +25,8 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._fs.exists(self._path_of(self / name))
 
-    def names_in(self, name: str) -> list[str]:
-        """The entries of a sub-folder; none if it doesn't exist."""
+    def names_in(self, name: str = "") -> list[str]:
+        """The entries of the folder or of a sub-folder; none if it doesn't exist."""
         entries = self._fs.listStatus(self._path_of(self / name)) if self.has(name) else []
         return sorted(entry.getPath().getName() for entry in entries)
 

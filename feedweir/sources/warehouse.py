@@ -55,6 +55,8 @@ def conform(rows: DataFrame, table: Table, now: datetime, keep: Sequence[str] =
     """
     defaults = {"sync_ind": F.lit(NEW), table.clock: moment(now)}
     absent = set(table.columns) - {name.lower() for name in rows.columns}
+    if table.serial in absent:
+        raise ValueError(f"rows of {table.name} need a {table.serial}; `number_rows` gives one")
     filled = rows.withColumns({name: defaults.get(name, F.lit(None)) for name in absent})
     typed = [f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in table.schema]
     return filled.selectExpr(*typed, *keep)

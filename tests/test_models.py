@@ -118,8 +118,8 @@ def test_planted_topics_are_found_and_recognised_in_unseen_titles(spark):
     themes = [[f"{stem}{letter}" for letter in "abcdefghij"] for stem in ("sea", "ёж", "hill")]
 
     def posts(count):
-        """Made-up titles, each of one theme and a common word. Each theme has a week of its own."""
-        titles = [" ".join(["The", *random.choices(themes[n % 3], k=4)]) for n in range(count)]
+        """Made-up titles, each of one theme and common words. Each theme has a week of its own."""
+        titles = ["Of all the " + " ".join(random.sample(themes[n % 3], 4)) for n in range(count)]
         rows = [(n, n, title, 1, T0 + timedelta(weeks=n % 3)) for n, title in enumerate(titles)]
         odd = [(0, 0, "12 🌱", 1, T0), (0, 0, "", 1, T0), (0, 0, None, 1, T0), (0, 0, "a", 1, None)]
         return title_words(frame(spark, POSTS, rows + odd))

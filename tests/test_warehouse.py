@@ -13,7 +13,7 @@ from feedweir.operators.history import OutsideRetention
 from feedweir.plans.publishing import export_posts
 from feedweir.schemas import CORE_TABLES, POSTS, RAW_DOCUMENTS, USERS
 from feedweir.scratch import shared_folder
-from feedweir.sources.exports import current_release, read_export
+from feedweir.sources.exports import current_release, publish, read_export
 from feedweir.sources.tables import branch, read_table
 from feedweir.sources.warehouse import Change, ConcurrentChange, Warehouse
 from tests.helpers import T0, add_documents, counted, frame, minutes, put_file, tuples
@@ -88,6 +88,8 @@ def test_new_rows_must_have_higher_serial_numbers(spark, warehouse):
     add_documents(warehouse, [], [])
     with pytest.raises(ValueError, match="above 2"), warehouse.change() as change:
         change.append(RAW_DOCUMENTS, spark.range(2, 5))
+    with pytest.raises(ValueError, match="number_rows"), warehouse.change() as change:
+        change.append(RAW_DOCUMENTS, spark.range(1).toDF("filename"))
     assert warehouse.read(RAW_DOCUMENTS).count() == 2
 
 
@@ -153,6 +155,12 @@ def test_publishing_again_replaces_the_export_and_exposes_only_posts(spark, odd_
     assert (outside.column_names, outside.num_rows) == (POSTS.columns, posts.count())
 
 
+def test_releases_count_on_after_old_ones_are_gone(spark, tmp_path):
+    put_file(tmp_path, "release-000041/_SUCCESS", "")
+    publish(spark.range(1), str(tmp_path))
+    assert current_release(spark, str(tmp_path)).endswith("release-000042")
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = Mock(**{"sparkContext.master": "yarn"})
     cluster.sparkContext.getCheckpointDir.return_value = cluster.conf.get.return_value = None
