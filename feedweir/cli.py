@@ -14,6 +14,7 @@ from feedweir.catalog import named_queries
 from feedweir.defaults import INTERVAL
 from feedweir.functions.times import utc_now, without_zone
 from feedweir.monitoring import integrity, loads, runs
+from feedweir.operators.elements import flatten_documents, staging_rows
 from feedweir.operators.history import OutsideRetention
 from feedweir.plans import backfill, maintenance, publishing
 from feedweir.plans.load import load_stage
@@ -122,6 +123,15 @@ def rebuild(spark: SparkSession, args: Namespace) -> None:
     print(f"Rebuilt {backfill.rebuild_tables(Warehouse(spark, args.warehouse)).count()} posts")
 
 
+def repair(spark: SparkSession, args: Namespace) -> None:
+    """Collapse the posts that share a key, and recover missing authors from the raw documents."""
+    warehouse = Warehouse(spark, args.warehouse)
+    collapsed = maintenance.collapse_post_keys(warehouse).where("merged_rows > 1").count()
+    delivered = staging_rows(flatten_documents(warehouse.snapshot().inserted(RAW_DOCUMENTS)))
+    recovered = maintenance.recover_missing_authors(warehouse, delivered).where("recovered").count()
+    print(f"Collapsed {collapsed} post keys, recovered {recovered} authors")
+
+
 def maintain(spark: SparkSession, args: Namespace) -> None:
     """Compact the tables, copy the users to their history, and expire old history."""
     warehouse = Warehouse(spark, args.warehouse)
@@ -246,6 +256,7 @@ def build_parser() -> ArgumentParser:
     add(set_aside)
     add(requeue).add_argument("condition", help="SQL over the raw table, such as sync_ind = 'Q'")
     add(rebuild)
+    add(repair)
     add(maintain)
     add(status, staging, showing)
 

@@ -6,7 +6,9 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from feedweir.functions.polls import poll_file_name
 from feedweir.operators.history import changes_since
 from feedweir.operators.nesting import nest_documents
 from feedweir.operators.states import net_changes
@@ -14,6 +16,7 @@ from feedweir.reports.dashboard import panels
 from feedweir.schemas import POSTS, RAW_DOCUMENTS, RAW_SNAPSHOT
 from feedweir.session import together
 from feedweir.sources.exports import publish
+from feedweir.sources.stage import write_files
 from feedweir.sources.warehouse import Warehouse
 
 
@@ -43,6 +46,17 @@ def export_documents(staged: DataFrame, export_dir: str) -> DataFrame:
     return publish(nest_documents(staged), export_dir)
 
 
+def redeliver(staged: DataFrame, stage_dir: str) -> int:
+    """Put staging rows on a stage as one file per delivery; return how many files are new.
+
+    Each file is named as if polled when its delivery was sent, and is loaded in that order.
+    """
+    sent = staged.groupBy("delivery_id").agg(poll_file_name(F.max("delivered_ts")).alias("name"))
+    files = nest_documents(staged).join(sent, "delivery_id")
+    path = F.format_string("delivery_%d/%s", "delivery_id", "name").alias("filename")
+    return write_files(files.select(path, F.col("document").alias("content")), stage_dir)
+
+
 def export_dashboard(
     users: DataFrame, posts: DataFrame, export_dir: str, user_name: str | None = None
 ) -> dict[str, DataFrame]:

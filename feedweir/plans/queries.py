@@ -2,7 +2,7 @@
 
 None of them changes that folder. A job that writes does so under `output_dir`, by default a new
 folder in the cluster's shared folder, and returns what it stored. That makes each of them a dry run
-of the job that the command line applies to a live warehouse.
+of its job. To change a live warehouse, call the job itself or use the command line.
 """
 
 from __future__ import annotations

@@ -6,12 +6,17 @@ from datetime import datetime, time, timedelta
 
 import pytest
 
+from feedweir.operators.elements import flatten_documents
 from feedweir.operators.nesting import nest_documents
 from feedweir.plans.backfill import rebuild_tables
+from feedweir.plans.load import load_stage
+from feedweir.plans.publishing import redeliver
 from feedweir.plans.queries import backlog_replay_daily, export_feed_documents, success_log_entries
 from feedweir.schemas import (
+    ELEMENT_VALUES,
     POSTS,
     QUARANTINED_ELEMENTS,
+    RAW_DOCUMENTS,
     RUN_LOG,
     STAGED_POSTS,
     UNKEYED_POSTS,
@@ -94,3 +99,12 @@ def test_exported_documents_parse_back_to_the_staging_rows(spark, odd_dir, odd_r
 def test_hot_deliveries_are_put_together_from_parts(spark, odd_dir, odd_rows, hot_keys):
     documents = nest_documents(read_table(spark, odd_dir, STAGED_POSTS), part_elements=5)
     assert_documents_hold(documents, odd_rows["staged_posts"])
+
+
+def test_a_redelivered_backlog_is_staged_with_the_same_values(spark, odd_dir, warehouse):
+    backlog = read_table(spark, odd_dir, STAGED_POSTS)
+    assert redeliver(backlog, warehouse.stage_dir) == len(counted(backlog, "delivery_id"))
+    load_stage(warehouse, warehouse.stage_dir)
+    restaged = flatten_documents(warehouse.read(RAW_DOCUMENTS))
+    values = [*ELEMENT_VALUES, "pos"]
+    assert counted(restaged, *values) == counted(backlog.distinct(), *values)

@@ -55,6 +55,16 @@ def test_existing_tables_can_be_adopted(run, odd_dir):
         run("init", "--tables", odd_dir)
 
 
+def test_a_repair_undoes_what_lax_rules_let_in(run, tmp_path):
+    run("init")
+    for name, posts in [("a", [{"postId": 9}]), ("b", [post(1, title="x"), post(1, title="y")])]:
+        put_file(tmp_path / "tables" / "stage", name, json.dumps(posts))
+        run("load")
+        run("sync")
+    assert run("repair") == "Collapsed 1 post keys, recovered 1 authors\n"
+    assert run("repair") == "Collapsed 0 post keys, recovered 0 authors\n"
+
+
 def test_a_missing_warehouse_is_reported_in_one_line(run):
     with pytest.raises(SystemExit, match="there is no warehouse"):
         run("sync")
