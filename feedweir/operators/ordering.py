@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from feedweir.operators.skew import hot_key_filter
-from feedweir.scratch import materialize
+from feedweir.scratch import materialize, stored
 
 # `monotonically_increasing_id` counts the rows of a partition in its lowest 33 bits.
 PLACE_MASK = (1 << 33) - 1
@@ -33,7 +33,7 @@ def _slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return materialize(ranged.withColumns({"_slice": F.spark_partition_id(), "_place": place}))
 
 
-def _slice_count(sliced: DataFrame) -> int:
+def _count_slices(sliced: DataFrame) -> int:
     return max(sliced.rdd.getNumPartitions(), 1)
 
 
@@ -42,7 +42,7 @@ def number_rows(
 ) -> DataFrame:
     """Add `name`, running from `after + 1` without gaps in the given order."""
     sliced = _slices(rows, order)
-    last_slice = _slice_count(sliced) - 1
+    last_slice = _count_slices(sliced) - 1
     sizes = dict(sliced.groupBy("_slice").count().collect()) if last_slice else {}
     earlier = (sizes.get(number, 0) for number in range(last_slice))
     starts = ", ".join(f"{start}L" for start in accumulate(earlier, initial=after + 1))
@@ -92,8 +92,8 @@ class OrderedRows:
     _window: WindowSpec
     _whole: DataFrame | None
     _sliced: DataFrame | None = None
-    # How many slices have yet to be given a task each. Hashing would put several into one.
-    _unplaced: int = 0
+    _slice_count: int = 0
+    _placed: bool = False
 
     @classmethod
     def of(
@@ -124,7 +124,7 @@ class OrderedRows:
         sliced = _slices(hot.distinct() if distinct else hot, [*keys, *order])
         # Structs compare null fields as equal, so a null key finds its own slices again.
         key = F.struct(*keys) if keys else F.lit(0)
-        return cls(window, whole, sliced.withColumn("_key", key), _slice_count(sliced))
+        return cls(window, whole, sliced.withColumn("_key", key), _count_slices(sliced))
 
     def with_previous(self, name: str, value: Column) -> OrderedRows:
         """Add the nearest non-null `value` before each row. Wrap it in a struct to see nulls."""
@@ -203,14 +203,16 @@ class OrderedRows:
             whole = whole.withColumn(name, value).withColumn(name, within(self._window))
         if sliced is not None:
             part = ["_key", "_slice"]
-            valued = sliced.withColumn(name, value)
-            owed = across(Window.partitionBy("_key").orderBy("_slice")).alias("_carried")
-            carried = valued.groupBy(*part).agg(summary.alias(name)).select(*part, owed)
-            placed = valued.repartitionById(self._unplaced, "_slice") if self._unplaced else valued
-            sliced = (
-                placed.withColumn(name, within(Window.partitionBy(*part).orderBy("_place")))
-                .join(carried, part, "left")
-                .withColumn(name, merge(F.col(name), F.col("_carried")))
-                .select(*valued.columns)
-            )
-        return replace(self, _whole=whole, _sliced=sliced, _unplaced=0)
+            valued = sliced = sliced.withColumn(name, value)
+            if not self._placed:
+                # Each slice gets a task of its own, where hashing would put several into one.
+                sliced = sliced.repartitionById(self._slice_count, "_slice")
+            sliced = sliced.withColumn(name, within(Window.partitionBy(*part).orderBy("_place")))
+            if self._slice_count > 1:
+                owed = across(Window.partitionBy("_key").orderBy("_slice")).alias("_carried")
+                carried = valued.groupBy(*part).agg(summary.alias(name)).select(*part, owed)
+                # Once these few rows are stored, Spark sees their size and can broadcast them.
+                joined = sliced.join(stored(carried, "carried"), part, "left")
+                sliced = joined.withColumn(name, merge(F.col(name), F.col("_carried")))
+            sliced = sliced.select(*valued.columns)
+        return replace(self, _whole=whole, _sliced=sliced, _placed=True)

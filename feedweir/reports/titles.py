@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from feedweir.functions.text import words
 from feedweir.functions.times import week_of
-from feedweir.operators.history import STATE_VALUES, all_states
-from feedweir.operators.ordering import OrderedRows, last_rows, top_rows
+from feedweir.operators.history import all_states
+from feedweir.operators.ordering import OrderedRows, top_rows
 from feedweir.operators.skew import on_all_cores
 
 
@@ -35,11 +35,14 @@ def trending_words(posts: DataFrame, count: int = 10) -> DataFrame:
 
 
 def title_edits(versions: DataFrame, posts: DataFrame) -> DataFrame:
-    """Every change of title in the retained history of each posts row, numbered from 1."""
-    candidates = all_states(versions, posts)
-    states = last_rows(candidates, ["sl_no", "process_ts"], ["is_current"], STATE_VALUES)
+    """Every change of title in the retained history of each posts row, numbered from 1.
+
+    An earlier state with the very time of the current one doesn't count.
+    """
+    current = posts.select("sl_no", "process_ts")
+    states = all_states(versions.join(current, current.columns, "left_anti"), posts)
     return (
-        OrderedRows.of(states, ["sl_no"], ["process_ts"], sized_by=candidates)
+        OrderedRows.of(states, ["sl_no"], ["process_ts"], sized_by=versions)
         .with_stretches(["post_title"])
         .rows()
         .where("previous IS NOT NULL AND NOT previous.post_title <=> post_title")

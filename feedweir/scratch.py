@@ -42,7 +42,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 def stored(rows: DataFrame, label: str) -> DataFrame:
     """Like `materialize`, but as Parquet, so that the optimizer learns the true size.
 
-    A checkpoint inherits its plan's estimate, which in a loop of joins is squared at every pass.
+    A checkpoint inherits its plan's estimate, which is far too high after a join or an aggregation.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, label)
