@@ -13,11 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedweir.defaults import INTERVAL
-from feedweir.functions.times import SECOND, epoch_seconds, floor_time, tick_time
+from feedweir.functions.times import SECOND, tick_number, tick_time
 from feedweir.operators.pruning import among_values_of
-from feedweir.operators.skew import anti_join
 from feedweir.reports.view import dated_posts, join_profiles
-from feedweir.schemas import INT, LONG, TEXT, TIME, Table, schema_of
+from feedweir.schemas import LONG, TEXT, TIME, Table, schema_of
 from feedweir.scratch import materialize
 from feedweir.session import together
 from feedweir.sources.warehouse import Change, Warehouse
@@ -34,17 +33,17 @@ WINDOW_INCREMENTS = Table(
     schema_of(window_start=TIME, posts=LONG, documents=LONG, users=LONG),
 )
 
-# The posts, documents and users counted in each window. The window is given in epoch seconds, as
-# Spark can skip Parquet row groups by a number but not by a zone-less time.
+# The posts, documents and users counted in each window, 64 consecutive numbers to a row of `bits`.
+# The window is in epoch seconds, as Spark can't skip Parquet row groups by a zone-less time.
 WINDOW_MEMBERS = Table(
-    "delivery_window_members", schema_of(window=LONG, kind=TEXT, member_id=LONG, pos=INT)
+    "delivery_window_members", schema_of(window=LONG, kind=TEXT, owner=LONG, block=LONG, bits=LONG)
 )
 
-# The members that one staging row stands for.
+# What a staging row stands for: a position within its delivery, a delivery id and a user id.
 ROW_MEMBERS = """inline(array(
-    ('posts' AS kind, nvl2(post_id, delivery_id, NULL) AS member_id, pos),
-    ('documents' AS kind, delivery_id AS member_id, 0 AS pos),
-    ('users' AS kind, user_id AS member_id, 0 AS pos)))"""
+    ('posts' AS kind, delivery_id AS owner, nvl2(post_id, bigint(pos), NULL) AS number),
+    ('documents' AS kind, 0L AS owner, delivery_id AS number),
+    ('users' AS kind, 0L AS owner, user_id AS number)))"""
 KINDS = ("posts", "documents", "users")
 
 
@@ -83,6 +82,20 @@ def start_city_activity(
     return start_exactly_once(rows, warehouse, "city_activity", apply, schedule)
 
 
+def _unseen_members(batch: DataFrame, seen: DataFrame) -> DataFrame:
+    delivered = (
+        batch.selectExpr("window", ROW_MEMBERS)
+        .where("number IS NOT NULL")
+        .selectExpr("*", "number >> 6 AS block", "1L << int(number & 63) AS new")
+    )
+    return (
+        delivered.unionByName(seen, allowMissingColumns=True)
+        .groupBy("window", "kind", "owner", "block")
+        .agg(F.expr("bit_or(new) & ~coalesce(bit_or(bits), 0) AS bits"))
+        .where("bits <> 0")
+    )
+
+
 def start_delivery_windows(
     staged: DataFrame,
     warehouse: Warehouse,
@@ -95,16 +108,15 @@ def start_delivery_windows(
     """
 
     def apply(change: Change, batch: DataFrame) -> None:
-        listed = batch.selectExpr("window", ROW_MEMBERS).where("member_id IS NOT NULL")
         seen = change.base.read(WINDOW_MEMBERS).where(among_values_of(batch, "window"))
-        unseen = anti_join(listed.distinct(), seen, WINDOW_MEMBERS.columns)
-        new = change.append(WINDOW_MEMBERS, unseen.sortWithinPartitions("window")).rows
-        increments = new.groupBy(tick_time(F.col("window"), SECOND).alias("window_start")).agg(
-            *[F.expr(f"count_if(kind = '{kind}') AS {kind}") for kind in KINDS]
-        )
+        unseen = _unseen_members(batch, seen).sortWithinPartitions("window")
+        new = change.append(WINDOW_MEMBERS, unseen).rows
+        totals = [F.expr(f"sum(if(kind = '{k}', bit_count(bits), 0)) AS {k}") for k in KINDS]
+        window_start = tick_time(F.col("window"), SECOND)
+        increments = new.groupBy("window").agg(*totals).withColumn("window_start", window_start)
         change.append(WINDOW_INCREMENTS, increments)
 
-    window = epoch_seconds(floor_time(F.col("delivered_ts"), width)).alias("window")
+    window = (tick_number(F.col("delivered_ts"), width) * (width // SECOND)).alias("window")
     rows = staged.select(window, "delivery_id", "pos", "post_id", "user_id")
     return start_exactly_once(rows, warehouse, "delivery_windows", apply, schedule)
 

@@ -184,6 +184,19 @@ def test_windows_take_rows_however_late_and_count_repeats_once(warehouse, delive
     assert counted(activity.delivery_windows(warehouse)) == Counter(expected)
 
 
+def test_windows_tell_apart_all_ids_and_positions(warehouse, deliver):
+    user_ids = [-(2**63), 2**63 - 1, *range(-70, 70)]
+    rows = [staged(-1, pos, user_id) for pos, user_id in enumerate(user_ids)]
+    deliver(
+        STAGED_POSTS,
+        lambda stream: activity.start_delivery_windows(stream, warehouse, CATCH_UP),
+        rows[::2],
+        rows[::3],
+        rows,
+    )
+    assert tuples(activity.delivery_windows(warehouse)) == [(T0, 142, 1, 142)]
+
+
 def test_an_end_settles_its_starts_whichever_arrives_first(warehouse, deliver):
     def entry(log_id, minute, status="STARTED", procedure="sync"):
         return log_id, procedure, minutes(minute), None, status, None, None, None
