@@ -14,6 +14,10 @@ from feedweir.operators.skew import HOT_KEY_SETTING, hot_key_filter, salted_join
 from tests.helpers import counted, frame, settings, tuples
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+SPILLING_WINDOWS = {
+    "spark.sql.windowExec.buffer.in.memory.threshold": "2",
+    "spark.sql.windowExec.buffer.spill.threshold": "10",
+}
 
 
 def sequences(seed):
@@ -45,11 +49,18 @@ def largest_share(rows):
     return max(sizes.values()) / sizes.total()
 
 
-@pytest.mark.parametrize("threshold", ["3", "1000"])
-def test_ordered_rows_match_a_scan(spark, hot_keys, threshold):
+@pytest.mark.parametrize(
+    "changed",
+    [
+        pytest.param({}, id="sliced"),
+        pytest.param({HOT_KEY_SETTING: "1000"}, id="whole"),
+        pytest.param(SPILLING_WINDOWS, id="sliced and spilled"),
+    ],
+)
+def test_ordered_rows_match_a_scan(spark, hot_keys, changed):
     rows, value = sequences(1), F.col("value")
     repeated = frame(spark, "key string, place int, value long", rows + rows[:40])
-    with settings(spark, {HOT_KEY_SETTING: threshold}):
+    with settings(spark, changed):
         result = (
             OrderedRows.of(repeated, ["key"], ["place"], distinct=True)
             .with_previous("before", value)
