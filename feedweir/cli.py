@@ -21,6 +21,7 @@ from feedweir.plans.load import load_stage
 from feedweir.plans.polls import poll_feeds
 from feedweir.plans.sync import (
     SyncRules,
+    pending_documents,
     requeue_documents,
     set_aside_faulty_documents,
     sync_documents,
@@ -44,7 +45,7 @@ from feedweir.sources.warehouse import ConcurrentChange, Warehouse
 from feedweir.streaming.batches import Schedule
 from feedweir.streaming.ingest import start_ingest
 from feedweir.streaming.polling import start_polling
-from feedweir.streaming.sync import start_sync
+from feedweir.streaming.sync import STREAM_RULES, start_sync
 
 Command = Callable[[SparkSession, Namespace], int | None]
 
@@ -93,6 +94,9 @@ def follow(spark: SparkSession, args: Namespace) -> None:
     if args.feeds is not None:
         feeds, options = _feeds(spark, args), _options(args)
         starts.insert(0, lambda: start_polling(warehouse, feeds, stage_dir, schedule, options))
+    # Adopted and requeued documents come without a new file, and so would not wake the stream.
+    if not pending_documents(warehouse.snapshot()).isEmpty():
+        sync_documents(warehouse, STREAM_RULES).raise_if_failed()
     queries = []
     try:
         for start in starts:

@@ -53,6 +53,9 @@ def test_existing_tables_can_be_adopted(run, odd_dir):
         run("query", "users_as_of")
     with pytest.raises(SystemExit, match="has rows already"):
         run("init", "--tables", odd_dir)
+    assert "true" in run("query", "pending_backlog")
+    run("follow", "--once")
+    assert "true" not in run("query", "pending_backlog")
 
 
 def test_a_repair_undoes_what_lax_rules_let_in(run, tmp_path):
