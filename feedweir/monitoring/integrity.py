@@ -15,7 +15,7 @@ from feedweir.reports.view import dated_posts, profiles
 from feedweir.schemas import CLAIMED, DONE, FAILED, NEW, POST_KEY
 
 
-def _checks(rows: DataFrame, **totals: str) -> DataFrame:
+def _totals(rows: DataFrame, **totals: str) -> DataFrame:
     """One (check_name, total) row for each aggregate, all from a single pass over `rows`."""
     named = [f"coalesce({total}, 0) AS {name}" for name, total in totals.items()]
     return rows.selectExpr(*named).unpivot([], list(totals), "check_name", "total")
@@ -26,33 +26,33 @@ def validate_tables(
 ) -> DataFrame:
     """Sizes, document states, duplicate and null keys, orphan posts and failed runs."""
     reports = [
-        _checks(
+        _totals(
             raw,
             raw_rows="count(*)",
             raw_new=f"count_if(sync_ind = '{NEW}')",
             raw_claimed=f"count_if(sync_ind = '{CLAIMED}')",
             raw_done=f"count_if(sync_ind = '{DONE}')",
         ),
-        _checks(raw.groupBy("filename").count(), files_loaded_twice="count_if(count > 1)"),
-        _checks(staged, staged_rows="count(*)"),
-        _checks(
+        _totals(raw.groupBy("filename").count(), files_loaded_twice="count_if(count > 1)"),
+        _totals(staged, staged_rows="count(*)"),
+        _totals(
             users.groupBy("user_id").count(),
             user_rows="sum(count)",
             duplicate_user_ids="count_if(count > 1 AND user_id IS NOT NULL)",
             null_user_ids="sum(if(user_id IS NULL, count, 0))",
         ),
-        _checks(
+        _totals(
             posts,
             post_rows="count(*)",
             null_post_keys="count_if(post_id IS NULL OR user_id IS NULL)",
             undated_posts="count_if(process_ts IS NULL)",
         ),
-        _checks(
+        _totals(
             posts.where(has_key()).groupBy(*POST_KEY).count(),
             duplicate_post_keys="count_if(count > 1)",
         ),
-        _checks(orphan_authors(posts, users), orphan_posts="sum(orphan_posts)"),
-        _checks(run_log, log_rows="count(*)", failed_runs=f"count_if(status = '{FAILED}')"),
+        _totals(orphan_authors(posts, users), orphan_posts="sum(orphan_posts)"),
+        _totals(run_log, log_rows="count(*)", failed_runs=f"count_if(status = '{FAILED}')"),
     ]
     return reduce(DataFrame.union, reports)
 

@@ -43,6 +43,7 @@ def number_rows(
     """Add `name`, running from `after + 1` without gaps in the given order."""
     sliced = _slices(rows, order)
     last_slice = _count_slices(sliced) - 1
+    # One row per slice is gathered, so no more rows than a shuffle has partitions.
     sizes = dict(sliced.groupBy("_slice").count().collect()) if last_slice else {}
     earlier = (sizes.get(number, 0) for number in range(last_slice))
     starts = ", ".join(f"{start}L" for start in accumulate(earlier, initial=after + 1))
