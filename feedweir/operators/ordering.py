@@ -122,10 +122,19 @@ class OrderedRows:
             whole = whole.repartition(*keys).distinct()
         if hot is None:
             return cls(window, whole)
-        sliced = _slices(hot.distinct() if distinct else hot, [*keys, *order])
+        sliced = cls.in_slices(hot.distinct() if distinct else hot, keys, order)
+        return replace(sliced, _whole=whole)
+
+    @classmethod
+    def in_slices(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
+    ) -> OrderedRows:
+        """Order `rows` with every key sliced, for tables that have only a few large keys."""
+        sliced = _slices(rows, [*keys, *order])
         # Structs compare null fields as equal, so a null key finds its own slices again.
         key = F.struct(*keys) if keys else F.lit(0)
-        return cls(window, whole, sliced.withColumn("_key", key), _count_slices(sliced))
+        window = Window.partitionBy(*keys).orderBy(*order)
+        return cls(window, None, sliced.withColumn("_key", key), _count_slices(sliced))
 
     def with_previous(self, name: str, value: Column) -> OrderedRows:
         """Add the nearest non-null `value` before each row. Wrap it in a struct to see nulls."""

@@ -7,6 +7,7 @@ straight from a shuffle, which rules out the commonest case here: rows joined to
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -90,13 +91,21 @@ def salted_join(
     """
     if how not in ("inner", "left", "left_anti"):
         raise ValueError(f"a {how} join can't be salted")
+    # Longer than any column's name, so it clashes with none.
+    salt = "salt_".ljust(max(map(len, many.columns + few.columns)) + 1, "_")
     if (hot := hot_key_filter(many if sized_by is None else sized_by, keys)) is not None:
         salts = F.when(hot, 4 * shuffle_partitions(many.sparkSession)).otherwise(1)
-        many = many.withColumn("_salt", F.pmod(F.hash(*many.columns), salts))
-        few = few.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        keys = [*keys, "_salt"]
+        many = many.withColumn(salt, F.pmod(_row_hash(many), salts))
+        few = few.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
+        keys = [*keys, salt]
     joined = anti_join(many, few, keys) if how == "left_anti" else many.join(few, list(keys), how)
-    return joined.drop("_salt")
+    return joined.drop(salt)
+
+
+def _row_hash(rows: DataFrame) -> Column:
+    """A hash of all columns but those with maps or variants, which Spark can't hash."""
+    names = [name for name, kind in rows.dtypes if not re.search(r"\b(map<|variant\b)", kind)]
+    return F.hash(*["`{}`".format(name.replace("`", "``")) for name in names])
 
 
 def fits_broadcast(row_count: int | None) -> bool:
