@@ -1,10 +1,17 @@
-"""Reading JSON text strictly, without leaving the JVM."""
+"""Reading JSON text strictly.
+
+Texts stay in the JVM, except those that its parser refuses. They may be valid but past one of its
+limits, so `exact_json` has the last word on them.
+"""
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from feedweir.functions.exact_json import items, where_given
+
 # The JSON values that carry nothing: [], {}, null, "", false and zero.
 EMPTY_PAYLOAD = r'\A\s*+(\[\s*+\]|\{\s*+\}|null|""|false|-?0(\.0++)?([eE][+-]?\d++)?)\s*+\z'
 
@@ -49,11 +56,13 @@ def _is_intact(parsed: Column, seal: Column) -> Column:
 
 def is_json(text: Column) -> Column:
     """True if `text` is exactly one JSON value, white space aside. Never null."""
-    return _is_intact(*_sealed(text))
+    # A text that Spark has accepted is not handed over; the shortest JSON value stands in for it.
+    doubtful = F.when(_is_intact(*_sealed(text)), "0").otherwise(text)
+    return where_given(bool, pa.bool_(), doubtful).isNotNull()
 
 
 def parse_json_as(text: Column, data_type: str = "variant") -> Column:
-    """The one JSON value in `text` as `data_type`; null if there is none or it doesn't fit."""
+    """The one JSON value in `text` as `data_type`; null if Spark finds none or it doesn't fit."""
     parsed, seal = _sealed(text)
     # The one-element array binds the parsed value to a name, so that it is parsed only once.
     return F.transform(
@@ -64,7 +73,19 @@ def parse_json_as(text: Column, data_type: str = "variant") -> Column:
 
 def array_length(text: Column) -> Column:
     """The number of elements; null unless `text` is exactly one JSON array."""
-    return F.when(is_json(text), F.json_array_length(text).cast("long"))
+    counted = F.when(_is_intact(*_sealed(text)), F.json_array_length(text).cast("string"))
+    # An array that Spark has counted is not handed over; its length stands in for it.
+    doubtful = F.when(first_character(text) == "[", F.coalesce(counted, text))
+
+    def length(value: str) -> int:
+        return sum(1 for _ in items(value)) if value[0] == "[" else int(value)
+
+    return where_given(length, pa.int64(), doubtful)
+
+
+def unread_array(text: Column, parsed: Column) -> Column:
+    """`text` if it starts like an array and yet wasn't `parsed`; else null."""
+    return F.when(parsed.isNull() & (first_character(text) == "["), text)
 
 
 def first_character(text: Column) -> Column:

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import json
 from functools import reduce
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedweir.functions.documents import parse_json_as, variant_type
+from feedweir.functions.documents import parse_json_as, unread_array, variant_type
+from feedweir.functions.exact_json import items, members, where_given
 from feedweir.operators.skew import on_all_cores
 from feedweir.scratch import materialize
 
@@ -19,6 +22,27 @@ LEVELS_PER_PASS = 3
 
 OBJECT = "map<string,variant>"
 
+# The smallest value of each JSON type, by a value's first character; any other starts a number.
+SMALLEST_VALUES = {"[": [], "{": {}, '"': "", "t": True, "f": True, "n": None}
+
+
+def _shrunk(documents: Column) -> Column:
+    """For a document that Spark can't read, one with the same profile that it can.
+
+    Each field becomes an element of its own, with its whole path as the key and a small value.
+    """
+
+    def shrink(document: str) -> str:
+        waiting, fields = [("", element) for element in items(document)], []
+        while waiting:
+            path, parent = waiting.pop()
+            for key, value in (members(parent) or {}).items():
+                fields.append({path + key: SMALLEST_VALUES.get(value[0], 0)})
+                waiting.append((f"{path}{key}.", value))
+        return json.dumps(fields)
+
+    return where_given(shrink, pa.string(), documents)
+
 
 def _open_objects(fields: DataFrame) -> DataFrame:
     """Keep each field, and add the fields of the `object` that it holds, if any."""
@@ -43,8 +67,10 @@ def document_fields(raw: DataFrame) -> DataFrame:
     Arrays inside an element are not entered. The documents are parsed once; objects that lie too
     deep for one pass are handed to the next as text.
     """
-    elements = F.explode(parse_json_as(F.col("json_file"), f"array<{OBJECT}>"))
-    fields = on_all_cores(raw).withColumn("object", elements).withColumns(
+    text, objects = F.col("json_file"), f"array<{OBJECT}>"
+    parsed = on_all_cores(raw).withColumn("objects", parse_json_as(text, objects))
+    rescued = F.parse_json(_shrunk(unread_array(text, F.col("objects")))).cast(objects)
+    fields = parsed.withColumn("object", F.explode(F.coalesce("objects", rescued))).withColumns(
         {"field_path": F.expr("string(NULL)"), "occurrences": F.lit(1)}
     )
     passes = []

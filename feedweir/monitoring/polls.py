@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedweir.functions import polls
-from feedweir.functions.documents import is_empty_payload, parse_json_as, whole_number
+from feedweir.functions.documents import is_empty_payload, whole_number
 from feedweir.functions.times import epoch_seconds
+from feedweir.operators.elements import with_elements
 from feedweir.operators.ordering import OrderedRows
 
 OUTCOME_COLUMNS = {
@@ -59,11 +60,10 @@ def staging_yield(responses: DataFrame, staged_answers: DataFrame) -> DataFrame:
 def payload_changes(responses: DataFrame) -> DataFrame:
     """For each poll that brought a non-empty array, the post ids gained and lost since the last."""
     body = F.col("body")
-    elements = parse_json_as(body, "array<struct<postId:string>>")
-    ids = F.array_distinct(F.array_compact(F.transform(elements, lambda e: whole_number(e.postId))))
+    ids = F.array_distinct(F.array_compact(F.transform("elements.fields.postId", whole_number)))
     answered = responses.where(polls.was_answered(F.col("http_status")) & ~is_empty_payload(body))
     # Exploding a list of at most one drops bodies that are no array; a filter would parse twice.
-    usable = answered.select(
+    usable = with_elements(answered, body).select(
         "poll_id", "url", "polled_ts", F.explode(F.array_compact(F.array(ids))).alias("ids")
     )
     return (

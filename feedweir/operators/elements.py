@@ -2,39 +2,74 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
-from feedweir.functions.documents import parse_json_as, whole_number
+from feedweir.functions.documents import parse_json_as, unread_array, whole_number
+from feedweir.functions.exact_json import as_text, compact, items, members, where_given
 from feedweir.operators.skew import on_all_cores
 from feedweir.schemas import STAGED_POSTS
 
 # The fields that are read from an element. Keys are case-sensitive and others are ignored. Ids
 # are taken as text first, because a direct cast would cut off fractions and read `true` as 1.
-ELEMENT_FIELDS = (
-    "struct<postId:string, title:string, user:struct<userId:string, name:string, city:string>>"
+POST_FIELDS = dict.fromkeys(("postId", "title"), pa.string())
+USER_FIELDS = dict.fromkeys(("userId", "name", "city"), pa.string())
+ELEMENT_FIELDS = pa.struct(POST_FIELDS | {"user": pa.struct(USER_FIELDS)})
+
+# What Spark would not give back as it was sent: a number with an exponent, very many digits, many
+# leading or any trailing zeros, a negative zero, and an array or object in place of a text.
+ALTERED_BY_SPARK = (
+    r"[:,\[]\s*+(?:-?\d(?:[\d.]*+[eE]|[\d.]{37}|\d*+\.(?:0{6}|\d*0(?!\d)))|-0(?![\d.]))"
+    r'|"(?:title|name|city)"\s*+:\s*+[\[{]'
 )
 
 BAD_ID_REASONS = ("bad_post_id", "bad_user_id")
 
 
+def with_elements(rows: DataFrame, text: Column) -> DataFrame:
+    """Add `elements`: null unless `text` is exactly one JSON array, else a struct per element.
+
+    Each has the element's `fields` as texts, or null if it is no object. The element itself is in
+    `value` if Spark has read the document, and in `json` if it has been left to the exact parser.
+    """
+
+    def exactly(document: str) -> list[dict]:
+        return [{"fields": fields_of(item), "json": compact(item)} for item in items(document)]
+
+    def fields_of(element: str) -> dict | None:
+        if (post := members(element)) is None:
+            return None
+        user = members(post.get("user")) or {}
+        texts = {name: as_text(post.get(name)) for name in POST_FIELDS}
+        return texts | {"user": {name: as_text(user.get(name)) for name in USER_FIELDS}}
+
+    def element(fields: Column, value: Column | None = None, json: Column | None = None) -> Column:
+        value, json = F.lit(value).cast("variant"), F.lit(json).cast("string")
+        return F.struct(fields.alias("fields"), value.alias("value"), json.alias("json"))
+
+    parsed = F.when(~text.rlike(ALTERED_BY_SPARK), parse_json_as(text, "array<variant>"))
+    result = pa.list_(pa.struct({"fields": ELEMENT_FIELDS, "json": pa.string()}))
+    exact = where_given(exactly, result, unread_array(text, F.col("elements")))
+    fields_type = from_arrow_type(ELEMENT_FIELDS)
+    either_way = F.coalesce(
+        F.transform("elements", lambda value: element(value.try_cast(fields_type), value=value)),
+        F.transform(exact, lambda item: element(item["fields"], json=item["json"])),
+    )
+    return rows.withColumn("elements", parsed).withColumn("elements", either_way)
+
+
 def flatten_documents(documents: DataFrame) -> DataFrame:
-    """One row per element of each raw document that is a JSON array.
+    """One row per element of each raw document that is a JSON array, of any size or depth.
 
     A row has the columns of the staging table, with the document's `id` as `delivery_id` and its
     `insert_ts` as `delivered_ts`, and also its `filename`. An element that lacks two good ids has
     the `reason` for that, and its JSON text in `element`; for the others both are null.
     """
-    parsed = F.transform(
-        parse_json_as(F.col("json_file"), "array<variant>"),
-        lambda element, pos: F.struct(
-            pos.alias("pos"),
-            element.alias("element"),
-            element.try_cast(ELEMENT_FIELDS).alias("fields"),
-        ),
-    )
-    untyped = on_all_cores(documents).select("id", "filename", "insert_ts", F.inline(parsed))
-    elements = untyped.withColumns(
+    parsed = with_elements(on_all_cores(documents), F.col("json_file"))
+    untyped = parsed.select("id", "filename", "insert_ts", F.posexplode("elements"))
+    elements = untyped.select("*", "col.*").withColumns(
         {
             "post_id": whole_number(F.col("fields.postId")),
             "user_id": whole_number(F.col("fields.user.userId")),
@@ -50,7 +85,8 @@ def flatten_documents(documents: DataFrame) -> DataFrame:
         "pos",
         "insert_ts AS delivered_ts",
         "filename",
-        "element",
+        "value",
+        "json",
         """CASE WHEN fields IS NULL THEN 'not_object'
                 WHEN post_id IS NULL AND fields.postId IS NOT NULL THEN 'bad_post_id'
                 WHEN user_id IS NULL AND fields.user.userId IS NOT NULL THEN 'bad_user_id'
@@ -58,7 +94,8 @@ def flatten_documents(documents: DataFrame) -> DataFrame:
                 WHEN user_id IS NULL THEN 'missing_user_id'
            END AS reason""",
     )
-    return judged.withColumn("element", F.expr("if(reason IS NULL, NULL, to_json(element))"))
+    element = F.expr("if(reason IS NULL, NULL, coalesce(json, to_json(value)))")
+    return judged.withColumn("element", element).drop("value", "json")
 
 
 def is_rejected(require_keys: bool) -> Column:
