@@ -16,22 +16,18 @@ from feedweir.functions.times import utc_now, without_zone
 from feedweir.monitoring import integrity, loads, runs
 from feedweir.operators.elements import flatten_documents, staging_rows
 from feedweir.operators.history import OutsideRetention
-from feedweir.plans import backfill, maintenance, publishing
+from feedweir.plans import backfill, documents, maintenance, publishing
 from feedweir.plans.load import load_stage
 from feedweir.plans.polls import poll_feeds
-from feedweir.plans.sync import (
-    SyncRules,
-    pending_documents,
-    requeue_documents,
-    set_aside_faulty_documents,
-    sync_documents,
-)
+from feedweir.plans.sync import SyncRules, sync_documents
 from feedweir.schemas import (
     CORE_TABLES,
+    DOCUMENT_STATES,
     FAILED,
     POST_VERSIONS,
     POSTS,
     RAW_DOCUMENTS,
+    REQUEUE_REQUESTS,
     RUN_LOG,
     TABLES,
     USERS,
@@ -41,14 +37,28 @@ from feedweir.sources.api import FetchOptions
 from feedweir.sources.exports import publish
 from feedweir.sources.stage import list_stage
 from feedweir.sources.tables import branch, open_tables, read_tables
-from feedweir.sources.warehouse import ConcurrentChange, Warehouse
+from feedweir.sources.warehouse import ConcurrentChange, Warehouse, conform
+from feedweir.streaming import activity, inserts
 from feedweir.streaming.batches import Schedule
 from feedweir.streaming.ingest import start_ingest
 from feedweir.streaming.polling import start_polling
-from feedweir.streaming.sync import STREAM_RULES, start_sync
+from feedweir.streaming.runs import OPEN_STARTS, SLOT_ENDS
+from feedweir.streaming.sync import start_sync
 
 Command = Callable[[SparkSession, Namespace], int | None]
 
+# What the sync and the streams keep between their runs.
+STATE_TABLES = (
+    DOCUMENT_STATES,
+    activity.COUNTED_USERS,
+    activity.WINDOW_INCREMENTS,
+    activity.WINDOW_MEMBERS,
+    inserts.RAW_INSERTS,
+    inserts.USER_ARRIVALS,
+    OPEN_STARTS,
+    SLOT_ENDS,
+)
+
 
 def init(spark: SparkSession, args: Namespace) -> None:
     """Create a warehouse: empty, or from a folder of existing tables."""
@@ -94,9 +104,6 @@ def follow(spark: SparkSession, args: Namespace) -> None:
     if args.feeds is not None:
         feeds, options = _feeds(spark, args), _options(args)
         starts.insert(0, lambda: start_polling(warehouse, feeds, stage_dir, schedule, options))
-    # Adopted and requeued documents come without a new file, and so would not wake the stream.
-    if not pending_documents(warehouse.snapshot()).isEmpty():
-        sync_documents(warehouse, STREAM_RULES).raise_if_failed()
     queries = []
     try:
         for start in starts:
@@ -112,14 +119,19 @@ def follow(spark: SparkSession, args: Namespace) -> None:
 
 def set_aside(spark: SparkSession, args: Namespace) -> None:
     """Quarantine the documents that failed the last strict sync."""
-    print(f"Set aside {set_aside_faulty_documents(Warehouse(spark, args.warehouse))} documents")
+    count = documents.set_aside_faulty_documents(Warehouse(spark, args.warehouse))
+    print(f"Set aside {count} documents")
 
 
 def requeue(spark: SparkSession, args: Namespace) -> None:
     """Set raw documents back to new, so that the next sync takes them again."""
     warehouse = Warehouse(spark, args.warehouse)
-    chosen = warehouse.read(RAW_DOCUMENTS).where(args.condition)
-    print(f"Requeued {requeue_documents(warehouse, chosen)} documents")
+    if args.requests is None:
+        chosen = warehouse.read(RAW_DOCUMENTS).where(args.condition).selectExpr("id AS raw_id")
+    else:
+        chosen = spark.read.parquet(args.requests)
+    count = documents.requeue(warehouse, conform(chosen, REQUEUE_REQUESTS, utc_now()))
+    print(f"Requeued {count} documents")
 
 
 def rebuild(spark: SparkSession, args: Namespace) -> None:
@@ -131,19 +143,17 @@ def repair(spark: SparkSession, args: Namespace) -> None:
     """Collapse the posts that share a key, and recover missing authors from the raw documents."""
     warehouse = Warehouse(spark, args.warehouse)
     collapsed = maintenance.collapse_post_keys(warehouse).where("merged_rows > 1").count()
-    delivered = staging_rows(flatten_documents(warehouse.snapshot().inserted(RAW_DOCUMENTS)))
+    delivered = staging_rows(flatten_documents(warehouse.snapshot().as_written(RAW_DOCUMENTS)))
     recovered = maintenance.recover_missing_authors(warehouse, delivered).where("recovered").count()
     print(f"Collapsed {collapsed} post keys, recovered {recovered} authors")
 
 
 def maintain(spark: SparkSession, args: Namespace) -> None:
-    """Compact the tables, copy the users to their history, and expire old history."""
+    """Gather small folders, copy the users to their history, and expire old history."""
     warehouse = Warehouse(spark, args.warehouse)
-    maintenance.compact_tables(warehouse, *TABLES.values())
+    maintenance.gather_small_folders(warehouse, *TABLES.values(), *STATE_TABLES)
     maintenance.snapshot_users(warehouse)
     maintenance.expire_history(warehouse)
-    for folder in warehouse.expired_folders():
-        print(f"No longer needed: {folder}")
 
 
 def status(spark: SparkSession, args: Namespace) -> None:
@@ -158,10 +168,8 @@ def status(spark: SparkSession, args: Namespace) -> None:
 
 
 def show(spark: SparkSession, args: Namespace) -> None:
-    """Show a table, as it is now or as it was within the retention."""
-    warehouse = Warehouse(spark, args.warehouse)
-    tables = warehouse.snapshot() if args.as_of is None else warehouse.as_of(args.as_of)
-    _show(tables.read(TABLES[args.table]), args)
+    """Show a table."""
+    _show(Warehouse(spark, args.warehouse).read(TABLES[args.table]), args)
 
 
 def dashboard(spark: SparkSession, args: Namespace) -> None:
@@ -258,15 +266,14 @@ def build_parser() -> ArgumentParser:
     command.add_argument("--once", action="store_true", help="catch up, then stop")
 
     add(set_aside)
-    add(requeue).add_argument("condition", help="SQL over the raw table, such as sync_ind = 'Q'")
+    which = add(requeue).add_mutually_exclusive_group(required=True)
+    which.add_argument("condition", nargs="?", help="SQL over the raw table, as in sync_ind = 'Q'")
+    which.add_argument("--requests", help="Parquet rows of request_id, raw_id and repaired_json")
     add(rebuild)
     add(repair)
     add(maintain)
     add(status, staging, showing)
-
-    command = add(show, showing)
-    command.add_argument("table", choices=TABLES, metavar="table")
-    command.add_argument("--as-of", type=timestamp, help="a time in UTC")
+    add(show, showing).add_argument("table", choices=TABLES, metavar="table")
 
     command = add(dashboard, showing)
     command.add_argument("export", help="the folder to publish to")

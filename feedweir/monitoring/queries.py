@@ -16,7 +16,6 @@ from feedweir.schemas import (
     RAW_DOCUMENTS,
     RAW_SNAPSHOT,
     RUN_LOG,
-    RUN_POST_IDS,
     STAGE_FILES,
     STAGED_POSTS,
     USER_SNAPSHOTS,
@@ -118,9 +117,7 @@ def run_schedule_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_health_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs, failures, throughput and durations per procedure and day."""
-    tables = open_tables(spark, data_dir)
-    unlisted = tables.read(RUN_POST_IDS) if tables.has(RUN_POST_IDS) else None
-    return runs.run_health_daily(tables.read(RUN_LOG), unlisted)
+    return runs.run_health_daily(read_table(spark, data_dir, RUN_LOG))
 
 
 def failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,9 +132,7 @@ def failure_causes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def post_run_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The successful runs behind each post id, and whether the post is stored."""
-    tables = open_tables(spark, data_dir)
-    unlisted = tables.read(RUN_POST_IDS) if tables.has(RUN_POST_IDS) else None
-    return runs.post_run_lineage(tables.read(RUN_LOG), tables.read(POSTS), unlisted)
+    return runs.post_run_lineage(*read_tables(spark, data_dir, RUN_LOG, POSTS))
 
 
 def document_sync_wait(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -81,16 +81,12 @@ def schedule_gaps(run_log: DataFrame, interval: timedelta = INTERVAL) -> DataFra
     )
 
 
-def run_health_daily(run_log: DataFrame, unlisted_ids: DataFrame | None = None) -> DataFrame:
+def run_health_daily(run_log: DataFrame) -> DataFrame:
     """Runs, failures, work done and durations per procedure and day.
 
-    Work and durations count successes only, so that retried documents count once. `unlisted_ids`
-    is the `run_post_ids` table, if there is one.
+    Work and durations count successes only, so that retried documents count once.
     """
     entries = run_log.withColumn("ids", F.array_size("affected_post_ids"))
-    if unlisted_ids is not None:
-        entries = entries.join(unlisted_ids.groupBy("log_id").count(), "log_id", "left")
-        entries = entries.withColumn("ids", F.coalesce("ids", "count"))
     succeeded = has_status(SUCCESS)
     seconds = F.when(succeeded & has_duration(), F.col("duration_seconds"))
     failures = F.count_if(has_status(FAILED))
@@ -150,18 +146,11 @@ def failure_causes(run_log: DataFrame) -> DataFrame:
     )
 
 
-def post_run_lineage(
-    run_log: DataFrame, posts: DataFrame, unlisted_ids: DataFrame | None = None
-) -> DataFrame:
-    """For each logged post id, the successful runs that touched it and whether it is stored.
-
-    `unlisted_ids` is the `run_post_ids` table, if there is one.
-    """
+def post_run_lineage(run_log: DataFrame, posts: DataFrame) -> DataFrame:
+    """For each logged post id, the successful runs that touched it and whether it is stored."""
     mentions = run_log.where(has_status(SUCCESS)).select(
         *LOG_ORDER, F.explode("affected_post_ids").alias("post_id")
     )
-    if unlisted_ids is not None:
-        mentions = mentions.unionByName(unlisted_ids)
     per_run = mentions.where("post_id IS NOT NULL").groupBy("post_id", *LOG_ORDER).count()
     per_post = per_run.groupBy("post_id").agg(
         F.sum("count").alias("mentions"),

@@ -37,17 +37,17 @@ def latest_titles(staged: DataFrame) -> DataFrame:
     return last_rows(staged.where(has_key()), POST_KEY, ARRIVAL_ORDER, ["post_title"])
 
 
-def retitled_posts(posts: DataFrame, staged: DataFrame, batch_rows: int | None = None) -> DataFrame:
-    """The stored rows that the batch matches: serial number, key and new title.
+def matched_posts(posts: DataFrame, staged: DataFrame, batch_rows: int | None = None) -> DataFrame:
+    """The stored rows that the batch matches, each with its `new_title`.
 
-    Only three number columns of the stored table are read. If `batch_rows` shows the batch to be
-    small, its keys are broadcast and the stored rows without a match are never shuffled.
+    If `batch_rows` shows the batch to be small, its keys are broadcast and the stored rows without
+    a match are never shuffled.
     """
-    stored = posts.select("sl_no", *POST_KEY).where(has_key())
+    stored = posts.where(has_key())
     if fits_broadcast(batch_rows):
         stored = stored.join(F.broadcast(staged.select(*POST_KEY)), POST_KEY, "left_semi")
-    matched = salted_join(stored, latest_titles(staged), POST_KEY)
-    return matched.select("sl_no", *POST_KEY, "post_title")
+    titles = latest_titles(staged).selectExpr(*POST_KEY, "post_title AS new_title")
+    return salted_join(stored, titles, POST_KEY)
 
 
 def unmatched(source: DataFrame, stored: DataFrame, sized_by: DataFrame | None = None) -> DataFrame:

@@ -1,28 +1,51 @@
-"""Conditions that narrow a stored table to what a batch can concern.
-
-They hold only literals, so Parquet skips the row groups that fail them.
-"""
+"""Narrowing a stored table to what a batch can concern, before anything is shuffled."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_LISTED_VALUES = 5_000
+from feedweir.operators.skew import fits_broadcast
+from feedweir.scratch import stored
+
+
+def range_number(starts: Sequence[int], value: Column) -> Column:
+    """How many of the ascending `starts` don't exceed `value`, by binary search; 0 for null."""
+    listed = F.expr(f"CAST(array({', '.join(f'{start}L' for start in starts)}) AS array<long>)")
+    steps = F.array(*[F.lit(1 << bit) for bit in reversed(range(len(starts).bit_length() + 1))])
+
+    def advance(count: Column, step: Column) -> Column:
+        return F.when(F.get(listed, count + step - 1) <= value, count + step).otherwise(count)
+
+    return F.aggregate(steps, F.lit(0), advance)
+
+
+def narrowing_to(batch: DataFrame, column: str) -> Callable[[DataFrame], DataFrame]:
+    """A filter that keeps at least those rows of a table whose number `column` is in `batch`.
+
+    The batch's extremes let Parquet skip row groups, and the values of a small batch are broadcast.
+    """
+    count, low, high = batch.agg(F.count(column), F.min(column), F.max(column)).first()
 
+    def narrow(rows: DataFrame) -> DataFrame:
+        nearby = rows.where(F.col(column).between(low, high))
+        if not fits_broadcast(count):
+            return nearby
+        return nearby.join(F.broadcast(batch.select(column)), column, "semi").select(*rows.columns)
 
-def within_range_of(batch: DataFrame, column: str) -> Column:
-    """True where the number `column` lies between its extremes in `batch`."""
-    return F.col(column).between(*batch.agg(F.min(column), F.max(column)).first())
+    return narrow
 
 
-def among_values_of(batch: DataFrame, column: str) -> Column:
-    """`within_range_of`, narrowed to the batch's very values if those are few enough to list.
+def with_ids(rows: DataFrame, ids: DataFrame, count: int) -> DataFrame:
+    """The `rows` whose `id` is among `count` given ones, if at all possible without a shuffle.
 
-    One late row then costs the state of its own time, and not that of all the time since.
+    Many ids are packed into words of 64 bits first, which suits serial numbers.
     """
-    distinct = batch.select(column).dropna().distinct()
-    values = [str(value) for (value,) in distinct.take(MAX_LISTED_VALUES)]
-    if 0 < len(values) < MAX_LISTED_VALUES:
-        return F.expr(f"{column} IN ({', '.join(values)})")
-    return within_range_of(batch, column)
+    if fits_broadcast(count):
+        return rows.join(F.broadcast(ids.select("id")), "id", "semi")
+    block, bit = F.expr("id >> 6"), F.expr("1L << int(id & 63)")
+    words = stored(ids.groupBy(block.alias("block")).agg(F.bit_or(bit).alias("bits")), "ids")
+    words = F.broadcast(words) if fits_broadcast(words.count()) else words
+    return rows.join(words, (block == words.block) & (bit.bitwiseAND(words.bits) != 0), "semi")

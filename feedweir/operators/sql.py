@@ -42,14 +42,14 @@ IS_EMPTY = f"""(json({json_sql("body")})::VARCHAR IN ('[]', '{{}}', 'null', '""'
 IS_SAVED = f"{ANSWERED} AND {is_json_sql('body')} AND NOT {IS_EMPTY}"
 
 
-def elements_sql(condition: str) -> str:
+def elements_sql(condition: str, documents: str = "raw_documents") -> str:
     """The table `elements`: the typed elements of the raw documents that meet `condition`."""
     return f"""
     untyped AS (
         SELECT id AS raw_id, filename, insert_ts, unnest(items) AS element,
                (generate_subscripts(items, 1) - 1)::INT AS pos
         FROM (SELECT *, json_extract({json_sql("json_file")}, '$[*]') AS items
-              FROM raw_documents WHERE {condition})),
+              FROM {documents} WHERE {condition})),
     elements AS (
         SELECT *, element->>'$.postId' AS given_post, element->>'$.user.userId' AS given_user,
                {whole_number_sql("given_post")} AS post_id, element->>'$.title' AS post_title,

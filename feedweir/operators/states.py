@@ -29,6 +29,12 @@ def marks(documents: DataFrame, state: str) -> DataFrame:
     return documents.select("id", F.lit(state).alias("sync_ind"))
 
 
+def with_marks(raw: DataFrame, states: DataFrame) -> DataFrame:
+    """`raw` with the state that `states` gives a document in place of its own."""
+    marked = raw.join(states.withColumnRenamed("sync_ind", "mark"), "id", "left")
+    return marked.withColumn("sync_ind", F.coalesce("mark", "sync_ind")).select(*raw.columns)
+
+
 def claims(raw: DataFrame, loaded_by: datetime | None = None) -> DataFrame:
     """The updates that claim the new documents, or those of them loaded by a given time."""
     new = in_state(raw, NEW)

@@ -18,6 +18,7 @@ from feedweir.operators.ordering import number_rows
 from feedweir.operators.posts import has_key, unmatched
 from feedweir.operators.skew import salted_join
 from feedweir.operators.users import first_seen_users, not_stored
+from feedweir.plans.upsert import rewrite_posts
 from feedweir.schemas import (
     ARRIVAL_ORDER,
     ELEMENT_VALUES,
@@ -55,7 +56,7 @@ def rebuild_tables(
     """
     with warehouse.change(now) as change:
         change.clear(POST_VERSIONS)
-        with cached(flatten_documents(change.base.inserted(RAW_DOCUMENTS))) as elements:
+        with cached(flatten_documents(change.base.as_written(RAW_DOCUMENTS))) as elements:
             rejected = quarantine_rows(elements, require_keys=True)
             staged = staging_rows(elements, require_keys=True).withColumn(
                 "run_ts", next_mark(F.col("delivered_ts"), interval)
@@ -133,23 +134,27 @@ def _replay_posts(change: Change, keyed: DataFrame) -> list[DataFrame]:
         keyed.groupBy(*POST_KEY).agg(
             F.sort_array(F.collect_set("run_day")).alias("days"),
             F.max_by("post_title", F.struct("run_day", *ARRIVAL_ORDER)).alias("last_title"),
-            F.expr("CAST(date_add(max(run_day), 1) AS timestamp_ntz) AS process_ts"),
+            F.expr("CAST(date_add(max(run_day), 1) AS timestamp_ntz) AS last_ts"),
         )
     )
-    stored = change.base.inserted(POSTS).select("sl_no", *POST_KEY).where(has_key())
-    retitled = salted_join(stored, keys, POST_KEY).withColumnRenamed("last_title", "post_title")
-    updated = change.update(POSTS, retitled).rows
+    touched = change.base.parts_near(POSTS, keys)
+    stored = change.base.rows_in(POSTS, touched).where(has_key())
+    news = ["days", "last_title", "last_ts"]
+    matched = change.append(POST_VERSIONS, salted_join(stored, keys, POST_KEY), keep=news)
+    updated = matched.rows.withColumn("post_title", F.col("last_title"))
 
     variants = keyed.groupBy(*ELEMENT_VALUES).agg(F.min("run_day").alias("first_day"))
     new = (
         salted_join(variants, unmatched(keys, updated), POST_KEY, sized_by=keyed)
         .where("first_day = days[0]")
         .withColumn("post_title", F.expr("if(size(days) > 1, last_title, post_title)"))
-        .select("first_day", *POST_KEY, "post_title", "process_ts", "days")
+        .select("first_day", *POST_KEY, "post_title", "last_ts", "days")
     )
     last_number = change.base.last_serial(POSTS)
     inserted = number_rows(new, ["first_day", *POST_KEY, "post_title"], "sl_no", last_number)
-    change.append(POSTS, inserted)
+    final = ["sl_no", *POST_KEY, "post_title", "last_ts AS process_ts"]
+    delivered = updated.selectExpr(*final).union(inserted.selectExpr(*final))
+    rewrite_posts(change, touched, matched, delivered, inserted.count())
     return [
         updated.selectExpr("explode(days) AS run_day", "1 AS posts_updated"),
         inserted.selectExpr("posexplode(days) AS (nth, run_day)").selectExpr(

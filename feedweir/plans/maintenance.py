@@ -1,4 +1,4 @@
-"""Jobs that keep the stored tables in order: repairs, compaction and retention."""
+"""Jobs that keep the stored tables in order: repairs, retention and fewer small folders."""
 
 from __future__ import annotations
 
@@ -16,9 +16,6 @@ from feedweir.scratch import materialize
 from feedweir.session import together
 from feedweir.sources.warehouse import Warehouse
 
-# The posts table is rewritten once it has this many unfolded updates per row.
-UPDATES_PER_ROW = 0.2
-
 
 def collapse_post_keys(warehouse: Warehouse, now: datetime | None = None) -> DataFrame:
     """Rewrite the posts table with one row per key. Returns it with each row's `merged_rows`.
@@ -28,8 +25,8 @@ def collapse_post_keys(warehouse: Warehouse, now: datetime | None = None) -> Dat
     with warehouse.change(now) as change:
         stored = change.base
         repaired = change.replace(POSTS, collapse_keys(stored.read(POSTS)), ["merged_rows"]).rows
-        if stored.parts(POST_VERSIONS) or stored.parts(POSTS.updates):
-            history = stored.read(POST_VERSIONS).unionByName(stored.superseded(POSTS))
+        if stored.parts(POST_VERSIONS):
+            history = stored.read(POST_VERSIONS)
             change.replace(POST_VERSIONS, salted_join(history, repaired.select("sl_no"), ["sl_no"]))
         return repaired
 
@@ -70,17 +67,11 @@ def expire_history(
         return remaining.rows
 
 
-def compact_tables(warehouse: Warehouse, *tables: Table, now: datetime | None = None) -> None:
-    """Merge the small folders that runs have added since the last compaction. No row changes.
-
-    That costs only what was added. The posts table is rewritten as a whole, with its updates
-    folded in and the overwritten states moved to its history, when every read pays for too many.
-    """
+def gather_small_folders(warehouse: Warehouse, *tables: Table) -> None:
+    """Rewrite the small folders that runs and batches have added as fewer ones. No row changes."""
     for table in tables:
-        with warehouse.change(now) as change:
-            size = change.base.row_count
-            if table is POSTS and size(POSTS.updates) > UPDATES_PER_ROW * size(POSTS):
-                change.append(POST_VERSIONS, change.base.superseded(POSTS))
-                change.replace(POSTS, change.base.read(POSTS).orderBy("post_id", "sl_no"))
-            else:
-                change.merge_new_parts(table)
+        with warehouse.change() as change:
+            limit = change.range_rows(table) // 2
+            small = [part for part in change.base.parts(table) if part.rows < limit]
+            if len(small) > 1:
+                change.rewrite(table, small, change.base.rows_in(table, small).hint("rebalance"))

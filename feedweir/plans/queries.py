@@ -18,15 +18,11 @@ from feedweir.operators.elements import flatten_documents, quarantine_rows, stag
 from feedweir.operators.posts import number_new_keys
 from feedweir.operators.states import claims, completions, pending
 from feedweir.plans import backfill, maintenance, publishing
+from feedweir.plans.documents import requeue, set_aside_faulty_documents, set_states
 from feedweir.plans.end_to_end import run_feed
 from feedweir.plans.polls import stage_answers, staged_answers
 from feedweir.plans.run_log import log_backlog_runs
-from feedweir.plans.sync import (
-    FaultyDocuments,
-    SyncRules,
-    set_aside_faulty_documents,
-    sync_documents,
-)
+from feedweir.plans.sync import FaultyDocuments, SyncRules, sync_documents
 from feedweir.plans.upsert import insert_users, upsert_posts
 from feedweir.reports.dashboard import busiest_name, panel_totals
 from feedweir.reports.view import user_posts
@@ -37,6 +33,7 @@ from feedweir.schemas import (
     POSTS,
     QUARANTINED_ELEMENTS,
     RAW_DOCUMENTS,
+    REQUEUE_REQUESTS,
     STAGED_POSTS,
     USER_SNAPSHOTS,
     USERS,
@@ -92,10 +89,10 @@ def claim_and_complete(
     warehouse = branch(spark, data_dir, RAW_DOCUMENTS, root=output_dir)
     before = warehouse.read(RAW_DOCUMENTS)
     with warehouse.change() as change:
-        change.update(RAW_DOCUMENTS, claims(before, at))
+        set_states(change, claims(before, at))
     claimed = warehouse.read(RAW_DOCUMENTS)
     with warehouse.change() as change:
-        change.update(RAW_DOCUMENTS, completions(claimed))
+        set_states(change, completions(claimed))
     return (
         before.selectExpr("id", "filename", "sync_ind AS state_before")
         .join(claimed.selectExpr("id", "sync_ind AS state_claimed"), "id")
@@ -137,11 +134,21 @@ def sync_pending_documents(
     return warehouse.read(POSTS)
 
 
+def requeue_documents(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, now: datetime = NOW
+) -> DataFrame:
+    """Set the requested documents back to new, repaired, and sync; return the posts table."""
+    warehouse = branch(spark, data_dir, RAW_DOCUMENTS, USERS, POSTS, root=output_dir)
+    requeue(warehouse, read_table(spark, data_dir, REQUEUE_REQUESTS))
+    sync_documents(warehouse, now=now).raise_if_failed()
+    return warehouse.read(POSTS)
+
+
 def sync_step_counts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, now: datetime = NOW
 ) -> DataFrame:
     """Run one sync over the pending documents; return the rows that each of its steps affected."""
-    warehouse = branch(spark, data_dir, RAW_DOCUMENTS, USERS, POSTS, root=output_dir)
+    warehouse = branch(spark, data_dir, RAW_DOCUMENTS, STAGED_POSTS, USERS, POSTS, root=output_dir)
     result = sync_documents(warehouse, now=now)
     result.raise_if_failed()
     counts = list(result.affected_rows.items())
@@ -164,7 +171,7 @@ def sync_strict_retry(
             F.lit(result.status).alias("status"),
             F.lit(result.documents).cast("long").alias("rows_processed"),
             F.count("*").alias("user_rows"),
-            tables.inserted(POSTS).agg(F.count("*")).scalar().alias("post_rows"),
+            tables.read(POSTS).agg(F.count("*")).scalar().alias("post_rows"),
         )
 
     first = run(1)

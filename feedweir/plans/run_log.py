@@ -10,13 +10,10 @@ from pyspark.sql import functions as F
 from feedweir.defaults import INTERVAL, SYNC_PROCEDURE
 from feedweir.functions.times import moment, next_mark
 from feedweir.operators.ordering import number_rows
-from feedweir.schemas import ARRIVAL_ORDER, FAILED, RUN_LOG, RUN_POST_IDS, STARTED, SUCCESS
+from feedweir.operators.skew import hot_key_filter
+from feedweir.schemas import ARRIVAL_ORDER, FAILED, RUN_LOG, STARTED, SUCCESS
 from feedweir.sources.warehouse import Change, Written
 
-# The most post ids that one log row lists, 80 MB of them. A larger run's ids go, all of them, to
-# the `run_post_ids` table instead, and its log row has a null list.
-MAX_LISTED_IDS = 10_000_000
-
 
 def _entry(change: Change, procedure: str, at: datetime, **values: object) -> DataFrame:
     log_id = change.base.last_serial(RUN_LOG) + 1
@@ -62,9 +59,9 @@ def log_success(
         ended,
         rows_processed=documents,
         duration_seconds=_whole_seconds(started, ended),
-        staged_rows=staged.count,
     )
-    _append_successes(change, run, staged.rows.withColumn("run_timestamp", moment(ended)))
+    rows = staged.rows.withColumn("run_timestamp", moment(ended))
+    _append_successes(change, run, affected_post_ids(rows, rows))
 
 
 def log_backlog_runs(
@@ -75,31 +72,33 @@ def log_backlog_runs(
 ) -> Written:
     """Log a success for each scheduled run that would have taken some of the staging rows."""
     timed = staged.withColumn("run_timestamp", next_mark(F.col("delivered_ts"), interval))
-    # However often its rows are repeated, a delivery has no more of them than it has positions.
-    deliveries = timed.groupBy("run_timestamp", "delivery_id").agg(
-        F.expr("least(count(*), 1L + max(pos) - min(pos)) AS staged_rows")
-    )
-    runs = deliveries.groupBy("run_timestamp").agg(
-        F.count("*").alias("rows_processed"),
-        F.sum("staged_rows").alias("staged_rows"),
+    runs = timed.groupBy("run_timestamp").agg(
+        F.count_distinct("delivery_id").alias("rows_processed"),
         F.lit(procedure).alias("procedure_name"),
     )
     numbered = number_rows(runs, ["run_timestamp"], "log_id", change.base.last_serial(RUN_LOG))
     rows = timed.select("run_timestamp", *ARRIVAL_ORDER, "post_id").distinct()
-    return _append_successes(change, numbered, rows)
-
-
-def _append_successes(change: Change, runs: DataFrame, staged: DataFrame) -> Written:
-    """Log `runs`, each with the sorted non-null post ids that `staged` has under its time."""
-    ids = staged.select("run_timestamp", "post_id").dropna()
-    # There is at most one such run per ten million ids, so they are few enough to broadcast.
-    oversized = runs.where(F.col("staged_rows") > MAX_LISTED_IDS).select("run_timestamp", "log_id")
-    if not oversized.isEmpty():
-        change.append(RUN_POST_IDS, ids.join(F.broadcast(oversized), "run_timestamp"))
-        ids = ids.join(F.broadcast(oversized), "run_timestamp", "left_anti")
-    lists = ids.groupBy("run_timestamp").agg(F.expr("sort_array(collect_list(post_id)) AS ids"))
-    listed = F.expr(f"if(staged_rows <= {MAX_LISTED_IDS}, coalesce(ids, array()), NULL)")
+    return _append_successes(change, numbered, affected_post_ids(rows, timed))
+
+
+def affected_post_ids(staged: DataFrame, sized_by: DataFrame) -> DataFrame:
+    """For each `run_timestamp`, the `ids` of all its posts in ascending order, repeats included.
+
+    A list is one value, so it must fit into memory, or the job fails. But if a run is large, its
+    ids are sorted in ranges by many tasks, and only the finished ranges meet in the last step.
+    """
+    ids, pieces = staged.dropna(subset="post_id"), []
+    if hot_key_filter(sized_by, ["run_timestamp"]) is not None:
+        ids = ids.repartitionByRange("run_timestamp", "post_id", *ARRIVAL_ORDER)
+        ids, pieces = ids.withColumn("piece", F.spark_partition_id()), ["piece"]
+    in_order = F.expr("sort_array(collect_list(post_id)) AS ids")
+    ranges = ids.groupBy("run_timestamp", *pieces).agg(in_order)
+    joined = F.expr("flatten(sort_array(collect_list(ids))) AS ids")
+    return ranges.groupBy("run_timestamp").agg(joined)
+
+
+def _append_successes(change: Change, runs: DataFrame, lists: DataFrame) -> Written:
     entries = runs.join(lists, "run_timestamp", "left").withColumns(
-        {"status": F.lit(SUCCESS), "affected_post_ids": listed}
+        {"status": F.lit(SUCCESS), "affected_post_ids": F.coalesce("ids", F.array())}
     )
     return change.append(RUN_LOG, entries)

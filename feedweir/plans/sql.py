@@ -7,6 +7,8 @@ from feedweir.operators.sql import (
     NOW_SQL,
     PENDING_ELEMENTS,
     VIEW,
+    array_length_sql,
+    elements_sql,
     next_run_sql,
 )
 from feedweir.reports.sql import binned_sql
@@ -64,10 +66,24 @@ WITH {PENDING_ELEMENTS},
 batch AS (SELECT *, raw_id AS delivery_id FROM elements WHERE NOT has_bad_id), {MERGE}
 """
 
+RESYNCED_POSTS_SQL = f"""
+WITH requests AS (
+    SELECT raw_id AS id, true AS requested,
+           arg_max(repaired_json, request_id)
+               FILTER ({array_length_sql("repaired_json")} IS NOT NULL) AS repair
+    FROM requeue_requests GROUP BY raw_id),
+requeued AS (
+    SELECT id, filename, insert_ts, coalesce(repair, json_file) AS json_file, sync_ind, requested
+    FROM raw_documents LEFT JOIN requests USING (id)),
+{elements_sql("requested OR sync_ind IN ('N', 'P')", "requeued")},
+batch AS (SELECT *, raw_id AS delivery_id FROM elements WHERE NOT has_bad_id), {MERGE}
+"""
+
 STEP_COUNTS_SQL = f"""
 WITH {PENDING_ELEMENTS},
 batch AS (SELECT DISTINCT {FIVE_VALUES} FROM elements WHERE NOT has_bad_id)
-SELECT 'claimed' AS step, count(*) AS affected_rows FROM raw_documents WHERE sync_ind IN ('N', 'P')
+SELECT 'staging_cleared' AS step, count(*) AS affected_rows FROM staged_posts
+UNION ALL SELECT 'claimed', count(*) FROM raw_documents WHERE sync_ind = 'N'
 UNION ALL SELECT 'staged', count(*) FROM elements WHERE NOT has_bad_id
 UNION ALL SELECT 'quarantined', count(*) FROM elements WHERE has_bad_id
 UNION ALL SELECT 'users_inserted', count(DISTINCT (user_id, user_name, user_city)) FROM batch

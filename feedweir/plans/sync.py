@@ -12,7 +12,7 @@ from dataclasses import dataclass, field
 from datetime import datetime, timedelta
 
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from feedweir.defaults import SYNC_PROCEDURE
@@ -20,32 +20,27 @@ from feedweir.functions.messages import ERROR_FORMAT, FAILED_FORMAT, PROCESSED_F
 from feedweir.functions.times import utc_now
 from feedweir.operators.elements import flatten_documents, quarantine_rows, staging_rows
 from feedweir.operators.posts import BAD_ID, CONFLICT, document_faults
-from feedweir.operators.states import marks, pending
+from feedweir.operators.states import marks
+from feedweir.plans.documents import SETTLED_THROUGH, documents_of, pending_states, set_states
 from feedweir.plans.run_log import log_failed, log_started, log_success
 from feedweir.plans.upsert import insert_users, upsert_posts
 from feedweir.schemas import (
     CLAIMED,
     DOCUMENT_FAULTS,
+    DOCUMENT_STATES,
     DONE,
     FAILED,
     NEW,
     POSTS,
-    QUARANTINED_DOCUMENTS,
     QUARANTINED_ELEMENTS,
-    RAW_DOCUMENTS,
-    SET_ASIDE,
     STAGED_POSTS,
     STARTED,
     SUCCESS,
 )
 from feedweir.scratch import cached
 from feedweir.session import together
-from feedweir.sources.snapshot import Snapshot
 from feedweir.sources.warehouse import Change, Warehouse, Written
 
-# No document up to this id is pending, so a run never reads that part of the raw table.
-SETTLED_THROUGH = "documents settled through"
-
 # The standard SQL state and the description of each fault, and the state of any other error.
 FAULTS = {
     BAD_ID: ("22018", "an id that is no 64-bit number"),
@@ -53,8 +48,10 @@ FAULTS = {
 }
 UNKNOWN_STATE = "XX000"
 
-# The steps whose affected rows a run counts.
+# The steps whose affected rows a run counts. It claims only new documents, but also completes
+# those that an earlier run left claimed.
 COUNTED_STEPS = (
+    "staging_cleared",
     "claimed",
     "staged",
     "quarantined",
@@ -104,17 +101,10 @@ class FaultyDocuments(ValueError):
         super().__init__(f"document {first_id} holds {what}; documents at fault: {count}")
 
 
-def pending_documents(tables: Snapshot, through_id: int | None = None) -> DataFrame:
-    """The raw documents that a run would take: all pending ones, or those up to an id."""
-    waiting = pending(tables.read(RAW_DOCUMENTS, after=tables.counter(SETTLED_THROUGH)))
-    return waiting if through_id is None else waiting.where(F.col("id") <= through_id)
-
-
 class SyncRun:
     """The steps of one run, in their order. `sync_documents` goes through them."""
 
-    # Set by `claim`: the documents, their marks, and the change that takes the run's writes.
-    _documents: DataFrame
+    # Set by `claim`: the documents' marks, and the change that takes the run's writes.
     _claimed: Written
     _change: Change
     # Set by `stage`.
@@ -130,28 +120,31 @@ class SyncRun:
         self.warehouse, self.rules, self.procedure = warehouse, rules, procedure
         self.started = now or utc_now()
         self.affected_rows = dict.fromkeys(COUNTED_STEPS, 0)
+        self.documents = 0
         self._began = time.monotonic()
 
     def start(self) -> None:
         """Log the start, and empty the tables that describe the run before."""
         with self.warehouse.change(self.started) as change:
             log_started(change, self.procedure, self.started)
-            change.clear(STAGED_POSTS)
+            self.affected_rows["staging_cleared"] = change.clear(STAGED_POSTS)
             change.clear(DOCUMENT_FAULTS)
 
     def claim(self, through_id: int | None = None) -> int:
         """Mark the pending documents as claimed; return their number. Later arrivals must wait."""
+        seen, new = Observation(), F.count_if(F.col("sync_ind") == NEW).alias("new")
         with self.warehouse.change(self.started) as change:
-            self._documents = pending_documents(change.base, through_id)
-            self._claimed = change.update(RAW_DOCUMENTS, marks(self._documents, CLAIMED))
+            waiting = pending_states(change.base, through_id).observe(seen, new)
+            self._claimed = set_states(change, marks(waiting, CLAIMED))
         self._change = Change(self.warehouse, self.started)
-        self.affected_rows["claimed"] = self._claimed.count
-        return self._claimed.count
+        self.documents = self._claimed.count
+        self.affected_rows["claimed"] = seen.get["new"] if self.documents else 0
+        return self.documents
 
     def stage(self) -> None:
         """Flatten the claimed documents into the staging table and the quarantine."""
         change, require_keys = self._change, self.rules.require_keys
-        with cached(flatten_documents(self._documents)) as elements:
+        with cached(flatten_documents(documents_of(change.base, self._claimed))) as elements:
             good = staging_rows(elements, require_keys)
             bad = quarantine_rows(elements, require_keys)
             self._staged, quarantined = together(
@@ -174,20 +167,21 @@ class SyncRun:
         self.affected_rows.update(posts_updated=merged.updated, posts_inserted=merged.inserted)
 
     def mark_done(self) -> None:
-        done = self._change.update(RAW_DOCUMENTS, marks(self._claimed.rows, DONE))
-        self._change.counters[SETTLED_THROUGH] = done.last
+        claimed = self._claimed
+        done = self._change.rewrite(DOCUMENT_STATES, claimed.parts, marks(claimed.rows, DONE))
+        self._change.counters[SETTLED_THROUGH] = max(part.high for part in done.parts)
         self.affected_rows["completed"] = done.count
 
     def succeed(self) -> SyncResult:
         """Log the success, and make it visible together with all that the run wrote."""
-        count = self._claimed.count
+        count = self.documents
         log_success(self._change, self.procedure, self.started, self._clock(), count, self._staged)
         self._change.commit()
         return SyncResult(SUCCESS, count, PROCESSED_FORMAT % count, self.affected_rows)
 
     def fail(self, error: Exception) -> SyncResult:
         """Log the failure, and give up all that the run wrote after its claim."""
-        count, text = self.affected_rows["claimed"], ERROR_FORMAT % (_sql_state(error), error)
+        count, text = self.documents, ERROR_FORMAT % (_sql_state(error), error)
         with self.warehouse.change(self.started) as change:
             log_failed(change, self.procedure, self.started, self._clock(), count, text)
         return SyncResult(FAILED, count, FAILED_FORMAT % text, error=error)
@@ -197,7 +191,8 @@ class SyncRun:
 
     def _refuse_faults(self, quarantined: DataFrame) -> None:
         with self.warehouse.change(self.started) as change:
-            found = document_faults(self._staged.rows, quarantined, change.base.inserted(POSTS))
+            staged = self._staged.rows
+            found = document_faults(staged, quarantined, change.base.rows_near(POSTS, staged))
             faults = change.replace(DOCUMENT_FAULTS, found)
         if faults.count:
             first = faults.rows.orderBy("reason", "id").first()
@@ -228,25 +223,3 @@ def sync_documents(
         return run.succeed()
     except Exception as error:
         return run.fail(error)
-
-
-def requeue_documents(warehouse: Warehouse, ids: DataFrame, now: datetime | None = None) -> int:
-    """Set the documents with these `id` values back to new; return how many there are."""
-    with warehouse.change(now) as change:
-        chosen = change.base.inserted(RAW_DOCUMENTS).join(ids, "id", "left_semi")
-        requeued = change.update(RAW_DOCUMENTS, marks(chosen, NEW))
-        if requeued.count and (settled := change.base.counter(SETTLED_THROUGH)) is not None:
-            change.counters[SETTLED_THROUGH] = min(settled, requeued.first - 1)
-        return requeued.count
-
-
-def set_aside_faulty_documents(warehouse: Warehouse, now: datetime | None = None) -> int:
-    """Move the documents that failed the last run to the quarantine; return their number.
-
-    They get the state 'Q', which no run takes, so a retry gets past them.
-    """
-    with warehouse.change(now) as change:
-        faulty = pending_documents(change.base).join(change.base.read(DOCUMENT_FAULTS), "id")
-        moved = change.append(QUARANTINED_DOCUMENTS, faulty)
-        change.update(RAW_DOCUMENTS, marks(moved.rows, SET_ASIDE))
-        return moved.count

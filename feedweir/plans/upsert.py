@@ -8,14 +8,15 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from feedweir.functions.times import moment
 from feedweir.operators.ordering import number_rows
-from feedweir.operators.posts import new_posts, retitled_posts
-from feedweir.operators.pruning import within_range_of
+from feedweir.operators.posts import matched_posts, new_posts
 from feedweir.operators.skew import fits_broadcast
 from feedweir.operators.users import unseen_users
-from feedweir.schemas import POSTS, USERS
+from feedweir.schemas import POST_KEY, POST_VERSIONS, POSTS, USERS
+from feedweir.sources.snapshot import Part
 from feedweir.sources.warehouse import Change, Written
 
 
@@ -43,16 +44,28 @@ def upsert_posts(
     """Give matched posts the batch's last title and the current time, and insert the others.
 
     A new key gets a row for each variant that it comes in or, if `one_per_key`, only for the last.
-    New rows are numbered in key order, so a replay hands out the same numbers. Only changed rows
-    are written, and the stored table is read once: what was not updated is what must be inserted.
+    New rows are numbered in key order, so a replay hands out the same numbers. Only the folders
+    whose range holds a post id of the batch are read and rewritten. The states that are overwritten
+    go to the history table.
     """
-    stored = change.base.inserted(POSTS)
-    if not fits_broadcast(change.base.row_count(POSTS)):
-        # Posts are written in key order, so this skips the files of all older and newer ids.
-        stored = stored.where(within_range_of(staged, "post_id"))
-    retitled = retitled_posts(stored, staged, batch_rows)
-    updated = change.update(POSTS, retitled.withColumn("process_ts", moment(change.now)))
-
-    new = new_posts(staged, updated.rows, one_per_key, updated.count)
-    numbered = number_rows(new, new.columns, "sl_no", after=change.base.last_serial(POSTS))
-    return MergeResult(updated.count, change.append(POSTS, numbered).count)
+    touched = change.base.parts_near(POSTS, staged)
+    stored = change.base.rows_in(POSTS, touched)
+    matched = change.append(POST_VERSIONS, matched_posts(stored, staged, batch_rows), ["new_title"])
+
+    new = new_posts(staged, matched.rows, one_per_key, matched.count)
+    inserted = number_rows(new, new.columns, "sl_no", after=change.base.last_serial(POSTS))
+    updated = matched.rows.selectExpr("sl_no", *POST_KEY, "new_title AS post_title")
+    delivered = updated.unionByName(inserted).withColumn("process_ts", moment(change.now))
+    result = MergeResult(matched.count, inserted.count())
+    rewrite_posts(change, touched, matched, delivered, result.inserted)
+    return result
+
+
+def rewrite_posts(
+    change: Change, touched: list[Part], matched: Written, delivered: DataFrame, inserted: int
+) -> None:
+    """Rewrite the `touched` folders without the `matched` rows, and with the `delivered` ones."""
+    numbers = matched.rows.select("sl_no")
+    numbers = F.broadcast(numbers) if fits_broadcast(matched.count) else numbers
+    others = change.base.rows_in(POSTS, touched).join(numbers, "sl_no", "left_anti")
+    change.rewrite(POSTS, touched, others.unionByName(delivered), inserted)

@@ -26,30 +26,23 @@ class Table:
     """A named table.
 
     `serial` is the column that numbers its rows: unique, and higher for rows added later.
-    `mutable` lists the columns that may be updated, with rows addressed by their serial number.
     `clock` is the column that takes the current time when an insert leaves it out.
+    `ranged_by` is the number by whose ranges it is stored, if that is not its serial number.
     """
 
     name: str
     schema: T.StructType
     serial: str | None = None
-    mutable: tuple[str, ...] = ()
     clock: str | None = None
+    ranged_by: str | None = None
 
     @property
     def columns(self) -> list[str]:
         return self.schema.fieldNames()
 
     @property
-    def updates(self) -> Table:
-        """The table of this table's updates. For each row, the highest `revision` counts."""
-        fields = [self.schema[name] for name in (self.serial, *self.mutable)]
-        schema = T.StructType(fields).add("revision", LONG)
-        return Table(f"{self.name}.updates", schema, self.serial)
-
-    @property
-    def with_updates(self) -> list[Table]:
-        return [self, self.updates] if self.mutable else [self]
+    def key(self) -> str | None:
+        return self.ranged_by or self.serial
 
 
 def schema_of(**columns: T.DataType) -> T.StructType:
@@ -72,10 +65,16 @@ RAW_DOCUMENTS = Table(
     "raw_documents",
     schema_of(id=LONG, json_file=TEXT, filename=TEXT, sync_ind=TEXT, insert_ts=TIME),
     serial="id",
-    mutable=("sync_ind",),
     clock="insert_ts",
 )
 
+# The present state of each raw document that has left the state it was stored with.
+DOCUMENT_STATES = Table("document_states", schema_of(id=LONG, sync_ind=TEXT), ranged_by="id")
+
+REQUEUE_REQUESTS = Table(
+    "requeue_requests", schema_of(request_id=LONG, raw_id=LONG, repaired_json=TEXT)
+)
+
 RAW_SNAPSHOT = Table("raw_snapshot", schema_of(id=LONG, filename=TEXT, sync_ind=TEXT))
 
 REJECTED_FILES = Table(
@@ -112,7 +111,9 @@ QUARANTINED_DOCUMENTS = Table(
     schema_of(id=LONG, json_file=TEXT, filename=TEXT, insert_ts=TIME, reason=TEXT),
 )
 
-USERS = Table("feed_users", schema_of(user_id=LONG, user_name=TEXT, user_city=TEXT))
+USERS = Table(
+    "feed_users", schema_of(user_id=LONG, user_name=TEXT, user_city=TEXT), ranged_by="user_id"
+)
 
 USER_SNAPSHOTS = Table(
     "user_snapshots",
@@ -124,8 +125,8 @@ POSTS = Table(
     "feed_posts",
     schema_of(sl_no=LONG, post_id=LONG, post_title=TEXT, user_id=LONG, process_ts=TIME),
     serial="sl_no",
-    mutable=("post_title", "process_ts"),
     clock="process_ts",
+    ranged_by="post_id",
 )
 
 POST_VERSIONS = Table("post_versions", POSTS.schema)
@@ -146,9 +147,6 @@ RUN_LOG = Table(
     clock="run_timestamp",
 )
 
-# The post ids of runs that touched too many posts to list them in one log row.
-RUN_POST_IDS = Table("run_post_ids", schema_of(log_id=LONG, run_timestamp=TIME, post_id=LONG))
-
 CORE_TABLES = (RAW_DOCUMENTS, STAGED_POSTS, USERS, POSTS, RUN_LOG)
 
 TABLES = {
@@ -164,6 +162,6 @@ TABLES = {
         UNKEYED_POSTS,
         POST_VERSIONS,
         USER_SNAPSHOTS,
-        RUN_POST_IDS,
+        REQUEUE_REQUESTS,
     )
 }

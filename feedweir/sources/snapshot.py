@@ -1,50 +1,52 @@
-"""Reading the warehouse's tables as one commit left them."""
+"""Reading the warehouse's tables as one commit marker lists them."""
 
 from __future__ import annotations
 
 import json
+from bisect import bisect_left, bisect_right
+from collections.abc import Sequence
 from dataclasses import dataclass, field
-from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedweir.operators.ordering import last_rows
-from feedweir.schemas import Table
+from feedweir.operators.pruning import range_number
+from feedweir.operators.states import with_marks
+from feedweir.schemas import DOCUMENT_STATES, RAW_DOCUMENTS, Table
 from feedweir.sources.files import Folder
 
-COMMIT_FILE = "_commits/%012d.json"
+COMMIT_FOLDER = "_commits"
+COMMIT_FILE = COMMIT_FOLDER + "/%012d.json"
 
 
 class Part(NamedTuple):
-    """A folder of Parquet files, with its number of rows and its highest serial number."""
+    """A folder of Parquet files: its rows, its highest serial number, and the range of its keys."""
 
     path: str
     rows: int
     last: int | None
-    merged: bool = False
+    low: int | None
+    high: int | None
 
 
 @dataclass(frozen=True)
 class Commit:
-    """What a commit file holds: the schema and the parts of each table, and named counters."""
+    """What a marker holds: the schema and the folders of each table, and named counters."""
 
-    time: datetime
     schemas: dict[str, str]
     parts: dict[str, list[Part]] = field(default_factory=dict)
     counters: dict[str, int] = field(default_factory=dict)
 
     def to_json(self) -> str:
-        return json.dumps({**vars(self), "time": self.time.isoformat()})
+        return json.dumps(vars(self))
 
     @classmethod
     def from_json(cls, text: str) -> Commit:
         stored = json.loads(text)
-        time = datetime.fromisoformat(stored["time"])
         parts = {name: [Part(*part) for part in listed] for name, listed in stored["parts"].items()}
-        return cls(time, stored["schemas"], parts, stored["counters"])
+        return cls(stored["schemas"], parts, stored["counters"])
 
 
 def scan(spark: SparkSession, schema: T.StructType, paths: list[str]) -> DataFrame:
@@ -62,9 +64,20 @@ class Snapshot:
         self.commit = Commit.from_json(root.read_text(COMMIT_FILE % version))
 
     def parts(self, table: Table, after: int | None = None) -> list[Part]:
-        """The parts of `table`, or those that hold a serial number above `after`."""
+        """The folders of `table`, or those that hold a key above `after`."""
         parts = self.commit.parts.get(table.name, [])
-        return [part for part in parts if after is None or part.last > after]
+        return [p for p in parts if after is None or (p.high is not None and p.high > after)]
+
+    def parts_near(self, table: Table, batch: DataFrame) -> list[Part]:
+        """The folders of `table` whose range holds a key of `batch`. An only one always counts."""
+        parts = [part for part in self.parts(table) if part.low is not None]
+        if len(parts) < 2:
+            return parts
+        edges = sorted({edge for p in parts for edge in (p.low, p.high + 1) if edge < 2**63})
+        # One number is gathered for each stretch between two edges, so at most two per folder.
+        stretches = batch.select(range_number(edges, F.col(table.key))).distinct().collect()
+        hit = sorted(edges[number - 1] for (number,) in stretches if number)
+        return [part for part in parts if bisect_left(hit, part.low) < bisect_right(hit, part.high)]
 
     def path(self, part: Part) -> str:
         """Where `part` lies. Attached parts have a full URL, the others a path below the root."""
@@ -80,29 +93,21 @@ class Snapshot:
         """The highest serial number that `table` has ever held; 0 if there is none."""
         return self.counter(table.name) or 0
 
-    def inserted(self, table: Table, after: int | None = None) -> DataFrame:
-        """The rows as they were inserted. For columns that never change this saves a join."""
-        rows = scan(self.spark, table.schema, [self.path(p) for p in self.parts(table, after)])
-        return rows if after is None else rows.where(F.col(table.serial) > after)
+    def rows_in(self, table: Table, parts: Sequence[Part]) -> DataFrame:
+        return scan(self.spark, table.schema, [self.path(part) for part in parts])
+
+    def rows_near(self, table: Table, batch: DataFrame) -> DataFrame:
+        """The rows of the folders that can share a key with `batch`."""
+        return self.rows_in(table, self.parts_near(table, batch))
+
+    def as_written(self, table: Table, after: int | None = None) -> DataFrame:
+        """A plain scan of `table`, or of its rows with a key above `after`."""
+        rows = self.rows_in(table, self.parts(table, after))
+        return rows if after is None else rows.where(F.col(table.key) > after)
 
     def read(self, table: Table, after: int | None = None) -> DataFrame:
-        """The current rows of `table`, or those with a serial number above `after`."""
-        rows = self.inserted(table, after)
-        update_parts = self.parts(table.updates, after) if table.mutable else []
-        if not update_parts:
-            return rows
-        updates = self.inserted(table.updates, after)
-        if len(update_parts) > 1 or update_parts[0].merged:
-            updates = last_rows(updates, [table.serial], ["revision"], table.mutable)
-        latest = updates.select(table.serial, F.struct(*table.mutable).alias("_new"))
-        applied = {name: F.expr(f"if(_new IS NULL, {name}, _new.{name})") for name in table.mutable}
-        return rows.join(latest, table.serial, "left").withColumns(applied).select(*table.columns)
-
-    def superseded(self, table: Table) -> DataFrame:
-        """The row states that updates have overwritten since `table` was last rewritten."""
-        updates = self.inserted(table.updates)
-        newest = updates.groupBy(table.serial).agg(F.max("revision").alias("newest"))
-        first_states = self.inserted(table).join(newest, table.serial)
-        later_states = first_states.drop(*table.mutable).join(updates, table.serial)
-        overwritten = later_states.where("revision < newest").drop("revision")
-        return first_states.unionByName(overwritten).select(*table.columns)
+        """`as_written`, except that raw documents show their present state."""
+        rows = self.as_written(table, after)
+        if table is RAW_DOCUMENTS and self.parts(DOCUMENT_STATES, after):
+            return with_marks(rows, self.as_written(DOCUMENT_STATES, after))
+        return rows

@@ -6,7 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedweir.schemas import POST_VERSIONS, POSTS, STAGE_FILES, Table
+from feedweir.schemas import STAGE_FILES, Table
 from feedweir.scratch import new_folder
 from feedweir.session import together
 from feedweir.sources.files import Folder
@@ -32,11 +32,7 @@ class ParquetTables:
 
 
 class WarehouseTables:
-    """A warehouse's latest commit.
-
-    Its `stage_files` are those on its stage, and its `post_versions` include the states that have
-    not been archived yet.
-    """
+    """A warehouse's latest commit. Its `stage_files` are those on its stage."""
 
     def __init__(self, warehouse: Warehouse) -> None:
         self.snapshot, self.stage_dir = warehouse.snapshot(), warehouse.stage_dir
@@ -50,8 +46,7 @@ class WarehouseTables:
     def read(self, table: Table) -> DataFrame:
         if table is STAGE_FILES:
             return read_stage(self.snapshot.spark, self.stage_dir).select(*table.columns)
-        rows = self.snapshot.read(table)
-        return rows.unionByName(self.snapshot.superseded(POSTS)) if table is POST_VERSIONS else rows
+        return self.snapshot.read(table)
 
 
 def open_tables(spark: SparkSession, data_dir: str) -> ParquetTables | WarehouseTables:

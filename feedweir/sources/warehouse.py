@@ -1,44 +1,39 @@
-"""The stored tables: folders of Parquet files, and a list of the folders that count.
+"""The stored tables: folders of plain Parquet, and a marker that names the folders that count.
 
-Plain Parquet has neither updates nor transactions, and a sync run needs both. So jobs only ever
-write new folders, and then commit by adding one small numbered file that names the folders of
-every table. That gives four things:
-
-* Everything that a job wrote becomes visible at once, and a job that dies leaves no trace.
-* An update writes the changed columns of the changed rows, not the table. Readers apply updates
-  with one join, until a compaction folds them in.
-* Earlier commits stay readable, which is how the tables are read as of an earlier time.
-* Counters, such as a stream's last batch, change together with the rows that they describe.
+A job writes only new folders, and then adds one small numbered marker. So all that it wrote becomes
+visible together, with counters such as a stream's last batch, and a job that dies leaves no trace.
+To change rows, a job rewrites the folders that hold them; each covers a range of its table's key.
 
 Each table has one writer at a time. Jobs that write different tables may run side by side.
 """
 
 from __future__ import annotations
 
-import re
 import threading
 import uuid
-from bisect import bisect_right
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedweir.defaults import RETENTION
 from feedweir.functions.times import moment, utc_now
-from feedweir.operators.history import check_retained
-from feedweir.schemas import CORE_TABLES, NEW, Table
+from feedweir.operators.pruning import range_number
+from feedweir.schemas import CORE_TABLES, DOCUMENT_STATES, NEW, RAW_DOCUMENTS, Table
 from feedweir.session import configure
 from feedweir.sources.files import Folder
 from feedweir.sources.snapshot import COMMIT_FILE, Commit, Part, Snapshot, scan
 
-# A part is named by the version that its job started from, and a random suffix.
-PART_NAME = re.compile(r"(?P<version>\d{12})-[0-9a-f]{12}")
+# A rewritten folder holds about this many rows. The session setting overrides the default.
+RANGE_ROWS_SETTING = "spark.feedweir.rangeRows"
+RANGE_ROWS = 250_000
+
+# A table with more ranges than this gets larger ones, so that the marker stays small.
+MAX_RANGES = 2048
 
 _committing = threading.Lock()
 
@@ -63,26 +58,27 @@ def conform(rows: DataFrame, table: Table, now: datetime, keep: Sequence[str] =
 
 
 def _extent(table: Table) -> list[Column]:
-    """The aggregates that give a part's `count` and its `first` and `last` serial numbers."""
-    serial = table.serial or "bigint(NULL)"
-    totals = ["count(1) AS count", f"min({serial}) AS first", f"max({serial}) AS last"]
-    return [F.expr(total) for total in totals]
+    """The aggregates that describe a `Part`, followed by its lowest serial number."""
+    serial, key = table.serial or "bigint(NULL)", table.key or "bigint(NULL)"
+    totals = ["count(1)", f"max({serial})", f"min({key})", f"max({key})", f"min({serial})"]
+    return [F.expr(total).alias(name) for total, name in zip(totals, [*Part._fields[1:], "first"])]
 
 
 @dataclass
 class Written:
-    """The rows that one step of a change wrote, with their `count` and range of serial numbers."""
+    """The folders that one step of a change wrote, and their `rows`."""
 
-    spark: SparkSession
+    tables: Snapshot
     schema: T.StructType
-    path: str
-    count: int
-    first: int | None
-    last: int | None
+    parts: list[Part]
+
+    @property
+    def count(self) -> int:
+        return sum(part.rows for part in self.parts)
 
     @cached_property
     def rows(self) -> DataFrame:
-        return scan(self.spark, self.schema, [self.path] if self.count else [])
+        return scan(self.tables.spark, self.schema, list(map(self.tables.path, self.parts)))
 
 
 class Change:
@@ -99,83 +95,88 @@ class Change:
         self.counters: dict[str, int] = {}
         self._parts: dict[str, list[Part]] = {}
         self._schemas: dict[str, str] = {}
-        self._began = utc_now()
 
     def append(self, table: Table, rows: DataFrame, keep: Sequence[str] = ()) -> Written:
-        """Insert `rows`. Columns that they lack take their defaults.
+        """Insert `rows` as a new folder. Columns that they lack take their defaults.
 
         Further columns named in `keep` come back in the result, but are no part of the table.
         """
-        highest = next((part.last for part in reversed(self._parts_of(table))), None)
-        written = self._write(table, conform(rows, table, self.now, keep))
-        if None not in (highest, written.first) and written.first <= highest:
-            raise ValueError(f"new rows of {table.name} need a {table.serial} above {highest}")
-        self._count_up_to(table.name, written.last)
+        earlier = [part.last for part in self._parts_of(table)]
+        written, first = self._write(table, conform(rows, table, self.now, keep))
+        if earlier and first is not None and first <= max(earlier):
+            raise ValueError(f"new rows of {table.name} need a {table.serial} above {max(earlier)}")
         return written
 
-    def update(self, table: Table, rows: DataFrame) -> Written:
-        """Set the mutable columns of the rows with these serial numbers, each given once."""
-        if missing := {table.serial, *table.mutable} - set(rows.columns):
-            raise ValueError(f"an update of {table.name} needs the columns {missing}")
-        updates = table.updates
-        revision = self.counters.get(updates.name, self.base.counter(updates.name) or 0) + 1
-        self.counters[updates.name] = revision
-        others = [name for name in rows.columns if name not in updates.columns]
-        revised = rows.withColumn("revision", F.lit(revision))
-        return self._write(updates, conform(revised, updates, self.now, others))
-
-    def clear(self, table: Table) -> None:
-        """Empty `table`. Its files stay, for readers of earlier commits."""
-        for stored in table.with_updates:
-            self._parts_of(stored).clear()
+    def rewrite(
+        self, table: Table, old: Sequence[Part], rows: DataFrame, added_rows: int = 0
+    ) -> Written:
+        """Put `rows` in place of the `old` folders; they are at most `added_rows` more than those.
+
+        Many rows are split into several ranges of the key, and no range is made to reach across a
+        folder that stays.
+        """
+        listed, replaced = self._parts_of(table), set(old)
+        listed[:] = [part for part in listed if part not in replaced]
+        rows, starts = conform(rows, table, self.now), set()
+        by_key = sorted((p.low, p in replaced) for p in [*listed, *old] if p.low is not None)
+        starts.update(low for (_, follows), (low, own) in zip(by_key, by_key[1:]) if follows > own)
+        ranges = (sum(part.rows for part in old) + added_rows) // self.range_rows(table, added_rows)
+        if table.key and ranges > 1:
+            shares = [number / ranges for number in range(1, ranges)]
+            starts.update(rows.agg(F.percentile_approx(table.key, shares)).first()[0] or [])
+        if starts:
+            return self._write_ranges(table, rows, sorted(starts))
+        return self._write(table, rows)[0]
+
+    def range_rows(self, table: Table, added_rows: int = 0) -> int:
+        """The rows that a folder of `table` should hold."""
+        least = int(self.spark.conf.get(RANGE_ROWS_SETTING, str(RANGE_ROWS)))
+        return max(least, (self.base.row_count(table) + added_rows) // MAX_RANGES)
+
+    def clear(self, table: Table) -> int:
+        """Empty `table`; return the number of rows that it held. Its files stay where they are."""
+        listed = self._parts_of(table)
+        count = sum(part.rows for part in listed)
+        listed.clear()
+        return count
 
     def replace(self, table: Table, rows: DataFrame, keep: Sequence[str] = ()) -> Written:
         self.clear(table)
         return self.append(table, rows, keep)
 
-    def merge_new_parts(self, table: Table) -> None:
-        """Rewrite the parts that were added since the last merge as one. No row changes."""
-        for stored in table.with_updates:
-            parts = self.base.parts(stored)
-            new = [self.base.path(part) for part in parts if not part.merged]
-            if len(new) > 1:
-                self._parts_of(stored)[:] = [part for part in parts if part.merged]
-                rows = scan(self.spark, stored.schema, new)
-                packed = rows.orderBy(stored.serial) if stored.serial else rows.hint("rebalance")
-                self._write(stored, packed, merged=True)
-
     def attach(self, table: Table, source: str | Snapshot) -> None:
         """Start `table` from a Parquet path or another warehouse. Nothing is copied or changed."""
         if self._parts_of(table):
             raise FileExistsError(f"{table.name} has rows already")
         if isinstance(source, Snapshot):
-            for stored in table.with_updates:
-                parts = [part._replace(path=source.path(part)) for part in source.parts(stored)]
-                self._parts_of(stored).extend(parts)
-                self._count_up_to(stored.name, source.counter(stored.name))
-            return
-        count, _, last = scan(self.spark, table.schema, [source]).agg(*_extent(table)).first()
-        if count:
-            self._parts_of(table).append(Part(Folder(self.spark, source).path, count, last, True))
-            self._count_up_to(table.name, last)
+            for shared in (table, DOCUMENT_STATES) if table is RAW_DOCUMENTS else (table,):
+                parts = [part._replace(path=source.path(part)) for part in source.parts(shared)]
+                self._list(shared, parts)
+            self._count_up_to(table.name, source.counter(table.name))
+        else:
+            *extent, _ = scan(self.spark, table.schema, [source]).agg(*_extent(table)).first()
+            self._list(table, [Part(Folder(self.spark, source).path, *extent)])
 
     def commit(self) -> None:
-        """Make the change visible, on top of what other jobs have done to other tables."""
-        with _committing:
-            while not self._commit_after(self.warehouse.snapshot()):
-                pass
+        """Make the change visible, on top of what other jobs have done to other tables.
 
-    def _commit_after(self, latest: Snapshot) -> bool:
+        If it has changed nothing, no marker is written.
+        """
+        before = self.base.commit
+        changed = {k: parts for k, parts in self._parts.items() if parts != before.parts.get(k, [])}
+        if changed or not self.counters.items() <= before.counters.items():
+            with _committing:
+                while not self._mark_after(self.warehouse.snapshot(), changed):
+                    pass
+
+    def _mark_after(self, latest: Snapshot, changed: dict[str, list[Part]]) -> bool:
         """False if another process has taken the next version meanwhile."""
         before = latest.commit
-        for name in self._parts:
+        for name in changed:
             if before.parts.get(name, []) != self.base.commit.parts.get(name, []):
                 raise ConcurrentChange(f"{name} has changed since version {self.base.version}")
         after = Commit(
-            max(self.now + (utc_now() - self._began), before.time),
-            before.schemas | self._schemas,
-            before.parts | self._parts,
-            before.counters | self.counters,
+            before.schemas | self._schemas, before.parts | changed, before.counters | self.counters
         )
         return latest.root.write_new_text(COMMIT_FILE % (latest.version + 1), after.to_json())
 
@@ -188,14 +189,33 @@ class Change:
         if value is not None:
             self.counters[name] = max(number for number in known if number is not None)
 
-    def _write(self, table: Table, rows: DataFrame, merged: bool = False) -> Written:
-        name = f"{table.name}/{self.base.version:012d}-{uuid.uuid4().hex[:12]}"
-        path, extent = self.warehouse.root / name, Observation()
-        rows.observe(extent, *_extent(table)).write.parquet(path)
-        written = Written(self.spark, rows.schema, path, **extent.get)
-        if written.count:
-            self._parts_of(table).append(Part(name, written.count, written.last, merged))
-        return written
+    def _list(self, table: Table, parts: Sequence[Part]) -> list[Part]:
+        filled = [part for part in parts if part.rows]
+        self._parts_of(table).extend(filled)
+        for part in filled:
+            self._count_up_to(table.name, part.last)
+        return filled
+
+    def _new_name(self, table: Table) -> str:
+        return f"{table.name}/{self.base.version:012d}-{uuid.uuid4().hex[:12]}"
+
+    def _write(self, table: Table, rows: DataFrame) -> tuple[Written, int | None]:
+        """Write one folder; return it and its lowest serial number."""
+        name, seen = self._new_name(table), Observation()
+        rows.observe(seen, *_extent(table)).write.parquet(self.warehouse.root / name)
+        extent = seen.get
+        first = extent.pop("first")
+        return Written(self.base, rows.schema, self._list(table, [Part(name, **extent)])), first
+
+    def _write_ranges(self, table: Table, rows: DataFrame, starts: list[int]) -> Written:
+        name = self._new_name(table)
+        ranged = rows.withColumn("range_no", range_number(starts, F.col(table.key)))
+        folder = self.warehouse.root / name
+        ranged.hint("rebalance", "range_no").write.partitionBy("range_no").parquet(folder)
+        # One row per range is gathered.
+        extents = scan(self.spark, ranged.schema, [folder]).groupBy("range_no").agg(*_extent(table))
+        parts = [Part(f"{name}/range_no={row[0]}", *row[1:-1]) for row in extents.collect()]
+        return Written(self.base, rows.schema, self._list(table, parts))
 
 
 class Warehouse:
@@ -214,7 +234,7 @@ class Warehouse:
         if not warehouse.exists():
             schemas = {table.name: table.schema.simpleString() for table in CORE_TABLES}
             warehouse.root.create("stage")
-            warehouse.root.write_new_text(COMMIT_FILE % 1, Commit(datetime.min, schemas).to_json())
+            warehouse.root.write_new_text(COMMIT_FILE % 1, Commit(schemas).to_json())
         return warehouse
 
     def exists(self) -> bool:
@@ -226,7 +246,7 @@ class Warehouse:
         if latest is None or self.root.has(COMMIT_FILE % (latest.version + 1)):
             if not (version := self.root.last_number(COMMIT_FILE)):
                 raise FileNotFoundError(f"there is no warehouse at {self.root.path}")
-            latest = self._latest = self._version(version)
+            latest = self._latest = Snapshot(self.spark, self.root, version)
         return latest
 
     def read(self, table: Table) -> DataFrame:
@@ -238,37 +258,3 @@ class Warehouse:
         change = Change(self, now)
         yield change
         change.commit()
-
-    def as_of(
-        self, at: datetime, now: datetime | None = None, retention: timedelta = RETENTION
-    ) -> Snapshot:
-        """The tables as they were at `at`, which must lie within the retention."""
-        check_retained(at, now or utc_now(), retention)
-        versions = range(1, self.snapshot().version + 1)
-        return self._version(bisect_right(versions, at, key=lambda v: self._version(v).commit.time))
-
-    def expired_folders(
-        self, now: datetime | None = None, retention: timedelta = RETENTION
-    ) -> list[str]:
-        """The data folders that no read within the retention can need.
-
-        They belong to replaced tables and to jobs that died. Removing them is left to the owner.
-        """
-        now = now or utc_now()
-        oldest, latest = self.as_of(now - retention, now, retention), self.snapshot()
-        needed = {
-            part.path
-            for version in range(oldest.version, latest.version + 1)
-            for parts in self._version(version).commit.parts.values()
-            for part in parts
-        }
-        begun_earlier = [
-            f"{table}/{name}"
-            for table in latest.commit.schemas
-            for name in self.root.names_in(table)
-            if (match := PART_NAME.fullmatch(name)) and int(match["version"]) < oldest.version
-        ]
-        return [self.root / path for path in begun_earlier if path not in needed]
-
-    def _version(self, version: int) -> Snapshot:
-        return Snapshot(self.spark, self.root, version)

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedweir.defaults import INTERVAL
 from feedweir.functions.times import SECOND, tick_number, tick_time
-from feedweir.operators.pruning import among_values_of
+from feedweir.operators.pruning import narrowing_to
 from feedweir.reports.view import dated_posts, join_profiles
 from feedweir.schemas import LONG, TEXT, TIME, Table, schema_of
 from feedweir.scratch import materialize
@@ -25,7 +25,7 @@ from feedweir.streaming.batches import Schedule, start_exactly_once
 CITY_ACTIVITY = Table(
     "city_activity", schema_of(user_city=TEXT, users=LONG, posts=LONG, last_process_ts=TIME)
 )
-COUNTED_USERS = Table("city_activity_users", schema_of(user_id=LONG))
+COUNTED_USERS = Table("city_activity_users", schema_of(user_id=LONG), ranged_by="user_id")
 
 # What each batch added to each window. `delivery_windows` sums it up.
 WINDOW_INCREMENTS = Table(
@@ -36,7 +36,9 @@ WINDOW_INCREMENTS = Table(
 # The posts, documents and users counted in each window, 64 consecutive numbers to a row of `bits`.
 # The window is in epoch seconds, as Spark can't skip Parquet row groups by a zone-less time.
 WINDOW_MEMBERS = Table(
-    "delivery_window_members", schema_of(window=LONG, kind=TEXT, owner=LONG, block=LONG, bits=LONG)
+    "delivery_window_members",
+    schema_of(window=LONG, kind=TEXT, owner=LONG, block=LONG, bits=LONG),
+    ranged_by="window",
 )
 
 # What a staging row stands for: a position within its delivery, a delivery id and a user id.
@@ -54,13 +56,12 @@ def start_city_activity(
     residents = users.where("user_city IS NOT NULL")
 
     def apply(change: Change, batch: DataFrame) -> None:
-        counted = change.base.read(COUNTED_USERS).withColumn("counted", F.lit(True))
-        per_user = materialize(
-            batch.groupBy("user_id")
-            .agg(F.count("post_id").alias("posts"), F.max("process_ts").alias("last_process_ts"))
-            .join(counted, "user_id", "left")
-        )
-        added = join_profiles(per_user, residents, "user_city").selectExpr(
+        figures = F.count("post_id").alias("posts"), F.max("process_ts").alias("last_process_ts")
+        authors = materialize(batch.groupBy("user_id").agg(*figures))
+        narrow = narrowing_to(authors, "user_id")
+        counted = narrow(change.base.rows_near(COUNTED_USERS, authors))
+        per_user = authors.join(counted.withColumn("counted", F.lit(True)), "user_id", "left")
+        added = join_profiles(per_user, narrow(residents), "user_city").selectExpr(
             "user_city", "if(counted, 0, 1) AS users", "posts * copies AS posts", "last_process_ts"
         )
         totals = (
@@ -108,7 +109,8 @@ def start_delivery_windows(
     """
 
     def apply(change: Change, batch: DataFrame) -> None:
-        seen = change.base.read(WINDOW_MEMBERS).where(among_values_of(batch, "window"))
+        windows = materialize(batch.select("window").distinct())
+        seen = narrowing_to(windows, "window")(change.base.rows_near(WINDOW_MEMBERS, windows))
         unseen = _unseen_members(batch, seen).sortWithinPartitions("window")
         new = change.append(WINDOW_MEMBERS, unseen).rows
         totals = [F.expr(f"sum(if(kind = '{k}', bit_count(bits), 0)) AS {k}") for k in KINDS]

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from feedweir.operators.pruning import within_range_of
+from feedweir.operators.pruning import narrowing_to
 from feedweir.operators.skew import anti_join
 from feedweir.operators.users import first_seen_users, not_stored
 from feedweir.schemas import LONG, RAW_DOCUMENTS, TEXT, USERS, Table, schema_of
+from feedweir.scratch import materialize
 from feedweir.sources.warehouse import Change, Warehouse
 from feedweir.streaming.batches import Schedule, start_exactly_once
 
@@ -19,7 +20,7 @@ USER_ARRIVALS = Table(
 )
 
 # The raw documents that have been handed to the downstream reader.
-RAW_INSERTS = Table("raw_inserts", RAW_DOCUMENTS.schema)
+RAW_INSERTS = Table("raw_inserts", RAW_DOCUMENTS.schema, ranged_by="id")
 
 
 def start_first_seen_users(
@@ -28,7 +29,8 @@ def start_first_seen_users(
     """Add each unknown user of a stream of staging rows to the users table, as first seen."""
 
     def apply(change: Change, batch: DataFrame) -> None:
-        new = not_stored(first_seen_users(batch), change.base.read(USERS))
+        users = materialize(first_seen_users(batch))
+        new = not_stored(users, narrowing_to(users, "user_id")(change.base.rows_near(USERS, users)))
         arrivals = new.withColumnRenamed("delivery_id", "first_delivery_id")
         change.append(USERS, change.append(USER_ARRIVALS, arrivals).rows)
 
@@ -45,8 +47,8 @@ def start_raw_inserts(
     """
 
     def apply(change: Change, batch: DataFrame) -> None:
-        handed_over = known.select("id").union(change.base.read(RAW_INSERTS).select("id"))
-        nearby = handed_over.where(within_range_of(batch, "id"))
+        handed_over = change.base.rows_near(RAW_INSERTS, batch).select("id")
+        nearby = narrowing_to(batch, "id")(known.select("id").union(handed_over))
         change.append(RAW_INSERTS, anti_join(batch.dropDuplicates(["id"]), nearby, ["id"]))
 
     return start_exactly_once(documents, warehouse, "raw_inserts", apply, schedule)

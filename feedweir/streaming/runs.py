@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from feedweir.defaults import INTERVAL
 from feedweir.functions.times import moment, shifted, tick_number
 from feedweir.monitoring.runs import has_status
-from feedweir.operators.pruning import within_range_of
+from feedweir.operators.pruning import narrowing_to
 from feedweir.operators.skew import salted_join
 from feedweir.schemas import FAILED, LONG, STARTED, SUCCESS, TEXT, TIME, Table, schema_of
 from feedweir.sources.warehouse import Change, Warehouse
@@ -21,12 +21,15 @@ from feedweir.streaming.batches import Schedule, start_exactly_once
 OPEN_STARTS = Table(
     "open_run_starts",
     schema_of(log_id=LONG, procedure_name=TEXT, started_ts=TIME, deadline_ts=TIME, slot=LONG),
+    ranged_by="slot",
 )
 
 # Time is cut into slots as long as a run may take. All that a start needs to know about the ends is
 # the last one in its own slot and the first one in the next.
 SLOT_ENDS = Table(
-    "run_slot_ends", schema_of(procedure_name=TEXT, slot=LONG, last_end=TIME, next_end=TIME)
+    "run_slot_ends",
+    schema_of(procedure_name=TEXT, slot=LONG, last_end=TIME, next_end=TIME),
+    ranged_by="slot",
 )
 SLOT = ["procedure_name", "slot"]
 
@@ -57,14 +60,16 @@ def start_run_watch(
         )
         new_ends = change.append(SLOT_ENDS, _merged(ends)).rows
         # Open starts have been checked against the stored ends, so those matter to new starts only.
-        stored_ends = change.base.read(SLOT_ENDS).where(within_range_of(batch, "slot"))
+        stored_ends = narrowing_to(batch, "slot")(change.base.rows_near(SLOT_ENDS, batch))
         new_starts = batch.where(has_status(STARTED)).withColumns(
             {"started_ts": time, "deadline_ts": shifted(time, allowed)}
         )
-        starts = change.base.read(OPEN_STARTS).union(new_starts.select(*OPEN_STARTS.columns))
+        touched = change.base.parts_near(OPEN_STARTS, new_ends)
+        earlier_starts = change.base.rows_in(OPEN_STARTS, touched)
+        starts = earlier_starts.union(new_starts.select(*OPEN_STARTS.columns))
         checked = salted_join(starts, _merged(new_ends.union(stored_ends)), SLOT, "left")
         unserved = "(last_end >= started_ts OR next_end < deadline_ts) IS NOT TRUE"
-        change.replace(OPEN_STARTS, checked.where(unserved))
+        change.rewrite(OPEN_STARTS, touched, checked.where(unserved))
 
     slot = tick_number(time, allowed).alias("slot")
     rows = run_log.select("log_id", "procedure_name", "run_timestamp", "status", slot)

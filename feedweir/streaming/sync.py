@@ -2,46 +2,32 @@
 
 from __future__ import annotations
 
-import time
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedweir.defaults import SYNC_PROCEDURE
-from feedweir.plans.sync import SyncRules, pending_documents, sync_documents
+from feedweir.plans.documents import pending_states
+from feedweir.plans.sync import SyncRules, sync_documents
 from feedweir.schemas import RAW_DOCUMENTS
-from feedweir.sources.stage import ANY_FILE_AGE
+from feedweir.sources.snapshot import COMMIT_FOLDER
 from feedweir.sources.warehouse import Warehouse
 from feedweir.streaming.batches import Schedule, start
 
 # Under these rules the tables don't depend on how the documents are cut into runs.
 STREAM_RULES = SyncRules(require_keys=True, one_per_key=True)
 
-# How long to wait for the commit of a load whose files the stream has already seen.
-COMMIT_WAIT_SECONDS = 60.0
-
-
-def watch_raw_documents(warehouse: Warehouse, max_files: int | None = None) -> DataFrame:
-    """The raw table's rows as they are written. Those of a load that was replayed come twice."""
-    warehouse.root.create(RAW_DOCUMENTS.name)
-    reader = warehouse.spark.readStream.schema(RAW_DOCUMENTS.schema)
-    if max_files is not None:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    reader = reader.option("maxFileAge", ANY_FILE_AGE).option("recursiveFileLookup", True)
-    return reader.parquet(warehouse.root / RAW_DOCUMENTS.name)
-
 
-def _await_commit(warehouse: Warehouse, last_id: int) -> None:
-    """Wait until the load that wrote `last_id` has committed.
+def watch_raw_table(warehouse: Warehouse, max_commits: int | None = None) -> DataFrame:
+    """The raw table's `last_id` as of each commit. Rows that aren't committed never show here.
 
-    If it has died instead, its replay will write new files and wake the stream again.
+    Markers appear in the order of time, so Spark may forget those older than its default of a week.
     """
-    deadline = time.monotonic() + COMMIT_WAIT_SECONDS
-    while time.monotonic() < deadline:
-        if warehouse.snapshot().parts(RAW_DOCUMENTS, after=last_id - 1):
-            return
-        time.sleep(0.5)
+    reader = warehouse.spark.readStream.schema("counters map<string, long>")
+    if max_commits is not None:
+        reader = reader.option("maxFilesPerTrigger", max_commits)
+    markers = reader.json(warehouse.root / COMMIT_FOLDER)
+    return markers.select(F.col("counters")[RAW_DOCUMENTS.name].alias("last_id"))
 
 
 def start_sync(
@@ -49,24 +35,19 @@ def start_sync(
     schedule: Schedule = Schedule(),
     rules: SyncRules = STREAM_RULES,
     procedure: str = SYNC_PROCEDURE,
-    max_files: int | None = None,
+    max_commits: int | None = None,
 ) -> StreamingQuery:
-    """Run a sync for each batch of new raw documents, and none while there are none.
+    """Run a sync whenever a load or a requeue has committed, and none while nothing is pending.
 
     A run takes every pending document up to the batch's highest id. So documents are applied in
-    the order of their ids whichever file the stream finds first, and a replayed batch finds its
+    the order of their ids whichever marker the stream finds first, and a replayed batch finds its
     documents done. A failed run stops the stream where it is, so that a restart tries it again.
     """
 
     def handle(batch: DataFrame, _: int) -> None:
-        last_id = batch.agg(F.max("id")).first()[0]
-        if last_id is None:
-            return
-        _await_commit(warehouse, last_id)
-        if pending_documents(warehouse.snapshot(), last_id).isEmpty():
-            return
-        result = sync_documents(warehouse, rules, procedure=procedure, through_id=last_id)
-        result.raise_if_failed()
+        last_id = batch.agg(F.max("last_id")).first()[0]
+        if last_id is not None and not pending_states(warehouse.snapshot(), last_id).isEmpty():
+            result = sync_documents(warehouse, rules, procedure=procedure, through_id=last_id)
+            result.raise_if_failed()
 
-    ids = watch_raw_documents(warehouse, max_files).select("id")
-    return start(ids, warehouse, "sync", handle, schedule)
+    return start(watch_raw_table(warehouse, max_commits), warehouse, "sync", handle, schedule)

@@ -10,7 +10,7 @@ import pytest
 from feedweir.operators import skew
 from feedweir.operators.skew import HOT_KEY_SETTING
 from feedweir.session import get_session
-from feedweir.sources.warehouse import Warehouse
+from feedweir.sources.warehouse import RANGE_ROWS_SETTING, Warehouse
 from tests.helpers import settings
 from tests.odd_tables import OddRows, write_tables
 
@@ -43,6 +43,13 @@ def hot_keys(spark, monkeypatch):
         yield
 
 
+@pytest.fixture
+def small_ranges(spark):
+    """Store tables in folders of about ten rows."""
+    with settings(spark, {RANGE_ROWS_SETTING: "10"}):
+        yield
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")

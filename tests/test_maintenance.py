@@ -71,6 +71,7 @@ def test_syncs_leave_a_history_that_survives_compaction(spark, warehouse):
         assert edits == Counter([(1, "a", "b"), (2, "b", None)])
         assert tuples(posts_as_of(spark, root, minutes(7), T0), "post_title") == [("b",)]
         assert read_table(spark, root, POST_VERSIONS).count() == 2
-        maintenance.compact_tables(warehouse, USERS, POSTS)
-    assert len(warehouse.read(POSTS).inputFiles()) == 1
+        maintenance.gather_small_folders(warehouse, USERS, POSTS, POST_VERSIONS)
+    assert len(warehouse.snapshot().parts(POSTS)) == 1
+    assert len(warehouse.read(POST_VERSIONS).inputFiles()) == 1
     assert tuples(users_as_of(spark, root, minutes(12), T0), "user_id") == [(1,)]

@@ -6,7 +6,7 @@ import pytest
 
 from feedweir.catalog import named_queries
 from feedweir.operators.elements import flatten_documents, staging_rows
-from feedweir.operators.posts import retitled_posts, unmatched, variants
+from feedweir.operators.posts import matched_posts, unmatched, variants
 from feedweir.operators.skew import BROADCAST_ROWS
 from feedweir.operators.states import pending
 from feedweir.schemas import POSTS, RAW_DOCUMENTS, STAGED_POSTS
@@ -75,9 +75,9 @@ def test_top_rows_are_cut_before_the_shuffle(spark, odd_dir, plan, name):
 @pytest.mark.parametrize("rows, broadcast", [(None, False), (9, True), (BROADCAST_ROWS + 1, False)])
 def test_a_merge_broadcasts_only_a_batch_known_to_be_small(spark, odd_dir, plan, rows, broadcast):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        text = plan(retitled_posts(*read_tables(spark, odd_dir, POSTS, STAGED_POSTS), rows))
+        text = plan(matched_posts(*read_tables(spark, odd_dir, POSTS, STAGED_POSTS), rows))
     assert ("BroadcastExchange" in text) == broadcast
-    assert "ReadSchema: struct<sl_no:bigint,post_id:bigint,user_id:bigint>" in text
+    assert not {"user_name", "user_city"} & columns_read(text)
 
 
 def test_repeats_are_dropped_before_they_reach_a_join(spark, odd_dir, plan):

@@ -18,6 +18,7 @@ SQL = {
     "posts_merge": jobs_sql.MERGED_POSTS_SQL,
     "assign_serial_numbers": jobs_sql.SERIAL_NUMBERS_SQL,
     "sync_pending_documents": jobs_sql.SYNCED_POSTS_SQL,
+    "requeue_documents": jobs_sql.RESYNCED_POSTS_SQL,
     "sync_step_counts": jobs_sql.STEP_COUNTS_SQL,
     "sync_strict_retry": jobs_sql.STRICT_RUNS_SQL,
     "success_log_entries": jobs_sql.SUCCESS_ENTRIES_SQL,

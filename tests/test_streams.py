@@ -10,7 +10,8 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from feedweir.plans.sync import SyncRules, set_aside_faulty_documents
+from feedweir.plans.documents import set_aside_faulty_documents
+from feedweir.plans.sync import SyncRules
 from feedweir.schemas import (
     API_RESPONSES,
     POSTS,
@@ -21,6 +22,7 @@ from feedweir.schemas import (
     USERS,
 )
 from feedweir.sources.api import FetchOptions
+from feedweir.sources.snapshot import Snapshot
 from feedweir.sources.warehouse import Change
 from feedweir.streaming import activity, inserts, runs
 from feedweir.streaming.batches import CATCH_UP, Schedule
@@ -82,10 +84,10 @@ def test_synced_titles_do_not_depend_on_the_order_of_batches(warehouse, newest_f
     add_documents(warehouse, [post(2, title="old", city="first"), post(None)])
     add_documents(warehouse, [post(1), post(2, title="newer", city="a"), post(2, title=None)])
     root = Path(warehouse.root.path.removeprefix("file:"))
-    files = sorted(root.glob("raw_documents/*/*.parquet"))
+    files = sorted(root.glob("_commits/*.json"))
     for age, file in enumerate(files if newest_first else files[::-1]):
         os.utime(file, (1000 - age, 1000 - age))
-    start_sync(warehouse, CATCH_UP, max_files=1).awaitTermination()
+    start_sync(warehouse, CATCH_UP, max_commits=1).awaitTermination()
     assert dict(tuples(warehouse.read(POSTS), "post_id", "post_title")) == {1: "post 1", 2: None}
     assert tuples(warehouse.read(USERS), "user_city") == [("first",)]
     assert counted(warehouse.read(RAW_DOCUMENTS), "sync_ind") == {("Y",): 2}
@@ -93,6 +95,17 @@ def test_synced_titles_do_not_depend_on_the_order_of_batches(warehouse, newest_f
     assert warehouse.read(RUN_LOG).count() == (2 if newest_first else 4)
 
 
+def test_a_load_that_commits_long_after_writing_is_synced_with_no_further_file(spark, warehouse):
+    load = Change(warehouse)
+    document = 1, json.dumps([post(1)]), "slow.json", "N", T0
+    load.append(RAW_DOCUMENTS, frame(spark, RAW_DOCUMENTS, [document]))
+    start_sync(warehouse, CATCH_UP).awaitTermination()
+    assert warehouse.read(RUN_LOG).isEmpty()
+    load.commit()
+    start_sync(warehouse, CATCH_UP).awaitTermination()
+    assert tuples(warehouse.read(POSTS), "post_id") == [(1,)]
+
+
 def test_a_failed_run_stops_the_sync_stream_and_a_restart_retries_it(warehouse):
     add_documents(warehouse, [post("abc")], [post(1)])
     with pytest.raises(StreamingQueryException, match="document 1 holds"):
@@ -212,3 +225,43 @@ def test_an_end_settles_its_starts_whichever_arrives_first(warehouse, deliver):
     ends = [entry(91, 7, "SUCCESS"), entry(92, 26, "SUCCESS"), entry(93, 22, "FAILED", "other")]
     deliver(RUN_LOG, start, ends, [entry(4, 37), entry(5, 41), entry(6, 42)])
     assert unfinished() == [3, 6]
+
+
+def hourly_deliveries(hour):
+    return [staged(hour, n, 100 * hour + n, minutes(60 * hour + 5 * n)) for n in range(12)]
+
+
+def hourly_runs(hour):
+    """Twelve starts, of which only the first ends."""
+    entries = [(5 * n, "STARTED") for n in range(12)] + [(1, "SUCCESS")]
+    rows = [(60 * hour + at, "sync", minutes(60 * hour + at), None, kind) for at, kind in entries]
+    return [(*row, None, None, None) for row in rows]
+
+
+@pytest.mark.parametrize(
+    "start, table, batch",
+    [
+        (inserts.start_first_seen_users, STAGED_POSTS, hourly_deliveries),
+        (activity.start_delivery_windows, STAGED_POSTS, hourly_deliveries),
+        (runs.start_run_watch, RUN_LOG, hourly_runs),
+    ],
+)
+def test_a_batch_costs_no_more_as_history_grows(
+    warehouse, deliver, monkeypatch, small_ranges, start, table, batch
+):
+    opened, rows_in, costs = [], Snapshot.rows_in, []
+
+    def recording(tables, table, parts):
+        opened.extend(parts)
+        return rows_in(tables, table, parts)
+
+    def folders():
+        return {part for parts in warehouse.snapshot().commit.parts.values() for part in parts}
+
+    monkeypatch.setattr(Snapshot, "rows_in", recording)
+    for hour in range(7):
+        opened.clear()
+        before = folders()
+        deliver(table, lambda stream: start(stream, warehouse, CATCH_UP), batch(hour))
+        costs.append((len(opened), sum(part.rows for part in folders() - before)))
+    assert costs[-3:] == [(0, costs[0][1])] * 3

@@ -8,27 +8,30 @@ from pyspark.sql import functions as F
 
 from feedweir.monitoring.queries import post_run_lineage, run_health_daily
 from feedweir.operators import skew
-from feedweir.plans import run_log, sync
-from feedweir.plans.queries import quarantine_elements
-from feedweir.plans.sync import (
-    SyncRules,
-    SyncRun,
-    pending_documents,
-    requeue_documents,
+from feedweir.operators.states import marks
+from feedweir.plans import sync
+from feedweir.plans.documents import (
+    documents_of,
+    pending_states,
+    requeue,
     set_aside_faulty_documents,
-    sync_documents,
+    set_states,
 )
+from feedweir.plans.queries import quarantine_elements, sync_step_counts
+from feedweir.plans.run_log import affected_post_ids
+from feedweir.plans.sync import SyncRules, SyncRun, sync_documents
 from feedweir.schemas import (
     POSTS,
     QUARANTINED_DOCUMENTS,
     QUARANTINED_ELEMENTS,
     RAW_DOCUMENTS,
+    REQUEUE_REQUESTS,
     RUN_LOG,
     STAGED_POSTS,
     USERS,
 )
 from feedweir.sources.warehouse import Warehouse
-from tests.helpers import T0, add_documents, counted, frame, minutes, post, tuples
+from tests.helpers import T0, add_documents, counted, frame, minutes, post, settings, tuples
 
 AUTHORS = [1, 2, 3, 4, 5, 6, 1, 2, 3, 5]
 TEN_POSTS = [post(post_id, user_id) for post_id, user_id in enumerate(AUTHORS, 1)]
@@ -75,7 +78,7 @@ def test_a_run_counts_documents_and_logs_every_delivered_id(warehouse):
     assert (idle.status, idle.message) == ("STARTED", "")
     assert [entry.status for entry in log(warehouse)] == ["STARTED", "SUCCESS", "STARTED"]
     assert warehouse.read(STAGED_POSTS).isEmpty()
-    assert pending_documents(warehouse.snapshot()).inputFiles() == []
+    assert pending_states(warehouse.snapshot()).inputFiles() == []
 
 
 def test_documents_without_elements_succeed_with_an_empty_list(warehouse):
@@ -98,7 +101,7 @@ def test_merge_rules(stocked):
         SIX_USERS + [(7, "user 7", "x"), (7, "user 7", "y")],
         updated + TEN_ROWS[3:] + [(*row, LATER) for row in new],
     )
-    assert list(result.affected_rows.values()) == [2, 8, 0, 2, 3, 4, 2]
+    assert list(result.affected_rows.values()) == [0, 2, 8, 0, 2, 3, 4, 2]
 
 
 def test_a_small_batch_finds_its_new_users_in_a_large_table(stocked, monkeypatch):
@@ -206,23 +209,71 @@ def test_documents_that_arrive_during_a_run_wait_for_the_next(warehouse):
     for step in (run.stage, run.write_users, run.write_posts, run.mark_done, run.succeed):
         step()
     assert (states(warehouse), tuples(warehouse.read(POSTS), "post_id")) == ("YN", [(1,)])
-    assert tuples(pending_documents(warehouse.snapshot()), "id") == [(2,)]
+    assert tuples(pending_states(warehouse.snapshot()), "id") == [(2,)]
 
 
 def test_a_requeued_document_is_delivered_again(spark, warehouse):
     add_documents(warehouse, [post(1, title="old")], [post(1, title="new")])
     sync_documents(warehouse, SyncRules(one_per_key=True), T0)
-    assert requeue_documents(warehouse, spark.range(0, 2)) == 1
+    assert requeue(warehouse, frame(spark, REQUEUE_REQUESTS, [(1, 0, None), (2, 1, None)])) == 1
     assert states(warehouse) == "NY"
     sync_documents(warehouse, now=LATER)
     assert (states(warehouse), tuples(warehouse.read(POSTS))) == ("YY", [(1, 1, "old", 1, LATER)])
 
 
-def test_ids_too_many_for_one_log_row_are_all_kept_beside_it(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(run_log, "MAX_LISTED_IDS", 9)
-    add_documents(warehouse, TEN_POSTS)
+def test_the_last_repair_that_is_an_array_replaces_the_payload(spark, warehouse):
+    for _ in range(3):
+        add_documents(warehouse, ["as loaded"])
+    untouched = warehouse.snapshot().parts(RAW_DOCUMENTS)[::2]
+    requests = [(1, 2, "[1]"), (2, 2, " [2]"), (3, 2, "[3"), (4, 2, "{}"), (5, 3, "[][]")]
+    requests += [(6, None, "[]"), (7, 99, "[]")]
+    assert requeue(warehouse, frame(spark, REQUEUE_REQUESTS, requests), LATER) == 2
+    texts = {1: '["as loaded"]', 2: " [2]", 3: '["as loaded"]'}
+    expected = [(n, text, f"{n}.json", "N", T0) for n, text in texts.items()]
+    assert counted(warehouse.read(RAW_DOCUMENTS)) == Counter(expected)
+    assert set(untouched) < set(warehouse.snapshot().parts(RAW_DOCUMENTS))
+
+
+@pytest.mark.parametrize("broadcast_rows", [1000, 5])
+def test_picking_some_documents_shuffles_no_payload(spark, warehouse, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", broadcast_rows)
+    add_documents(warehouse, *[[]] * 200)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        with warehouse.change() as change:
+            claimed = set_states(change, marks(spark.range(5, 190, 3), "P"))
+        picked = documents_of(warehouse.snapshot(), claimed)
+        waiting = pending_states(warehouse.snapshot())
+        plans = [rows._jdf.queryExecution().executedPlan().toString() for rows in (picked, waiting)]
+    assert "hashpartitioning" not in plans[0] and "json_file" not in plans[1]
+    assert sorted(tuples(picked, "id")) == [(n,) for n in range(5, 190, 3)]
+
+
+def test_a_retry_claims_only_the_new_documents_and_completes_all(spark, stocked):
+    add_documents(stocked, [post(1), post(2, 2), post(3, 3)])
+    sync_documents(stocked, now=T0)
+    add_documents(stocked, [post(1), post("abc")], [post(11, 7)], [post(11, 7), post(12, 7)])
+    with stocked.change() as change:
+        set_states(change, marks(spark.range(2, 3), "P"))
+    assert dict(tuples(sync_step_counts(spark, stocked.root.path))) == {
+        "staging_cleared": 3,
+        "claimed": 2,
+        "staged": 4,
+        "quarantined": 1,
+        "users_inserted": 1,
+        "posts_updated": 1,
+        "posts_inserted": 2,
+        "completed": 3,
+    }
+
+
+def test_a_large_run_lists_every_id_and_sorts_them_in_ranges(spark, warehouse, hot_keys):
+    ids = [7] * 30 + list(range(40, -20, -1))
+    add_documents(warehouse, [post(n) for n in [*ids, None]])
     sync_documents(warehouse, now=T0)
-    assert log(warehouse)[-1].affected_post_ids is None
+    assert log(warehouse)[-1].affected_post_ids == sorted(ids)
     lineage = post_run_lineage(spark, warehouse.root.path)
-    assert counted(lineage, "post_id", "last_log_id") == Counter((n, 2) for n in range(1, 11))
-    assert tuples(run_health_daily(spark, warehouse.root.path), "post_ids") == [(10,)]
+    assert counted(lineage, "post_id", "last_log_id") == Counter((n, 2) for n in set(ids))
+    assert tuples(run_health_daily(spark, warehouse.root.path), "post_ids") == [(90,)]
+    staged = warehouse.read(STAGED_POSTS).withColumn("run_timestamp", F.lit(0))
+    plan = affected_post_ids(staged, staged)._jdf.queryExecution().executedPlan().toString()
+    assert "rangepartitioning" in plan

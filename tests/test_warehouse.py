@@ -1,7 +1,6 @@
-"""Stored tables: commits, updates, reads of the past, exports and the shared folder."""
+"""Stored tables: commits, ranges, exports and the shared folder."""
 
 from collections import Counter
-from datetime import timedelta
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -9,16 +8,21 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from feedweir.operators.history import OutsideRetention
+from feedweir.plans.maintenance import gather_small_folders
 from feedweir.plans.publishing import export_posts
-from feedweir.schemas import CORE_TABLES, POSTS, RAW_DOCUMENTS, USERS
+from feedweir.plans.upsert import upsert_posts
+from feedweir.schemas import CORE_TABLES, POST_VERSIONS, POSTS, RAW_DOCUMENTS, STAGED_POSTS, USERS
 from feedweir.scratch import shared_folder
 from feedweir.sources.exports import current_release, publish, read_export
 from feedweir.sources.tables import branch, read_table
 from feedweir.sources.warehouse import Change, ConcurrentChange, Warehouse
 from tests.helpers import T0, add_documents, counted, frame, minutes, put_file, tuples
 
-RETITLE = "sl_no long, post_title string, process_ts timestamp_ntz"
+
+def merge(warehouse, titles, now=T0):
+    rows = [(n, title, 9, None, None, 1, pos, T0) for pos, (n, title) in enumerate(titles.items())]
+    with warehouse.change(now) as change:
+        upsert_posts(change, frame(warehouse.spark, STAGED_POSTS, rows), batch_rows=len(rows))
 
 
 def users(spark, *ids):
@@ -57,18 +61,30 @@ def test_a_change_that_raises_leaves_no_trace(spark, warehouse):
     assert warehouse.read(USERS).isEmpty()
 
 
-def test_the_last_update_wins_even_with_a_null(spark, warehouse):
-    with warehouse.change() as change:
-        change.append(POSTS, frame(spark, POSTS, [(n, n, "first", 9, T0) for n in (1, 2, 3)]))
-    for rows in ([(1, "second", minutes(9)), (2, "second", minutes(9))], [(1, None, minutes(5))]):
-        with warehouse.change() as change:
-            change.update(POSTS, frame(spark, RETITLE, rows))
+def test_the_last_update_wins_even_with_a_null(warehouse):
+    merge(warehouse, dict.fromkeys((1, 2, 3), "first"))
+    merge(warehouse, {1: "second", 2: "second"}, minutes(9))
+    merge(warehouse, {1: None}, minutes(5))
     current = {1: None, 2: "second", 3: "first"}
     assert dict(tuples(warehouse.read(POSTS), "sl_no", "post_title")) == current
-    overwritten = counted(warehouse.snapshot().superseded(POSTS), "sl_no", "post_title", "user_id")
+    overwritten = counted(warehouse.read(POST_VERSIONS), "sl_no", "post_title", "user_id")
     assert overwritten == Counter([(1, "first", 9), (1, "second", 9), (2, "first", 9)])
 
 
+def test_a_small_batch_rewrites_only_its_ranges_and_leaves_a_plain_scan(warehouse, small_ranges):
+    titles = dict.fromkeys([None, *range(100)], "old")
+    merge(warehouse, titles)
+    before = set(warehouse.snapshot().parts(POSTS))
+    merge(warehouse, changed := {15: "new", 85: "new", 500: "added"})
+    after = set(warehouse.snapshot().parts(POSTS))
+    assert (len(before), len(before - after)) == (10, 2)
+    assert sum(part.rows for part in after - before) <= 23
+    assert max(part.high - part.low for part in after) <= 11
+    posts = warehouse.read(POSTS)
+    assert counted(posts, "post_id", "post_title") == Counter((titles | changed).items())
+    assert "Join" not in posts._jdf.queryExecution().executedPlan().toString()
+
+
 def test_reading_after_a_serial_number_skips_older_folders(warehouse):
     add_documents(warehouse, [], [])
     add_documents(warehouse, [], [])
@@ -93,19 +109,15 @@ def test_new_rows_must_have_higher_serial_numbers(spark, warehouse):
     assert warehouse.read(RAW_DOCUMENTS).count() == 2
 
 
-def test_merging_parts_keeps_the_rows_and_touches_only_what_is_new(spark, warehouse):
-    for merges in (1, 2):
-        for state in ("P", "Y"):
-            add_documents(warehouse, [])
-            with warehouse.change() as change:
-                change.update(RAW_DOCUMENTS, frame(spark, "id int, sync_ind string", [(1, state)]))
-        before = warehouse.snapshot()
-        with warehouse.change() as change:
-            change.merge_new_parts(RAW_DOCUMENTS)
-        after = warehouse.snapshot()
-        assert counted(after.read(RAW_DOCUMENTS)) == counted(before.read(RAW_DOCUMENTS))
-        for table in RAW_DOCUMENTS.with_updates:
-            assert after.parts(table)[:-1] == before.parts(table)[: merges - 1]
+def test_gathering_keeps_the_rows_and_touches_only_small_folders(warehouse, small_ranges):
+    for count in (8, 1, 2, 1):
+        add_documents(warehouse, *[[]] * count)
+    before = warehouse.snapshot()
+    gather_small_folders(warehouse, RAW_DOCUMENTS, USERS)
+    after = warehouse.snapshot()
+    assert counted(after.read(RAW_DOCUMENTS)) == counted(before.read(RAW_DOCUMENTS))
+    assert after.parts(RAW_DOCUMENTS)[:-1] == before.parts(RAW_DOCUMENTS)[:1]
+    assert after.version == before.version + 1
 
 
 def test_writers_of_different_tables_may_overlap_but_not_of_the_same(spark, warehouse):
@@ -120,20 +132,6 @@ def test_writers_of_different_tables_may_overlap_but_not_of_the_same(spark, ware
     assert warehouse.read(RAW_DOCUMENTS).count() == 1
 
 
-def test_tables_can_be_read_as_of_any_time_within_the_retention(spark, warehouse):
-    for day in (0, 10, 20):
-        with warehouse.change(T0 + timedelta(day)) as change:
-            change.replace(USERS, users(spark, day))
-    now = T0 + timedelta(105)
-    assert tuples(warehouse.as_of(T0 + timedelta(15), now).read(USERS), "user_id") == [(10,)]
-    assert tuples(warehouse.as_of(now, now).read(USERS), "user_id") == [(20,)]
-    assert warehouse.as_of(minutes(-1), T0).read(USERS).isEmpty()
-    with pytest.raises(OutsideRetention):
-        warehouse.as_of(T0 + timedelta(14), now)
-    [expired] = warehouse.expired_folders(now)
-    assert tuples(spark.read.parquet(expired), "user_id") == [(0,)]
-
-
 def test_a_branch_leaves_its_source_untouched(spark, odd_dir):
     before = {path: path.stat().st_mtime_ns for path in Path(odd_dir).rglob("*")}
     first = branch(spark, odd_dir, USERS)
