@@ -18,7 +18,7 @@ from feedweir.operators.elements import flatten_documents, staging_rows
 from feedweir.operators.history import OutsideRetention
 from feedweir.plans import backfill, documents, maintenance, publishing
 from feedweir.plans.load import load_stage
-from feedweir.plans.polls import poll_feeds
+from feedweir.plans.polls import Feeds, live_feeds, poll_feeds
 from feedweir.plans.sync import SyncRules, sync_documents
 from feedweir.schemas import (
     CORE_TABLES,
@@ -74,14 +74,14 @@ def init(spark: SparkSession, args: Namespace) -> None:
 def poll(spark: SparkSession, args: Namespace) -> None:
     """Poll each feed once and stage the usable answers."""
     warehouse = Warehouse(spark, args.warehouse)
-    staged = poll_feeds(warehouse, _feeds(spark, args), _stage(warehouse, args), _options(args))
+    staged = poll_feeds(warehouse, _feeds(spark, args), _stage(warehouse, args))
     print(f"Staged {staged} files")
 
 
 def load(spark: SparkSession, args: Namespace) -> None:
     """Load the staged files that aren't in the raw table yet."""
     warehouse = Warehouse(spark, args.warehouse)
-    result = load_stage(warehouse, _stage(warehouse, args), decompress=args.decompress)
+    result = load_stage(warehouse, _stage(warehouse, args))
     print(f"Loaded {result.loaded} files, rejected {result.rejected}")
 
 
@@ -98,12 +98,12 @@ def follow(spark: SparkSession, args: Namespace) -> None:
     stage_dir = _stage(warehouse, args)
     schedule = Schedule(timedelta(seconds=args.interval), until_caught_up=args.once)
     starts: list[Callable[[], StreamingQuery]] = [
-        lambda: start_ingest(warehouse, stage_dir, schedule, args.max_files, args.decompress),
+        lambda: start_ingest(warehouse, stage_dir, schedule, args.max_files),
         lambda: start_sync(warehouse, schedule),
     ]
     if args.feeds is not None:
-        feeds, options = _feeds(spark, args), _options(args)
-        starts.insert(0, lambda: start_polling(warehouse, feeds, stage_dir, schedule, options))
+        feeds = _feeds(spark, args)
+        starts.insert(0, lambda: start_polling(warehouse, feeds, stage_dir, schedule))
     queries = []
     try:
         for start in starts:
@@ -211,12 +211,9 @@ def _stage(warehouse: Warehouse, args: Namespace) -> str:
     return args.stage or warehouse.stage_dir
 
 
-def _feeds(spark: SparkSession, args: Namespace) -> DataFrame:
-    return spark.read.text(args.feeds).selectExpr("trim(value) AS url").where("url <> ''")
-
-
-def _options(args: Namespace) -> FetchOptions:
-    return FetchOptions(timeout_seconds=args.timeout, schemes=tuple(args.schemes))
+def _feeds(spark: SparkSession, args: Namespace) -> Feeds:
+    urls = spark.read.text(args.feeds).selectExpr("trim(value) AS url").where("url <> ''")
+    return live_feeds(urls, FetchOptions(timeout_seconds=args.timeout, schemes=tuple(args.schemes)))
 
 
 def _rules(args: Namespace) -> SyncRules:
@@ -251,7 +248,7 @@ def build_parser() -> ArgumentParser:
 
     add(init).add_argument("--tables", help="a folder with one <table>.parquet per table")
     add(poll, staging, fetching).add_argument("feeds", help="a text file with one URL per line")
-    add(load, staging).add_argument("--decompress", action="store_true", help="unpack .gz files")
+    add(load, staging)
 
     command = add(sync)
     command.add_argument("--strict", action="store_true", help="fail on bad ids and conflicts")
@@ -261,8 +258,7 @@ def build_parser() -> ArgumentParser:
     command = add(follow, staging, fetching)
     command.add_argument("--feeds", help="a text file with one URL per line")
     command.add_argument("--interval", type=float, default=INTERVAL.total_seconds(), help="seconds")
-    command.add_argument("--max-files", type=int, help="the most files to load in one batch")
-    command.add_argument("--decompress", action="store_true", help="unpack .gz files")
+    command.add_argument("--max-files", type=int, help="the most files to load in one commit")
     command.add_argument("--once", action="store_true", help="catch up, then stop")
 
     add(set_aside)

@@ -16,8 +16,9 @@ EMPTY = "empty_payload"
 SAVED = "saved"
 
 # A poll's file name, which holds its time in epoch seconds, and the pattern that reads it back.
+# The library's own poller puts the feed and the poll's id in front of it.
 FILE_NAME = "data_%s.json"
-DATED_FILE = r"(?:\A|/)data_([0-9]{1,11})\.json\z"
+DATED_FILE = r"(?:\A|/)(?:feed_[0-9a-f]{8}_poll_-?[0-9]+_)?data_([0-9]{1,11})\.json\z"
 
 
 def was_answered(http_status: Column) -> Column:

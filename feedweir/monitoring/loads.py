@@ -17,14 +17,6 @@ from feedweir.scratch import cached, materialize
 from feedweir.sources.stage import LOADED
 
 
-def inventory_listing(stage_files: DataFrame) -> DataFrame:
-    """What `list_stage` gives, from a table of the files instead of the stage itself."""
-    sized = stage_files.selectExpr(
-        "filename", "bigint(octet_length(content)) AS size_bytes", "modified_ts"
-    )
-    return sized.where("size_bytes > 0")
-
-
 def _with_last_load(listing: DataFrame, raw: DataFrame) -> DataFrame:
     loads = raw.groupBy("filename").agg(F.max("insert_ts").alias("load_ts"))
     return listing.join(loads, "filename", "left")
@@ -85,6 +77,24 @@ def load_outcomes(raw: DataFrame, rejects: DataFrame) -> DataFrame:
     return loaded.unionByName(rejected, allowMissingColumns=True)
 
 
+def upload_outcomes(listing: DataFrame, raw: DataFrame, rejects: DataFrame) -> DataFrame:
+    """Each listed file with its unpacked and its staged size, and what the loader made of it."""
+    text = F.col("json_file")
+    loaded = raw.select(
+        "filename",
+        F.octet_length(text).cast("long").alias("size_bytes"),
+        F.lit(LOADED).alias("outcome"),
+        array_length(text).alias("elements"),
+        text,
+    )
+    rejected = rejects.selectExpr(
+        "filename", "bigint(octet_length(content)) AS size_bytes", "reason AS outcome"
+    )
+    sizes = listing.selectExpr("filename", "size_bytes AS staged_bytes")
+    files = loaded.unionByName(rejected, allowMissingColumns=True).join(sizes, "filename")
+    return files.select("filename", "size_bytes", "staged_bytes", *loaded.columns[2:])
+
+
 def pending_backlog(raw: DataFrame) -> DataFrame:
     """Documents and elements per state. A sync run is due if any row is `pending`."""
     return (

@@ -42,18 +42,13 @@ def poll_health(responses: DataFrame) -> DataFrame:
     )
 
 
-def staging_yield(responses: DataFrame, staged_answers: DataFrame) -> DataFrame:
-    """Per feed: its polls, the failed ones, and the files and elements that reached the stage."""
-    failed = ~polls.was_answered(F.col("http_status"))
-    return (
-        responses.join(staged_answers, "poll_id", "left")
-        .groupBy("url")
-        .agg(
-            F.count("*").alias("polls"),
-            F.count_if(failed).alias("failed_polls"),
-            F.count("path").alias("staged_files"),
-            F.zeroifnull(F.sum("elements")).alias("staged_elements"),
-        )
+def poll_results(responses: DataFrame, staged_answers: DataFrame) -> DataFrame:
+    """Each poll as 'failed', 'empty' or 'staged', with the name and text of the file it left."""
+    found = polls.poll_outcome(F.col("http_status"), F.col("body"))
+    outcome = F.when(found == polls.SAVED, "staged").when(found == polls.EMPTY, "empty")
+    judged = responses.withColumn("outcome", outcome.otherwise("failed"))
+    return judged.select("poll_id", "url", "polled_ts", "outcome").join(
+        staged_answers.select("poll_id", "base_name", "payload"), "poll_id", "left"
     )
 
 

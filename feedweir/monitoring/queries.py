@@ -36,8 +36,8 @@ def poll_payload_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many staged files are loaded and how many wait, and since when."""
-    files, raw = read_tables(spark, data_dir, STAGE_FILES, RAW_DOCUMENTS)
-    return loads.ingest_status(loads.inventory_listing(files), raw)
+    tables = open_tables(spark, data_dir)
+    return loads.ingest_status(tables.stage_listing(), tables.read(RAW_DOCUMENTS))
 
 
 def stage_duplicate_files(spark: SparkSession, data_dir: str) -> DataFrame:

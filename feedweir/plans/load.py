@@ -1,11 +1,14 @@
-"""From the stage to the raw table: one row per file, with the document stored as it came."""
+"""From the stage to the raw table: one row per file, with the document stored as it came.
+
+Names are compared and numbered first. Then each new file is opened once, where it is stored.
+"""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedweir.functions.polls import polled_seconds
@@ -14,7 +17,8 @@ from feedweir.operators.ordering import number_rows
 from feedweir.schemas import RAW_DOCUMENTS, REJECTED_FILES
 from feedweir.scratch import cached
 from feedweir.session import together
-from feedweir.sources.stage import LOADED, read_stage, with_outcome
+from feedweir.sources.snapshot import Snapshot
+from feedweir.sources.stage import LOADED, UNREADABLE, list_stage, with_content, with_outcome
 from feedweir.sources.warehouse import Change, Warehouse
 
 
@@ -24,51 +28,53 @@ class LoadResult:
     rejected: int
 
 
-def _not_among(files: DataFrame, stored: DataFrame) -> DataFrame:
-    # The stored names are first narrowed to those of the batch, so the history isn't shuffled.
-    known = stored.select("filename").join(files.select("filename"), "filename", "left_semi")
-    return files.join(known.distinct(), "filename", "left_anti")
-
-
-def _append_documents(change: Change, files: DataFrame) -> int:
-    # A later id wins a merge, so ids follow the time of the poll and not the luck of the upload.
-    polled = F.coalesce(polled_seconds(F.col("filename")), epoch_seconds(F.col("modified_ts")))
-    fresh = _not_among(files, change.base.inserted(RAW_DOCUMENTS)).select(
-        "filename", F.col("content").alias("json_file"), polled.alias("polled")
-    )
-    last_id = change.base.last_serial(RAW_DOCUMENTS)
-    numbered = number_rows(fresh, ["polled", "filename"], "id", last_id)
-    return change.append(RAW_DOCUMENTS, numbered).count
-
-
-def _append_rejects(change: Change, files: DataFrame) -> int:
-    fresh = _not_among(files, change.base.read(REJECTED_FILES))
-    rejects = fresh.withColumnRenamed("outcome", "reason").hint("rebalance")
-    return change.append(REJECTED_FILES, rejects).count
-
-
-def load_files(change: Change, files: DataFrame) -> LoadResult:
-    """Add the `files` that hold exactly one JSON array to the raw table, the others to the rejects.
-
-    Neither table gets a name that it has already. So a second load adds nothing, but a rejected
-    file that was repaired is loaded.
-    """
-    is_document = F.col("outcome") == LOADED
-    with cached(with_outcome(files)) as batch:
-        counts = together(
-            change.spark,
-            lambda: _append_documents(change, batch.where(is_document)),
-            lambda: _append_rejects(change, batch.where(~is_document)),
-        )
-    return LoadResult(*counts)
-
-
 def load_stage(
-    warehouse: Warehouse, stage_dir: str, now: datetime | None = None, decompress: bool = False
+    warehouse: Warehouse, stage_dir: str, now: datetime | None = None, max_files: int | None = None
 ) -> LoadResult:
-    """Load what is on the stage now.
+    """Add the new files that hold exactly one JSON array to the raw table, the rest to the rejects.
 
-    This reads every file. For a stage that keeps its files, `streaming.ingest` reads only new ones.
+    A file is new unless the raw table has its name, or the rejects have it with its present size
+    and time. So a second load opens no file, but a rejected one that was repaired is loaded. A
+    rejected file leaves a gap in the ids. `max_files` limits the files of one commit.
     """
-    with warehouse.change(now) as change:
-        return load_files(change, read_stage(warehouse.spark, stage_dir, decompress))
+    tables = warehouse.snapshot()
+    last_id = tables.last_serial(RAW_DOCUMENTS)
+    new = _new_files(list_stage(warehouse.spark, stage_dir), tables)
+    numbered = number_rows(new, [_poll_time(), "filename"], "id", last_id)
+    count, loaded, rejected = numbered.count(), 0, 0
+    step = max_files or max(count, 1)
+    for first in range(last_id + 1, last_id + count + 1, step):
+        names = numbered.where(F.col("id").between(first, first + step - 1))
+        with warehouse.change(now) as change:
+            added = _store(change, with_content(names, stage_dir))
+        loaded, rejected = loaded + added.loaded, rejected + added.rejected
+    return LoadResult(loaded, rejected)
+
+
+def _new_files(listing: DataFrame, tables: Snapshot) -> DataFrame:
+    loaded = tables.as_written(RAW_DOCUMENTS).select("filename")
+    rejected = tables.read(REJECTED_FILES).where(F.col("reason") != UNREADABLE)
+    unloaded = listing.join(loaded.distinct(), "filename", "left_anti")
+    return unloaded.join(rejected.select(*listing.columns), listing.columns, "left_anti")
+
+
+def _poll_time() -> Column:
+    """A later id wins a merge, so ids follow the time of the poll, not the luck of the upload."""
+    named = polled_seconds(F.regexp_replace("filename", r"\.gz\z", ""))
+    return F.coalesce(named, epoch_seconds(F.col("modified_ts")))
+
+
+def _store(change: Change, files: DataFrame) -> LoadResult:
+    reason = F.col("reason")
+    with cached(with_outcome(files).withColumnRenamed("outcome", "reason")) as batch:
+        documents = batch.where(reason == LOADED).withColumnRenamed("content", "json_file")
+        # A file that stays unreadable is reported only once.
+        reported = change.base.read(REJECTED_FILES).where(reason == UNREADABLE).select("filename")
+        unreadable = batch.where(reason == UNREADABLE).join(reported, "filename", "left_anti")
+        rejects = batch.where(~reason.isin(LOADED, UNREADABLE)).unionByName(unreadable)
+        written = together(
+            change.spark,
+            lambda: change.append(RAW_DOCUMENTS, documents),
+            lambda: change.append(REJECTED_FILES, rejects),
+        )
+    return LoadResult(*(rows.count for rows in written))

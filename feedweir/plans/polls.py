@@ -2,75 +2,86 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedweir.functions.documents import root_type
+from feedweir.functions.documents import array_length, root_type
 from feedweir.functions.polls import SAVED, poll_file_name, poll_outcome
 from feedweir.operators.ordering import number_rows
-from feedweir.schemas import API_RESPONSES
+from feedweir.schemas import API_RESPONSES, POLL_FILES
 from feedweir.sources.api import FetchOptions, request_urls
 from feedweir.sources.stage import read_stage, write_files
 from feedweir.sources.warehouse import Warehouse
 
-# A poll's path on the stage: one of 256 shards, a folder of its own, and its file name. The folder
-# keeps polls of the same second apart. The shards are listed in parallel, and are of equal size
-# however unequal the feeds are.
-POLL_PATH = "%02x/feed_%08x_poll_%d/%s"
-POLL_ID_IN_PATH = r"_poll_(-?\d+)/"
+# A poll's path on the stage: the millions and thousands of its id, its feed, its id and its file
+# name. A folder thus holds up to a thousand entries, however many and however unequal the feeds
+# are, and the id keeps polls of the same second apart.
+POLL_PATH = "%d/%03d/feed_%08x_poll_%d_%s"
+POLL_IN_PATH = r"_poll_(-?\d+)_([^/]*)\z"
 
 STAGED_THROUGH = "polls staged through"
 
+# Asks every feed once, and gives the answers as rows of the responses table, with poll ids that
+# follow the given one.
+Feeds = Callable[[int], DataFrame]
+
+
+def live_feeds(urls: DataFrame, options: FetchOptions = FetchOptions()) -> Feeds:
+    """The feeds that answer at the distinct values of `url`."""
+
+    def ask(last_poll: int) -> DataFrame:
+        polls = number_rows(urls.select("url").dropna().distinct(), ["url"], "poll_id", last_poll)
+        return request_urls(polls, options=options)
+
+    return ask
+
+
+def stage_path() -> Column:
+    """Where a row of the responses table is saved; null unless it has a non-empty JSON payload."""
+    folders = F.expr("poll_id div 1000000"), F.expr("pmod(poll_id div 1000, 1000)")
+    name = F.hash("url"), "poll_id", poll_file_name(F.col("polled_ts"))
+    is_saved = poll_outcome(F.col("http_status"), F.col("body")) == SAVED
+    return F.when(is_saved, F.format_string(POLL_PATH, *folders, *name))
+
 
 def stage_answers(responses: DataFrame, stage_dir: str) -> int:
     """Save each answer with a non-empty JSON payload as a file; return how many are new.
 
     A poll always gets the same path, so saving it again changes nothing.
     """
-    saved = responses.where(poll_outcome(F.col("http_status"), F.col("body")) == SAVED)
-    path = F.format_string(
-        POLL_PATH,
-        F.pmod(F.hash("poll_id"), 256),
-        F.hash("url"),
-        "poll_id",
-        poll_file_name(F.col("polled_ts")),
-    )
-    return write_files(saved.withColumns({"filename": path, "content": F.col("body")}), stage_dir)
+    # Exploding a list of at most one drops the unsaved answers; a filter would parse twice.
+    filename = F.explode(F.array_compact(F.array(stage_path()))).alias("filename")
+    return write_files(responses.select(filename, F.col("body").alias("content")), stage_dir)
 
 
 def staged_answers(spark: SparkSession, stage_dir: str) -> DataFrame:
     """The saved polls as they lie on the stage: poll, name, path, kind of payload and its text."""
-    files = read_stage(spark, stage_dir).withColumn("root_type", root_type(F.col("content")))
-    return files.select(
-        F.regexp_extract("filename", POLL_ID_IN_PATH, 1).try_cast("bigint").alias("poll_id"),
-        F.expr("substring_index(filename, '/', -1) AS base_name"),
+    return read_stage(spark, stage_dir).select(
+        F.regexp_extract("filename", POLL_IN_PATH, 1).try_cast("bigint").alias("poll_id"),
+        F.regexp_extract("filename", POLL_IN_PATH, 2).alias("base_name"),
         F.col("filename").alias("path"),
-        "root_type",
-        F.expr("if(root_type = 'array', bigint(json_array_length(content)), NULL) AS elements"),
+        root_type(F.col("content")).alias("root_type"),
+        array_length(F.col("content")).alias("elements"),
         F.col("content").alias("payload"),
     )
 
 
 def poll_feeds(
-    warehouse: Warehouse,
-    feeds: DataFrame,
-    stage_dir: str,
-    options: FetchOptions = FetchOptions(),
-    now: datetime | None = None,
+    warehouse: Warehouse, feeds: Feeds, stage_dir: str, now: datetime | None = None
 ) -> int:
-    """Poll each distinct `url` of `feeds` once; return the number of files added to the stage.
+    """Poll each feed once; return the number of files added to the stage.
 
     The answers are committed to the responses table before any is staged. If the job dies in
-    between, the next call stages them along with its own.
+    between, the next call stages them along with its own. The `poll_files` table gets each path.
     """
     with warehouse.change(now) as change:
-        last_poll = change.base.last_serial(API_RESPONSES)
-        polls = number_rows(feeds.select("url").dropna().distinct(), ["url"], "poll_id", last_poll)
-        change.append(API_RESPONSES, request_urls(polls, options=options))
+        change.append(API_RESPONSES, feeds(change.base.last_serial(API_RESPONSES)))
     with warehouse.change(now) as change:
         stored = change.base
         unstaged = stored.read(API_RESPONSES, after=stored.counter(STAGED_THROUGH))
         change.counters[STAGED_THROUGH] = stored.last_serial(API_RESPONSES)
+        change.append(POLL_FILES, unstaged.withColumn("stage_path", stage_path()))
         return stage_answers(unstaged, stage_dir)

@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 
 from feedweir.defaults import INTERVAL, NOW
 from feedweir.functions.messages import processed_message
+from feedweir.monitoring.loads import upload_outcomes
 from feedweir.operators.elements import flatten_documents, quarantine_rows, staging_rows
 from feedweir.operators.posts import number_new_keys
 from feedweir.operators.states import claims, completions, pending
 from feedweir.plans import backfill, maintenance, publishing
 from feedweir.plans.documents import requeue, set_aside_faulty_documents, set_states
 from feedweir.plans.end_to_end import run_feed
+from feedweir.plans.load import load_stage
 from feedweir.plans.polls import stage_answers, staged_answers
 from feedweir.plans.run_log import log_backlog_runs
 from feedweir.plans.sync import FaultyDocuments, SyncRules, sync_documents
@@ -33,13 +35,16 @@ from feedweir.schemas import (
     POSTS,
     QUARANTINED_ELEMENTS,
     RAW_DOCUMENTS,
+    REJECTED_FILES,
     REQUEUE_REQUESTS,
+    STAGE_FILES,
     STAGED_POSTS,
     USER_SNAPSHOTS,
     USERS,
 )
 from feedweir.scratch import new_folder
 from feedweir.sources.exports import read_export
+from feedweir.sources.stage import list_stage, write_files
 from feedweir.sources.tables import branch, read_table, read_tables
 
 CLAIM_TIME = datetime(2026, 4, 28)
@@ -64,6 +69,17 @@ def poll_to_stage(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return staged_answers(spark, stage_dir)
 
 
+def compressed_upload_load(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Upload the files gzip-compressed to an empty stage and load it; return each file's fate."""
+    warehouse = branch(spark, data_dir, root=output_dir)
+    write_files(read_table(spark, data_dir, STAGE_FILES), warehouse.stage_dir, compress=True)
+    load_stage(warehouse, warehouse.stage_dir)
+    stored = map(warehouse.read, (RAW_DOCUMENTS, REJECTED_FILES))
+    return upload_outcomes(list_stage(spark, warehouse.stage_dir), *stored)
+
+
 def extract_posts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace the staging table by the typed elements of the pending documents."""
     elements = flatten_documents(pending(read_table(spark, data_dir, RAW_DOCUMENTS)))

@@ -61,6 +61,8 @@ API_RESPONSES = Table(
 
 STAGE_FILES = Table("stage_files", schema_of(filename=TEXT, modified_ts=TIME, content=TEXT))
 
+POLL_FILES = Table("poll_files", schema_of(poll_id=LONG, url=TEXT, polled_ts=TIME, stage_path=TEXT))
+
 RAW_DOCUMENTS = Table(
     "raw_documents",
     schema_of(id=LONG, json_file=TEXT, filename=TEXT, sync_ind=TEXT, insert_ts=TIME),
@@ -79,7 +81,14 @@ RAW_SNAPSHOT = Table("raw_snapshot", schema_of(id=LONG, filename=TEXT, sync_ind=
 
 REJECTED_FILES = Table(
     "rejected_files",
-    schema_of(filename=TEXT, reason=TEXT, content=T.BinaryType(), rejected_ts=TIME),
+    schema_of(
+        filename=TEXT,
+        size_bytes=LONG,
+        modified_ts=TIME,
+        reason=TEXT,
+        content=T.BinaryType(),
+        rejected_ts=TIME,
+    ),
     clock="rejected_ts",
 )
 
@@ -153,6 +162,7 @@ TABLES = {
     table.name: table
     for table in (
         API_RESPONSES,
+        POLL_FILES,
         *CORE_TABLES,
         RAW_SNAPSHOT,
         REJECTED_FILES,

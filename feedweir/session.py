@@ -33,7 +33,7 @@ def configure(spark: SparkSession) -> SparkSession:
     * A JSON object may repeat a key, and the last value wins. By default Spark would call the
       whole document malformed.
     * Paths are listed by two tasks per core. By default Spark starts a task for each path, and
-      for a stage of small files that takes ten times longer than reading them.
+      for tables of small folders that takes ten times longer than reading them.
     """
     listing_tasks = 2 * spark.sparkContext.defaultParallelism
     needed = {

@@ -1,94 +1,87 @@
-"""The stage: a folder tree with one JSON document per file.
+"""The stage: a folder tree with one JSON document per file, plain or gzip-compressed.
 
-Files are known by their path relative to the stage. As everywhere in Spark, empty files and names
-that start with `_` or `.` don't count, which lets uploads in progress hide.
+Files are known by their path relative to the stage, and every name counts. Spark's file sources
+hide names that start with `_` or `.`, fail on a colon, and gather the whole listing in one process.
+So the stage is listed and read by the executors themselves. Only files without a byte are left out.
 """
 
 from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from feedweir.functions.documents import first_character, is_json
-from feedweir.functions.times import as_utc
+from feedweir.functions.times import EPOCH, add_micros, moment
 from feedweir.operators.skew import on_all_cores
-from feedweir.session import configure
+from feedweir.scratch import stored
+from feedweir.session import configure, shuffle_partitions
 from feedweir.sources import transfers
 from feedweir.sources.files import Folder
 
-# What becomes of a staged file.
-LOADED, NOT_ARRAY, MALFORMED = "loaded", "not_array", "malformed"
+# What becomes of a staged file. An unreadable one is tried again by every load.
+LOADED, NOT_ARRAY, MALFORMED, UNREADABLE = "loaded", "not_array", "malformed", "unreadable"
 
-BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
+# Opening a file costs about as much as reading this many bytes of it.
+OPENING_BYTES = 64 << 10
+TASK_BYTES = 128 << 20
 
-# By default a file stream skips files that are a week older than the newest that it has seen.
-ANY_FILE_AGE = "365000d"
 
-
-def write_files(files: DataFrame, folder: str) -> int:
+def write_files(files: DataFrame, folder: str, compress: bool = False) -> int:
     """Write each row's `content` to its `filename` in `folder`; return how many files are new.
 
-    An existing file is never overwritten.
+    With `compress`, it is gzipped and `.gz` is added to the name. An existing file is never
+    overwritten. Files are drafted in a hidden folder beside `folder`.
     """
-    spark = files.sparkSession
-    target = Folder(spark, folder)
+    target = Folder(files.sparkSession, folder)
     target.create()
-    put = partial(transfers.put_all, folder=target.path)
+    put = partial(transfers.put_all, folder=target.path, compress=compress)
     written = on_all_cores(files.select("filename", "content")).mapInArrow(put, "new long")
     return written.agg(F.sum("new")).first()[0] or 0
 
 
-def _load(
-    reader: DataFrameReader | DataStreamReader, stage: Folder, decompress: bool
-) -> DataFrame:
-    if decompress:
-        reader, content = reader.format("text").option("wholetext", True), "value"
-    else:
-        reader, content = reader.format("binaryFile").schema(BINARY_FILE), "content"
-    # The path is a URL in which only `%` escapes. The part before the first folder varies in form.
-    path = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
-    depth = len([part for part in stage.path.split("/") if part])
-    return reader.load(stage.path, recursiveFileLookup=True).select(
-        F.expr(f"regexp_replace({path}, '^(?:[^/]+/+){{{depth}}}', '') AS filename"),
-        F.expr("_metadata.file_size AS size_bytes"),
-        as_utc(F.col("_metadata.file_modification_time")).alias("modified_ts"),
-        F.expr(f"CAST({content} AS string) AS content"),
-    )
-
-
-def read_stage(spark: SparkSession, stage_dir: str, decompress: bool = False) -> DataFrame:
-    """One row per file: `filename`, `size_bytes`, `modified_ts` and its whole `content`.
+def list_stage(spark: SparkSession, stage_dir: str) -> DataFrame:
+    """`filename`, `size_bytes` and `modified_ts` of each file, as of now. No file is opened.
 
-    With `decompress`, files such as `*.json.gz` are unpacked; that reader is slower per file.
+    One task lists the top of the tree until it has found enough folders, which all tasks share out.
     """
-    return _load(configure(spark).read, Folder(spark, stage_dir), decompress)
+    tasks, entry = shuffle_partitions(spark), "filename string, size_bytes long, micros long"
+    walk = partial(transfers.list_all, folder=Folder(spark, stage_dir).path)
+    root = configure(spark).range(0, 1, 1, 1).selectExpr("''", "bigint(NULL)", "bigint(NULL)")
+    top = root.mapInArrow(partial(walk, enough_folders=4 * tasks), entry)
+    files = top.repartition(tasks, "filename").mapInArrow(walk, entry)
+    modified = add_micros(moment(EPOCH), F.col("micros")).alias("modified_ts")
+    return stored(files.select("filename", "size_bytes", modified), "listing")
 
 
-def list_stage(spark: SparkSession, stage_dir: str) -> DataFrame:
-    """`filename`, `size_bytes` and `modified_ts` of each file. No file is opened."""
-    return read_stage(spark, stage_dir).drop("content")
+def with_content(listing: DataFrame, stage_dir: str) -> DataFrame:
+    """Open each listed file once, and add its whole `content`; null if it can't be read.
+
+    A gzip file is unpacked whatever its name, and a damaged one is left as it is. The names are
+    dealt out by their files' total size first, so no content needs a shuffle.
+    """
+    spark = listing.sparkSession
+    count, size = listing.agg(F.count("*"), F.zeroifnull(F.sum("size_bytes"))).first()
+    least = min(count, spark.sparkContext.defaultParallelism)
+    tasks = max(least, (size + count * OPENING_BYTES) // TASK_BYTES + 1)
+    read = partial(transfers.read_all, folder=Folder(spark, stage_dir).path)
+    schema = f"{listing.schema.toDDL()}, content binary"
+    opened = listing.repartition(tasks, "filename").mapInArrow(read, schema)
+    return opened.withColumn("content", F.col("content").cast("string"))
 
 
-def watch_stage(
-    spark: SparkSession, stage_dir: str, max_files: int | None = None, decompress: bool = False
-) -> DataFrame:
-    """`read_stage` as a stream that gives each file once, at most `max_files` per batch."""
-    stage = Folder(spark, stage_dir)
-    stage.create()
-    reader = configure(spark).readStream.option("maxFileAge", ANY_FILE_AGE)
-    if max_files is not None:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return _load(reader, stage, decompress)
+def read_stage(spark: SparkSession, stage_dir: str) -> DataFrame:
+    """One row per file: `filename`, `size_bytes`, `modified_ts` and its whole `content`."""
+    return with_content(list_stage(spark, stage_dir), stage_dir)
 
 
 def with_outcome(files: DataFrame) -> DataFrame:
-    """Add `outcome`: 'loaded' for exactly one JSON array, else 'not_array' or 'malformed'."""
+    """Add `outcome`: 'loaded' for exactly one JSON array, else why the file is rejected."""
     content = F.col("content")
     outcome = (
-        F.when(~(F.is_valid_utf8(content) & is_json(content)), MALFORMED)
+        F.when(content.isNull(), UNREADABLE)
+        .when(~(F.is_valid_utf8(content) & is_json(content)), MALFORMED)
         .when(first_character(content) == "[", LOADED)
         .otherwise(NOT_ARRAY)
     )

@@ -11,7 +11,7 @@ from feedweir.scratch import new_folder
 from feedweir.session import together
 from feedweir.sources.files import Folder
 from feedweir.sources.snapshot import Snapshot
-from feedweir.sources.stage import read_stage
+from feedweir.sources.stage import list_stage, read_stage
 from feedweir.sources.warehouse import Warehouse
 
 
@@ -30,6 +30,13 @@ class ParquetTables:
     def read(self, table: Table) -> DataFrame:
         return self.spark.read.schema(table.schema).parquet(self.origin(table))
 
+    def stage_listing(self) -> DataFrame:
+        """What `list_stage` gives, from the table of the files instead of a stage."""
+        sized = self.read(STAGE_FILES).selectExpr(
+            "filename", "bigint(octet_length(content)) AS size_bytes", "modified_ts"
+        )
+        return sized.where("size_bytes > 0")
+
 
 class WarehouseTables:
     """A warehouse's latest commit. Its `stage_files` are those on its stage."""
@@ -48,6 +55,9 @@ class WarehouseTables:
             return read_stage(self.snapshot.spark, self.stage_dir).select(*table.columns)
         return self.snapshot.read(table)
 
+    def stage_listing(self) -> DataFrame:
+        return list_stage(self.snapshot.spark, self.stage_dir)
+
 
 def open_tables(spark: SparkSession, data_dir: str) -> ParquetTables | WarehouseTables:
     warehouse = Warehouse(spark, data_dir)

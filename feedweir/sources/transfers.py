@@ -1,4 +1,4 @@
-"""The two kinds of I/O that Spark has no source or sink for: GET requests and named files.
+"""The I/O that Spark has no source or sink for: GET requests, and files by their exact names.
 
 These functions run inside tasks. They are sent along with the task, so the executors don't need
 the package installed.
@@ -6,9 +6,12 @@ the package installed.
 
 from __future__ import annotations
 
+import gzip
 import posixpath
 import sys
 import uuid
+import zlib
+from collections import deque
 from collections.abc import Collection, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from http.client import HTTPException
@@ -25,6 +28,20 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Hadoop's URL schemes that Arrow knows under another name.
 ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
+# The file systems on which a file appears only once it is complete.
+OBJECT_STORES = ("s3", "gcs", "abfs")
+
+GZIP_START = b"\x1f\x8b"
+
+# A value can't reach 2 GiB in Spark or Arrow.
+MAX_FILE_BYTES = (2 << 30) - (1 << 20)
+
+# Files are handed to Spark in batches of about this size.
+BATCH_BYTES = 16 << 20
+
+# A file or, with a null size, a folder that is still to be listed.
+LISTING = pa.schema({"filename": pa.string(), "size_bytes": pa.int64(), "micros": pa.int64()})
+
 ANSWER_FIELDS = (
     pa.field("http_status", pa.int32()),
     pa.field("request_error", pa.string()),
@@ -77,25 +94,91 @@ def arrow_folder(folder: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(f"{ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, '/:@')}")
 
 
-def put_all(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
+def put_all(
+    batches: Iterator[pa.RecordBatch], folder: str, compress: bool = False
+) -> Iterator[pa.RecordBatch]:
     """Write each row's `content` to its `filename` in `folder`; yield how many files are `new`.
 
-    A file that exists is left alone. A new one is written under a hidden name and then renamed, so
-    no reader sees half of it, and a task can safely be run again.
+    A file that exists is left alone. A new one is drafted beside `folder` and then moved in, so no
+    reader sees half of it, and a task can safely be run again.
     """
     system, root = arrow_folder(folder)
+    drafts = "{}/.{}-drafts".format(*posixpath.split(root))
     new = 0
     for batch in batches:
         for filename, content in zip(batch["filename"].to_pylist(), batch["content"]):
-            path = posixpath.normpath(f"{root}/{filename}")
+            path = posixpath.normpath(f"{root}/{filename}") + compress * ".gz"
             if not path.startswith(f"{root.rstrip('/')}/"):
                 raise ValueError(f"{filename!r} lies outside the folder")
-            if system.get_file_info(path).type != fs.FileType.NotFound:
-                continue
-            draft = f"{posixpath.dirname(path)}/_draft-{uuid.uuid4().hex}"
-            system.create_dir(posixpath.dirname(path))
-            with system.open_output_stream(draft, compression=None) as stream:
-                stream.write(content.as_buffer())
-            system.move(draft, path)
-            new += 1
+            if system.get_file_info(path).type == fs.FileType.NotFound:
+                data = content.as_buffer()
+                _put(system, path, gzip.compress(data, 6, mtime=0) if compress else data, drafts)
+                new += 1
     yield pa.record_batch({"new": [new]})
+
+
+def _put(system: fs.FileSystem, path: str, data: bytes, drafts: str) -> None:
+    draft = path if system.type_name in OBJECT_STORES else f"{drafts}/{uuid.uuid4().hex}"
+    if draft != path:
+        system.create_dir(drafts)
+        system.create_dir(posixpath.dirname(path))
+    with system.open_output_stream(draft, compression=None) as stream:
+        stream.write(data)
+    if draft != path:
+        system.move(draft, path)
+
+
+def list_all(
+    batches: Iterator[pa.RecordBatch], folder: str, enough_folders: float = float("inf")
+) -> Iterator[pa.RecordBatch]:
+    """Replace the folders of a `LISTING` by the non-empty files in and below them.
+
+    Once `enough_folders` wait to be listed, they are passed on instead, for other tasks to list.
+    """
+    system, root = arrow_folder(folder)
+    prefix = f"{root.rstrip('/')}/"
+
+    def listing(entries: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_struct_array(pa.array(entries, pa.struct(LISTING)))
+
+    for batch in batches:
+        is_file = batch[1].is_valid()
+        yield pa.record_batch(batch.filter(is_file).columns, LISTING)
+        waiting = deque(batch[0].filter(batch[1].is_null()).to_pylist())
+        while 0 < len(waiting) < enough_folders:
+            below = fs.FileSelector((prefix + waiting.popleft()).rstrip("/"), allow_not_found=True)
+            named = [(info.path.removeprefix(prefix), info) for info in system.get_file_info(below)]
+            waiting.extend(name for name, info in named if info.type == fs.FileType.Directory)
+            files = [(name, info) for name, info in named if info.is_file and info.size]
+            yield listing([(name, f.size, f.mtime_ns // 1000) for name, f in files])
+        yield listing([(name, None, None) for name in waiting])
+
+
+def read_all(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
+    """Add the `content` of each row's `filename` in `folder`."""
+    system, root = arrow_folder(folder)
+    for batch in batches:
+        contents, size = [], 0
+        for done, filename in enumerate(batch["filename"].to_pylist(), 1):
+            contents.append(_read(system, f"{root}/{filename}"))
+            size += len(contents[-1] or b"")
+            if size >= BATCH_BYTES or done == batch.num_rows:
+                rows = batch.slice(done - len(contents), len(contents))
+                yield rows.append_column("content", pa.array(contents, pa.binary()))
+                contents, size = [], 0
+
+
+def _read(system: fs.FileSystem, path: str) -> bytes | None:
+    """A file's bytes, unpacked if they are sound gzip; None if they can't be read or held."""
+    try:
+        with system.open_input_file(path) as file:
+            data = file.read() if file.size() <= MAX_FILE_BYTES else None
+    except OSError:
+        return None
+    if data is None or not data.startswith(GZIP_START):
+        return data
+    try:
+        unpacked = gzip.decompress(data)
+    except (OSError, EOFError, zlib.error):
+        return data
+    return unpacked if len(unpacked) <= MAX_FILE_BYTES else None

@@ -49,6 +49,18 @@ def start(
     return writer.foreachBatch(handle).trigger(**schedule.trigger()).start()
 
 
+def start_ticking(
+    warehouse: Warehouse, name: str, step: Callable[[], object], schedule: Schedule
+) -> StreamingQuery:
+    """Call `step`, which finds its own work, once at each trigger.
+
+    Ticks that fall into a pause are not made up for with a burst, and a schedule that only catches
+    up calls it exactly once.
+    """
+    ticks = warehouse.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    return start(ticks, warehouse, name, lambda tick, number: step(), schedule)
+
+
 def start_exactly_once(
     stream: DataFrame,
     warehouse: Warehouse,

@@ -4,10 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql.streaming import StreamingQuery
 
-from feedweir.plans.load import load_files
-from feedweir.sources.stage import watch_stage
+from feedweir.plans.load import load_stage
 from feedweir.sources.warehouse import Warehouse
-from feedweir.streaming.batches import Schedule, start_exactly_once
+from feedweir.streaming.batches import Schedule, start_ticking
 
 
 def start_ingest(
@@ -15,11 +14,15 @@ def start_ingest(
     stage_dir: str,
     schedule: Schedule = Schedule(),
     max_files: int | None = None,
-    decompress: bool = False,
 ) -> StreamingQuery:
     """Put each new file, however old its time, into the raw table or the rejects exactly once.
 
-    `max_files` limits a batch; the remaining files go into the next ones.
+    At each trigger the executors list the stage and compare it with the stored names. Those are the
+    stream's position, so nothing has to remember the files that it has seen. `max_files` limits a
+    commit; the remaining files go into the next ones.
     """
-    files = watch_stage(warehouse.spark, stage_dir, max_files, decompress)
-    return start_exactly_once(files, warehouse, "ingest", load_files, schedule)
+
+    def load() -> None:
+        load_stage(warehouse, stage_dir, max_files=max_files)
+
+    return start_ticking(warehouse, "ingest", load, schedule)

@@ -2,30 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import partial
+
 from pyspark.sql.streaming import StreamingQuery
 
-from feedweir.plans.polls import poll_feeds
-from feedweir.sources.api import FetchOptions
+from feedweir.plans.polls import Feeds, poll_feeds
 from feedweir.sources.warehouse import Warehouse
-from feedweir.streaming.batches import Schedule, start
+from feedweir.streaming.batches import Schedule, start_ticking
 
 
 def start_polling(
-    warehouse: Warehouse,
-    feeds: DataFrame,
-    stage_dir: str,
-    schedule: Schedule = Schedule(),
-    options: FetchOptions = FetchOptions(),
+    warehouse: Warehouse, feeds: Feeds, stage_dir: str, schedule: Schedule = Schedule()
 ) -> StreamingQuery:
-    """Poll every `url` of `feeds` at once and then at each interval, and stage the usable answers.
-
-    The source gives one tick per trigger. So ticks that fall into a pause are not made up for with
-    a burst of requests, and a schedule that only catches up polls exactly once.
-    """
-
-    def poll(tick: DataFrame, tick_number: int) -> None:
-        poll_feeds(warehouse, feeds, stage_dir, options)
-
-    ticks = warehouse.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
-    return start(ticks, warehouse, "polling", poll, schedule)
+    """Poll every feed at once and then at each interval, and stage the usable answers."""
+    poll = partial(poll_feeds, warehouse, feeds, stage_dir)
+    return start_ticking(warehouse, "polling", poll, schedule)

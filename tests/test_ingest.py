@@ -11,11 +11,15 @@ from urllib.error import HTTPError
 
 import pytest
 from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 
+from feedweir.functions.polls import polled_seconds
+from feedweir.monitoring.queries import ingest_status
+from feedweir.plans import load
 from feedweir.plans.end_to_end import run_feed
 from feedweir.plans.load import LoadResult, load_stage
-from feedweir.plans.polls import poll_feeds, stage_answers, staged_answers
-from feedweir.plans.queries import poll_to_stage
+from feedweir.plans.polls import live_feeds, poll_feeds, stage_answers, staged_answers
+from feedweir.plans.queries import compressed_upload_load, poll_to_stage
 from feedweir.schemas import API_RESPONSES, POSTS, RAW_DOCUMENTS, REJECTED_FILES, RUN_LOG, USERS
 from feedweir.sources import transfers
 from feedweir.sources.api import FetchOptions, fetch_json
@@ -24,6 +28,7 @@ from feedweir.sources.tables import read_table
 from tests.helpers import T0, counted, frame, minutes, post, put_file, strict_json, tuples
 
 LOCAL = FetchOptions(schemes=("file",), tasks=2)
+UNUSUAL_NAMES = ["_b.json", ".c.json", "_feed/d.json", "data_10:00.json", "*[x]{y}._COPYING_"]
 
 
 def test_failed_requests_give_an_empty_list_and_answers_are_stored(spark, tmp_path):
@@ -81,6 +86,15 @@ def test_polls_of_one_second_get_separate_files_that_are_never_overwritten(spark
     assert tuples(staged_answers(spark, str(tmp_path)), "payload") == [("[1]",)] * 2
 
 
+def test_many_polls_share_a_folder_and_their_names_tell_their_time(spark, tmp_path):
+    polls = [(n, f"feed {n % 7}", minutes(n), 200, None, "[1]") for n in range(900, 1100)]
+    stage_answers(frame(spark, API_RESPONSES, polls), str(tmp_path))
+    assert len([path for path in tmp_path.rglob("*") if path.is_dir()]) == 3
+    times = list_stage(spark, str(tmp_path)).select(polled_seconds(F.col("filename")))
+    expected = [(poll[2].replace(tzinfo=timezone.utc).timestamp(),) for poll in polls]
+    assert sorted(tuples(times)) == expected
+
+
 def test_no_file_is_written_outside_the_folder(spark, tmp_path):
     escaping = frame(spark, "filename string, content string", [("../outside", "[]")])
     with pytest.raises(PythonException, match="outside the folder"):
@@ -90,11 +104,11 @@ def test_no_file_is_written_outside_the_folder(spark, tmp_path):
 
 def test_the_listing_has_relative_names_sizes_in_bytes_and_utc_times(spark, tmp_path):
     stage = tmp_path / "my stage+1"
-    names = ["top.json", "a b/day=1/100% #1+é.json"]
+    names = ["top.json", "a b/day=1/100% #1+é.json", *UNUSUAL_NAMES]
+    names += [f"wide/{n}/and/deep.json" for n in range(40)]
     for name in names:
         os.utime(put_file(stage, name, '"é"'), (1772937000, 1772937000))
     put_file(stage, "empty.json", "")
-    put_file(stage, "_draft-upload", "[")
     expected = [(name, 4, datetime(2026, 3, 8, 2, 30)) for name in names]
     assert counted(list_stage(spark, str(stage))) == Counter(expected)
 
@@ -121,21 +135,56 @@ def test_only_single_arrays_are_loaded_and_only_once(warehouse):
     assert load_stage(warehouse, warehouse.stage_dir) == LoadResult(1, 0)
 
 
-def test_compressed_files_are_unpacked_on_request(warehouse):
-    put_file(warehouse.stage_dir, "data_1.json.gz", gzip.compress(b"[\n1\n]"))
-    put_file(warehouse.stage_dir, "data_2.json", "[\n2\n]")
-    load_stage(warehouse, warehouse.stage_dir, decompress=True)
-    loaded = counted(warehouse.read(RAW_DOCUMENTS), "json_file")
-    assert loaded == Counter([("[\n1\n]",), ("[\n2\n]",)])
+def test_files_of_any_name_are_loaded_compressed_or_not(warehouse):
+    packed = gzip.compress(b"[\n1\n]")
+    files = dict.fromkeys(UNUSUAL_NAMES, "[\n1\n]") | {"a.json.gz": packed, "packed": packed}
+    for name, content in (files | {"cut.json.gz": packed[:-3]}).items():
+        put_file(warehouse.stage_dir, name, content)
+    assert load_stage(warehouse, warehouse.stage_dir, max_files=3) == LoadResult(len(files), 1)
+    loaded = counted(warehouse.read(RAW_DOCUMENTS), "filename", "json_file")
+    assert loaded == Counter((name, "[\n1\n]") for name in files)
+    rejected = tuples(warehouse.read(REJECTED_FILES), "filename", "reason", "content")
+    assert rejected == [("cut.json.gz", "malformed", packed[:-3])]
+
+
+def test_neither_a_second_load_nor_the_status_opens_a_file(spark, warehouse, monkeypatch):
+    for name, content in {"good": "[]", "cut": "["}.items():
+        put_file(warehouse.stage_dir, name, content)
+    load_stage(warehouse, warehouse.stage_dir)
+    monkeypatch.delattr(transfers, "read_all")
+    assert load_stage(warehouse, warehouse.stage_dir) == LoadResult(0, 0)
+    assert tuples(ingest_status(spark, warehouse.root.path))[0][:3] == (2, 1, 1)
+
+
+def test_an_unreadable_file_is_reported_once_and_tried_again(spark, warehouse, monkeypatch):
+    listed = "filename string, size_bytes long, modified_ts timestamp_ntz"
+    monkeypatch.setattr(load, "list_stage", lambda *_: frame(spark, listed, [("away", 2, T0)]))
+    assert load_stage(warehouse, warehouse.stage_dir) == LoadResult(0, 1)
+    assert load_stage(warehouse, warehouse.stage_dir) == LoadResult(0, 0)
+    assert tuples(warehouse.read(REJECTED_FILES), "reason") == [("unreadable",)]
+    put_file(warehouse.stage_dir, "away", "[]")
+    assert load_stage(warehouse, warehouse.stage_dir) == LoadResult(1, 0)
+
+
+def test_compressed_uploads_unpack_to_their_bytes_and_load(spark, odd_dir, odd_rows, tmp_path):
+    found, expected = counted(compressed_upload_load(spark, odd_dir, str(tmp_path))), Counter()
+    for name, _, content in odd_rows["stage_files"]:
+        packed = (tmp_path / "stage" / f"{name}.gz").read_bytes()
+        assert gzip.decompress(packed) == content.encode()
+        valid, value = strict_json(content)
+        rejected = "not_array" if valid else "malformed", None, None
+        fate = ("loaded", len(value), content) if isinstance(value, list) else rejected
+        expected[(f"{name}.gz", len(content.encode()), len(packed), *fate)] += 1
+    assert found == expected
 
 
 def test_answers_that_a_dead_poll_did_not_stage_are_staged_by_the_next(spark, warehouse, tmp_path):
     feed = put_file(tmp_path, "feed", "[1]")
-    feeds = frame(spark, "url string", [(feed.as_uri(),)] * 2)
+    feeds = live_feeds(frame(spark, "url string", [(feed.as_uri(),)] * 2), LOCAL)
     with pytest.raises(Exception, match="feed"):
-        poll_feeds(warehouse, feeds, f"{feed}/no folder", LOCAL, T0)
+        poll_feeds(warehouse, feeds, f"{feed}/no folder", T0)
     feed.write_text("[2]")
-    assert poll_feeds(warehouse, feeds, warehouse.stage_dir, LOCAL, minutes(5)) == 2
+    assert poll_feeds(warehouse, feeds, warehouse.stage_dir, minutes(5)) == 2
     staged = counted(staged_answers(spark, warehouse.stage_dir), "poll_id", "payload")
     assert staged == Counter([(1, "[1]"), (2, "[2]")])
 

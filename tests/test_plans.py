@@ -10,7 +10,7 @@ from feedweir.operators.posts import matched_posts, unmatched, variants
 from feedweir.operators.skew import BROADCAST_ROWS
 from feedweir.operators.states import pending
 from feedweir.schemas import POSTS, RAW_DOCUMENTS, STAGED_POSTS
-from feedweir.sources.stage import list_stage
+from feedweir.sources.stage import read_stage, with_outcome
 from feedweir.sources.tables import read_table, read_tables
 from tests.helpers import put_file, settings
 
@@ -48,9 +48,10 @@ def test_wide_columns_are_not_read_without_need(spark, odd_dir, hot_keys, plan,
     assert read and unread not in read
 
 
-def test_listing_the_stage_opens_no_file(spark, tmp_path, plan):
+def test_files_are_opened_after_the_last_shuffle(spark, tmp_path, plan):
     put_file(tmp_path, "a.json", "[]")
-    assert "content" not in columns_read(plan(list_stage(spark, str(tmp_path))))
+    from_the_top = plan(with_outcome(read_stage(spark, str(tmp_path))), "simple")
+    assert from_the_top.index("MapInArrow") < from_the_top.index("Exchange")
 
 
 def test_flattening_filters_at_the_scan_and_parses_once(spark, odd_dir, plan):

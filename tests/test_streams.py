@@ -11,6 +11,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from feedweir.plans.documents import set_aside_faulty_documents
+from feedweir.plans.polls import live_feeds
 from feedweir.plans.sync import SyncRules
 from feedweir.schemas import (
     API_RESPONSES,
@@ -68,7 +69,7 @@ def test_streams_run_every_five_minutes_by_default():
 
 def test_each_file_is_loaded_once_across_a_crash_however_old(warehouse, monkeypatch):
     stage = warehouse.stage_dir
-    put_file(stage, "feed 1/a.json", "[1]")
+    os.utime(put_file(stage, "feed 1/a.json", "[1]"), (10**9, 10**9))
     put_file(stage, "cut.json", "[1,")
     with crash_once_after_commit(monkeypatch):
         start_ingest(warehouse, stage, CATCH_UP).awaitTermination()
@@ -117,10 +118,11 @@ def test_a_failed_run_stops_the_sync_stream_and_a_restart_retries_it(warehouse):
 
 def test_polling_loading_and_syncing_run_side_by_side(spark, warehouse, tmp_path):
     feed = put_file(tmp_path, "feed", json.dumps([post(1, title="first")]))
-    feeds = frame(spark, "url string", [(feed.as_uri(),), ((tmp_path / "down").as_uri(),)])
+    urls = frame(spark, "url string", [(feed.as_uri(),), ((tmp_path / "down").as_uri(),)])
+    feeds = live_feeds(urls, FetchOptions(schemes=("file",), tasks=1))
     often, stage = Schedule(timedelta(seconds=1)), warehouse.stage_dir
     queries = [
-        start_polling(warehouse, feeds, stage, often, FetchOptions(schemes=("file",), tasks=1)),
+        start_polling(warehouse, feeds, stage, often),
         start_ingest(warehouse, stage, often),
         start_sync(warehouse, often),
     ]
