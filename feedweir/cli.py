@@ -19,6 +19,7 @@ from feedweir.operators.history import OutsideRetention
 from feedweir.plans import backfill, documents, maintenance, publishing
 from feedweir.plans.load import load_stage
 from feedweir.plans.polls import Feeds, live_feeds, poll_feeds
+from feedweir.plans.purge import VERIFIED, verify_staged_files
 from feedweir.plans.sync import SyncRules, sync_documents
 from feedweir.schemas import (
     CORE_TABLES,
@@ -156,6 +157,14 @@ def maintain(spark: SparkSession, args: Namespace) -> None:
     maintenance.expire_history(warehouse)
 
 
+def verify_stage(spark: SparkSession, args: Namespace) -> None:
+    """Publish the staged files that can be removed, as they are stored and synced."""
+    warehouse = Warehouse(spark, args.warehouse)
+    files = verify_staged_files(warehouse.snapshot(), _stage(warehouse, args))
+    verified = publish(files.where(files["outcome"] == VERIFIED).drop("outcome"), args.export)
+    print(f"{verified.count()} files can be removed")
+
+
 def status(spark: SparkSession, args: Namespace) -> None:
     """Show the loader's state, the last hour's runs and the table checks."""
     warehouse = Warehouse(spark, args.warehouse)
@@ -268,6 +277,7 @@ def build_parser() -> ArgumentParser:
     add(rebuild)
     add(repair)
     add(maintain)
+    add(verify_stage, staging).add_argument("export", help="the folder to publish to")
     add(status, staging, showing)
     add(show, showing).add_argument("table", choices=TABLES, metavar="table")
 

@@ -8,6 +8,7 @@ need the package installed.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import re
 import sys
@@ -70,6 +71,26 @@ def compact(value: str) -> str:
     return STRING_OR_SPACE.sub(r"\1", value)
 
 
+def value_digest(value: str) -> bytes | None:
+    """A digest that equal JSON values share, however they are written; None if it can't be told."""
+
+    def number(text: str) -> tuple:
+        mantissa, _, exponent = text.lower().partition("e")
+        whole, _, fraction = mantissa.lstrip("-").partition(".")
+        digits = (whole + fraction).lstrip("0")
+        magnitude = len(digits) - len(fraction) + int(exponent or 0)
+        return (text[0] == "-", digits.rstrip("0"), magnitude) if digits else ()
+
+    def by_key(members: dict) -> dict:
+        return dict(sorted(members.items()))
+
+    try:
+        normal = json.loads(value, parse_int=number, parse_float=number, object_hook=by_key)
+        return hashlib.sha256(ascii(normal).encode()).digest()
+    except (RecursionError, ValueError):
+        return None
+
+
 def _single_value(data: bytes) -> str | None:
     try:
         text = data.decode().strip(WHITE_SPACE)

@@ -7,11 +7,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from feedweir.defaults import NOW
-from feedweir.monitoring import fields, integrity, loads, polls, runs
+from feedweir.monitoring import fields, integrity, latency, loads, polls, runs
 from feedweir.operators import posts, states
 from feedweir.schemas import (
     API_RESPONSES,
     CORE_TABLES,
+    POLL_FILES,
     POSTS,
     RAW_DOCUMENTS,
     RAW_SNAPSHOT,
@@ -34,6 +35,13 @@ def poll_payload_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return polls.payload_changes(read_table(spark, data_dir, API_RESPONSES))
 
 
+def poll_to_post_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each poll got through stage, raw table and sync, and how long its posts took."""
+    tables = open_tables(spark, data_dir)
+    saved, raw, run_log = map(tables.read, (POLL_FILES, RAW_DOCUMENTS, RUN_LOG))
+    return latency.poll_latency(saved, tables.stage_listing(with_empty=True), raw, run_log)
+
+
 def ingest_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many staged files are loaded and how many wait, and since when."""
     tables = open_tables(spark, data_dir)

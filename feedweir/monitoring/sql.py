@@ -278,3 +278,22 @@ WITH runs AS (
 SELECT id, insert_ts, log_id, synced_ts, date_diff('second', insert_ts, synced_ts) AS wait_seconds
 FROM raw_documents ASOF LEFT JOIN runs ON insert_ts < synced_ts WHERE sync_ind = 'Y'
 """
+
+POLL_LATENCY_SQL = f"""
+WITH documents AS (
+    SELECT filename, id AS raw_id, insert_ts AS loaded_ts, {array_length_sql("json_file")} AS posts,
+           (SELECT min(run_timestamp) FROM run_log
+            WHERE sync_ind = 'Y' AND run_timestamp > insert_ts
+              AND procedure_name = 'sync_posts' AND status = 'SUCCESS') AS synced_ts
+    FROM raw_documents
+    QUALIFY row_number() OVER (PARTITION BY filename ORDER BY sync_ind <> 'Y', insert_ts, id) = 1)
+SELECT poll_id, url, polled_ts, modified_ts AS staged_ts, raw_id, loaded_ts, synced_ts,
+       CASE WHEN synced_ts IS NOT NULL AND posts > 0 THEN 'visible'
+            WHEN synced_ts IS NOT NULL THEN 'no_posts' WHEN raw_id IS NOT NULL THEN 'loaded'
+            WHEN staged_ts IS NOT NULL THEN 'staged' WHEN stage_path IS NOT NULL THEN 'lost'
+            ELSE 'not_saved' END AS outcome,
+       if(outcome = 'visible', date_diff('second', polled_ts, synced_ts), NULL) AS latency_seconds
+FROM poll_files
+LEFT JOIN stage_files ON stage_files.filename = stage_path
+LEFT JOIN documents ON documents.filename = stage_path
+"""

@@ -2,7 +2,7 @@
 
 Files are known by their path relative to the stage, and every name counts. Spark's file sources
 hide names that start with `_` or `.`, fail on a colon, and gather the whole listing in one process.
-So the stage is listed and read by the executors themselves. Only files without a byte are left out.
+So the stage is listed and read by the executors themselves. Files without a byte aren't loaded.
 """
 
 from __future__ import annotations
@@ -41,7 +41,7 @@ def write_files(files: DataFrame, folder: str, compress: bool = False) -> int:
     return written.agg(F.sum("new")).first()[0] or 0
 
 
-def list_stage(spark: SparkSession, stage_dir: str) -> DataFrame:
+def list_stage(spark: SparkSession, stage_dir: str, with_empty: bool = False) -> DataFrame:
     """`filename`, `size_bytes` and `modified_ts` of each file, as of now. No file is opened.
 
     One task lists the top of the tree until it has found enough folders, which all tasks share out.
@@ -51,6 +51,7 @@ def list_stage(spark: SparkSession, stage_dir: str) -> DataFrame:
     root = configure(spark).range(0, 1, 1, 1).selectExpr("''", "bigint(NULL)", "bigint(NULL)")
     top = root.mapInArrow(partial(walk, enough_folders=4 * tasks), entry)
     files = top.repartition(tasks, "filename").mapInArrow(walk, entry)
+    files = files if with_empty else files.where("size_bytes > 0")
     modified = add_micros(moment(EPOCH), F.col("micros")).alias("modified_ts")
     return stored(files.select("filename", "size_bytes", modified), "listing")
 

@@ -30,12 +30,12 @@ class ParquetTables:
     def read(self, table: Table) -> DataFrame:
         return self.spark.read.schema(table.schema).parquet(self.origin(table))
 
-    def stage_listing(self) -> DataFrame:
+    def stage_listing(self, with_empty: bool = False) -> DataFrame:
         """What `list_stage` gives, from the table of the files instead of a stage."""
         sized = self.read(STAGE_FILES).selectExpr(
             "filename", "bigint(octet_length(content)) AS size_bytes", "modified_ts"
         )
-        return sized.where("size_bytes > 0")
+        return sized if with_empty else sized.where("size_bytes > 0")
 
 
 class WarehouseTables:
@@ -55,8 +55,8 @@ class WarehouseTables:
             return read_stage(self.snapshot.spark, self.stage_dir).select(*table.columns)
         return self.snapshot.read(table)
 
-    def stage_listing(self) -> DataFrame:
-        return list_stage(self.snapshot.spark, self.stage_dir)
+    def stage_listing(self, with_empty: bool = False) -> DataFrame:
+        return list_stage(self.snapshot.spark, self.stage_dir, with_empty)
 
 
 def open_tables(spark: SparkSession, data_dir: str) -> ParquetTables | WarehouseTables:

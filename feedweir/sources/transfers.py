@@ -131,7 +131,7 @@ def _put(system: fs.FileSystem, path: str, data: bytes, drafts: str) -> None:
 def list_all(
     batches: Iterator[pa.RecordBatch], folder: str, enough_folders: float = float("inf")
 ) -> Iterator[pa.RecordBatch]:
-    """Replace the folders of a `LISTING` by the non-empty files in and below them.
+    """Replace the folders of a `LISTING` by the files in and below them.
 
     Once `enough_folders` wait to be listed, they are passed on instead, for other tasks to list.
     """
@@ -149,8 +149,7 @@ def list_all(
             below = fs.FileSelector((prefix + waiting.popleft()).rstrip("/"), allow_not_found=True)
             named = [(info.path.removeprefix(prefix), info) for info in system.get_file_info(below)]
             waiting.extend(name for name, info in named if info.type == fs.FileType.Directory)
-            files = [(name, info) for name, info in named if info.is_file and info.size]
-            yield listing([(name, f.size, f.mtime_ns // 1000) for name, f in files])
+            yield listing([(name, f.size, f.mtime_ns // 1000) for name, f in named if f.is_file])
         yield listing([(name, None, None) for name in waiting])
 
 

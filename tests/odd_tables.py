@@ -23,6 +23,8 @@ GIVEN_TABLES = (
     schemas.RAW_SNAPSHOT,
     schemas.USER_SNAPSHOTS,
     schemas.POST_VERSIONS,
+    schemas.POLL_FILES,
+    schemas.REQUEUE_REQUESTS,
     *schemas.CORE_TABLES,
 )
 
@@ -159,4 +161,12 @@ class OddRows(Random):
             "feed_posts": [self.post(n, self.sometimes(self.time())) for n in range(1, 150, 2)],
             "post_versions": [self.post(sl_no, time) for sl_no, time in version_keys],
             "run_log": [self.log_entry(n) for n in range(200)],
+            "poll_files": [
+                (n, "feed", self.time(), self.sometimes(self.filename(self.skewed(120)), 0.8))
+                for n in range(200)
+            ],
+            "requeue_requests": [
+                (n, self.sometimes(3 * self.skewed(110)), self.sometimes(self.text(), 0.6))
+                for n in range(60)
+            ],
         }

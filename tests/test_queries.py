@@ -52,6 +52,7 @@ SQL = {
     "users_as_of": reports_sql.USERS_AS_OF_SQL,
     "poll_health": monitoring_sql.POLL_HEALTH_SQL,
     "poll_payload_changes": monitoring_sql.PAYLOAD_CHANGES_SQL,
+    "poll_to_post_latency": monitoring_sql.POLL_LATENCY_SQL,
     "ingest_status": monitoring_sql.INGEST_STATUS_SQL,
     "stage_duplicate_files": monitoring_sql.DUPLICATE_FILES_SQL,
     "file_load_delay": monitoring_sql.LOAD_DELAY_SQL,
