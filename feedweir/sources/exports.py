@@ -1,46 +1,42 @@
 """Export folders: plain Parquet for readers outside the system.
 
-Every publication goes to a new sub-folder, `release-000001`, `release-000002` and so on. The export
-is the highest release that has a `_SUCCESS` file. So a release replaces the one before in a single
-step, and a reader who is still busy with the old one isn't disturbed.
+Any Parquet reader can open an export by its folder alone. A publication is written to a hidden
+sub-folder first, so one that fails leaves the export as it was. Then the files change places; for
+that moment the folder has no `_SUCCESS` file. Replaced files are kept in the hidden `_earlier`.
 """
 
 from __future__ import annotations
 
-import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedweir.functions.times import utc_now
 from feedweir.sources.files import Folder
 
-RELEASE = "release-%06d"
-RELEASE_NAME = re.compile(r"release-(\d{6,})")
-
-
-def _releases(folder: Folder) -> list[int]:
-    """The release numbers, highest first. Old ones may have been cleared away."""
-    matches = map(RELEASE_NAME.fullmatch, folder.names_in())
-    return sorted((int(match[1]) for match in matches if match), reverse=True)
+COMPLETE, DATA_FILE = "_SUCCESS", "part-"
 
 
 def publish(rows: DataFrame, export_dir: str) -> DataFrame:
     """Make `rows` the export in `export_dir`, and return them as they are stored there."""
     spark = rows.sparkSession
-    folder = Folder(spark, export_dir)
-    release = folder / (RELEASE % (max(_releases(folder), default=0) + 1))
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(release)
-    return spark.read.schema(rows.schema).parquet(release)
-
-
-def current_release(spark: SparkSession, export_dir: str) -> str:
-    """The folder of Parquet files that is the export now."""
-    folder = Folder(spark, export_dir)
-    for number in _releases(folder):
-        if folder.has(f"{RELEASE % number}/_SUCCESS"):
-            return folder / (RELEASE % number)
-    raise FileNotFoundError(f"nothing has been published to {export_dir}")
+    folder, stamp = Folder(spark, export_dir), f"{utc_now():%Y%m%d-%H%M%S}-{uuid.uuid4().hex[:8]}"
+    draft, earlier = f"_draft-{stamp}", f"_earlier/{stamp}"
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    writer.parquet(folder / draft)
+    for name in folder.names_in():
+        if name.startswith((COMPLETE, DATA_FILE)):
+            folder.move(name, f"{earlier}/{name}")
+    for name in folder.names_in(draft):
+        if name.startswith(DATA_FILE):
+            folder.move(f"{draft}/{name}", name)
+    folder.write_new_text(COMPLETE, "")
+    folder.remove_if_empty(draft)
+    return spark.read.schema(rows.schema).parquet(folder.path)
 
 
 def read_export(spark: SparkSession, export_dir: str) -> DataFrame:
     """The export as an outside reader gets it, knowing nothing but the folder."""
-    return spark.read.parquet(current_release(spark, export_dir))
+    if not Folder(spark, export_dir).has(COMPLETE):
+        raise FileNotFoundError(f"there is no complete export in {export_dir}")
+    return spark.read.parquet(export_dir)

@@ -30,6 +30,17 @@ class Folder:
         entries = self._fs.listStatus(self._path_of(self / name)) if self.has(name) else []
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def move(self, name: str, new_name: str) -> None:
+        target = self._path_of(self / new_name)
+        self._fs.mkdirs(target.getParent())
+        if not self._fs.rename(self._path_of(self / name), target):
+            raise OSError(f"could not move {self / name} to {self / new_name}")
+
+    def remove_if_empty(self, name: str) -> None:
+        """Remove a sub-folder that the caller has made and emptied again."""
+        if not self.names_in(name):
+            self._fs.delete(self._path_of(self / name), False)
+
     def last_number(self, pattern: str) -> int:
         """The last `n` for which `pattern % n` exists, where names count up from 1 without gaps.
 

@@ -6,6 +6,7 @@ from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from feedweir.plans.maintenance import gather_small_folders
@@ -13,7 +14,7 @@ from feedweir.plans.publishing import export_posts
 from feedweir.plans.upsert import upsert_posts
 from feedweir.schemas import CORE_TABLES, POST_VERSIONS, POSTS, RAW_DOCUMENTS, STAGED_POSTS, USERS
 from feedweir.scratch import shared_folder
-from feedweir.sources.exports import current_release, publish, read_export
+from feedweir.sources.exports import publish, read_export
 from feedweir.sources.tables import branch, read_table
 from feedweir.sources.warehouse import Change, ConcurrentChange, Warehouse
 from tests.helpers import T0, add_documents, counted, frame, minutes, put_file, tuples
@@ -146,17 +147,21 @@ def test_publishing_again_replaces_the_export_and_exposes_only_posts(spark, odd_
     posts = read_table(spark, odd_dir, POSTS)
     export_posts(posts.where("sl_no = 1"), str(tmp_path))
     export_posts(posts.withColumn("user_name", F.lit("private")), str(tmp_path))
-    # A publication that died before it was complete.
-    put_file(tmp_path, "release-000003/part-0.parquet", "made-up half of a file")
-    assert counted(read_export(spark, str(tmp_path))) == counted(posts)
-    outside = pq.read_table(current_release(spark, str(tmp_path)).removeprefix("file:"))
+    with pytest.raises(PySparkException, match="made-up failure"):
+        publish(posts.where(F.raise_error("made-up failure").isNull()), str(tmp_path))
+    assert counted(spark.read.parquet(str(tmp_path))) == counted(posts)
+    outside = pq.read_table(tmp_path)
     assert (outside.column_names, outside.num_rows) == (POSTS.columns, posts.count())
 
 
-def test_releases_count_on_after_old_ones_are_gone(spark, tmp_path):
-    put_file(tmp_path, "release-000041/_SUCCESS", "")
-    publish(spark.range(1), str(tmp_path))
-    assert current_release(spark, str(tmp_path)).endswith("release-000042")
+def test_a_replaced_export_is_kept_out_of_sight(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        read_export(spark, str(tmp_path))
+    publish(spark.range(3), str(tmp_path))
+    publish(spark.range(0), str(tmp_path))
+    assert read_export(spark, str(tmp_path)).isEmpty()
+    [earlier] = tmp_path.glob("_earlier/*")
+    assert pq.read_table(earlier).num_rows == 3 and not list(tmp_path.glob("_draft*"))
 
 
 def test_a_cluster_must_name_its_shared_folder():
