@@ -10,7 +10,3 @@ RETENTION = timedelta(days=90)
 
 # The name under which sync runs log themselves.
 SYNC_PROCEDURE = "sync_posts"
-
-# The "now" of the named queries, unless the caller gives another. It is fixed so that a query
-# over a folder of tables can be repeated. The command line passes the real time.
-NOW = datetime(2026, 5, 1)

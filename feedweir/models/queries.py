@@ -6,7 +6,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedweir.defaults import NOW
+from feedweir.clock import query_time
 from feedweir.models import durations, lapse, segments, topics, volume
 from feedweir.schemas import POSTS, RUN_LOG
 from feedweir.sources.tables import read_table
@@ -20,22 +20,26 @@ def run_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return durations.slow_runs(read_table(spark, data_dir, RUN_LOG))
 
 
-def post_volume_forecast(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
+def post_volume_forecast(
+    spark: SparkSession, data_dir: str, now: datetime | None = None
+) -> DataFrame:
     """The hourly posts of the last two weeks, beside a forecast made before them."""
-    end = now.replace(minute=0, second=0, microsecond=0)
+    end = query_time(now).replace(minute=0, second=0, microsecond=0)
     posts = read_table(spark, data_dir, POSTS)
     return volume.forecast_volume(posts, end - FORECAST_PERIOD, end - volume.HORIZON)
 
 
-def user_lapse_scores(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
+def user_lapse_scores(spark: SparkSession, data_dir: str, now: datetime | None = None) -> DataFrame:
     """Each user's chance of falling silent as it stood four weeks ago, beside what happened."""
-    cut = now - timedelta(days=lapse.PERIOD_DAYS)
+    cut = query_time(now) - timedelta(days=lapse.PERIOD_DAYS)
     return lapse.lapse_scores(read_table(spark, data_dir, POSTS), cut)
 
 
-def user_activity_segments(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
+def user_activity_segments(
+    spark: SparkSession, data_dir: str, now: datetime | None = None
+) -> DataFrame:
     """Five segments of users by volume, regularity and recency."""
-    return segments.activity_segments(read_table(spark, data_dir, POSTS), now)
+    return segments.activity_segments(read_table(spark, data_dir, POSTS), query_time(now))
 
 
 def title_topics(spark: SparkSession, data_dir: str) -> DataFrame:

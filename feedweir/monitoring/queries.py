@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedweir.defaults import NOW
+from feedweir.clock import query_time
 from feedweir.monitoring import fields, integrity, latency, loads, polls, runs
 from feedweir.operators import posts, states
 from feedweir.schemas import (
@@ -108,9 +108,11 @@ def user_snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.snapshot_changes(read_table(spark, data_dir, USER_SNAPSHOTS))
 
 
-def run_history_last_hour(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
+def run_history_last_hour(
+    spark: SparkSession, data_dir: str, now: datetime | None = None
+) -> DataFrame:
     """The sync's log entries of the last hour."""
-    return runs.recent_entries(read_table(spark, data_dir, RUN_LOG), now)
+    return runs.recent_entries(read_table(spark, data_dir, RUN_LOG), query_time(now))
 
 
 def run_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedweir.defaults import INTERVAL, NOW
+from feedweir.clock import query_time
+from feedweir.defaults import INTERVAL
 from feedweir.functions.messages import processed_message
 from feedweir.monitoring.loads import upload_outcomes
 from feedweir.operators.elements import flatten_documents, quarantine_rows, staging_rows
@@ -47,16 +48,13 @@ from feedweir.sources.exports import read_export
 from feedweir.sources.stage import list_stage, write_files
 from feedweir.sources.tables import branch, read_table, read_tables
 
-CLAIM_TIME = datetime(2026, 4, 28)
-LAST_COPY_TIME = datetime(2026, 4, 24)
-
 
 def feed_end_to_end(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, now: datetime = NOW
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, now: datetime | None = None
 ) -> DataFrame:
     """Take the API answers through stage, raw table and sync; return the dashboard's rows."""
     responses = read_table(spark, data_dir, API_RESPONSES)
-    result = run_feed(responses, output_dir or new_folder(spark, "warehouse"), now=now)
+    result = run_feed(responses, output_dir or new_folder(spark, "warehouse"), now=query_time(now))
     result.sync.raise_if_failed()
     tables = result.warehouse.snapshot()
     return user_posts(tables.read(USERS), tables.read(POSTS))
@@ -99,9 +97,10 @@ def quarantine_elements(
 
 
 def claim_and_complete(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, at: datetime = CLAIM_TIME
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, at: datetime | None = None
 ) -> DataFrame:
     """Claim the documents loaded by `at`, then complete them; return each one's three states."""
+    at = query_time(at, "claimed_by")
     warehouse = branch(spark, data_dir, RAW_DOCUMENTS, root=output_dir)
     before = warehouse.read(RAW_DOCUMENTS)
     with warehouse.change() as change:
@@ -127,11 +126,11 @@ def users_insert_new(
 
 
 def posts_merge(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, now: datetime = NOW
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, now: datetime | None = None
 ) -> DataFrame:
     """Upsert the staging rows as one batch; return the posts table."""
     warehouse = branch(spark, data_dir, POSTS, root=output_dir)
-    with warehouse.change(now) as change:
+    with warehouse.change(query_time(now)) as change:
         upsert_posts(change, read_table(spark, data_dir, STAGED_POSTS))
     return warehouse.read(POSTS)
 
@@ -142,39 +141,40 @@ def assign_serial_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sync_pending_documents(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, now: datetime = NOW
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, now: datetime | None = None
 ) -> DataFrame:
     """Run one sync over the pending documents; return the posts table."""
     warehouse = branch(spark, data_dir, RAW_DOCUMENTS, USERS, POSTS, root=output_dir)
-    sync_documents(warehouse, now=now).raise_if_failed()
+    sync_documents(warehouse, now=query_time(now)).raise_if_failed()
     return warehouse.read(POSTS)
 
 
 def requeue_documents(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, now: datetime = NOW
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, now: datetime | None = None
 ) -> DataFrame:
     """Set the requested documents back to new, repaired, and sync; return the posts table."""
     warehouse = branch(spark, data_dir, RAW_DOCUMENTS, USERS, POSTS, root=output_dir)
     requeue(warehouse, read_table(spark, data_dir, REQUEUE_REQUESTS))
-    sync_documents(warehouse, now=now).raise_if_failed()
+    sync_documents(warehouse, now=query_time(now)).raise_if_failed()
     return warehouse.read(POSTS)
 
 
 def sync_step_counts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, now: datetime = NOW
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, now: datetime | None = None
 ) -> DataFrame:
     """Run one sync over the pending documents; return the rows that each of its steps affected."""
     warehouse = branch(spark, data_dir, RAW_DOCUMENTS, STAGED_POSTS, USERS, POSTS, root=output_dir)
-    result = sync_documents(warehouse, now=now)
+    result = sync_documents(warehouse, now=query_time(now))
     result.raise_if_failed()
     counts = list(result.affected_rows.items())
     return spark.createDataFrame(counts, "step string, affected_rows long")
 
 
 def sync_strict_retry(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, now: datetime = NOW
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, now: datetime | None = None
 ) -> DataFrame:
     """Run a strict sync, set the documents at fault aside and run it again; return both runs."""
+    now = query_time(now)
     warehouse = branch(spark, data_dir, RAW_DOCUMENTS, USERS, POSTS, root=output_dir)
 
     def run(number: int) -> DataFrame:
@@ -238,11 +238,11 @@ def orphan_users_backfill(
 
 
 def history_expiry(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, now: datetime = NOW
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, now: datetime | None = None
 ) -> DataFrame:
     """Drop the history that is past the retention; return the post states that remain."""
     warehouse = branch(spark, data_dir, POSTS, POST_VERSIONS, USER_SNAPSHOTS, root=output_dir)
-    return maintenance.expire_history(warehouse, now)
+    return maintenance.expire_history(warehouse, query_time(now))
 
 
 def publish_posts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -253,9 +253,10 @@ def publish_posts(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 
 def publish_posts_changes(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, at: datetime = LAST_COPY_TIME
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, at: datetime | None = None
 ) -> DataFrame:
     """Publish the posts that changed since a reader took a copy at `at`."""
+    at = query_time(at, "last_copy")
     versions, posts = read_tables(spark, data_dir, POST_VERSIONS, POSTS)
     export_dir = output_dir or new_folder(spark, "changes-export")
     return publishing.export_post_changes(versions, posts, at, export_dir)

@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedweir.defaults import NOW
+from feedweir.clock import query_time
 from feedweir.operators import history
 from feedweir.reports import activity, dashboard, deliveries, sketches, titles, view
 from feedweir.schemas import POST_VERSIONS, POSTS, STAGED_POSTS, USER_SNAPSHOTS, USERS
@@ -14,8 +14,6 @@ from feedweir.scratch import new_folder
 from feedweir.sources.exports import publish
 from feedweir.sources.tables import read_as_stored, read_table, read_tables
 
-LOOK_BACK_TO = datetime(2026, 3, 15)
-
 
 def user_posts_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users joined to their dated posts: the rows behind the dashboard."""
@@ -113,16 +111,20 @@ def user_profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def posts_as_of(
-    spark: SparkSession, data_dir: str, at: datetime = LOOK_BACK_TO, now: datetime = NOW
+    spark: SparkSession, data_dir: str, at: datetime | None = None, now: datetime | None = None
 ) -> DataFrame:
     """The posts table as it was at an earlier time within the retention."""
+    at = query_time(at, "look_back")
+    now = query_time(now)
     return history.posts_as_of(*read_tables(spark, data_dir, POST_VERSIONS, POSTS), at, now)
 
 
 def users_as_of(
-    spark: SparkSession, data_dir: str, at: datetime = LOOK_BACK_TO, now: datetime = NOW
+    spark: SparkSession, data_dir: str, at: datetime | None = None, now: datetime | None = None
 ) -> DataFrame:
     """The users table as it was at an earlier time within the retention."""
+    at = query_time(at, "look_back")
+    now = query_time(now)
     return history.users_as_of(read_table(spark, data_dir, USER_SNAPSHOTS), at, now)
 
 
@@ -140,6 +142,8 @@ def approx_heavy_posters(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.heavy_posters(read_table(spark, data_dir, STAGED_POSTS))
 
 
-def approx_post_age_by_city(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
+def approx_post_age_by_city(
+    spark: SparkSession, data_dir: str, now: datetime | None = None
+) -> DataFrame:
     """Estimated quantiles of the age of each city's posts."""
-    return sketches.post_age_by_city(*read_tables(spark, data_dir, USERS, POSTS), now)
+    return sketches.post_age_by_city(*read_tables(spark, data_dir, USERS, POSTS), query_time(now))

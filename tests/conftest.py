@@ -3,17 +3,26 @@
 from __future__ import annotations
 
 import os
+from datetime import datetime
 from pathlib import Path
 
 import pytest
 
+from feedweir import clock
 from feedweir.operators import skew
 from feedweir.operators.skew import HOT_KEY_SETTING
 from feedweir.session import get_session
 from feedweir.sources.warehouse import RANGE_ROWS_SETTING, Warehouse
-from tests.helpers import settings
+from tests.helpers import NOW, settings
 from tests.odd_tables import OddRows, write_tables
 
+clock.pin(
+    now=NOW,
+    claimed_by=datetime(2026, 4, 28),
+    last_copy=datetime(2026, 4, 24),
+    look_back=datetime(2026, 3, 15),
+)
+
 
 @pytest.fixture(scope="session")
 def spark():

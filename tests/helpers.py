@@ -19,6 +19,9 @@ from feedweir.sources.warehouse import Warehouse
 
 T0 = datetime(2026, 4, 1, 12)
 
+# The moment that the sample tables show.
+NOW = datetime(2026, 5, 1)
+
 
 def minutes(count: float) -> datetime:
     return T0 + timedelta(minutes=count)

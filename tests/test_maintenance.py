@@ -5,7 +5,7 @@ from datetime import timedelta
 
 import pytest
 
-from feedweir.defaults import NOW, RETENTION
+from feedweir.defaults import RETENTION
 from feedweir.operators.history import OutsideRetention
 from feedweir.operators.users import orphan_authors
 from feedweir.plans import maintenance
@@ -15,7 +15,7 @@ from feedweir.plans.sync import sync_documents
 from feedweir.reports.queries import posts_as_of, title_edit_history, users_as_of
 from feedweir.schemas import POST_VERSIONS, POSTS, USER_SNAPSHOTS, USERS
 from feedweir.sources.tables import read_table, read_tables
-from tests.helpers import T0, add_documents, counted, frame, minutes, post, tuples
+from tests.helpers import NOW, T0, add_documents, counted, frame, minutes, post, tuples
 
 
 @pytest.mark.parametrize("look_back", [posts_as_of, users_as_of])

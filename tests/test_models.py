@@ -8,7 +8,6 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from feedweir.defaults import NOW
 from feedweir.functions.times import moment
 from feedweir.models import durations, lapse, queries, topics, volume
 from feedweir.operators.sql import NOW_SQL, VIEW
@@ -18,7 +17,7 @@ from feedweir.reports.titles import title_words
 from feedweir.schemas import POSTS, RUN_LOG, STAGED_POSTS
 from feedweir.sources.tables import read_table
 from tests.comparison import bag, run_sql
-from tests.helpers import T0, counted, frame, tuples
+from tests.helpers import NOW, T0, counted, frame, tuples
 
 
 @pytest.fixture(params=["sample_dir", "odd_dir"])
