@@ -10,7 +10,7 @@ from datetime import datetime
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedweir.functions.times import DAY, EPOCH, shifted, tick_number
@@ -29,9 +29,6 @@ FEATURES = {
     "post_rows": "sum(post_rows)",
 }
 
-# With fewer users of either kind, a fit would only learn noise.
-MIN_EXAMPLES = 10
-
 
 def _features(user_days: DataFrame, day: int) -> DataFrame:
     """The behaviour before `day` of each user active by then, on a logarithmic scale."""
@@ -47,14 +44,21 @@ def _labelled(user_days: DataFrame, day: int) -> DataFrame:
     return _features(user_days, day).join(outcomes, "user_id")
 
 
+def _prior_examples(spark: SparkSession, period_days: int) -> DataFrame:
+    """Two made-up users: one lapsed after a single post long ago, one stayed after posting daily.
+
+    They give the fit both kinds on the smallest table, and count for nothing on a large one.
+    """
+    daily = spark.range(-period_days, 1, 1, 1).selectExpr("0 AS user_id", "id AS day")
+    once = spark.range(0, 1, 1, 1).selectExpr("1 AS user_id", f"{-2 * period_days} AS day")
+    return _labelled(daily.union(once).withColumn("post_rows", F.lit(1)).coalesce(1), 0)
+
+
 def _log_odds(examples: DataFrame, period_days: int) -> Column:
     """Fit a logistic regression, and return it as an expression over the feature columns."""
     features = array_to_vector(F.array(*FEATURES)).alias("features")
+    examples = examples.unionByName(_prior_examples(examples.sparkSession, period_days))
     training = materialize(examples.select(features, F.expr("double(lapsed) AS label")))
-    kinds = training.selectExpr("count_if(label = 0)", "count_if(label = 1)").first()
-    if min(kinds) < MIN_EXAMPLES:
-        # Even odds after a whole idle period.
-        return F.col("idle_days") - F.log1p(F.lit(period_days))
     model = GeneralizedLinearRegression(family="binomial", regParam=0.01, tol=1e-3).fit(training)
     effects = [F.col(name) * float(weight) for name, weight in zip(FEATURES, model.coefficients)]
     return sum(effects, F.lit(model.intercept))

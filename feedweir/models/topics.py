@@ -3,46 +3,44 @@
 A title has a handful of words, too few to mix topics. So the model is a mixture of unigrams (Nigam,
 McCallum, Thrun and Mitchell, 2000): each title has one topic, and each topic its word frequencies.
 It is learned by expectation-maximisation. In each pass the tasks weigh all titles against the
-topics, and Spark sums their expected word counts. Only the model, words by topics, is gathered.
+topics, and Spark sums their expected word counts. Only the model is gathered; as every word is
+hashed to one of a fixed number of columns, its size doesn't depend on the titles.
 """
 
 from __future__ import annotations
 
 import sys
 from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext, cloudpickle
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedweir.operators.ordering import top_rows
 from feedweir.reports.titles import title_words
-from feedweir.scratch import cached, materialize
+from feedweir.scratch import stored
 
 # The functions that run in tasks are sent along with them, so executors don't need the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-VOCABULARY_SIZE = 20_000
+COLUMNS = 1 << 15
 SMOOTHING = 0.05
 LABEL_WORDS = 5
 
-# EM finds a local optimum. So a few tasks each try a random start on a sample, and the passes over
-# all titles begin from the best of them.
-TRIALS, TRIAL_TITLES, TRIAL_STEPS = 8, 5_000, 30
+# EM finds a local optimum, and needs many steps from a random start. So those are taken within the
+# tasks, on every block of titles, and the passes over all titles begin from the blocks' topics.
+BLOCK_TITLES, BLOCK_STEPS, MODELS_PER_TASK = 5_000, 30, 16
 
 # Learning begins with more topics than expected, and merges those whose use of words has a larger
 # cosine than this. A spare topic costs little, while two themes that share one never part again.
 MAX_TOPICS, ALIKE = 24, 0.4
 
-# A topic with fewer titles than this fraction of the largest one's is given up.
-MIN_SIZE = 0.05
-
-# Learning stops when a pass changes the log-likelihood by less than this fraction.
-MAX_PASSES, TOLERANCE = 20, 1e-3
+# Learning goes on until a pass changes the log-likelihood by less than this fraction.
+TOLERANCE = 1e-3
 
 # Every title counts as holding this extra word, whose expected counts are the topics' sizes.
 EVERY_TITLE = 0
@@ -51,7 +49,8 @@ EVERY_TITLE = 0
 def _log_weights(counts: np.ndarray) -> np.ndarray:
     """Log-probabilities from expected counts: of each topic, then of each word within a topic."""
     sizes, usage = counts[:, :1] + SMOOTHING, counts[:, 1:] + SMOOTHING
-    return np.log(np.hstack([sizes / sizes.sum(), usage / usage.sum(axis=1, keepdims=True)]))
+    totals = usage.sum(axis=1, keepdims=True, where=counts[:, 1:].any(axis=0)) + SMOOTHING
+    return np.log(np.hstack([sizes / sizes.sum(), usage / totals]))
 
 
 def _weigh(titles: pa.ListArray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
@@ -66,144 +65,127 @@ def _weigh(titles: pa.ListArray, weights: np.ndarray) -> tuple[np.ndarray, np.nd
     return chances, counts, float((best + np.log(totals)).sum())
 
 
-def _merge_alike(counts: np.ndarray) -> np.ndarray:
-    """Add up the two most similar topics for as long as they are `ALIKE`."""
-    usage = counts[:, 1:] + SMOOTHING
-    # Only use beyond the average counts, or words like "the" would make all topics alike.
-    leaning = usage - np.outer(usage.sum(axis=1), usage.sum(axis=0) / usage.sum())
-    leaning /= np.linalg.norm(leaning, axis=1, keepdims=True) + SMOOTHING
-    cosines = np.triu(leaning @ leaning.T, 1)
-    if cosines.max() <= ALIKE:
-        return counts
-    pair = list(np.unravel_index(cosines.argmax(), cosines.shape))
-    return _merge_alike(np.vstack([np.delete(counts, pair, axis=0), counts[pair].sum(axis=0)]))
+def _merge_alike(counts: np.ndarray, max_topics: int) -> np.ndarray:
+    """Add up the two most similar topics while they are `ALIKE`, or too many, or one is empty."""
+    used = np.flatnonzero(counts.any(axis=0))[1:]
+    while len(counts) > 1:
+        usage = counts[:, used] + SMOOTHING
+        # Only use beyond the average counts, or words like "the" would make all topics alike.
+        leaning = usage - np.outer(usage.sum(axis=1), usage.sum(axis=0) / usage.sum())
+        leaning /= np.linalg.norm(leaning, axis=1, keepdims=True) + SMOOTHING
+        pairs = np.transpose(np.triu_indices(len(counts), 1))
+        is_empty = counts[:, EVERY_TITLE] < 0.5
+        likeness = (leaning @ leaning.T)[tuple(pairs.T)] + 2 * is_empty[pairs].any(axis=1)
+        if likeness.max() <= ALIKE and len(counts) <= max_topics:
+            break
+        pair = pairs[likeness.argmax()]
+        counts[pair[0]], counts[pair[1]] = counts[pair].sum(axis=0), counts[-1]
+        counts = counts[:-1]
+    return counts
 
 
-def _simplify(counts: np.ndarray) -> np.ndarray:
-    merged = _merge_alike(counts)
-    sizes = merged[:, EVERY_TITLE]
-    return merged[sizes >= MIN_SIZE * sizes.max()]
+def _fit_block(titles: pa.ListArray, max_topics: int, seed: int) -> np.ndarray:
+    used, numbers = np.unique(titles.flatten().to_numpy(), return_inverse=True)
+    renumbered = pa.ListArray.from_arrays(pc.subtract(titles.offsets, titles.offsets[0]), numbers)
+    own = np.random.default_rng(seed).uniform(1, 2, (max_topics, len(used)))
+    for _ in range(BLOCK_STEPS):
+        _, own, _ = _weigh(renumbered, _log_weights(own))
+    counts = np.zeros((max_topics, COLUMNS))
+    counts[:, used] = own
+    return counts
 
 
-def _encode(batches: Iterator[pa.RecordBatch], vocabulary: list[str]) -> Iterator[pa.RecordBatch]:
-    """Replace the `words` of each title by their numbers. Unknown words are left out."""
-    known = pa.array(["", *vocabulary])
-    for batch in batches:
-        numbers = pc.index_in(batch["words"].flatten(), known)
-        title = pc.list_parent_indices(batch["words"]).filter(numbers.is_valid()).to_numpy()
-        offsets = np.searchsorted(title, np.arange(batch.num_rows + 1)).astype(np.int32)
-        encoded = pa.ListArray.from_arrays(offsets, numbers.drop_null())
-        yield pa.record_batch({"week_start": batch["week_start"], "words": encoded})
+def _pool(
+    batches: Iterator[pa.RecordBatch], max_topics: int, seed: int
+) -> Iterator[pa.RecordBatch]:
+    """One model with the topics of all the models, or of all the titles, that a task is given."""
 
+    def models() -> Iterator[np.ndarray]:
+        for batch in batches:
+            if "counts" in batch.column_names:
+                yield from (row.values.to_numpy().reshape(-1, COLUMNS) for row in batch["counts"])
+            else:
+                size = -(-batch.num_rows // max(batch.num_rows // BLOCK_TITLES, 1))
+                for start in range(0, batch.num_rows, size):
+                    yield _fit_block(batch["columns"].slice(start, size), max_topics, seed)
 
-def _try_start(
-    batches: Iterator[pa.RecordBatch], shape: tuple[int, int], seed: int
-) -> Iterator[pa.RecordBatch]:
-    """Fit a task's sample from a random start. `gain` is the log-likelihood that topics add."""
-    random = np.random.default_rng([seed, TaskContext.get().partitionId()])
-    if not (sampled := [batch["words"] for batch in batches]):
-        return
-    titles = pa.concat_arrays(sampled)
-    _, as_one_topic, _ = _weigh(titles, np.zeros((1, shape[1])))
-    _, _, without_topics = _weigh(titles, _log_weights(as_one_topic))
-    counts = random.uniform(1, 2, shape)
-    for _ in range(TRIAL_STEPS):
-        _, counts, likelihood = _weigh(titles, _log_weights(counts))
-    yield pa.record_batch({"gain": [likelihood - without_topics], "counts": [counts.ravel()]})
+    def add(pooled: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        return _merge_alike(np.vstack([pooled, counts]), max_topics)
+
+    yield pa.record_batch({"counts": [reduce(add, models(), np.zeros((0, COLUMNS))).ravel()]})
 
 
 def _expect(batches: Iterator[pa.RecordBatch], weights: np.ndarray) -> Iterator[pa.RecordBatch]:
     """A task's expected counts as (cell, amount), with the log-likelihood in one further cell."""
     cells = np.zeros(weights.size + 1)
     for batch in batches:
-        _, counts, likelihood = _weigh(batch["words"], weights)
+        _, counts, likelihood = _weigh(batch["columns"], weights)
         cells += np.append(counts, likelihood)
     used = np.flatnonzero(cells)
     yield pa.record_batch({"cell": used, "amount": cells[used]})
 
 
-def _assign(batches: Iterator[pa.RecordBatch], weights: np.ndarray) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        chances, _, _ = _weigh(batch["words"], weights)
-        wordless = pc.list_value_length(batch["words"]).to_numpy() == 1
-        topic = pa.array(chances.argmax(axis=0), pa.int32(), mask=wordless)
-        yield pa.record_batch({"week_start": batch["week_start"], "topic": topic})
-
-
-@dataclass(frozen=True)
-class TopicModel:
-    """`counts` has a row per topic, largest first: its titles, then its uses of each word."""
+def encode_titles(titles: DataFrame) -> DataFrame:
+    """Add the model's `columns` that each title's `words` fall into."""
+    hashed = F.transform("words", lambda word: F.pmod(F.hash(word), COLUMNS - 1) + 1)
+    return titles.withColumn("columns", F.array_prepend(hashed, EVERY_TITLE))
 
-    vocabulary: list[str]
-    counts: np.ndarray
 
-    def labels(self) -> list[str]:
-        """For each topic, the words that are both frequent in it and rare in the others."""
-        usage = self.counts[:, 1:]
-        telling = usage**2 / (usage.sum(axis=0) + SMOOTHING)
-        ranked = np.argsort(-telling, axis=1, kind="stable")[:, :LABEL_WORDS]
-        return [" ".join(self.vocabulary[word] for word in topic) for topic in ranked]
+def fit_topics(encoded: DataFrame, max_topics: int = MAX_TOPICS, seed: int = 0) -> np.ndarray:
+    """Learn up to `max_topics` distinct topics from all encoded titles.
 
+    The model has a row per topic, largest first: its titles, then its uses of each column.
+    """
+    titles = encoded.select("columns").where(F.size("columns") > 1)
+    pool = partial(_pool, max_topics=max_topics, seed=seed)
+    models, count = titles.mapInArrow(pool, "counts array<double>"), titles.rdd.getNumPartitions()
+    while count > 1:
+        count = -(-count // MODELS_PER_TASK)
+        models = models.repartition(count).mapInArrow(pool, "counts array<double>")
+    counts = pc.list_flatten(models.toArrow()["counts"]).to_numpy().reshape(-1, COLUMNS)
+    if not len(counts):
+        return np.zeros((1, COLUMNS))
 
-def common_words(titles: DataFrame, size: int = VOCABULARY_SIZE) -> list[str]:
-    usage = titles.select(F.explode_outer("words").alias("word")).dropna().groupBy("word").count()
-    return [row.word for row in usage.orderBy(F.desc("count"), "word").take(size)]
-
-
-def encode_titles(titles: DataFrame, vocabulary: list[str]) -> DataFrame:
-    marked = titles.withColumn("words", F.array_insert("words", EVERY_TITLE + 1, F.lit("")))
-    encode = partial(_encode, vocabulary=vocabulary)
-    return marked.mapInArrow(encode, "week_start date, words array<int>")
-
-
-def fit_topics(
-    encoded: DataFrame, vocabulary: list[str], max_topics: int = MAX_TOPICS, seed: int = 0
-) -> TopicModel:
-    """Learn up to `max_topics` distinct topics from all encoded titles."""
-    shape = (max_topics, len(vocabulary) + 1)
-    samples = max(encoded.count() / TRIAL_TITLES, 1)
-    sample = encoded.sample(min(TRIALS / samples, 1.0), seed).repartition(min(int(samples), TRIALS))
-    trials = sample.mapInArrow(
-        partial(_try_start, shape=shape, seed=seed), "gain double, counts array<double>"
-    )
-    start = trials.orderBy(F.desc("gain")).first()
-    if start is None:
-        return TopicModel(vocabulary, np.zeros(shape))
-    counts, likelihood = _simplify(np.reshape(start.counts, shape)), -np.inf
-    for _ in range(MAX_PASSES):
-        expected = encoded.mapInArrow(
-            partial(_expect, weights=_log_weights(counts)), "cell long, amount double"
-        )
+    likelihood, change = 0.0, np.inf
+    while change > TOLERANCE * abs(likelihood):
+        expect = partial(_expect, weights=_log_weights(counts))
+        expected = titles.mapInArrow(expect, "cell long, amount double")
         summed = expected.groupBy("cell").agg(F.sum("amount").alias("amount")).toArrow()
         cells = np.bincount(summed["cell"], summed["amount"], counts.size + 1)
-        counts = _simplify(cells[:-1].reshape(counts.shape))
+        counts = _merge_alike(cells[:-1].reshape(counts.shape), max_topics)
         change, likelihood = abs(cells[-1] - likelihood), cells[-1]
-        if change <= TOLERANCE * abs(likelihood):
-            break
-    return TopicModel(vocabulary, counts[np.argsort(-counts[:, EVERY_TITLE], kind="stable")])
-
-
-def weekly_shares(encoded: DataFrame, model: TopicModel) -> DataFrame:
-    """Posts per week and likeliest topic. Titles without a known word have a null topic."""
-    assigned = encoded.mapInArrow(
-        partial(_assign, weights=_log_weights(model.counts)), "week_start date, topic int"
-    )
-    return (
-        assigned.groupBy("week_start", "topic")
-        .count()
-        .select(
-            "week_start",
-            "topic",
-            F.get(F.lit(model.labels()), "topic").alias("top_words"),
-            F.col("count").alias("posts"),
-            F.expr("count / sum(count) OVER (PARTITION BY week_start) AS post_share"),
-        )
+    return counts[np.argsort(-counts[:, EVERY_TITLE], kind="stable")]
+
+
+def _labels(assigned: DataFrame) -> DataFrame:
+    """For each topic, the `top_words` that are both frequent in it and rare in the others."""
+    uses = assigned.selectExpr("topic", "explode(words) AS word").groupBy("topic", "word").count()
+    telling = uses.selectExpr("*", "count / sum(count) OVER (PARTITION BY word) * count AS merit")
+    best = top_rows(telling, ["topic"], [F.desc("merit"), "word"], LABEL_WORDS, "rank")
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "word")))["word"]
+    return best.groupBy("topic").agg(F.array_join(in_order, " ").alias("top_words"))
+
+
+def weekly_shares(encoded: DataFrame, model: np.ndarray) -> DataFrame:
+    """Posts per week and likeliest topic. Only titles without a word have a null topic."""
+    weights = _log_weights(model)
+
+    def likeliest(titles: pa.Array) -> pa.Array:
+        return pa.array(_weigh(titles, weights)[0].argmax(axis=0), pa.int32())
+
+    topic = F.when(F.size("words") > 0, F.arrow_udf(likeliest, "int")("columns"))
+    assigned = stored(encoded.select("week_start", "words", topic.alias("topic")), "topics")
+    weekly = assigned.groupBy("week_start", "topic").count()
+    return weekly.join(_labels(assigned), "topic", "left").selectExpr(
+        "week_start",
+        "topic",
+        "top_words",
+        "count AS posts",
+        "count / sum(count) OVER (PARTITION BY week_start) AS post_share",
     )
 
 
 def title_topics(posts: DataFrame, max_topics: int = MAX_TOPICS, seed: int = 0) -> DataFrame:
     """Learn the topics of all titles, and report their `weekly_shares`."""
-    with cached(title_words(posts)) as titles:
-        vocabulary = common_words(titles)
-        encoded = materialize(encode_titles(titles, vocabulary))
-    return weekly_shares(encoded, fit_topics(encoded, vocabulary, max_topics, seed))
+    encoded = stored(encode_titles(title_words(posts)), "titles")
+    return weekly_shares(encoded, fit_topics(encoded, max_topics, seed))

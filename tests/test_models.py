@@ -95,6 +95,15 @@ def test_too_few_examples_still_give_every_earlier_user_a_score(spark, odd_dir):
     assert all(0 <= row.lapse_score <= 1 for row in scores.collect())
 
 
+def test_lapse_scores_are_learned_from_a_handful_of_users_too(spark):
+    """Here, against all usual experience, those who were idle for longest come back."""
+    days = {user: [-90, -10] if user < 6 else [-31] for user in range(12)} | {20: [-62], 21: [-3]}
+    rows = [(0, 0, "", user, T0 + timedelta(day)) for user in days for day in days[user]]
+    scored = lapse.lapse_scores(frame(spark, POSTS, rows), T0)
+    scores = dict(tuples(scored, "user_id", "lapse_score"))
+    assert scores[20] < 0.5 < scores[21]
+
+
 def test_segments_are_compact(spark, data_dir):
     segments = queries.user_activity_segments(spark, data_dir)
     measures = f"""SELECT user_id, count(*), count(DISTINCT process_ts::DATE),
@@ -124,16 +133,23 @@ def test_planted_topics_are_found_and_recognised_in_unseen_titles(spark):
         return title_words(frame(spark, POSTS, rows + odd))
 
     learned, unseen = posts(1500), posts(300)
-    vocabulary = topics.common_words(learned)
-    model = topics.fit_topics(topics.encode_titles(learned, vocabulary), vocabulary)
-    stems = sorted(sorted({word[:-1] for word in label.split()}) for label in model.labels())
-    assert stems == [["hill"], ["sea"], ["ёж"]]
-    shares = topics.weekly_shares(topics.encode_titles(unseen, vocabulary), model).collect()
+    model = topics.fit_topics(topics.encode_titles(learned))
+    shares = topics.weekly_shares(topics.encode_titles(unseen), model).collect()
+    labels = [row.top_words for row in shares if row.topic is not None]
+    stems = sorted(sorted({word[:-1] for word in label.split()}) for label in labels)
+    assert len(model) == 3 and stems == [["hill"], ["sea"], ["ёж"]]
     assert sorted(row.posts for row in shares) == [2, 100, 100, 100]
     assert {row.topic for row in shares} == {None, 0, 1, 2}
     assert sum(row.post_share for row in shares) == pytest.approx(3)
 
 
+def test_every_title_gets_a_topic_however_many_words_there_are(spark):
+    word = F.translate(F.col("id").cast("string"), "0123456789", "abcdefghij")
+    posts = spark.range(30_000).select(word.alias("post_title"), moment(T0).alias("process_ts"))
+    shares = topics.title_topics(posts).collect()
+    assert sum(row.posts for row in shares if row.topic is not None and row.top_words) == 30_000
+
+
 def test_every_titled_post_is_counted_under_some_topic(spark, odd_dir, odd_rows):
     titled = [row for row in odd_rows["feed_posts"] if None not in (row[2], row[4])]
     assert sum(row.posts for row in queries.title_topics(spark, odd_dir).collect()) == len(titled)

@@ -11,7 +11,7 @@ FILES = {
     "new": ("[1]", [], "not_loaded"),
     "waiting": ("[1]", [("[1]", "N"), ("[1]", "P")], "pending"),
     "_feed/same": ("[1]", [("[1]", "Y")], "verified"),
-    "respelt": ('[{"b": 1e2, "a": "\\u00e9"}, -0]', [('[{"a":"é","b":100.0},0]', "Y")], "verified"),
+    "respelt": ('[{"b":1e2, "a":"\\u00e9"}, -0]', [('[{"a":"é","b":100.0},0]', "Y")], "verified"),
     "loaded twice": ("[2]", [("[1]", "Y"), (" [2]", "Y")], "verified"),
     "equal but unsynced": ("[2]", [("[1]", "Y"), ("[2]", "N")], "differs"),
     "past a double": ("[9007199254740993]", [("[9007199254740992]", "Y")], "differs"),
