@@ -16,7 +16,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from feedweir.operators.skew import hot_key_filter
+from feedweir.operators.skew import fits_broadcast, hot_key_filter, salted_join
 from feedweir.scratch import materialize, stored
 
 # `monotonically_increasing_id` counts the rows of a partition in its lowest 33 bits.
@@ -51,6 +51,19 @@ def number_rows(
     return sliced.withColumn(name, number).drop("_slice", "_place")
 
 
+def rank_rows(rows: DataFrame, order: Sequence[Column | str], tie: str, name: str) -> DataFrame:
+    """`rows` in the given order, ranked by `tie`: its first column, a non-null number or time.
+
+    A rank is the number of the first row with that value. Few values are broadcast, which leaves
+    the rows where and as they are.
+    """
+    numbered = number_rows(rows, order, "_number")
+    ranks = stored(numbered.groupBy(tie).agg(F.min("_number").alias(name)), "ranks")
+    if fits_broadcast(ranks.count()):
+        return numbered.join(F.broadcast(ranks), tie).drop("_number")
+    return salted_join(numbered, ranks, [tie]).orderBy("_number").drop("_number")
+
+
 def first_rows(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str]
 ) -> DataFrame:

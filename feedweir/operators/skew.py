@@ -10,7 +10,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedweir.session import shuffle_partitions
@@ -22,6 +22,9 @@ HOT_KEY_ROWS = 100_000
 # A key on the threshold shows up this often in the sample, which gets its size right within 10%.
 SAMPLED_PER_HOT_KEY = 100
 
+# A key that the smaller side of a join holds more often than this is judged by the rows it yields.
+FEW_REPEATS = 8
+
 # The assumed size of a row, for judging from an input's size that it can hold no hot key.
 ROW_BYTES = 64
 
@@ -48,11 +51,11 @@ def hot_key_filter(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     processed, so a key that is misjudged costs time and never changes a result.
     """
     spark = rows.sparkSession
-    threshold = int(spark.conf.get(HOT_KEY_SETTING, str(HOT_KEY_ROWS)))
+    threshold = _hot_key_rows(spark)
     if estimated_bytes(rows) < threshold * ROW_BYTES:
         return None
     fraction = min(1.0, SAMPLED_PER_HOT_KEY / threshold)
-    digest = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
+    digest = _key_digest(rows, keys)
     heaviest = (
         rows.select(digest.alias("digest"))
         .sample(fraction, seed=0)
@@ -65,6 +68,32 @@ def hot_key_filter(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     return digest.isin([row.digest for row in heaviest]) if heaviest else None
 
 
+def multiplying_key_filter(many: DataFrame, few: DataFrame, keys: Sequence[str]) -> Column | None:
+    """Like `hot_key_filter`, for keys that are hot only as the product of a join's two sides."""
+    spark, digest = many.sparkSession, _key_digest(many, keys)
+    counts = few.dropna(subset=list(keys)).groupBy(digest).count()
+    heaviest = counts.where(F.col("count") > FEW_REPEATS).orderBy(F.desc("count"))
+    if not (repeats := dict(heaviest.take(shuffle_partitions(spark)))):
+        return None
+    partners = many.where(digest.isin(*repeats)).groupBy(digest).count().collect()
+    threshold = _hot_key_rows(spark)
+    # A key with fewer rows than salts can't be spread.
+    hot = [key for key, n in partners if n > _salts(spark) and n * repeats[key] > threshold]
+    return digest.isin(hot) if hot else None
+
+
+def _hot_key_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(HOT_KEY_SETTING, str(HOT_KEY_ROWS)))
+
+
+def _salts(spark: SparkSession) -> int:
+    return 4 * shuffle_partitions(spark)
+
+
+def _key_digest(rows: DataFrame, keys: Sequence[str]) -> Column:
+    return F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
+
+
 def anti_join(rows: DataFrame, distinct_keys: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The `rows` whose key is not among `distinct_keys`, for `rows` that come from an aggregation.
 
@@ -81,23 +110,32 @@ def salted_join(
     keys: Sequence[str],
     how: str = "inner",
     sized_by: DataFrame | None = None,
+    few_repeats: bool = False,
 ) -> DataFrame:
     """An inner, left or left_anti equi-join in which a hot key of `many` is spread over all tasks.
 
     The rows of `few` that have such a key are repeated for each task. The salt is a hash of the
     whole row, so a task that is run again sends its rows to the same place; `many` should thus
     hold a column that tells its rows apart. If `many` comes from a shuffle, give the table before
-    it as `sized_by`, so that the search for hot keys doesn't run that shuffle too.
+    it as `sized_by`, so that the search for hot keys doesn't run that shuffle too. If `few` may
+    hold a key any number of times, say so with `few_repeats`.
     """
     if how not in ("inner", "left", "left_anti"):
         raise ValueError(f"a {how} join can't be salted")
     # Longer than any column's name, so it clashes with none.
     salt = "salt_".ljust(max(map(len, many.columns + few.columns)) + 1, "_")
-    if (hot := hot_key_filter(many if sized_by is None else sized_by, keys)) is not None:
-        salts = F.when(hot, 4 * shuffle_partitions(many.sparkSession)).otherwise(1)
+    hot = hot_key_filter(many if sized_by is None else sized_by, keys)
+    multiplying = multiplying_key_filter(many, few, keys) if few_repeats else None
+    if multiplying is not None:
+        hot = multiplying if hot is None else hot | multiplying
+    if hot is not None:
+        salts = F.when(hot, _salts(many.sparkSession)).otherwise(1)
         many = many.withColumn(salt, F.pmod(_row_hash(many), salts))
         few = few.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
         keys = [*keys, salt]
+    if multiplying is not None:
+        # The input is small beside the output, so Spark would merge its partitions again.
+        many = many.repartition(shuffle_partitions(many.sparkSession), *keys)
     joined = anti_join(many, few, keys) if how == "left_anti" else many.join(few, list(keys), how)
     return joined.drop(salt)
 

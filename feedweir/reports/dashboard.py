@@ -8,14 +8,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedweir.functions.times import add_micros, micros_between, quotient
-from feedweir.operators.ordering import OrderedRows, number_rows
+from feedweir.operators.ordering import number_rows, rank_rows
 from feedweir.operators.skew import salted_join
 from feedweir.operators.users import user_ids
 from feedweir.reports.view import (
     dated_posts,
     filter_by_user,
     join_profiles,
-    untitled_user_posts,
+    user_posts,
     with_authors,
 )
 
@@ -113,19 +113,12 @@ def user_histograms(users: DataFrame, posts: DataFrame, bins: int = BINS) -> Dat
 def recent_posts(users: DataFrame, posts: DataFrame) -> DataFrame:
     """All view rows, newest first. Rows of the same time share their `recency_rank`.
 
-    Ranks are worked out on the distinct times, of which there is one per sync run.
+    The view is built and sorted once. The further sort columns spread a large run over tasks.
     """
-    per_time = untitled_user_posts(users, posts).groupBy("process_ts").count()
-    ranks = (
-        OrderedRows.of(per_time, [], [F.desc("process_ts")])
-        .with_running_total("through", F.col("count"))
-        .rows()
-        .selectExpr("process_ts", "through - count + 1 AS recency_rank")
-    )
-    ranked = with_authors(users, salted_join(dated_posts(posts), ranks, ["process_ts"]))
-    # The further sort columns let a large run be spread over several tasks.
-    listed = ranked.select("recency_rank", *LISTED_COLUMNS)
-    return listed.orderBy(F.desc("process_ts"), "post_id", "post_title")
+    listed = user_posts(users, posts).select(*LISTED_COLUMNS)
+    order = [F.desc("process_ts"), "post_id", "post_title"]
+    ranked = rank_rows(listed, order, "process_ts", "recency_rank")
+    return ranked.select("recency_rank", *LISTED_COLUMNS)
 
 
 def first_page(users: DataFrame, posts: DataFrame, rows: int = PAGE_ROWS) -> DataFrame:

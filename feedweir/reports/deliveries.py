@@ -46,9 +46,10 @@ def redelivery_daily(staged: DataFrame) -> DataFrame:
 
 
 def late_deliveries_daily(staged: DataFrame, interval: timedelta = INTERVAL) -> DataFrame:
-    """Per day of sending, the deliveries that were overtaken by one sent over `interval` later.
+    """Per day of sending, the deliveries that were overtaken by one sent later, however little.
 
-    In a merge the last arrival wins, so each of their rows may have undone a newer title.
+    In a merge the last arrival wins, so each of their rows may have undone a newer title. Those
+    more than `interval` behind are also counted as `very_late_deliveries`.
     """
     deliveries = staged.groupBy("delivery_id").agg(
         F.max("delivered_ts").alias("sent_ts"), F.count("*").alias("delivered_rows")
@@ -59,10 +60,11 @@ def late_deliveries_daily(staged: DataFrame, interval: timedelta = INTERVAL) ->
         .rows()
         .withColumn("behind", seconds_between(F.col("sent_ts"), F.col("newest_ts")))
     )
-    late = F.col("behind") > interval // SECOND
+    late = F.col("sent_ts") < F.col("newest_ts")
     return timed.groupBy(day_of("sent_ts").alias("delivered_day")).agg(
         F.count("*").alias("deliveries"),
         F.count_if(late).alias("late_deliveries"),
+        F.count_if(F.col("behind") > interval // SECOND).alias("very_late_deliveries"),
         F.sum(F.when(late, F.col("delivered_rows")).otherwise(0)).alias("late_rows"),
         F.max("behind").alias("max_seconds_behind"),
     )

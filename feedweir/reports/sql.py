@@ -180,10 +180,12 @@ FROM kinds GROUP BY delivered_day
 
 LATE_DELIVERIES_SQL = """
 SELECT sent_ts::DATE AS delivered_day, count(*) AS deliveries,
-       count(*) FILTER (behind > 300) AS late_deliveries,
-       coalesce(sum(n) FILTER (behind > 300), 0)::BIGINT AS late_rows,
+       count(*) FILTER (sent_ts < newest_ts) AS late_deliveries,
+       count(*) FILTER (behind > 300) AS very_late_deliveries,
+       coalesce(sum(n) FILTER (sent_ts < newest_ts), 0)::BIGINT AS late_rows,
        max(behind) AS max_seconds_behind
-FROM (SELECT *, date_diff('second', sent_ts, max(sent_ts) OVER (ORDER BY delivery_id)) AS behind
+FROM (SELECT *, max(sent_ts) OVER (ORDER BY delivery_id) AS newest_ts,
+             date_diff('second', sent_ts, newest_ts) AS behind
       FROM (SELECT delivery_id, max(delivered_ts) AS sent_ts, count(*) AS n
             FROM staged_posts GROUP BY delivery_id))
 GROUP BY delivered_day

@@ -56,7 +56,8 @@ def join_profiles(per_user: DataFrame, users: DataFrame, *columns: str) -> DataF
 
 def with_authors(users: DataFrame, posts: DataFrame) -> DataFrame:
     """Every pair of a post and a users row of its author, with all columns of `posts`."""
-    return salted_join(posts, lowercase_columns(users).select(*USER_VALUES), ["user_id"])
+    authors = lowercase_columns(users).select(*USER_VALUES)
+    return salted_join(posts, authors, ["user_id"], few_repeats=True)
 
 
 def user_posts(users: DataFrame, posts: DataFrame) -> DataFrame:

@@ -3,16 +3,20 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from feedweir.catalog import named_queries
+from feedweir.operators import ordering
 from feedweir.operators.elements import flatten_documents, staging_rows
 from feedweir.operators.posts import matched_posts, unmatched, variants
 from feedweir.operators.skew import BROADCAST_ROWS
 from feedweir.operators.states import pending
-from feedweir.schemas import POSTS, RAW_DOCUMENTS, STAGED_POSTS
+from feedweir.reports.view import user_posts
+from feedweir.schemas import POSTS, RAW_DOCUMENTS, STAGED_POSTS, USERS
+from feedweir.scratch import materialize
 from feedweir.sources.stage import read_stage, with_outcome
 from feedweir.sources.tables import read_table, read_tables
-from tests.helpers import put_file, settings
+from tests.helpers import T0, frame, put_file, settings, tuples
 
 QUERIES = named_queries()
 
@@ -85,3 +89,24 @@ def test_repeats_are_dropped_before_they_reach_a_join(spark, odd_dir, plan):
     posts, staged = read_tables(spark, odd_dir, POSTS, STAGED_POSTS)
     from_the_top = plan(unmatched(variants(staged), posts), "simple")
     assert from_the_top.index("Join") < from_the_top.index("Aggregate")
+
+
+def test_recent_posts_are_joined_and_sorted_once(spark, odd_dir, plan, monkeypatch):
+    stored_plans = []
+
+    def recording(rows):
+        stored_plans.append(plan(rows, "simple"))
+        return materialize(rows)
+
+    monkeypatch.setattr(ordering, "materialize", recording)
+    last = plan(QUERIES["recent_posts"](spark, odd_dir), "simple")
+    [first] = stored_plans
+    assert first.count("Join ") == first.count("Exchange rangepartitioning") == 1
+    assert "feed_users" not in last and not re.search(r"\bSort\b|\bExchange\b", last)
+
+
+def test_a_key_that_is_hot_only_as_a_product_is_spread(spark):
+    users = frame(spark, USERS, [(1, "same", "same")] * 1000).coalesce(1)
+    posts = frame(spark, POSTS, [(n, n, "", 1, T0) for n in range(1000)]).coalesce(1)
+    sizes = tuples(user_posts(users, posts).groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(size for (size,) in sizes) == 10**6 and max(sizes)[0] < 0.6 * 10**6
