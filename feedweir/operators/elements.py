@@ -68,7 +68,9 @@ def flatten_documents(documents: DataFrame) -> DataFrame:
     the `reason` for that, and its JSON text in `element`; for the others both are null.
     """
     parsed = with_elements(on_all_cores(documents), F.col("json_file"))
-    untyped = parsed.select("id", "filename", "insert_ts", F.posexplode("elements"))
+    # Before exploding a bare column Spark would filter on it, and for that parse the text again.
+    each = F.posexplode(F.coalesce("elements", F.array()))
+    untyped = parsed.select("id", "filename", "insert_ts", each)
     elements = untyped.select("*", "col.*").withColumns(
         {
             "post_id": whole_number(F.col("fields.postId")),

@@ -48,7 +48,8 @@ def list_stage(spark: SparkSession, stage_dir: str, with_empty: bool = False) ->
     """
     tasks, entry = shuffle_partitions(spark), "filename string, size_bytes long, micros long"
     walk = partial(transfers.list_all, folder=Folder(spark, stage_dir).path)
-    root = configure(spark).range(0, 1, 1, 1).selectExpr("''", "bigint(NULL)", "bigint(NULL)")
+    unlisted = "'' AS filename", "bigint(NULL) AS size_bytes", "bigint(NULL) AS micros"
+    root = configure(spark).range(0, 1, 1, 1).selectExpr(*unlisted)
     top = root.mapInArrow(partial(walk, enough_folders=4 * tasks), entry)
     files = top.repartition(tasks, "filename").mapInArrow(walk, entry)
     files = files if with_empty else files.where("size_bytes > 0")

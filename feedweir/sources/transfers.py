@@ -142,9 +142,9 @@ def list_all(
         return pa.RecordBatch.from_struct_array(pa.array(entries, pa.struct(LISTING)))
 
     for batch in batches:
-        is_file = batch[1].is_valid()
-        yield pa.record_batch(batch.filter(is_file).columns, LISTING)
-        waiting = deque(batch[0].filter(batch[1].is_null()).to_pylist())
+        sizes = batch["size_bytes"]
+        yield pa.record_batch(batch.filter(sizes.is_valid()).columns, LISTING)
+        waiting = deque(batch["filename"].filter(sizes.is_null()).to_pylist())
         while 0 < len(waiting) < enough_folders:
             below = fs.FileSelector((prefix + waiting.popleft()).rstrip("/"), allow_not_found=True)
             named = [(info.path.removeprefix(prefix), info) for info in system.get_file_info(below)]
