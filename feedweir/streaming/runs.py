@@ -40,6 +40,11 @@ def _merged(slot_ends: DataFrame) -> DataFrame:
     )
 
 
+def _unserved(starts: DataFrame, slot_ends: DataFrame) -> DataFrame:
+    checked = salted_join(starts, slot_ends, SLOT, "left")
+    return checked.where("(last_end >= started_ts OR next_end < deadline_ts) IS NOT TRUE")
+
+
 def start_run_watch(
     run_log: DataFrame,
     warehouse: Warehouse,
@@ -64,12 +69,13 @@ def start_run_watch(
         new_starts = batch.where(has_status(STARTED)).withColumns(
             {"started_ts": time, "deadline_ts": shifted(time, allowed)}
         )
-        touched = change.base.parts_near(OPEN_STARTS, new_ends)
-        earlier_starts = change.base.rows_in(OPEN_STARTS, touched)
-        starts = earlier_starts.union(new_starts.select(*OPEN_STARTS.columns))
-        checked = salted_join(starts, _merged(new_ends.union(stored_ends)), SLOT, "left")
-        unserved = "(last_end >= started_ts OR next_end < deadline_ts) IS NOT TRUE"
-        change.rewrite(OPEN_STARTS, touched, checked.where(unserved))
+        change.append(OPEN_STARTS, _unserved(new_starts, _merged(new_ends.union(stored_ends))))
+
+        # Earlier starts are read only near the new ends, and rewritten only if one is served.
+        if touched := change.base.parts_near(OPEN_STARTS, new_ends):
+            still_open = _unserved(change.base.rows_in(OPEN_STARTS, touched), new_ends)
+            if still_open.count() < sum(part.rows for part in touched):
+                change.rewrite(OPEN_STARTS, touched, still_open)
 
     slot = tick_number(time, allowed).alias("slot")
     rows = run_log.select("log_id", "procedure_name", "run_timestamp", "status", slot)

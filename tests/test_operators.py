@@ -1,5 +1,6 @@
 """The operators that split hot keys, against plain Python."""
 
+from bisect import bisect
 from collections import Counter
 from itertools import groupby
 from random import Random
@@ -7,7 +8,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from feedweir.operators import pruning
+from feedweir.operators import pruning, skew
 from feedweir.operators.components import component_roots
 from feedweir.operators.ordering import OrderedRows, number_rows
 from feedweir.operators.skew import HOT_KEY_SETTING, hot_key_filter, salted_join
@@ -119,12 +120,18 @@ def test_joins_that_would_return_the_repeated_side_are_refused(spark):
 
 
 @pytest.mark.parametrize(
-    "batch, kept", [([], []), ([-1, None, 7, 7], [-1, 7]), ([1, 3, 5], [1, 2, 3, 4, 5])]
+    "batch, kept", [([], []), ([-1, None, 7, 7], [-1, 7]), ([1, 3, 5, 5], [1, 2, 3, 4, 5])]
 )
 def test_a_table_is_narrowed_to_few_values_or_else_to_their_range(spark, monkeypatch, batch, kept):
-    monkeypatch.setattr(pruning, "MAX_LISTED_VALUES", 3)
-    condition = pruning.among_values_of(frame(spark, "id long", [(n,) for n in batch]), "id")
-    assert [row.id for row in spark.range(-9, 9).where(condition).collect()] == kept
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", 3)
+    narrow = pruning.narrowing_to(frame(spark, "id long", [(n,) for n in batch]), "id")
+    assert [row.id for row in narrow(spark.range(-9, 9)).collect()] == kept
+
+
+@pytest.mark.parametrize("starts", [[], [0], [-(2**63), -2, 0, 1, 2**63 - 1]])
+def test_range_numbers_equal_bisecting(spark, starts):
+    numbered = spark.range(-4, 4).select(pruning.range_number(starts, F.col("id")))
+    assert [number for (number,) in numbered.collect()] == [bisect(starts, n) for n in range(-4, 4)]
 
 
 def test_components_of_a_long_chain_a_hub_and_a_cycle(spark, hot_keys):

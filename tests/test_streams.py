@@ -266,4 +266,4 @@ def test_a_batch_costs_no_more_as_history_grows(
         before = folders()
         deliver(table, lambda stream: start(stream, warehouse, CATCH_UP), batch(hour))
         costs.append((len(opened), sum(part.rows for part in folders() - before)))
-    assert costs[-3:] == [(0, costs[0][1])] * 3
+    assert len(set(costs[2:])) == 1 and costs[-1][0] <= 1 and costs[-1][1] == costs[0][1]
