@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from feedweir.llm.batches import per_batch, per_task, private_name, records, with_fields
 from feedweir.llm.chunking import chunk_starts
 from feedweir.llm.lookups import ROW_BYTES, Lookup
-from feedweir.llm.tokenizer import ID_BYTES, Codec
+from feedweir.llm.tokenizer import ID_BYTES, Codec, repair_window
 from feedweir.llm.words import Ragged, utf8
 from feedweir.scratch import stored
 
@@ -37,7 +37,7 @@ def encode_documents(
     decode: bool = False,
     chunk_bytes: int = CHUNK_BYTES,
 ) -> DataFrame:
-    """Add the `token_ids` of each whole `text`, and its `reused_bytes` that came from shared chunks.
+    """Add the `token_ids` of each whole `text`, and the `reused_bytes` in its shared chunks.
 
     The ids are those of the `tokenizers` library for `tokenizer_file`, without added special
     tokens, truncation or padding. The file is read where the job is submitted. With `decode`, the
@@ -126,34 +126,46 @@ def _list_chunks(chunk_bytes: int, texts: pa.Array) -> pa.Array:
 
 def _encode_chunks(codec: Codec, chunks: pa.StructArray) -> pa.Array:
     """The ids of each chunk; null for bytes from another text with the donor's key."""
-    pairs = zip(chunks.field("digest").to_pylist(), chunks.field("chunk").to_pylist())
-    ids = (codec.encode(c) if xxhash.xxh3_128_digest(c) == digest else None for digest, c in pairs)
-    return pa.array(ids, pa.binary())
+    digests, texts = chunks.field("digest").to_pylist(), chunks.field("chunk").to_pylist()
+    codec.prepare(texts)
+    foreign = [xxhash.xxh3_128_digest(text) != digest for digest, text in zip(digests, texts)]
+    return pa.array(list(map(codec.encode, texts)), pa.binary(), mask=foreign)
 
 
-def _splice(
-    codec: Codec, text: bytes, chunks: list[tuple[bytes, int, int]], known: dict[bytes, bytes]
-) -> tuple[bytearray, int]:
-    """The ids of a text, and how many of its bytes lie in chunks with `known` ids."""
-    ids, done, reused = bytearray(), 0, 0
+def _pieces(
+    text: bytes, chunks: list[tuple[bytes, int, int]], known: dict[bytes, bytes]
+) -> Iterator[tuple[int, int, bytes | None]]:
+    """A text as (start, end, ids): its `known` chunks, and the stretches between without ids."""
+    done = 0
     for digest, start, length in chunks:
         if digest in known:
-            codec.extend(ids, text, done, start, codec.encode(text[done:start]))
-            done, reused = start + length, reused + length
-            codec.extend(ids, text, start, done, known[digest])
-    codec.extend(ids, text, done, len(text), codec.encode(text[done:]))
-    return ids, reused
+            if start > done:
+                yield done, start, None
+            done = start + length
+            yield start, done, known[digest]
+    if done < len(text):
+        yield done, len(text), None
 
 
 def _encode_texts(codec: Codec, chunk_bytes: int, decode: bool, rows: pa.StructArray) -> pa.Array:
-    texts, shared = rows.field("text"), rows.field("shared")
-    chunked = _chunks(utf8(texts.filter(shared.is_valid())), chunk_bytes)
-    results = []
-    for text, supplied in zip(utf8(texts).lists(), shared.to_pylist()):
+    given, shared = rows.field("text"), rows.field("shared")
+    texts = [text.tobytes() for text in utf8(given).lists()]
+    chunked = _chunks(utf8(given.filter(shared.is_valid())), chunk_bytes)
+    pieces, needed = [], []
+    for row, (text, supplied) in enumerate(zip(texts, shared.to_pylist())):
         known = {chunk["digest"]: chunk["ids"] for chunk in supplied or ()}
-        results.append(_splice(codec, text.tobytes(), next(chunked) if known else [], known))
-    encoded, reused = zip(*results)
+        for start, end, ids in _pieces(text, next(chunked) if known else [], known):
+            pieces.append((row, start, end, ids))
+            needed += [text[start:end]] if ids is None else []
+            needed += repair_window(text, start, end) if start else []
+    codec.prepare(needed)
+
+    encoded, reused = [bytearray() for _ in texts], np.zeros(len(texts), np.int64)
+    for row, start, end, ids in pieces:
+        piece = codec.encode(texts[row][start:end]) if ids is None else ids
+        codec.extend(encoded[row], texts[row], start, end, piece)
+        reused[row] += 0 if ids is None else end - start
     offsets = np.cumsum([0, *map(len, encoded)]) // ID_BYTES
     token_ids = Ragged(np.frombuffer(b"".join(encoded), np.int32), offsets).to_arrow()
     decoded = {"decoded_text": codec.decode(token_ids)} if decode else {}
-    return records(token_ids=token_ids, reused_bytes=np.array(reused), **decoded)
+    return records(token_ids=token_ids, reused_bytes=reused, **decoded)

@@ -2,23 +2,49 @@
 
 from __future__ import annotations
 
+import json
 import os
+import re
+import string
 from array import array
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-ID_BYTES = 4
+from feedweir.llm.merges import WordMerges
+from feedweir.llm.words import split_words, utf8
 
-# The memory for remembered words, and what an entry takes besides its bytes.
-WORD_MEMORY_BYTES = 96 << 20
-ENTRY_BYTES = 130
+ID_BYTES = 4
 
 # How far a repair first looks to either side of a join, in bytes.
 FIRST_REACH = 16
 
-SPACING_PROBE = b"It's  a\ttest,\n(of 12 spaces) "
+# A plain word is some Latin or Cyrillic letters and then some punctuation. An apostrophe may start
+# a contraction and `<` a special token, so they are not plain.
+PLAIN_LETTERS = "".join(
+    letter
+    for letter in map(chr, [*range(0x41, 0x130), *range(0x131, 0x180), *range(0x400, 0x460)])
+    if letter.isalpha()
+)
+PLAIN_MARKS = "".join(mark for mark in string.punctuation if mark not in "'<")
+PLAIN_WORD = f"^[{PLAIN_LETTERS}]*[{re.escape(PLAIN_MARKS)}]*$"
+PLAIN_WORD_BYTES = 64
+
+# Encoding word by word is used only for a tokenizer that gives the same ids for this text.
+PROBE = "It's  a\ttest,\n(of 12 spaces) " + " ".join(
+    [*(f"{letter}an{letter}" for letter in PLAIN_LETTERS), *(f"so{m}.{m}" for m in PLAIN_MARKS)]
+)
+
+
+def repair_window(
+    text: bytes, cut: int, end: int, reach: int = FIRST_REACH
+) -> tuple[bytes, bytes, bytes]:
+    """The whole words within `reach` before a cut, those after it up to `end`, and both."""
+    start = max(text.rfind(b" ", 0, max(cut - reach, 0)), 0)
+    stop = found if (found := text.find(b" ", cut + reach, end)) >= 0 else end
+    return text[start:cut], text[cut:stop], text[start:stop]
 
 
 class Codec:
@@ -32,23 +58,20 @@ class Codec:
         self._tokenizer.no_padding()
         ids = range(self._tokenizer.get_vocab_size())
         self._tokens = pa.array(map(self._tokenizer.id_to_token, ids), pa.string())
-        self._words: dict[bytes, bytes] = {}
-        self._word_bytes = 0
-        whole, *words = self._encode_each([SPACING_PROBE, *SPACING_PROBE.split()])
-        self._drops_spacing = whole == b"".join(words)
+        self._prepared: dict[bytes, bytes] = {}
+        model, probe = json.loads(definition)["model"], [PROBE.encode()]
+        self._merges = WordMerges(model) if model.get("end_of_word_suffix") else None
+        self.by_words = bool(self._merges) and self._by_words(probe) == self._by_library(probe)
+
+    def prepare(self, texts: list[bytes]) -> None:
+        """Encode these texts together, for the next calls of `encode`. That is much faster."""
+        distinct = list(dict.fromkeys(texts))
+        encode_all = self._by_words if self.by_words else self._by_library
+        self._prepared = dict(zip(distinct, encode_all(distinct)))
 
     def encode(self, text: bytes) -> bytes:
-        """The ids of a text. If the tokenizer drops white space, each word is encoded only once."""
-        if not self._drops_spacing:
-            return self._encode_each([text])[0]
-        if self._word_bytes > WORD_MEMORY_BYTES:
-            self._words, self._word_bytes = {}, 0
-        words = text.split()
-        if new := list(set(words).difference(self._words)):
-            encoded = self._encode_each(new)
-            self._words.update(zip(new, encoded))
-            self._word_bytes += ENTRY_BYTES * len(new) + sum(map(len, new + encoded))
-        return b"".join(map(self._words.__getitem__, words))
+        ids = self._prepared.get(text)
+        return self._by_library([text])[0] if ids is None else ids
 
     def extend(self, ids: bytearray, text: bytes, cut: int, end: int, piece: bytes) -> None:
         """Turn the `ids` of `text[:cut]` into those of `text[:end]`, given those of the `piece`.
@@ -59,14 +82,11 @@ class Codec:
         """
         reach = FIRST_REACH
         while 0 < cut < end:
-            start = max(text.rfind(b" ", 0, max(cut - reach, 0)), 0)
-            stop = found if (found := text.find(b" ", cut + reach, end)) >= 0 else end
-            tail, head, seam = map(self.encode, (text[start:cut], text[cut:stop], text[start:stop]))
-            left_agrees = start == 0 or (ids.endswith(tail) and seam.startswith(tail[:ID_BYTES]))
-            right_agrees = stop == end or (
-                piece.startswith(head) and seam.endswith(head[-ID_BYTES:])
-            )
-            if left_agrees and right_agrees:
+            before, after, both = repair_window(text, cut, end, reach)
+            tail, head, seam = self.encode(before), self.encode(after), self.encode(both)
+            left_agrees = ids.endswith(tail) and seam.startswith(tail[:ID_BYTES])
+            right_agrees = piece.startswith(head) and seam.endswith(head[-ID_BYTES:])
+            if (left_agrees or len(before) == cut) and (right_agrees or cut + len(after) == end):
                 del ids[len(ids) - len(tail) :]
                 piece = seam + piece[len(head) :]
                 break
@@ -83,7 +103,32 @@ class Codec:
             texts = pa.array(self._tokenizer.decode_batch(lists, skip_special_tokens=False))
         return pc.if_else(ids.is_valid(), texts, None) if ids.null_count else texts
 
-    def _encode_each(self, texts: list[bytes]) -> list[bytes]:
-        strings = [text.decode(errors="replace") for text in texts]
-        encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-        return [array("i", encoding.ids).tobytes() for encoding in encodings]
+    def _by_library(self, texts: list[bytes]) -> list[bytes]:
+        def ids_of(text: bytes) -> bytes:
+            given = [text.decode(errors="replace")]
+            (encoding,) = self._tokenizer.encode_batch_fast(given, add_special_tokens=False)
+            return array("i", encoding.ids).tobytes()
+
+        return list(map(ids_of, texts))
+
+    def _by_words(self, texts: list[bytes]) -> list[bytes]:
+        """Encode each distinct word once: plain ones side by side, the others by the library."""
+        words = split_words(pa.array(texts, pa.large_binary()))
+        is_short = pc.binary_length(words.vocabulary).to_numpy() <= PLAIN_WORD_BYTES
+        is_plain = is_short & np.asarray(pc.match_substring_regex(words.vocabulary, PLAIN_WORD))
+        plain, others = words.vocabulary.filter(is_plain), words.vocabulary.filter(~is_plain)
+        letters = self._merged(pc.utf8_lower(pc.ascii_rtrim(plain, PLAIN_MARKS)))
+        marks = self._merged(pc.utf8_ltrim(plain, PLAIN_LETTERS))
+        rest = pa.array(self._by_library(others.cast(pa.binary()).to_pylist()), pa.binary())
+        encoded = pa.concat_arrays([pc.binary_join_element_wise(letters, marks, b""), rest])
+        places = np.where(is_plain, is_plain.cumsum(), len(plain) + (~is_plain).cumsum()) - 1
+        in_order = encoded.take(places[words.ids.values])
+        per_text = pa.LargeListArray.from_arrays(words.ids.offsets, in_order)
+        return pc.binary_join(per_text, b"").to_pylist()
+
+    def _merged(self, pieces: pa.Array) -> pa.Array:
+        """The packed ids of each piece."""
+        coded = pieces.dictionary_encode()
+        ids = self._merges.encode(utf8(coded.dictionary))
+        buffers = None, pa.py_buffer(np.int32(ids.offsets * ID_BYTES)), pa.py_buffer(ids.values)
+        return pa.Array.from_buffers(pa.binary(), len(ids), buffers).take(coded.indices)

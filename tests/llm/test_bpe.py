@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 from feedweir.llm.bpe import decode_ids, encode_documents
 from feedweir.llm.chunking import chunk_starts
 from feedweir.llm.queries import default_tokenizer_file, token_round_trips
-from feedweir.llm.tokenizer import Codec
+from feedweir.llm.tokenizer import PLAIN_LETTERS, Codec
 from feedweir.llm.words import utf8
 from tests.helpers import frame, tuples
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, prose, sample_rows, with_clashes
@@ -48,6 +48,15 @@ def test_a_passage_is_cut_alike_wherever_it_stands():
     assert all(passage.encode()[start:].decode() for start in alone)
 
 
+@settings(max_examples=200, deadline=None)
+@given(st.lists(st.text() | st.text(PLAIN_LETTERS + " .!") | st.text("aAn.!' "), max_size=8))
+def test_texts_encoded_together_get_the_ids_of_the_library(codec, library, texts):
+    codec.prepare([text.encode() for text in texts])
+    assert codec.by_words == (library.decoder is None)
+    for text in texts:
+        assert array("i", codec.encode(text.encode())).tolist() == ids_of(library, text)
+
+
 @settings(max_examples=300, deadline=None)
 @given(st.lists(st.sampled_from(AWKWARD), max_size=60).map("".join), st.data())
 def test_a_join_is_repaired_wherever_the_cut_falls(codec, library, text, data):
