@@ -5,4 +5,4 @@
 The README describes the packages and the command line.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
