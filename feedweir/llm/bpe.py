@@ -23,6 +23,7 @@ from feedweir.llm.chunking import chunk_starts
 from feedweir.llm.lookups import ROW_BYTES, Lookup
 from feedweir.llm.tokenizer import ID_BYTES, Codec, repair_window
 from feedweir.llm.words import Ragged, utf8
+from feedweir.operators.skew import salted_join
 from feedweir.scratch import stored
 
 CHUNK_BYTES = 512
@@ -60,7 +61,8 @@ def encode_documents(
     size = F.aggregate(
         shared, F.lit(0).cast("long"), lambda n, chunk: n + ROW_BYTES + F.length(chunk["ids"])
     )
-    supplied = Lookup.store(by_text, "reused-chunks", size).join_to(keyed, key)
+    # Shared ids grow with the corpus and each text needs only its own, so they are never broadcast.
+    supplied = Lookup.store(by_text, "reused-chunks", size).shuffle_to(keyed, key)
 
     result_type = "token_ids array<int>, reused_bytes long" + decode * ", decoded_text string"
     encoded = per_task(
@@ -104,9 +106,8 @@ def _shared_chunks(texts: DataFrame, definition: str, chunk_bytes: int) -> DataF
     ids = per_task(
         lambda: partial(_encode_chunks, Codec(definition)), "binary", F.struct("digest", "chunk")
     )
-    chunk_ids = contents.select("digest", ids.alias("ids"))
-    encoded = Lookup.store(chunk_ids, "chunk-ids", F.length("ids"))
-    return encoded.join_to(uses.select("key", "digest"), "digest", "inner").dropna()
+    encoded = stored(contents.select("digest", ids.alias("ids")), "chunk-ids").dropna()
+    return salted_join(uses.select("key", "digest"), encoded, ["digest"])
 
 
 def _chunks(texts: Ragged, chunk_bytes: int) -> Iterator[list[tuple[bytes, int, int]]]:

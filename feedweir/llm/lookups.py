@@ -40,11 +40,17 @@ class Lookup:
     def join_to(self, many: DataFrame, key: str, how: str = "left") -> DataFrame:
         """A left or inner join of `many` with this table, on a number or digest.
 
-        A small table is broadcast. If only its keys are small, they pick out the rows of `many`
-        that need the shuffle. In a shuffle, hot keys are salted.
+        A small table is broadcast, and any other goes through `shuffle_to`.
         """
         if self.size <= BROADCAST_BYTES:
             return many.join(F.broadcast(self.rows), key, how)
+        return self.shuffle_to(many, key, how)
+
+    def shuffle_to(self, many: DataFrame, key: str, how: str = "left") -> DataFrame:
+        """The same join by a shuffle, in which hot keys are salted.
+
+        If the keys alone can be broadcast, they pick out the rows of `many` that need the shuffle.
+        """
         if not self.keys_fit_broadcast:
             return salted_join(many, self.rows, [key], how)
         keys = F.broadcast(self.rows.select(key))
