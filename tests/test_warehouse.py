@@ -17,7 +17,7 @@ from feedweir.scratch import shared_folder
 from feedweir.sources.exports import publish, read_export
 from feedweir.sources.tables import branch, read_table
 from feedweir.sources.warehouse import Change, ConcurrentChange, Warehouse
-from tests.helpers import T0, add_documents, counted, frame, minutes, put_file, tuples
+from tests.helpers import T0, add_documents, counted, frame, minutes, tuples
 
 
 def merge(warehouse, titles, now=T0):
