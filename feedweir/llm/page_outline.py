@@ -48,10 +48,11 @@ IMPLIED_ENDS = {
 
 # Words in a class, id or role that give an element away.
 ADVERT_WORDS = frozenset("ad ads advert adverts advertisement promo sponsor sponsored".split())
-FURNITURE_WORDS = ADVERT_WORDS | frozenset(
-    """banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie
-    cookies dialog footer header masthead menu modal nav navbar navigation newsletter notice
-    pagination popup related replies share sidebar social subscribe widget""".split()
+COMMENT_WORDS = frozenset("comment comments replies reply".split())
+FURNITURE_WORDS = ADVERT_WORDS | COMMENT_WORDS | frozenset(
+    """aside banner breadcrumb breadcrumbs complementary consent contentinfo cookie cookies dialog
+    foot footer header masthead menu modal nav navbar navigation newsletter notice pagination popup
+    related share side sidebar social subscribe widget""".split()
 )
 
 # Deeper elements only separate blocks, as in browsers. Their text is kept.
@@ -199,27 +200,29 @@ class _Builder:
 
 
 def _described(rest: str) -> tuple[set[str], bool]:
-    """From a tag's attributes: the words that name the element, and whether it is hidden."""
+    """From a tag's attributes: the words and numbers that name it, and whether it is hidden."""
     if not rest:
         return set(), False
     given = {name: value.strip("\"'") for name, value in ATTRIBUTE.findall(rest.lower())}
     names = " ".join(given.get(name, "") for name in ("class", "id", "role", "itemprop"))
     hidden = "hidden" in given or "display:none" in given.get("style", "").replace(" ", "")
-    return set(re.findall("[a-z]+", names)), hidden
+    return {*re.findall("[a-z]+", names), *re.findall("[0-9]+", given.get("class", ""))}, hidden
 
 
 def _element(tag: str, words: set[str]) -> Node:
     kind = "article" if "articlebody" in words else tag
-    furniture = tag in FURNITURE_TAGS or (tag != "h1" and bool(words & FURNITURE_WORDS))
+    # An article's classes often name its topics, and those of the main element its layout.
+    telling = {"h1": set(), "main": set(), "article": ADVERT_WORDS | COMMENT_WORDS}
+    furniture = tag in FURNITURE_TAGS or bool(words & telling.get(kind, FURNITURE_WORDS))
     return Node(" ".join([kind, *sorted(words)]), furniture=furniture)
 
 
 def _wraps_article(node: Node, page_chars: int) -> bool:
     """True for a misnamed or unclosed element, such as a form around the whole page."""
-    signs = {"main"} if node.tag == "header" else {"main", "h1"}
-    if node.tag != "aside" and "comment" not in node.label:
-        signs.add("article")
-    return any(inner.tag in signs for inner in node.walk()) and 2 * node.prose_chars() > page_chars
+    inside = {inner.tag for inner in node.walk()}
+    holds_others = node.tag == "aside" or COMMENT_WORDS.intersection(node.label.split())
+    likely = ("h1" in inside and node.tag != "header") or ("article" in inside and not holds_others)
+    return "main" in inside or (likely and 2 * node.prose_chars() > page_chars)
 
 
 def _without_furniture(node: Node, page_chars: int, in_article: bool = False) -> Node:

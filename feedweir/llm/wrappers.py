@@ -34,6 +34,7 @@ Path = tuple[Node, ...]
 class Slot:
     """A place in the template: the texts seen in it, and its shares of the pages' varying prose."""
 
+    tag: str
     label: str
     children: list[Slot] = field(default_factory=list)
     texts: Counter = field(default_factory=Counter)
@@ -58,7 +59,7 @@ class Wrapper:
     """The template of some pages. All are aligned first, then all are weighed, then read."""
 
     def __init__(self) -> None:
-        self._root = Slot("body")
+        self._root = Slot("body", "body")
         self._slots: dict[Node, Slot] = {}
         self._pages = 0
 
@@ -71,7 +72,7 @@ class Wrapper:
             slot.texts[tuple(node.blocks)] += counts
             for child in node.children:
                 if child not in self._slots:
-                    self._slots[child] = Slot(child.label)
+                    self._slots[child] = Slot(child.tag, child.label)
                     slot.children.insert(place, self._slots[child])
                 place = slot.children.index(self._slots[child], place) + 1
 
@@ -83,12 +84,13 @@ class Wrapper:
 
     def content(self, root: Node) -> list[str]:
         """The varying blocks of the content element, after its headline if that stands outside."""
-        inside = _widened(max(_paths((root,)), key=self._content_score)).leaves()
+        inside = self._widened(max(_paths((root,)), key=self._content_score)).leaves()
         kept = [leaf for leaf in inside if self._varies(leaf) and not _is_menu(leaf)]
         if kept and not any(leaf.tag == "h1" for leaf in kept):
             leaves = root.leaves()
-            above = filter(self._varies, leaves[: leaves.index(inside[0])])
-            kept = [leaf for leaf in above if leaf.tag == "h1"][-1:] + kept
+            above = list(filter(self._varies, leaves[: leaves.index(inside[0])]))
+            adjoining = [leaf for leaf in above[-1:] if leaf.tag in HEADINGS]
+            kept += [leaf for leaf in above if leaf.tag == "h1"][-1:] + adjoining
         # A marked article keeps its headline even if all its neighbours have the same.
         articles = [node for node in root.walk() if node.tag == "article"]
         headlines = {leaf for node in articles for leaf in node.children if leaf.tag == "h1"}
@@ -107,6 +109,31 @@ class Wrapper:
             score *= MARKED_FACTOR
         return score * (HEADLINE_FACTOR if any(leaf.tag == "h1" for leaf in own[:-1]) else 1)
 
+    def _widened(self, path: Path) -> Node:
+        """The article that the end of `path` is, or is one part or section of."""
+        if marked := [node for node in path if node.tag == "article"]:
+            return marked[0]
+        while len(path) > 1 and (path[-1].tag in ARTICLE_PARTS or self._is_section(*path[-2:])):
+            path = path[:-1]
+        return path[-1]
+
+    def _is_section(self, parent: Node, node: Node) -> bool:
+        """True if `node` has no headline of its own, and shares the text with siblings like it."""
+
+        def shape(element: Node) -> tuple[str, set[str]]:
+            return element.label, {child.tag for child in element.children} - HEADINGS
+
+        def prose(element: Node) -> int:
+            return sum(leaf.prose_chars() for leaf in filter(self._varies, element.leaves()))
+
+        if node.tag == "td" or any(leaf.tag == "h1" for leaf in node.leaves()):
+            return False
+        if node.tag == "section":
+            return sum(other.label == node.label for other in parent.children) > 1
+        alike = [other for other in parent.children if shape(other) == shape(node)]
+        titled = any(child.tag in HEADINGS for child in parent.children)
+        return len(alike) > 1 and (titled or 3 * prose(node) < 2 * sum(map(prose, alike)))
+
 
 @dataclass(frozen=True)
 class _Wording:
@@ -128,23 +155,24 @@ class _Wording:
 
 
 def _match(slot: Slot, node: Node) -> tuple[int, tuple[tuple[Node, Slot], ...]]:
-    """Simple tree matching: the largest pairing that keeps labels, parents and sibling order.
+    """Simple tree matching: the largest pairing that keeps tags, parents and sibling order.
 
-    Returns its score and its pairs. A leaf counts double in a slot that has held its text.
+    Returns its score and its pairs. A pair counts more if the names agree too, and if the slot has
+    held the node's text before.
     """
-    row = [(0, ())] * (len(node.children) + 1)
+    row, tags = [(0, ())] * (len(node.children) + 1), [child.tag for child in node.children]
     for child_slot in slot.children:
         above, row = row, row[:1]
         for place, child in enumerate(node.children):
             best = max(above[place + 1], row[place], key=itemgetter(0))
-            if child_slot.label == child.label:
+            if child_slot.tag == tags[place]:
                 (score, pairs), (before, earlier) = _match(child_slot, child), above[place]
                 if before + score > best[0]:
                     best = before + score, earlier + pairs
             row.append(best)
     score, pairs = row[-1]
     known = bool(node.blocks) and tuple(node.blocks) in slot.texts
-    return score + 1 + known, (*pairs, (node, slot))
+    return score + 1 + 2 * (slot.label == node.label) + known, (*pairs, (node, slot))
 
 
 def _folded(root: Node) -> Node:
@@ -169,20 +197,6 @@ def _paths(path: Path) -> Iterator[Path]:
             yield from _paths((*path, child))
 
 
-def _widened(path: Path) -> Node:
-    """The article that the end of `path` is, or is one part or section of."""
-    if marked := [node for node in path if node.tag == "article"]:
-        return marked[0]
-    *ancestors, node = path
-    if not ancestors:
-        return node
-    alike = [other for other in ancestors[-1].children if other.label == node.label]
-    is_section = len(alike) > 1 and node.label != "div" and node.tag != "td"
-    has_headline = any(leaf.tag == "h1" for leaf in node.leaves())
-    is_part = node.tag in ARTICLE_PARTS or (is_section and not has_headline)
-    return _widened(tuple(ancestors)) if is_part else node
-
-
 def _is_menu(leaf: Node) -> bool:
     mostly_links = leaf.link_chars > MENU_LINK_SHARE * sum(map(len, leaf.blocks))
     return mostly_links and leaf.tag != "p" and leaf.tag not in HEADINGS

@@ -20,7 +20,8 @@ TERMS = prose(300, 99)
 def semantic(title, body, noise):
     return f"""<html><head><title>{title}</title><script>var p = "</p>";</script></head><body>
     <header><h1>The Site</h1></header><nav><a href="/a>b">{noise}</a></nav>
-    <div class="cookie-notice">{noise}</div><main><article><header><h1>{title}</h1></header>
+    <div class="cookie-notice">{noise}</div><main class="has-sidebar">
+    <article class="topic-social"><header><h1>{title}</h1></header>
     <div class=ad>{noise}</div>{body}<div>Share this page</div><form><p>{noise}</p></form></article>
     <section id="comments"><article><p>{noise * 30}</p></article></section></main>
     <aside><p>{noise}</p></aside><footer>{noise}</footer>"""
@@ -37,6 +38,14 @@ def table_in_form(title, body, noise):
     <TD><H1>{title}</H1>{body}<TD>{noise}</TABLE></FORM>"""
 
 
+def generated_names(title, body, noise):
+    """Class names differ from page to page, and all paragraphs but the last open a wrapper."""
+    name, wrapped = f"x{len(noise)}", body.replace("><", "></div><div><", body.count("><") - 1)
+    return f"""<div class={name}a><p>{TERMS}</p></div><div class={name}b>{noise}</div>
+    <div class={name}c><h2>{title}</h2><div>{wrapped}</div></div>
+    <div class={name}d><p>{noise}</p></div>"""
+
+
 def site(layout, count):
     """Pages of one layout, and the main text of each."""
     pages, texts = [], []
@@ -53,7 +62,7 @@ def extracted(*pages):
     return main_texts([outline(page) for page in pages])
 
 
-@pytest.mark.parametrize("layout", [semantic, unnamed_boxes, table_in_form])
+@pytest.mark.parametrize("layout", [semantic, unnamed_boxes, table_in_form, generated_names])
 @pytest.mark.parametrize("count", [2, 9])
 def test_the_template_goes_and_the_article_stays(layout, count):
     pages, texts = site(layout, count)
