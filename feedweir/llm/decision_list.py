@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 
 MAX_RULES, MAX_CONDITIONS = 24, 4
 
+# What it takes to describe a condition. A rule that explains less than it takes is chance.
+CONDITION_BITS = 8
+
 
 @dataclass(frozen=True)
 class Condition:
@@ -71,8 +74,8 @@ def first_match(rules: Sequence[Rule], features: Mapping[str, Column]) -> Column
     return case
 
 
-def learn_rules(examples: Examples, min_precision: float, min_support: int) -> list[Rule]:
-    """Add rules until the next would be too often wrong or cover too few positive examples."""
+def learn_rules(examples: Examples, min_precision: float) -> list[Rule]:
+    """Add rules until the next would be too often wrong, or explain too little for its length."""
     rules: list[Rule] = []
     while len(rules) < MAX_RULES:
         place_in_class = np.where(
@@ -83,7 +86,8 @@ def learn_rules(examples: Examples, min_precision: float, min_support: int) -> l
             break
         rule = _prune(conditions, examples.where(spared))
         covered = examples.covered_by(rule)
-        if covered.precision() < min_precision or covered.positive.sum() < min_support:
+        explained = covered.positive.sum() * np.log2(covered.precision() / examples.precision())
+        if covered.precision() < min_precision or explained < CONDITION_BITS * len(rule.conditions):
             break
         rules.append(rule)
         examples = examples.where(~rule.holds(examples.features))

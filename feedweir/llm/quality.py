@@ -86,14 +86,13 @@ def learn_quality_rules(
     sample_documents: int = 20_000,
     sample_bytes: int = 256 << 20,
     min_precision: float = 0.8,
-    min_support: int = 2,
 ) -> list[Rule]:
     """Learn which documents to reject, from `labels` of (doc_id, quality) in which 0 means bad.
 
     The fit sees the statistics of at most `sample_documents` whole texts and `sample_bytes`,
-    weighted to the true class sizes. A rule must be right for `min_precision` of what it rejects,
-    and catch `min_support` bad examples. Null labels are ignored; without both classes among the
-    documents that pass the base, there are no rules.
+    weighted to the true class sizes. A rule must be right for `min_precision` of what it rejects.
+    Null labels are ignored; without both classes among the documents that pass the base, there are
+    no rules.
     """
     is_bad = labels.select("doc_id", (F.col("quality") == 0).alias("label"))
     sample = with_statistics(labelled_sample(documents, is_bad, sample_documents, sample_bytes))
@@ -107,7 +106,7 @@ def learn_quality_rules(
         weights.to_numpy(float),
     )
     passed = ~table["base_failed"].to_numpy(bool)
-    return learn_rules(examples.where(passed), min_precision, min_support)
+    return learn_rules(examples.where(passed), min_precision)
 
 
 def _features() -> dict[str, Column]:

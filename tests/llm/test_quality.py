@@ -44,12 +44,18 @@ def test_covering_finds_planted_conjunctions_in_noisy_labels():
     features = {name: random.random(3000) for name in ("a", "b", "c", "noise")}
     truth = (features["a"] > 0.7) & (features["b"] <= 0.4) | (features["c"] > 0.9)
     labels = truth ^ (random.random(3000) < 0.01)
-    rules = learn_rules(Examples(features, labels, np.ones(3000)), 0.8, 5)
+    rules = learn_rules(Examples(features, labels, np.ones(3000)), 0.8)
     covered = np.any([rule.holds(features) for rule in rules], axis=0)
     assert np.mean(covered == truth) > 0.99 and len(rules) <= 4
     assert any({"a", "b"} <= {part.feature for part in rule.conditions} for rule in rules)
 
 
+def test_random_labels_give_no_rule():
+    random = np.random.default_rng(0)
+    features = {name: random.random(2000) for name in "abcdefgh"}
+    assert learn_rules(Examples(features, random.random(2000) < 0.3, np.ones(2000)), 0.8) == []
+
+
 def test_the_first_rule_that_holds_is_named(spark):
     rules = [
         Rule((Condition("digit_share", True, 0.5), Condition("mean_word_length", False, 9))),
