@@ -12,8 +12,10 @@ NUMBERS = {"doc_id": "long", "page_id": "long", "n_chars": "long", "quality": "i
 
 
 def typed(rows: DataFrame, *columns: str) -> DataFrame:
-    """Only these columns, with their declared types."""
-    return rows.select([F.col(c).cast(NUMBERS.get(c, "string")).alias(c) for c in columns])
+    """Only these columns, with their declared types. In texts, broken UTF-8 becomes U+FFFD."""
+    values = {name: F.col(name).cast(NUMBERS.get(name, "string")) for name in columns}
+    values |= {name: F.make_valid_utf8(values[name]) for name in ("text", "html") if name in values}
+    return rows.select([value.alias(name) for name, value in values.items()])
 
 
 def read_columns(spark: SparkSession, data_dir: str, table: str, *columns: str) -> DataFrame:

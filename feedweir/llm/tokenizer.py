@@ -59,8 +59,10 @@ class Codec:
         ids = range(self._tokenizer.get_vocab_size())
         self._tokens = pa.array(map(self._tokenizer.id_to_token, ids), pa.string())
         self._prepared: dict[bytes, bytes] = {}
-        model, probe = json.loads(definition)["model"], [PROBE.encode()]
-        self._merges = WordMerges(model) if model.get("end_of_word_suffix") else None
+        model, added = json.loads(definition)["model"], self._tokenizer.get_added_tokens_decoder()
+        probe = [text.encode() for text in (PROBE, *(token.content for token in added.values()))]
+        marks_word_ends = model.get("end_of_word_suffix") and not model.get("ignore_merges")
+        self._merges = WordMerges(model) if marks_word_ends else None
         self.by_words = bool(self._merges) and self._by_words(probe) == self._by_library(probe)
 
     def prepare(self, texts: list[bytes]) -> None:

@@ -30,9 +30,11 @@ def test_words_never_cross_from_one_text_to_the_next(texts):
 
 @given(batches, st.integers(1, 5))
 def test_shingle_hashes_are_equal_exactly_where_shingles_are(texts, width):
-    hashed = [set(own.tolist()) for own in shingle_sets(pa.array(texts, pa.string()), width).lists()]
-    plain = [shingles_of(text, width) for text in texts]
-    assert [len(a & b) for a in hashed for b in hashed] == [len(a & b) for a in plain for b in plain]
+    def overlaps(sets):
+        return [len(set(a) & set(b)) for a in sets for b in sets]
+
+    hashed = shingle_sets(pa.array(texts, pa.string()), width).lists()
+    assert overlaps(hashed) == overlaps([shingles_of(text, width) for text in texts])
 
 
 def test_letter_words_are_lower_cased_in_every_script():
@@ -49,12 +51,13 @@ def test_a_lookup_joins_alike_whatever_is_broadcast(spark, hot_keys, monkeypatch
     matches = Counter((1, n, "one") for n in range(6))
     assert (lookup.count, lookup.size) == (2, 2 * ROW_BYTES + 8)
     assert counted(lookup.join_to(many, "key", "inner")) == matches
-    assert counted(lookup.join_to(many, "key")) == matches + Counter([(2, 0, None), (None, 0, None)])
+    others = Counter([(2, 0, None), (None, 0, None)])
+    assert counted(lookup.join_to(many, "key")) == matches + others
 
 
 def test_a_sample_keeps_both_bounds_and_takes_a_rare_class_whole(spark):
     texts = documents(spark, ["x" * 100] * 500 + ["y" * 2000])
-    labels = frame(spark, "doc_id long, label boolean", [(n, n < 5 or n == 500) for n in range(600)])
+    labels = spark.range(600).selectExpr("id AS doc_id", "id < 5 OR id = 500 AS label")
     by_count = counted(labelled_sample(texts.union(texts), labels, 100, 10**6), "label")
     by_bytes = tuples(labelled_sample(texts, labels, 100, 3000), "text")
     assert by_count[(True,)] == 6 and 30 <= by_count[(False,)] <= 94

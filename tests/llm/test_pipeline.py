@@ -47,7 +47,8 @@ def test_each_stage_takes_effect(spark, tmp_path):
 
 def test_a_very_long_text_passes_whole(spark, tmp_path):
     text = prose(60_000, 0)
-    frame(spark, DOCUMENTS, [(1, text, "en", "a", 0)]).write.parquet(f"{tmp_path}/documents.parquet")
+    docs = frame(spark, DOCUMENTS, [(1, text, "en", "a", 0)])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
     frame(spark, LABELS, []).write.parquet(f"{tmp_path}/labels.parquet")
     (row,) = corpus_pipeline.run(spark, str(tmp_path)).toArrow().to_pylist()
     assert row["token_ids"] == Tokenizer.from_file(default_tokenizer_file()).encode(text).ids
