@@ -1,8 +1,8 @@
 """Grouping documents whose sets of word shingles are nearly the same.
 
 1. Every text is sketched. Documents with equal sets form a class, which takes part only once.
-2. Classes that agree in a band of their sketches share a bucket. Each bucket's most connected
-   class is its pivot, and all buckets of a pivot form one group of candidates.
+2. Classes that agree in a band of their sketches share a bucket. Each bucket goes to a well
+   connected class, its pivot, and all buckets of a pivot form one group of candidates.
 3. Only candidates are shingled again, and their links are confirmed on the full sets.
 4. The connected components of the links are the groups of near duplicates.
 
@@ -114,9 +114,14 @@ def _candidate_groups(classes: DataFrame) -> DataFrame:
     # The text that others were copied from meets the most of them, and so gathers their buckets.
     ranked = met.agg(F.sum("count").alias("mates"), F.collect_list("bucket").alias("buckets"))
     seats = stored(ranked, "ranked").select("doc_id", "mates", F.explode("buckets").alias("bucket"))
-    best = F.min(F.struct(-F.col("mates"), "doc_id"))["doc_id"]
-    pivots = Lookup.store(seats.groupBy("bucket").agg(best.alias("pivot")), "pivots")
-    members = pivots.join_to(seats, "bucket", "inner").select("pivot", "doc_id")
+    best = F.min(F.struct((-F.col("mates")).alias("rank"), "doc_id")).alias("best")
+    heads = Lookup.store(seats.groupBy("bucket").agg(best), "heads")
+    led = stored(heads.join_to(seats, "bucket", "inner").select("best", "doc_id").distinct(), "led")
+    # A bucket goes to the best class that its own best one meets, so a crowd forms a single group.
+    pivots = led.groupBy(F.col("doc_id").alias("head")).agg(F.min("best")["doc_id"].alias("pivot"))
+    followers = led.select(F.col("best.doc_id").alias("head"), "doc_id")
+    members = Lookup.store(pivots, "pivots").join_to(followers, "head", "inner")
+    members = members.select("pivot", F.explode(F.array("doc_id", "pivot")).alias("doc_id"))
     return stored(members.distinct(), "members")
 
 

@@ -1,39 +1,32 @@
 """Confirming, on full shingle sets, the links within groups of candidates.
 
-A group is a pivot document and the documents that share a bucket under it. No pair of a group is
-ever made a row: a bounded tile of sets is compared inside a task, which emits a spanning forest.
-
-A group that exceeds a tile is first thinned by two exact arguments. Members that are linked to the
-pivot are connected already, and need not be compared with each other. Members with too many
-shingles that nobody else in the group has can't be linked at all. This settles a crowd of near
-copies, or of documents around one shared passage, in linear time. Only the members that stay open
-are compared with the rest, in tiles that spread over all tasks.
+A group is a pivot document and the documents in its buckets. A small group is one tile. A larger
+one, a crowd, is thinned by three exact arguments, so that no bucket needs a cap:
+
+1. Members that are linked to the pivot are settled: they need not be compared with each other.
+2. Members with too many shingles that nobody else in the crowd has can't be linked at all.
+3. An open member can only be linked to one that differs from the pivot in much the same way. So a
+   crowd falls apart into cells, each of the members that share one of their rarest differences.
+
+What remains is dealt into blocks, and pairs of blocks are tiles that spread over all tasks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from fractions import Fraction
-from functools import partial
-from itertools import groupby, islice
-from operator import itemgetter
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedweir.llm.lookups import Lookup
-from feedweir.llm.words import Ragged
+from feedweir.llm.tiles import block_share, is_link, links_in_tiles
 from feedweir.scratch import stored
 
-# A block holds about this many sets, or fewer large ones. A tile is one block or two.
-BLOCK_SETS = 128
-BLOCK_SHINGLES = 1 << 19
+# Cells send a member to several tiles too, so they are tried only if a crowd as a whole would send
+# each to more than this.
+FEW_TILES = 8
 
-# A tile's incidence matrix is built this many shingles at a time.
-MATRIX_COLUMNS = 1 << 14
-LINKS_PER_BATCH = 10_000
+MEMBER = ["pivot", "set_key"]
 
 
 def confirmed_links(members: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -42,127 +35,136 @@ def confirmed_links(members: DataFrame, sets: DataFrame, threshold: Fraction) ->
     `members` has (pivot, doc_id), with a row for the pivot itself. `sets` has (doc_id, set_key,
     size, shingles), where `set_key` tells apart different sets under one id.
     """
-    sized = members.join(sets.drop("shingles"), "doc_id")
-    groups = sized.groupBy("pivot").agg(F.sum(_load()).alias("load"), F.min("size").alias("least"))
-    large = Lookup.store(groups.where("load > 1").drop("load"), "large-groups")
-    placed = large.join_to(members, "pivot")
-    whole = placed.where("least IS NULL").join(sets, "doc_id").withColumn("tile", F.lit(0))
-    if not large.count:
-        return _links_in_tiles(whole, threshold)
-
-    compared = _compared_with_pivot(placed.where("least IS NOT NULL"), large, sets, threshold)
-    split = _in_tiles(_settled_or_open(compared, threshold), sets)
-    tiles = whole.unionByName(split, allowMissingColumns=True)
-    stars = compared.where("settled").select("doc_id", F.col("pivot").alias("linked_id"))
-    return _links_in_tiles(tiles, threshold).unionByName(stars)
-
-
-def _load() -> Column:
-    """The share of a block that a set fills."""
-    return F.greatest(F.col("size") / BLOCK_SHINGLES, F.lit(1 / BLOCK_SETS))
-
+    groups = members.join(sets.drop("shingles"), "doc_id").groupBy("pivot")
+    size = F.col("size")
+    loads = groups.agg(F.sum(block_share(size)).alias("load"), F.min(size).alias("least"))
+    crowds = Lookup.store(loads.where("load > 1").drop("load"), "crowds")
+    placed = crowds.join_to(members, "pivot").join(sets, "doc_id")
+    small = placed.where("least IS NULL").withColumns(
+        {"cell": F.lit(0), "tile": F.lit(0), "difference": F.col("shingles")}
+    )
+    if not crowds.count:
+        return links_in_tiles(small, threshold)
 
-def _reaches(
-    common: Column | np.ndarray, union: Column | np.ndarray, threshold: Fraction
-) -> Column | np.ndarray:
-    return common * threshold.denominator >= union * threshold.numerator
+    compared = _compared_with_pivot(placed.where("least IS NOT NULL"), crowds, sets, threshold)
+    tiled = _in_tiles(*_cheapest_cells(_settled_or_open(compared, threshold), threshold))
+    stars = compared.where("settled").select("doc_id", F.col("pivot").alias("linked_id"))
+    found = links_in_tiles(small.unionByName(tiled, allowMissingColumns=True), threshold)
+    return found.unionByName(stars)
 
 
 def _compared_with_pivot(
-    members: DataFrame, groups: Lookup, sets: DataFrame, threshold: Fraction
+    members: DataFrame, crowds: Lookup, sets: DataFrame, threshold: Fraction
 ) -> DataFrame:
-    """Each member with its `extra` shingles beyond the pivot's, and `settled` if the two link."""
-    own = sets.select(F.col("doc_id").alias("pivot"), F.col("shingles").alias("core"))
-    cores = groups.join_to(own, "pivot", "inner").drop("least")
-    pivots = Lookup.store(cores, "pivots", 8 * F.size("core").cast("long"))
-    paired = pivots.join_to(members.join(sets, "doc_id"), "pivot", "inner")
-    paired = paired.withColumn("extra", F.array_except("shingles", "core"))
-    extra = F.size("extra").cast("long")
-    settled = _reaches(F.col("size") - extra, F.size("core") + extra, threshold)
-    return stored(paired.withColumn("settled", settled).drop("shingles", "core"), "compared")
+    """Each member's `difference` from its pivot, of which the first `extra` are its own."""
+    own = sets.selectExpr("doc_id AS pivot", "shingles AS core", "size AS core_size")
+    cores = crowds.join_to(own, "pivot", "inner").drop("least").dropDuplicates(["pivot"])
+    paired = Lookup.store(cores, "cores", 8 * F.col("core_size")).join_to(members, "pivot", "inner")
+    difference = F.concat(F.array_except("shingles", "core"), F.array_except("core", "shingles"))
+    distance, size, core_size = F.size("difference").cast("long"), F.col("size"), F.col("core_size")
+    compared = paired.withColumn("difference", difference).withColumns(
+        {
+            "extra": ((distance + size - core_size) / 2).cast("int"),
+            "settled": is_link(distance, size + core_size, threshold),
+        }
+    )
+    return stored(compared.drop("shingles", "core"), "compared")
 
 
 def _settled_or_open(compared: DataFrame, threshold: Fraction) -> DataFrame:
-    """The members without those that can be linked to nobody in their group."""
-    shingles = compared.select("pivot", "set_key", F.explode("extra").alias("shingle"))
+    """The members without those that can be linked to nobody in their crowd."""
+    shingles = compared.selectExpr(*MEMBER, "explode(slice(difference, 1, extra)) AS shingle")
     holders = shingles.groupBy("pivot", "shingle").agg(
         F.count("*").alias("holders"), F.min("set_key").alias("set_key")
     )
-    private = holders.where("holders = 1").groupBy("pivot", "set_key").count()
-    counted = compared.drop("extra").join(private, ["pivot", "set_key"], "left")
-    # At best, a partner holds all that a member shares with anyone, and is the group's smallest.
-    own = F.zeroifnull("count")
-    shared = F.col("size") - own
-    may_link = _reaches(shared, own + F.greatest(shared, "least"), threshold)
+    counted = compared.join(holders.where("holders = 1").groupBy(*MEMBER).count(), MEMBER, "left")
+    # At best, a partner holds all that a member shares with anyone, and is the crowd's smallest.
+    shared = F.col("size") - F.zeroifnull("count")
+    sizes = F.col("size") + F.greatest(shared, "least")
+    may_link = is_link(sizes - 2 * shared, sizes, threshold)
     return stored(counted.where(F.col("settled") | may_link), "contenders")
 
 
-def _in_tiles(contenders: DataFrame, sets: DataFrame) -> DataFrame:
-    """Deal the sets into blocks, and send them to a tile for each pair that has an open block."""
-    settled = F.col("settled")
-    counts = contenders.groupBy("pivot").agg(
-        F.ceil(F.sum(F.when(~settled, _load()))).alias("open"),
-        F.ceil(F.sum(F.when(settled, _load()).otherwise(0))).alias("closed"),
+def _cheapest_cells(contenders: DataFrame, threshold: Fraction) -> tuple[DataFrame, Lookup]:
+    """The members by `cell`, and the blocks of those cells that are to be compared.
+
+    Each crowd is either one cell or split by its rare differences, whichever moves less.
+    """
+    whole = contenders.withColumns({"cell": F.xxhash64("pivot"), "sought": F.lit(True)})
+    blocks = Lookup.store(_blocks(whole), "blocks")
+    costly = blocks.rows.where(F.col("cost") > FEW_TILES * F.col("load"))
+    costly = Lookup.store(costly.selectExpr("pivot", "cost AS whole_cost"), "costly")
+    if not costly.count:
+        return whole, blocks
+
+    split = _by_rare_differences(costly.join_to(contenders, "pivot", "inner"), threshold)
+    split_blocks = stored(_blocks(split), "blocks")
+    costs = split_blocks.groupBy("pivot").agg(F.sum("cost").alias("cost"))
+    gaining = costly.rows.join(costs, "pivot", "left").where("coalesce(cost, 0) < whole_cost")
+    gaining = Lookup.store(gaining.select("pivot"), "gaining")
+    kept = blocks.rows.join(gaining.rows, "pivot", "left_anti")
+    chosen = kept.unionByName(gaining.join_to(split_blocks, "pivot", "inner"))
+    return whole.unionByName(split.select(*whole.columns)), Lookup.store(chosen, "blocks")
+
+
+def _by_rare_differences(members: DataFrame, threshold: Fraction) -> DataFrame:
+    """A row for each member and each `cell` in which it may meet a partner.
+
+    Two members meet in the cell of the rarest difference that they share. Then they share at most
+    the differences from that one on. An open member goes to the cells where those can suffice for a
+    link. Any member is `sought` in the cells where they can suffice for a link with an open one.
+    """
+    differences = members.select(*MEMBER, F.explode("difference").alias("shingle"))
+    differences = differences.select(*MEMBER, F.xxhash64("pivot", "shingle").alias("cell"))
+    shared = Lookup.store(differences.groupBy("cell").count().where("count > 1"), "cells")
+    rarest_first = F.sort_array(F.collect_list(F.struct("count", "cell")))["cell"].alias("cells")
+    ordered = shared.join_to(differences, "cell", "inner").groupBy(*MEMBER).agg(rarest_first)
+    entries = stored(members.join(ordered, MEMBER), "ordered").select(
+        "*", F.size("cells").alias("shared"), F.posexplode("cells").alias("place", "cell")
     )
-    contested = Lookup.store(counts.where("open > 0"), "blocks")
-    members = contested.join_to(contenders.drop("size"), "pivot", "inner")
-    block = F.when(settled, F.col("open") + F.pmod("set_key", "closed"))
-    block = block.otherwise(F.pmod("set_key", "open"))
-    partners = F.col("open") + F.when(settled, 0).otherwise(F.col("closed"))
-    paired = members.join(sets, ["doc_id", "set_key"]).withColumn(
-        "partner", F.explode(F.sequence(F.lit(0), partners - 1))
+    common, distance = F.col("shared") - F.col("place"), F.size("difference").cast("long")
+    size, core_size = F.col("size"), F.col("core_size")
+    seeks = ~F.col("settled") & is_link(distance - common, size + core_size + common, threshold)
+    sought = ~is_link(2 * common - distance, core_size - size, threshold)
+    return entries.withColumn("sought", sought).where(seeks | sought)
+
+
+def _blocks(members: DataFrame) -> DataFrame:
+    """For each cell with something to compare: its `active` and `passive` blocks, and their cost.
+
+    Passive members aren't compared with each other. Those are the settled ones, or those that
+    nobody seeks, whichever are more. The `cost` is the blocks that the cell's tiles hold in all.
+    """
+    share = block_share(F.size("difference"))
+    cells = members.groupBy("pivot", "cell").agg(
+        F.count("*").alias("members"),
+        F.sum(share * F.col("settled").cast("int")).alias("settled"),
+        F.sum(share * (~F.col("sought")).cast("int")).alias("unsought"),
+        F.sum(share * (F.col("sought") & ~F.col("settled")).cast("int")).alias("others"),
+    )
+    passive = F.greatest("settled", "unsought")
+    active = F.least("settled", "unsought") + F.col("others")
+    partners = F.greatest(F.ceil(active) + F.ceil(passive) - 1, F.lit(1))
+    return cells.where((F.col("members") > 1) & (active > 0)).select(
+        "pivot",
+        "cell",
+        (F.col("settled") >= F.col("unsought")).alias("settled_are_passive"),
+        F.ceil(active).alias("active"),
+        F.ceil(passive).alias("passive"),
+        (active + passive).alias("load"),
+        (active * partners + passive * F.ceil(active)).alias("cost"),
     )
+
+
+def _in_tiles(members: DataFrame, blocks: Lookup) -> DataFrame:
+    """Deal the members into blocks, and send them to a tile for each pair with an active block."""
+    placed = blocks.join_to(members.drop("pivot"), "cell", "inner")
+    active, passive = F.col("active"), F.col("passive")
+    rests = F.expr("if(settled_are_passive, settled, NOT sought)")
+    block = F.when(rests, active + F.pmod("set_key", passive)).otherwise(F.pmod("set_key", active))
+    partners = F.sequence(F.lit(0), F.when(rests, active).otherwise(active + passive) - 1)
+    # A tile compares all its sets, so a block needs one with itself only if it has no other.
+    paired = placed.withColumn("partner", F.explode(partners))
+    paired = paired.where((F.col("partner") != block) | (active + passive == 1))
     tile = F.shiftleft(F.least(block, "partner"), 32) + F.greatest(block, "partner")
-    return paired.select("pivot", tile.alias("tile"), "doc_id", "shingles")
-
-
-def _links_in_tiles(tiles: DataFrame, threshold: Fraction) -> DataFrame:
-    rows = tiles.select("pivot", "tile", "doc_id", "shingles")
-    together = rows.repartition("pivot", "tile").sortWithinPartitions("pivot", "tile")
-    return together.mapInArrow(partial(_compare_tiles, threshold), "doc_id long, linked_id long")
-
-
-def _compare_tiles(
-    threshold: Fraction, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    def rows() -> Iterator[tuple]:
-        for batch in batches:
-            numbers = (batch[name].to_numpy().tolist() for name in ("pivot", "tile", "doc_id"))
-            yield from zip(*numbers, Ragged.from_arrow(batch["shingles"]).lists())
-
-    def links() -> Iterator[dict]:
-        for _, tile in groupby(rows(), itemgetter(0, 1)):
-            _, _, ids, sets = zip(*tile)
-            for own, root in enumerate(_components(_link_matrix(sets, threshold))):
-                if own != root:
-                    yield {"doc_id": ids[own], "linked_id": ids[root]}
-
-    found = links()
-    while some := list(islice(found, LINKS_PER_BATCH)):
-        yield pa.RecordBatch.from_pylist(some)
-
-
-def _link_matrix(sets: tuple[np.ndarray, ...], threshold: Fraction) -> np.ndarray:
-    """Which of the sets are linked, from the product of their incidence matrix with itself."""
-    sizes = np.array([len(own) for own in sets])
-    _, shingles, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    is_shared = holders > 1
-    owners = np.repeat(np.arange(len(sets)), sizes)[is_shared[shingles]]
-    columns, width = (is_shared.cumsum() - 1)[shingles[is_shared[shingles]]], is_shared.sum()
-    common = np.zeros((len(sets), len(sets)), np.int64)
-    for start in range(0, width, MATRIX_COLUMNS):
-        part = (columns >= start) & (columns < start + MATRIX_COLUMNS)
-        incidence = np.zeros((len(sets), min(MATRIX_COLUMNS, width - start)), np.float32)
-        incidence[owners[part], columns[part] - start] = 1
-        common += (incidence @ incidence.T).astype(np.int64)
-    return _reaches(common, sizes[:, None] + sizes - common, threshold)
-
-
-def _components(linked: np.ndarray) -> np.ndarray:
-    """For each row of a link matrix, the first row that it is connected to."""
-    roots = np.arange(len(linked))
-    while True:
-        lowest = np.minimum(roots, np.where(linked, roots, len(linked)).min(axis=1))
-        if (lowest == roots).all():
-            return roots
-        roots = lowest[lowest]
+    return paired.withColumn("tile", tile)

@@ -4,7 +4,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from feedweir.llm import queries, set_links
+from feedweir.llm import queries, set_links, tiles
 from feedweir.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from feedweir.llm.similarity_sketch import EMPTY, Banding, sketch
 from feedweir.llm.words import Ragged
@@ -61,7 +61,7 @@ def test_the_query_equals_comparing_all_pairs(spark, sample_dir):
 
 
 def test_crowds_and_chains_lose_no_link_when_groups_are_split(spark, no_broadcasts, monkeypatch):
-    monkeypatch.setattr(set_links, "BLOCK_SETS", 8)
+    monkeypatch.setattr(tiles, "BLOCK_SETS", 8)
     original, lost_original, passage = prose(150, 1), prose(150, 2), prose(120, 3)
     texts = [original] * 30 + [edited(original, n % 7, n) for n in range(80)]
     texts += [edited(text, 1, n) for n, text in enumerate(texts[30:60], 100)]
@@ -76,14 +76,38 @@ def test_crowds_and_chains_lose_no_link_when_groups_are_split(spark, no_broadcas
     assert counted(found) == by_comparing_all_pairs(enumerate(texts), 3, 85)
 
 
-def test_a_crowd_is_settled_without_comparing_its_members_with_each_other(spark, monkeypatch):
-    tiled, compare = [], set_links._links_in_tiles
+@pytest.fixture
+def tiled(monkeypatch):
+    """The number of sets that each call sends to tiles."""
+    counts = []
 
-    def counting(tiles, threshold):
-        tiled.append(tiles.count())
-        return compare(tiles, threshold)
+    def counting(sets, threshold):
+        counts.append(sets.count())
+        return tiles.links_in_tiles(sets, threshold)
 
-    monkeypatch.setattr(set_links, "_links_in_tiles", counting)
+    monkeypatch.setattr(set_links, "links_in_tiles", counting)
+    return counts
+
+
+@pytest.mark.parametrize(("width", "percent"), [(3, 85), (5, 80)])
+def test_cells_lose_no_link_among_copies_with_common_edits(
+    spark, monkeypatch, tiled, width, percent
+):
+    monkeypatch.setattr(tiles, "BLOCK_SETS", 4)
+    draw, versions = random.Random(0), [prose(120, 1).split()]
+    for _ in range(900):
+        words = list(draw.choice([versions[0], versions[0], draw.choice(versions)]))
+        for _ in range(draw.randint(1, 5)):
+            at, (old, new) = draw.randrange(len(words)), draw.choices([0, 1, 1, 2], k=2)
+            words[at : at + old] = prose(new, at).split()
+        versions.append(words)
+    texts = list(map(" ".join, versions))
+    found = near_duplicate_groups(documents(spark, texts), width, percent / 100)
+    assert counted(found) == by_comparing_all_pairs(enumerate(texts), width, percent)
+    assert tiled[0] < len(texts) * len(texts) / 4 / 5
+
+
+def test_a_crowd_is_settled_without_comparing_its_members_with_each_other(spark, tiled):
     original, passage = prose(100, 1), prose(100, 2)
     texts = [f"{original} copy{n}" for n in range(1500)]
     texts += [f"{passage} {prose(18, 10 + n)}" for n in range(1500)]
