@@ -52,7 +52,8 @@ def load_stage(
 
 
 def _new_files(listing: DataFrame, tables: Snapshot) -> DataFrame:
-    loaded = tables.as_written(RAW_DOCUMENTS).select("filename")
+    # The stored names are first narrowed to the listed ones, so purged history isn't shuffled.
+    loaded = tables.as_written(RAW_DOCUMENTS).select("filename").join(listing, "filename", "semi")
     rejected = tables.read(REJECTED_FILES).where(F.col("reason") != UNREADABLE)
     unloaded = listing.join(loaded.distinct(), "filename", "left_anti")
     return unloaded.join(rejected.select(*listing.columns), listing.columns, "left_anti")

@@ -44,14 +44,16 @@ def write_files(files: DataFrame, folder: str, compress: bool = False) -> int:
 def list_stage(spark: SparkSession, stage_dir: str, with_empty: bool = False) -> DataFrame:
     """`filename`, `size_bytes` and `modified_ts` of each file, as of now. No file is opened.
 
-    One task lists the top of the tree until it has found enough folders, which all tasks share out.
+    The first two times that the tree branches, the branches are shared out among all tasks.
     """
     tasks, entry = shuffle_partitions(spark), "filename string, size_bytes long, micros long"
     walk = partial(transfers.list_all, folder=Folder(spark, stage_dir).path)
     unlisted = "'' AS filename", "bigint(NULL) AS size_bytes", "bigint(NULL) AS micros"
     root = configure(spark).range(0, 1, 1, 1).selectExpr(*unlisted)
-    top = root.mapInArrow(partial(walk, enough_folders=4 * tasks), entry)
-    files = top.repartition(tasks, "filename").mapInArrow(walk, entry)
+    files = root.mapInArrow(partial(walk, to_the_end=False), entry)
+    for last in (False, True):
+        dealt = files.repartition(tasks, "filename")
+        files = dealt.mapInArrow(partial(walk, to_the_end=last), entry)
     files = files if with_empty else files.where("size_bytes > 0")
     modified = add_micros(moment(EPOCH), F.col("micros")).alias("modified_ts")
     return stored(files.select("filename", "size_bytes", modified), "listing")

@@ -11,7 +11,6 @@ import posixpath
 import sys
 import uuid
 import zlib
-from collections import deque
 from collections.abc import Collection, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from http.client import HTTPException
@@ -129,28 +128,29 @@ def _put(system: fs.FileSystem, path: str, data: bytes, drafts: str) -> None:
 
 
 def list_all(
-    batches: Iterator[pa.RecordBatch], folder: str, enough_folders: float = float("inf")
+    batches: Iterator[pa.RecordBatch], folder: str, to_the_end: bool
 ) -> Iterator[pa.RecordBatch]:
     """Replace the folders of a `LISTING` by the files in and below them.
 
-    Once `enough_folders` wait to be listed, they are passed on instead, for other tasks to list.
+    Unless it goes `to_the_end`, it stops where the tree branches, and passes on the branches.
     """
     system, root = arrow_folder(folder)
     prefix = f"{root.rstrip('/')}/"
 
-    def listing(entries: list[tuple]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_struct_array(pa.array(entries, pa.struct(LISTING)))
-
     for batch in batches:
         sizes = batch["size_bytes"]
         yield pa.record_batch(batch.filter(sizes.is_valid()).columns, LISTING)
-        waiting = deque(batch["filename"].filter(sizes.is_null()).to_pylist())
-        while 0 < len(waiting) < enough_folders:
-            below = fs.FileSelector((prefix + waiting.popleft()).rstrip("/"), allow_not_found=True)
+        waiting = batch["filename"].filter(sizes.is_null()).to_pylist()
+        while waiting:
+            below = fs.FileSelector((prefix + waiting.pop()).rstrip("/"), allow_not_found=True)
             named = [(info.path.removeprefix(prefix), info) for info in system.get_file_info(below)]
-            waiting.extend(name for name, info in named if info.type == fs.FileType.Directory)
-            yield listing([(name, f.size, f.mtime_ns // 1000) for name, f in named if f.is_file])
-        yield listing([(name, None, None) for name in waiting])
+            entries = [(name, f.size, f.mtime_ns // 1000) for name, f in named if f.is_file]
+            branches = [name for name, info in named if info.type == fs.FileType.Directory]
+            if to_the_end or len(branches) == 1:
+                waiting += branches
+            else:
+                entries += [(name, None, None) for name in branches]
+            yield pa.RecordBatch.from_struct_array(pa.array(entries, pa.struct(LISTING)))
 
 
 def read_all(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:

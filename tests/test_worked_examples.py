@@ -1,15 +1,40 @@
 """Reports and monitors on a few made-up rows, with the expected rows worked out by hand."""
 
 from collections import Counter
-from datetime import timedelta
+from datetime import date, timedelta
+
+import pytest
 
 from feedweir.monitoring import integrity, loads, runs
 from feedweir.monitoring.latency import poll_latency
-from feedweir.reports.deliveries import late_deliveries_daily
-from feedweir.schemas import POLL_FILES, RAW_DOCUMENTS, RUN_LOG, STAGE_FILES, STAGED_POSTS, USERS
+from feedweir.reports import activity, dashboard, titles
+from feedweir.reports.deliveries import late_deliveries_daily, profile_history, redelivery_daily
+from feedweir.schemas import (
+    POLL_FILES,
+    POSTS,
+    RAW_DOCUMENTS,
+    RUN_LOG,
+    STAGE_FILES,
+    STAGED_POSTS,
+    USERS,
+)
 from tests.helpers import T0, counted, frame, minutes, tuples
 
 DAY = 24 * 60
+NEXT_DAY, NEXT_WEEK, MONDAY = minutes(DAY), minutes(7 * DAY), date(2026, 3, 30)
+
+
+@pytest.fixture(scope="module")
+def users(spark):
+    """User 1 is stored twice, user 3 never posts, and the author 9 is missing."""
+    return frame(spark, USERS, [(1, "a", "X"), (1, "a", "X"), (2, "b", "X"), (3, "c", None)])
+
+
+@pytest.fixture(scope="module")
+def posts(spark):
+    rows = [(10, "red fox", 1, T0), (11, "Red", 1, NEXT_DAY), (11, "fox fox", 2, NEXT_DAY)]
+    rows += [(None, "fox", 2, NEXT_WEEK), (12, "owl", 2, NEXT_WEEK), (12, "undated", 9, None)]
+    return frame(spark, POSTS, [(n, *row) for n, row in enumerate(rows)])
 
 
 def log_of(spark, *entries):
@@ -21,6 +46,52 @@ def log_of(spark, *entries):
     return frame(spark, RUN_LOG, rows)
 
 
+def test_a_user_stored_twice_doubles_posts_but_not_users(users, posts):
+    assert tuples(dashboard.headline_kpis(users, posts)) == [(2, 6, 1)]
+    assert tuples(integrity.duplicate_user_impact(users, posts)) == [(1, 2, 1, 2, 2)]
+    ranks = tuples(dashboard.recent_posts(users, posts), "recency_rank")
+    assert [rank for (rank,) in ranks] == [1, 1, 3, 3, 3, 6, 6]
+    top = counted(activity.top_posters_per_city(users, posts))
+    assert top == Counter([("X", 1, 1, 4, 4 / 6), ("X", 2, 2, 2, 2 / 6)])
+
+
+def test_a_trailing_week_counts_each_user_once(users, posts):
+    days = [(T0, 2, 1, 2, 1), (NEXT_DAY, 3, 2, 5, 2), (NEXT_WEEK, 1, 1, 4, 2)]
+    trend = counted(activity.city_daily_trend(users, posts))
+    assert trend == Counter(("X", time.date(), *counts) for time, *counts in days)
+
+
+def test_streaks_cohorts_and_links_of_users(users, posts):
+    assert sorted(tuples(activity.user_activity_summary(users, posts))) == [
+        (1, 2, 2, 2, 2, T0, NEXT_DAY),
+        (2, 3, 2, 2, 1, NEXT_DAY, NEXT_WEEK),
+        (3, 0, 0, 0, 0, None, None),
+    ]
+    retention = sorted(tuples(activity.weekly_cohort_retention(posts)))
+    assert retention == [(MONDAY, 0, 2, 2, 1.0), (MONDAY, 1, 1, 2, 0.5)]
+    assert sorted(tuples(activity.linked_accounts(posts))) == [(1, 1, 3), (2, 1, 3), (9, 1, 3)]
+
+
+def test_only_rising_words_trend(posts):
+    assert sorted(tuples(titles.trending_words(posts))) == [
+        (MONDAY, 1, "fox", 2, 2),
+        (MONDAY, 2, "red", 2, 2),
+        (MONDAY + timedelta(7), 1, "owl", 1, 1),
+    ]
+
+
+def test_a_late_delivery_falls_into_place_in_titles_and_profiles(spark):
+    sent = [("old", "X", 0), ("old", "X", 2), ("old", "X", 3), ("new", "Y", 1)]
+    rows = [(1, title, 7, "a", city, n, 0, minutes(m)) for n, (title, city, m) in enumerate(sent)]
+    staged = frame(spark, STAGED_POSTS, [*rows, rows[0], (1, "", None, "", "", 9, 0, T0)])
+    assert tuples(redelivery_daily(staged)) == [(T0.date(), 5, 1, 1, 2, 1)]
+    assert sorted(tuples(profile_history(staged))) == [
+        (7, 1, "a", "X", T0, minutes(1), 1),
+        (7, 2, "a", "Y", minutes(1), minutes(2), 1),
+        (7, 3, "a", "X", minutes(2), None, 2),
+    ]
+
+
 def test_a_delivery_is_late_however_little_it_was_overtaken(spark):
     sent = [10, 10, 9.99, 5, 4, DAY, 0]
     rows = [(1, "t", 1, "n", "c", n, pos, minutes(m)) for n, m in enumerate(sent) for pos in (0, 1)]
