@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from feedweir.llm.batches import per_batch, per_task, private_name, records, with_fields
 from feedweir.llm.chunking import chunk_starts
 from feedweir.llm.lookups import ROW_BYTES, Lookup
-from feedweir.llm.tokenizer import ID_BYTES, Codec, repair_window
+from feedweir.llm.tokenizer import Codec, repair_window
 from feedweir.llm.words import Ragged, utf8
 from feedweir.operators.skew import salted_join
 from feedweir.scratch import stored
@@ -166,7 +166,8 @@ def _encode_texts(codec: Codec, chunk_bytes: int, decode: bool, rows: pa.StructA
         piece = codec.encode(texts[row][start:end]) if ids is None else ids
         codec.extend(encoded[row], texts[row], start, end, piece)
         reused[row] += 0 if ids is None else end - start
-    offsets = np.cumsum([0, *map(len, encoded)]) // ID_BYTES
-    token_ids = Ragged(np.frombuffer(b"".join(encoded), np.int32), offsets).to_arrow()
+    offsets = np.cumsum([0, *map(len, encoded)]) // codec.id_type.itemsize
+    values = np.frombuffer(b"".join(encoded), codec.id_type).astype(np.int32)
+    token_ids = Ragged(values, offsets).to_arrow()
     decoded = {"decoded_text": codec.decode(token_ids)} if decode else {}
     return records(token_ids=token_ids, reused_bytes=reused, **decoded)

@@ -46,4 +46,4 @@ class WordMerges:
             tokens, owners = tokens[going_on], owners[going_on]
         tokens, owners = map(np.concatenate, zip(*finished))
         offsets = np.append(0, np.bincount(owners, minlength=len(words)).cumsum())
-        return Ragged(tokens[np.argsort(owners, kind="stable")].astype(np.int32), offsets)
+        return Ragged(tokens[np.argsort(owners, kind="stable")], offsets)

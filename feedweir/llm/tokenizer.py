@@ -1,4 +1,4 @@
-"""A task's tokenizer. Texts are UTF-8 bytes here, and token ids are packed 32-bit numbers."""
+"""A task's tokenizer. Texts are UTF-8 bytes here, and token ids are packed into bytes too."""
 
 from __future__ import annotations
 
@@ -16,8 +16,6 @@ from tokenizers import Tokenizer
 from feedweir.llm.merges import WordMerges
 from feedweir.llm.words import split_words, utf8
 
-ID_BYTES = 4
-
 # How far a repair first looks to either side of a join, in bytes.
 FIRST_REACH = 16
 
@@ -48,7 +46,10 @@ def repair_window(
 
 
 class Codec:
-    """Encodes and decodes exactly as the `tokenizers` library does with the given definition."""
+    """Encodes and decodes exactly as the `tokenizers` library does with the given definition.
+
+    Ids are packed as `id_type`, which has 16 bits if the vocabulary allows.
+    """
 
     def __init__(self, definition: str) -> None:
         # Spark gives a task one core.
@@ -58,6 +59,7 @@ class Codec:
         self._tokenizer.no_padding()
         ids = range(self._tokenizer.get_vocab_size())
         self._tokens = pa.array(map(self._tokenizer.id_to_token, ids), pa.string())
+        self.id_type = np.dtype(np.uint16 if len(ids) <= 1 << 16 else np.int32)
         self._prepared: dict[bytes, bytes] = {}
         model, added = json.loads(definition)["model"], self._tokenizer.get_added_tokens_decoder()
         probe = [text.encode() for text in (PROBE, *(token.content for token in added.values()))]
@@ -82,12 +84,12 @@ class Codec:
         The window doubles until its two halves give the tokens that are there, and the whole of it
         starts and ends with the same tokens as they do.
         """
-        reach = FIRST_REACH
+        reach, width = FIRST_REACH, self.id_type.itemsize
         while 0 < cut < end:
             before, after, both = repair_window(text, cut, end, reach)
             tail, head, seam = self.encode(before), self.encode(after), self.encode(both)
-            left_agrees = ids.endswith(tail) and seam.startswith(tail[:ID_BYTES])
-            right_agrees = piece.startswith(head) and seam.endswith(head[-ID_BYTES:])
+            left_agrees = ids.endswith(tail) and seam.startswith(tail[:width])
+            right_agrees = piece.startswith(head) and seam.endswith(head[-width:])
             if (left_agrees or len(before) == cut) and (right_agrees or cut + len(after) == end):
                 del ids[len(ids) - len(tail) :]
                 piece = seam + piece[len(head) :]
@@ -109,7 +111,7 @@ class Codec:
         def ids_of(text: bytes) -> bytes:
             given = [text.decode(errors="replace")]
             (encoding,) = self._tokenizer.encode_batch_fast(given, add_special_tokens=False)
-            return array("i", encoding.ids).tobytes()
+            return array(self.id_type.char, encoding.ids).tobytes()
 
         return list(map(ids_of, texts))
 
@@ -132,5 +134,6 @@ class Codec:
         """The packed ids of each piece."""
         coded = pieces.dictionary_encode()
         ids = self._merges.encode(utf8(coded.dictionary))
-        buffers = None, pa.py_buffer(np.int32(ids.offsets * ID_BYTES)), pa.py_buffer(ids.values)
+        packed = ids.values.astype(self.id_type)
+        buffers = None, pa.py_buffer(np.int32(ids.offsets * packed.itemsize)), pa.py_buffer(packed)
         return pa.Array.from_buffers(pa.binary(), len(ids), buffers).take(coded.indices)

@@ -39,6 +39,10 @@ def ids_of(library, text):
     return library.encode(text or "", add_special_tokens=False).ids
 
 
+def unpacked(codec, ids):
+    return array(codec.id_type.char, ids).tolist()
+
+
 def test_a_passage_is_cut_alike_wherever_it_stands():
     passage, lead = prose(2000, 1, "abcdé漢"), "Some words before it. "
     texts = utf8(pa.array([passage, None, lead + passage]))
@@ -54,7 +58,7 @@ def test_texts_encoded_together_get_the_ids_of_the_library(codec, library, texts
     codec.prepare([text.encode() for text in texts])
     assert codec.by_words == (library.decoder is None)
     for text in texts:
-        assert array("i", codec.encode(text.encode())).tolist() == ids_of(library, text)
+        assert unpacked(codec, codec.encode(text.encode())) == ids_of(library, text)
 
 
 @settings(max_examples=300, deadline=None)
@@ -64,7 +68,7 @@ def test_a_join_is_repaired_wherever_the_cut_falls(codec, library, text, data):
     left, right = text[:cut].encode(), text[cut:].encode()
     ids = bytearray(codec.encode(left))
     codec.extend(ids, left + right, len(left), len(left + right), codec.encode(right))
-    assert array("i", ids).tolist() == ids_of(library, text)
+    assert unpacked(codec, ids) == ids_of(library, text)
 
 
 def test_shared_chunks_are_reused_and_change_no_id(spark, request, tokenizer_file, library):
