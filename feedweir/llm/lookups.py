@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from feedweir.operators.skew import salted_join
+from feedweir.operators.skew import fits_broadcast, salted_join
 from feedweir.scratch import stored
 
 BROADCAST_BYTES = 32 << 20
@@ -33,10 +33,6 @@ class Lookup:
         count = seen.get["count"]
         return cls(written, count, count * ROW_BYTES + (seen.get["payload"] or 0))
 
-    @property
-    def keys_fit_broadcast(self) -> bool:
-        return self.count * ROW_BYTES <= BROADCAST_BYTES
-
     def join_to(self, many: DataFrame, key: str, how: str = "left") -> DataFrame:
         """A left or inner join of `many` with this table, on a number or digest.
 
@@ -51,7 +47,7 @@ class Lookup:
 
         If the keys alone can be broadcast, they pick out the rows of `many` that need the shuffle.
         """
-        if not self.keys_fit_broadcast:
+        if not fits_broadcast(self.count):
             return salted_join(many, self.rows, [key], how)
         keys = F.broadcast(self.rows.select(key))
         matched = salted_join(many.join(keys, key, "left_semi"), self.rows, [key], "left")

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from feedweir.llm.batches import per_batch
 from feedweir.llm.lookups import ROW_BYTES, Lookup
 from feedweir.llm.secret_rules import DEFAULT_RULES, SecretRule
+from feedweir.operators.skew import fits_broadcast
 from feedweir.sources.files import Folder
 
 MASK = "[SECRET]"
@@ -70,7 +71,7 @@ class SecretLedger:
             unseen = self._unseen(texts)
             if not unseen.count:
                 return 0
-            if unseen.keys_fit_broadcast:
+            if fits_broadcast(unseen.count):
                 texts = texts.join(F.broadcast(unseen.rows.select("blob_id")), "blob_id", "semi")
             due = texts.dropDuplicates(["blob_id"]).join(unseen.rows, "blob_id")
         found = per_batch(partial(_scan, self.rules), FINDINGS, F.struct("text", "rule_versions"))

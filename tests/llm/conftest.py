@@ -3,9 +3,11 @@ from __future__ import annotations
 import pytest
 
 from feedweir.llm import lookups
+from feedweir.operators import skew
 
 
 @pytest.fixture
 def no_broadcasts(hot_keys, monkeypatch):
     """Treat every lookup as too large to broadcast, and every key as hot."""
     monkeypatch.setattr(lookups, "BROADCAST_BYTES", -1)
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", -1)
