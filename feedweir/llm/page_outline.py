@@ -231,7 +231,7 @@ def _without_furniture(node: Node, page_chars: int, in_article: bool = False) ->
     for child in node.children:
         if not child.furniture or _wraps_article(child, page_chars):
             parts = [_without_furniture(child, page_chars, in_article)]
-        elif in_article and "header" in child.label.split():
+        elif "header" in child.label.split() and (in_article or node.tag != "body"):
             parts = [leaf for leaf in child.leaves() if leaf.tag in HEADINGS]
         else:
             parts = []

@@ -10,14 +10,19 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from math import sqrt
 from operator import itemgetter
+from statistics import fmean
 
-from feedweir.llm.page_outline import HEADINGS, Node
+from feedweir.llm.page_outline import HEADINGS, RUNNING_TEXT, Node
 
 # Matching takes the product of two trees' sizes, so a larger outline has its deepest levels
 # folded into runs of text first. No text is lost by that.
 MAX_ALIGNED_NODES = 300
 
+# On a site with many layouts, this many pages of one are enough to expose its template.
+SEVERAL_PAGES = 4
+
 # How much more an element's prose counts if the markup calls it the article, or it has a headline.
 MARKED_FACTOR, HEADLINE_FACTOR = 4, 3
 
@@ -61,6 +66,7 @@ class Wrapper:
     def __init__(self) -> None:
         self._root = Slot("body", "body")
         self._slots: dict[Node, Slot] = {}
+        self._shares: dict[Node, float] = {}
         self._pages = 0
 
     def align(self, root: Node, counts: bool) -> None:
@@ -77,14 +83,18 @@ class Wrapper:
                 place = slot.children.index(self._slots[child], place) + 1
 
     def weigh(self, root: Node) -> None:
-        varying = list(filter(self._varies, root.leaves()))
-        total = sum(leaf.prose_chars() for leaf in varying)
-        for leaf in varying:
-            self._slots[leaf].shares.append(leaf.prose_chars() / max(total, 1))
+        """Find each varying leaf's share of its page. Pages that show the same text divide it."""
+        varying = filter(self._varies, root.leaves())
+        prose = {leaf: leaf.prose_chars() / max(self._seen(leaf), 1) for leaf in varying}
+        total = sum(prose.values()) or 1
+        for leaf, chars in prose.items():
+            self._shares[leaf] = chars / total
+            self._slots[leaf].shares.append(chars / total)
 
     def content(self, root: Node) -> list[str]:
         """The varying blocks of the content element, after its headline if that stands outside."""
-        inside = self._widened(max(_paths((root,)), key=self._content_score)).leaves()
+        parts = self._article(max(_paths((root,)), key=self._content_score))
+        inside = [leaf for part in parts for leaf in part.leaves()]
         kept = [leaf for leaf in inside if self._varies(leaf) and not _is_menu(leaf)]
         if kept and not any(leaf.tag == "h1" for leaf in kept):
             leaves = root.leaves()
@@ -97,42 +107,46 @@ class Wrapper:
         chosen = {*kept, *headlines.intersection(inside)}
         return [block for leaf in root.leaves() if leaf in chosen for block in leaf.blocks]
 
+    def _seen(self, leaf: Node) -> int:
+        return self._slots[leaf].texts[tuple(leaf.blocks)]
+
     def _varies(self, leaf: Node) -> bool:
-        seen = self._slots[leaf].texts[tuple(leaf.blocks)]
-        return seen < 2 or 2 * seen <= self._pages
+        """False if most pages show this text here, or several do and none shows another."""
+        seen, texts = self._seen(leaf), self._slots[leaf].texts
+        on_most_pages = seen > max(self._pages / 2, 1)
+        return not (on_most_pages or SEVERAL_PAGES <= seen == texts.total() - texts[()])
 
     def _content_score(self, path: Path) -> float:
         own = [leaf for leaf in path[-1].children if leaf.blocks and self._varies(leaf)]
-        shares = [self._slots[leaf].shares for leaf in own]
-        score = sum(sum(seen) / len(seen) for seen in shares)
+        # A leaf counts by its share of this page and by its slot's usual share, in equal parts.
+        score = sum(sqrt(self._shares[leaf] * fmean(self._slots[leaf].shares)) for leaf in own)
         if any(node.tag in ("article", "main") for node in path):
             score *= MARKED_FACTOR
         return score * (HEADLINE_FACTOR if any(leaf.tag == "h1" for leaf in own[:-1]) else 1)
 
-    def _widened(self, path: Path) -> Node:
-        """The article that the end of `path` is, or is one part or section of."""
+    def _article(self, path: Path) -> list[Node]:
+        """The parts of the article that the end of `path` is, or is one part or section of."""
         if marked := [node for node in path if node.tag == "article"]:
-            return marked[0]
+            return marked[0].children
         while len(path) > 1 and (path[-1].tag in ARTICLE_PARTS or self._is_section(*path[-2:])):
             path = path[:-1]
-        return path[-1]
+        # An unmarked article ends with its last running text, unless its paragraphs are boxes.
+        parts = path[-1].children
+        end = max((place for place, part in enumerate(parts, 1) if _flows(part)), default=0)
+        boxes = [part for part in parts[end:] if part.blocks]
+        return parts if self._prose(*boxes) >= self._prose(*parts[:end]) else parts[:end]
+
+    def _prose(self, *nodes: Node) -> float:
+        return sum(self._shares.get(leaf, 0) for node in nodes for leaf in node.leaves())
 
     def _is_section(self, parent: Node, node: Node) -> bool:
         """True if `node` has no headline of its own, and shares the text with siblings like it."""
-
-        def shape(element: Node) -> tuple[str, set[str]]:
-            return element.label, {child.tag for child in element.children} - HEADINGS
-
-        def prose(element: Node) -> int:
-            return sum(leaf.prose_chars() for leaf in filter(self._varies, element.leaves()))
-
         if node.tag == "td" or any(leaf.tag == "h1" for leaf in node.leaves()):
             return False
-        if node.tag == "section":
-            return sum(other.label == node.label for other in parent.children) > 1
-        alike = [other for other in parent.children if shape(other) == shape(node)]
+        alike = [other for other in parent.children if other.label in (node.label, "p")]
+        others = self._prose(*(other for other in alike if other is not node and _flows(other)))
         titled = any(child.tag in HEADINGS for child in parent.children)
-        return len(alike) > 1 and (titled or 3 * prose(node) < 2 * sum(map(prose, alike)))
+        return others > (0 if titled else self._prose(node) / 2)
 
 
 @dataclass(frozen=True)
@@ -197,6 +211,12 @@ def _paths(path: Path) -> Iterator[Path]:
             yield from _paths((*path, child))
 
 
+def _flows(node: Node) -> bool:
+    """True for running text, a list or the like, and for a plain wrapper around running text."""
+    wraps_text = any(child.tag in RUNNING_TEXT for child in node.children)
+    return wraps_text or node.tag in RUNNING_TEXT | ARTICLE_PARTS
+
+
 def _is_menu(leaf: Node) -> bool:
     mostly_links = leaf.link_chars > MENU_LINK_SHARE * sum(map(len, leaf.blocks))
     return mostly_links and leaf.tag != "p" and leaf.tag not in HEADINGS

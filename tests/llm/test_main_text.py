@@ -5,6 +5,8 @@ import re
 from collections import Counter
 
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from feedweir.llm.main_text import extract_main_text
 from feedweir.llm.page_outline import outline
@@ -15,6 +17,8 @@ from tests.llm.corpus import by_id, prose, sample_rows, with_clashes
 
 PAGES = "page_id long, url string, html string"
 TERMS = prose(300, 99)
+TAGS = "a article br div h1 header li main nav p section svg td ul".split()
+SOUP = ["one ", "two", "<b hidden>", *(f"<{end}{tag}>" for tag in TAGS for end in ("", "/"))]
 
 
 def semantic(title, body, noise):
@@ -46,10 +50,10 @@ def generated_names(title, body, noise):
     <div class={name}d><p>{noise}</p></div>"""
 
 
-def site(layout, count):
+def site(layout, count, first=0):
     """Pages of one layout, and the main text of each."""
     pages, texts = [], []
-    for n in range(count):
+    for n in range(first, first + count):
         blocks = [f"Title {n}", *(prose(30, 10 * n + part) for part in range(1 + n % 4))]
         blocks.append("Most articles end with this line.")
         body = "".join(f"<p>{block}</p>" for block in blocks[1:])
@@ -69,6 +73,13 @@ def test_the_template_goes_and_the_article_stays(layout, count):
     assert extracted(*pages) == texts
 
 
+def test_the_articles_of_a_site_with_many_layouts_are_found():
+    layouts = semantic, unnamed_boxes, table_in_form, generated_names
+    sites = [site(layout, 8, first=10 * n) for n, layout in enumerate(layouts)]
+    pages, texts = (sum(parts, []) for parts in zip(*sites))
+    assert extracted(*pages) == texts
+
+
 def test_only_comparing_pages_exposes_a_long_notice():
     pages, texts = site(unnamed_boxes, 2)
     assert TERMS in extracted(pages[0])[0]
@@ -103,6 +114,25 @@ def test_broken_markup(page, text):
     assert extracted(page) == [text]
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<h1>Head</h1><p>First part<p>Second part<div><div><p>Comment</div></div><div>End</div>",
+        "<div><h1>Head</h1>First part<div>Second part, which is longer</div></div>",
+        "<div><header><h1>Head</h1>Byline</header><div><p>First part<p>Second part</div></div>",
+        "<h1>Head</h1><section><p>First part</section><section><p>Second part</section>",
+    ],
+)
+def test_an_unmarked_article_is_taken_from_its_headline_to_its_last_paragraph(page):
+    assert extracted(page)[0].split(",")[0] == "Head\n\nFirst part\n\nSecond part"
+
+
+@given(st.lists(st.lists(st.sampled_from(SOUP)).map("".join), max_size=5))
+def test_any_tag_soup_gives_trimmed_blocks(pages):
+    for text in filter(None, extracted(*pages)):
+        assert all(block and block == " ".join(block.split()) for block in text.split("\n\n"))
+
+
 def test_very_long_articles_are_kept_whole():
     blocks = [[f"part {n} of {page}" for n in range(20_000)] for page in range(2)]
     bodies = ["".join(f"<h2>{a}</h2><p>{b}" for a, b in zip(own[::2], own[1::2])) for own in blocks]
