@@ -58,11 +58,8 @@ def encode_documents(
     by_text = reusable.groupBy(F.col("key").alias(key)).agg(
         F.collect_list(F.struct("digest", "ids")).alias(shared)
     )
-    size = F.aggregate(
-        shared, F.lit(0).cast("long"), lambda n, chunk: n + ROW_BYTES + F.length(chunk["ids"])
-    )
     # Shared ids grow with the corpus and each text needs only its own, so they are never broadcast.
-    supplied = Lookup.store(by_text, "reused-chunks", size).shuffle_to(keyed, key)
+    supplied = Lookup.store(by_text, "reused-chunks").shuffle_to(keyed, key)
 
     result_type = "token_ids array<int>, reused_bytes long" + decode * ", decoded_text string"
     encoded = per_task(
@@ -74,7 +71,7 @@ def encode_documents(
 
 
 def decode_ids(token_ids: Column | str, tokenizer_file: str) -> Column:
-    """The text of an array of ids, with special tokens. Null gives null; unknown ids an error."""
+    """The text of an array of ids, with special tokens. Unknown ids are left out; null stays."""
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     return per_task(lambda: Codec(definition).decode, "string", token_ids)
 

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from feedweir.llm.merges import WordMerges
-from feedweir.llm.words import split_words, utf8
+from feedweir.llm.words import Ragged, split_words, utf8
 
 # How far a repair first looks to either side of a join, in bytes.
 FIRST_REACH = 16
@@ -98,13 +98,17 @@ class Codec:
         ids += piece
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
-        """The text of each list of ids, with special tokens. A null list gives null."""
+        """The text of each list's known ids, with special tokens. A null list gives null."""
+        given = Ragged.from_arrow(ids)
+        is_known = (given.values >= 0) & (given.values < len(self._tokens))
+        known = given if is_known.all() else given.where(is_known)
+        lists = known.to_arrow().cast(pa.list_(pa.int32()))
         if self._tokenizer.decoder is None:
-            tokens = pa.ListArray.from_arrays(ids.offsets, self._tokens.take(ids.values))
+            tokens = pa.ListArray.from_arrays(lists.offsets, self._tokens.take(lists.values))
             texts = pc.binary_join(tokens, " ")
         else:
-            lists = [own or [] for own in ids.to_pylist()]
-            texts = pa.array(self._tokenizer.decode_batch(lists, skip_special_tokens=False))
+            decoded = self._tokenizer.decode_batch(lists.to_pylist(), skip_special_tokens=False)
+            texts = pa.array(decoded)
         return pc.if_else(ids.is_valid(), texts, None) if ids.null_count else texts
 
     def _by_library(self, texts: list[bytes]) -> list[bytes]:

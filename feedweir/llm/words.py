@@ -31,7 +31,7 @@ class Ragged:
     @classmethod
     def from_arrow(cls, lists: pa.Array) -> Ragged:
         sizes = pc.list_value_length(lists).fill_null(0).to_numpy()
-        return cls(lists.flatten().to_numpy(), np.append(0, sizes.cumsum()))
+        return cls(lists.flatten().to_numpy(zero_copy_only=False), np.append(0, sizes.cumsum()))
 
     def to_arrow(self) -> pa.ListArray:
         return pa.ListArray.from_arrays(self.offsets.astype(np.int32), self.values)

@@ -89,7 +89,7 @@ def test_shared_chunks_are_reused_and_change_no_id(spark, request, tokenizer_fil
 
 def test_stored_ids_are_decoded(spark, tokenizer_file, library):
     ids = ids_of(library, "Hello, wörld <|endoftext|>")
-    rows = frame(spark, "ids array<int>", [(ids,), (None,), ([],)]).coalesce(1)
+    rows = frame(spark, "ids array<int>", [([-1, *ids, None, 10**6],), (None,), ([],)]).coalesce(1)
     expected = [(library.decode(ids, skip_special_tokens=False),), (None,), ("",)]
     assert tuples(rows.select(decode_ids("ids", tokenizer_file))) == expected
 
