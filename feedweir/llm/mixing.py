@@ -41,12 +41,12 @@ class Mix:
 
         `copies` is how often the mix takes the row, and `taken` is their words.
         """
-        columns = ["row", "identity", "size", "source_size", "target"]
+        columns = ["row", "source", "doc_id", "size", "source_size", "target"]
         turns = self.sized.select(*columns, F.lit(0).alias("copies"))
         turns = turns.unionByName(self.queue.select(*columns, F.lit(1).alias("copies")))
         counted = turns.groupBy(*columns).agg(F.sum("copies").alias("copies"))
         taken = (F.col("copies") * F.col("size")).alias("taken")
-        return counted.select("identity.doc_id", *columns[2:], taken, "identity.source", "copies")
+        return counted.select(*columns[2:], taken, "source", "copies")
 
     def apply_to(self, documents: DataFrame) -> DataFrame:
         """The rows of the planned `documents`, as often as and in the order that the mix takes."""
@@ -91,6 +91,8 @@ def plan_mix(
     words = F.zeroifnull(F.regexp_count("text", F.lit(WORD_PATTERN))).cast("long")
     measured = documents.select(
         F.monotonically_increasing_id().alias("row"),
+        "doc_id",
+        "source",
         _identity().alias("identity"),
         _source_key(),
         words.alias("size"),
@@ -109,14 +111,17 @@ def plan_mix(
     return Mix(sized, _fair_queue(sized, budget, max_passes, seed), budget)
 
 
+def _digest(*values: Column | str) -> Column:
+    """A join key in which nulls compare as equal. Spark needn't compute it to test it for null."""
+    return F.coalesce(F.unhex(F.md5(F.to_json(F.struct(*values)))), F.lit(b""))
+
+
 def _identity() -> Column:
-    """What tells documents apart. In a struct, nulls compare as equal."""
-    return F.struct("doc_id", "source", F.xxhash64("text").alias("content"))
+    return _digest("doc_id", "source", F.xxhash64("text").alias("content"))
 
 
 def _source_key() -> Column:
-    """A digest of the source that is never null."""
-    return F.unhex(F.md5(F.to_json(F.struct("source")))).alias("source_key")
+    return _digest("source").alias("source_key")
 
 
 def _words_per_weight(sources: DataFrame, ceiling: Column, budget: float) -> float:

@@ -5,7 +5,7 @@ import pytest
 
 from feedweir.llm.mixing import cycling_weights, plan_mix
 from feedweir.llm.queries import source_mix
-from tests.helpers import counted, frame, tuples
+from tests.helpers import counted, frame, settings, tuples
 from tests.llm.corpus import by_id, sample_rows, with_clashes, words_of
 
 DOCUMENTS = "doc_id long, source string, text string"
@@ -74,6 +74,14 @@ def test_every_start_of_the_mix_is_in_proportion(spark, hot_keys, rows):
     assert sent.keys() == {"hot", "é"} and Counter(row[0] for row in mixed) == copies
 
 
+def test_texts_are_shuffled_once_to_meet_their_turns_and_once_into_order(spark, rows):
+    given = frame(spark, DOCUMENTS, rows)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        mixed = plan_mix(given, cycling_weights(given, (1,))).apply_to(given)
+        plan = mixed._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(identity") == 2
+
+
 def test_repeated_rows_null_ids_and_other_columns(spark):
     rows = [(1, "a", "x y"), (1, "a", "x y"), (1, "a", "z"), (None, "a", "w " * 200_000)]
     given = with_clashes(frame(spark, DOCUMENTS, rows), "size", "position", "identity", "row")
