@@ -166,5 +166,6 @@ def _in_tiles(members: DataFrame, blocks: Lookup) -> DataFrame:
     # A tile compares all its sets, so a block needs one with itself only if it has no other.
     paired = placed.withColumn("partner", F.explode(partners))
     paired = paired.where((F.col("partner") != block) | (active + passive == 1))
-    tile = F.shiftleft(F.least(block, "partner"), 32) + F.greatest(block, "partner")
-    return paired.withColumn("tile", tile)
+    low, high = F.least(block, "partner"), F.greatest(block, "partner")
+    earlier_pairs = low * (active + passive) - F.shiftright(low * (low + 1), 1)
+    return paired.withColumn("tile", earlier_pairs + high - low)

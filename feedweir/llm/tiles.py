@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedweir.llm.words import Ragged
+from feedweir.session import shuffle_partitions
 
 # A block holds about this many sets, or fewer large ones. A tile is one block or two.
 BLOCK_SETS = 128
@@ -47,7 +48,10 @@ def is_link(distance: Numbers, sizes: Numbers, threshold: Fraction) -> Numbers:
 def links_in_tiles(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """(doc_id, linked_id) from rows with the `TILE` columns, `doc_id`, `size` and `difference`."""
     rows = sets.select(*TILE, "doc_id", "size", "difference")
-    together = rows.repartition(*TILE).sortWithinPartitions(*TILE)
+    # A cell's tiles are numbered without gaps, and go to the tasks in turn.
+    tasks = shuffle_partitions(sets.sparkSession)
+    task = F.pmod(F.hash("pivot", "cell") + F.col("tile").cast("long"), tasks).cast("int")
+    together = rows.repartitionById(tasks, task).sortWithinPartitions(*TILE)
     return together.mapInArrow(partial(_compare, threshold), "doc_id long, linked_id long")
 
 
