@@ -66,7 +66,7 @@ class SecretLedger:
         """Scan the pairs of blob and rule version that the ledger lacks; return their number."""
         texts = versions.select(blob_id(F.col("text")).alias("blob_id"), "text")
         if self.entries().isEmpty():
-            due = texts.dropDuplicates(["blob_id"]).withColumn("rule_versions", self._versions())
+            due = _one_of_each(texts).withColumn("rule_versions", self._versions())
         else:
             unseen = self._unseen(texts)
             if not unseen.count:
@@ -122,6 +122,16 @@ def redact(text: Column, findings: Column, mask: str = MASK) -> Column:
     return F.coalesce(per_batch(partial(_redact, mask), "string", affected), text)
 
 
+def _one_of_each(texts: DataFrame) -> DataFrame:
+    """One row per blob. If few blobs have copies, only those are shuffled."""
+    repeated = Lookup.store(texts.groupBy("blob_id").count().where("count > 1"), "repeated")
+    if not fits_broadcast(repeated.count):
+        return texts.dropDuplicates(["blob_id"])
+    ids = F.broadcast(repeated.rows.select("blob_id"))
+    copies = texts.join(ids, "blob_id", "semi").dropDuplicates(["blob_id"])
+    return texts.join(ids, "blob_id", "anti").unionByName(copies)
+
+
 def _scan(rules: Sequence[SecretRule], blobs: pa.StructArray) -> pa.Array:
     texts, due = blobs.field("text"), blobs.field("rule_versions")
     # One linear pass of RE2 clears nearly all texts. It gives no places, so Python finds those.
