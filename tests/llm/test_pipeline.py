@@ -2,13 +2,15 @@
 
 from collections import Counter
 
+import pytest
+from pyspark import TaskContext
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from feedweir.llm.queries import default_tokenizer_file
 from feedweir.llm.tables import DOCUMENT_COLUMNS
 from feedweir.scratch import stored
-from tests.helpers import frame
+from tests.helpers import counted, frame, settings
 from tests.llm.corpus import ODD_TEXTS, edited, prose, with_clashes
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -45,6 +47,21 @@ def test_each_stage_takes_effect(spark, tmp_path):
         assert row["token_ids"] == library.encode(texts[row["doc_id"]]).ids
 
 
+@pytest.mark.parametrize("name", ["secret_scan", "source_mix"])
+def test_tasks_that_die_halfway_change_neither_ledger_nor_mix(spark, tmp_path, name):
+    def fail_once(batches):
+        for number, batch in enumerate(batches):
+            if number == 1 and TaskContext.get().attemptNumber() == 0:
+                raise ConnectionError("made-up loss of an executor")
+            yield batch
+
+    rows = [(n, f"{prose(n, n)} token=made-up-{n % 9}", "en", f"s{n % 3}", 0) for n in range(40)]
+    docs, stage = stored(frame(spark, DOCUMENTS, rows), "docs"), dict(corpus_pipeline.STAGES)[name]
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "5"}):
+        shaken = counted(stage(spark, docs.mapInArrow(fail_once, DOCUMENTS), str(tmp_path)))
+    assert shaken == counted(stage(spark, docs, str(tmp_path)))
+
+
 def test_a_very_long_text_passes_whole(spark, tmp_path):
     text = prose(60_000, 0)
     docs = frame(spark, DOCUMENTS, [(1, text, "en", "a", 0)])
