@@ -65,7 +65,9 @@ def rewrite_posts(
     change: Change, touched: list[Part], matched: Written, delivered: DataFrame, inserted: int
 ) -> None:
     """Rewrite the `touched` folders without the `matched` rows, and with the `delivered` ones."""
-    touched, numbers = touched if matched.count else [], matched.rows.select("sl_no")
+    if not matched.count:
+        touched = []
+    numbers = matched.rows.select("sl_no")
     numbers = F.broadcast(numbers) if fits_broadcast(matched.count) else numbers
     others = change.base.rows_in(POSTS, touched).join(numbers, "sl_no", "left_anti")
     change.rewrite(POSTS, touched, others.unionByName(delivered), inserted)

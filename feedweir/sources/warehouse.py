@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import threading
 import uuid
+from bisect import bisect_right
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -64,6 +65,13 @@ def _extent(table: Table) -> list[Column]:
     return [F.expr(total).alias(name) for total, name in zip(totals, [*Part._fields[1:], "first"])]
 
 
+def _next_starts(parts: Sequence[Part], others: Sequence[Part]) -> set[int]:
+    """For each of `parts`, the lowest key of the next among `others`, if there is one."""
+    lows = sorted(other.low for other in others if other.low is not None)
+    places = {bisect_right(lows, part.low) for part in parts if part.low is not None}
+    return {lows[place] for place in places if place < len(lows)}
+
+
 @dataclass
 class Written:
     """The folders that one step of a change wrote, and their `rows`."""
@@ -117,9 +125,7 @@ class Change:
         """
         listed, replaced = self._parts_of(table), set(old)
         listed[:] = [part for part in listed if part not in replaced]
-        rows, starts = conform(rows, table, self.now), set()
-        by_key = sorted((p.low, p in replaced) for p in [*listed, *old] if p.low is not None)
-        starts.update(low for (_, follows), (low, own) in zip(by_key, by_key[1:]) if follows > own)
+        rows, starts = conform(rows, table, self.now), _next_starts(old, listed)
         ranges = (sum(part.rows for part in old) + added_rows) // self.range_rows(table, added_rows)
         if table.key and ranges > 1:
             shares = [number / ranges for number in range(1, ranges)]
