@@ -22,11 +22,22 @@ def limit_batches(spark: SparkSession) -> None:
         spark.conf.set(BATCH_BYTES_SETTING, str(BATCH_BYTES))
 
 
-def per_task(make_kernel: Callable[[], Kernel], result_type: str, values: Column | str) -> Column:
-    """Apply a kernel to each batch of `values`. Each task makes its own kernel, once."""
+def per_task(
+    make_kernel: Callable[[], Kernel], result_type: str, values: Column | str, pieces: int = 1
+) -> Column:
+    """Apply a kernel to each batch of `values`. Each task makes its own kernel, once.
+
+    A kernel that needs much memory can be given each batch in several `pieces`.
+    """
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return map(make_kernel(), batches)
+        kernel = make_kernel()
+        for batch in batches:
+            rows = len(batch) // pieces + 1
+            yield from (kernel(batch.slice(start, rows)) for start in range(0, len(batch), rows))
+        # The process stays for later tasks, and would hold on to all that it has ever used.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
 
     limit_batches(SparkSession.active())
     return F.arrow_udf(apply, result_type)(values)

@@ -28,6 +28,9 @@ from feedweir.scratch import stored
 
 CHUNK_BYTES = 512
 
+# Encoding needs about thirty times the memory of its text, besides the tokenizer's.
+BATCH_PIECES = 4
+
 CHUNKS = "array<struct<digest:binary, start:int, length:int>>"
 CHUNK_FIELDS = [("digest", pa.binary()), ("start", pa.int32()), ("length", pa.int32())]
 
@@ -66,6 +69,7 @@ def encode_documents(
         lambda: partial(_encode_texts, Codec(definition), chunk_bytes, decode),
         result_type,
         F.struct("text", F.col(shared).alias("shared")),
+        BATCH_PIECES,
     )
     return with_fields(supplied, encoded).drop(key, shared)
 
@@ -100,8 +104,9 @@ def _shared_chunks(texts: DataFrame, definition: str, chunk_bytes: int) -> DataF
     )
     data = with_fields(given, F.struct(F.col("text").cast("binary").alias("data")))
     contents = data.select(F.inline(cut_out)).distinct()
+    chunk = F.struct("digest", "chunk")
     ids = per_task(
-        lambda: partial(_encode_chunks, Codec(definition)), "binary", F.struct("digest", "chunk")
+        lambda: partial(_encode_chunks, Codec(definition)), "binary", chunk, BATCH_PIECES
     )
     encoded = stored(contents.select("digest", ids.alias("ids")), "chunk-ids").dropna()
     return salted_join(uses.select("key", "digest"), encoded, ["digest"])
