@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-import json
 from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedweir.functions.documents import parse_json_as, unread_array, variant_type
+from feedweir.functions.documents import (
+    TYPE_BY_FIRST_CHARACTER,
+    parse_json_as,
+    unread_array,
+    variant_type,
+)
 from feedweir.functions.exact_json import items, members, where_given
 from feedweir.operators.skew import on_all_cores
 from feedweir.scratch import materialize
@@ -21,27 +25,34 @@ KNOWN_FIELDS = ("postId", "title", "user", "user.userId", "user.name", "user.cit
 LEVELS_PER_PASS = 3
 
 OBJECT = "map<string,variant>"
+ENTRIES = f"array<struct<field_path:string, json_type:string, object:{OBJECT}>>"
+PATHS_AND_TYPES = pa.list_(pa.struct({"field_path": pa.string(), "json_type": pa.string()}))
 
-# The smallest value of each JSON type, by a value's first character; any other starts a number.
-SMALLEST_VALUES = {"[": [], "{": {}, '"': "", "t": True, "f": True, "n": None}
 
+def _exact_fields(documents: Column) -> Column:
+    """The path and type of every field of a document that Spark can't read, at any depth."""
 
-def _shrunk(documents: Column) -> Column:
-    """For a document that Spark can't read, one with the same profile that it can.
-
-    Each field becomes an element of its own, with its whole path as the key and a small value.
-    """
-
-    def shrink(document: str) -> str:
+    def walk(document: str) -> list[tuple[str, str]]:
         waiting, fields = [("", element) for element in items(document)], []
         while waiting:
             path, parent = waiting.pop()
             for key, value in (members(parent) or {}).items():
-                fields.append({path + key: SMALLEST_VALUES.get(value[0], 0)})
+                fields.append((path + key, TYPE_BY_FIRST_CHARACTER.get(value[0], "number")))
                 waiting.append((f"{path}{key}.", value))
-        return json.dumps(fields)
+        return fields
+
+    return where_given(walk, PATHS_AND_TYPES, documents)
 
-    return where_given(shrink, pa.string(), documents)
+
+def _starting_rows(raw: DataFrame) -> DataFrame:
+    """Each element as an `object` to open; for a document that Spark can't read, its fields."""
+    text = F.col("json_file")
+    parsed = on_all_cores(raw).withColumn("objects", parse_json_as(text, f"array<{OBJECT}>"))
+    parsed = parsed.withColumn("exact", _exact_fields(unread_array(text, F.col("objects"))))
+    unopened = F.transform("objects", lambda one: F.struct(F.lit(None), F.lit(None), one))
+    finished = F.transform("exact", lambda f: F.struct(f.field_path, f.json_type, F.lit(None)))
+    entries = F.inline(F.coalesce(unopened.cast(ENTRIES), finished.cast(ENTRIES)))
+    return parsed.select("id", "insert_ts", F.lit(1).alias("occurrences"), entries)
 
 
 def _open_objects(fields: DataFrame) -> DataFrame:
@@ -67,15 +78,8 @@ def document_fields(raw: DataFrame) -> DataFrame:
     Arrays inside an element are not entered. The documents are parsed once; objects that lie too
     deep for one pass are handed to the next as text.
     """
-    text, objects = F.col("json_file"), f"array<{OBJECT}>"
-    parsed = on_all_cores(raw).withColumn("objects", parse_json_as(text, objects))
-    rescued = F.parse_json(_shrunk(unread_array(text, F.col("objects")))).cast(objects)
-    fields = parsed.withColumn("object", F.explode(F.coalesce("objects", rescued))).withColumns(
-        {"field_path": F.expr("string(NULL)"), "occurrences": F.lit(1)}
-    )
-    passes = []
+    fields, passes = _starting_rows(raw), []
     while not passes or not fields.isEmpty():
-        fields = fields.withColumn("json_type", F.expr("string(NULL)"))
         for _ in range(LEVELS_PER_PASS):
             fields = _open_objects(fields)
         counted = (
@@ -86,7 +90,9 @@ def document_fields(raw: DataFrame) -> DataFrame:
         )
         passes.append(materialize(counted))
         too_deep = passes[-1].where("rest IS NOT NULL")
-        fields = too_deep.withColumn("object", F.parse_json("rest").cast(OBJECT))
+        fields = too_deep.withColumns(
+            {"json_type": F.expr("string(NULL)"), "object": F.parse_json("rest").cast(OBJECT)}
+        )
     return reduce(DataFrame.union, passes).drop("rest")
 
 

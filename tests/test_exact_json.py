@@ -91,3 +91,10 @@ def test_the_field_profile_covers_such_documents(spark):
     fields = {"postId": "number", "title": "string", "user": "object", "user.userId": "number"}
     found = counted(profile, "field_path", "json_type", "occurrences", "documents")
     assert found == Counter((path, kind, 3, 2) for path, kind in fields.items())
+
+
+def test_the_field_profile_takes_a_key_of_any_length(spark):
+    key = "k" * 50_001
+    profile = field_profile(raw(spark, json.dumps([{key: {"inner": [1]}}])))
+    found = dict(tuples(profile, "field_path", "json_type"))
+    assert found == {key: "object", f"{key}.inner": "array"}
