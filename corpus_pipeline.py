@@ -1,6 +1,6 @@
 """From raw documents to token ids: filter, deduplicate, redact, mix and encode.
 
-    run(spark, "/data/corpus").write.parquet("/data/tokens")
+    spark-submit corpus_pipeline.py /data/corpus /data/tokens
 
 The folder holds `documents.parquet` and `labels.parquet`. Each stage gets all that the one before
 it kept, and all but the last return the columns of the documents; any others are left out. Stages
@@ -10,9 +10,12 @@ An empty table passes through every stage.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedweir.llm import cli
 from feedweir.llm.bpe import encode_documents
 from feedweir.llm.mixing import cycling_weights, plan_mix
 from feedweir.llm.near_duplicates import drop_near_duplicates
@@ -81,3 +84,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    cli.main(parser=cli.for_job(ArgumentParser(description=run.__doc__), run))

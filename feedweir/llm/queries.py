@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from feedweir.llm import near_duplicates
 from feedweir.llm.bpe import encode_documents
+from feedweir.llm.fingerprints import distinct_shingles, with_fingerprints
 from feedweir.llm.language import fit_language_model, identify_languages
 from feedweir.llm.main_text import extract_main_text
 from feedweir.llm.mixing import cycling_weights, plan_mix
@@ -92,6 +93,13 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates.near_duplicate_groups(documents, shingle_words=3, threshold=0.85)
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's mergeable fingerprint, and its estimated number of distinct shingles."""
+    sketched = with_fingerprints(read_columns(spark, data_dir, "documents", "doc_id", "text"))
+    estimate = distinct_shingles(F.col("fingerprint")).alias("distinct_shingles")
+    return sketched.select("doc_id", "fingerprint", estimate)
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity, learned from the labels of those that aren't `held_out`."""
     documents = read_columns(spark, data_dir, "documents", "doc_id", "text")

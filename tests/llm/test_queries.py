@@ -22,6 +22,7 @@ EXPECTED = {
     queries.document_quality: (0, 0, 0, 0, 0, True, False),
     queries.page_main_texts: (None, "", 0),
     queries.near_duplicate_groups: (0, 7, True),
+    queries.document_fingerprints: ([], 0.0),
     queries.toxicity_scores: (False, pytest.approx(0.1), 0),
     queries.token_round_trips: (0, EMPTY_SHA256, EMPTY_SHA256),
     queries.source_mix: (0, 0, 0.0, 0),
