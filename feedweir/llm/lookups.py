@@ -7,7 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from feedweir.operators.skew import fits_broadcast, salted_join
+from feedweir.llm.key_filter import split_by_keys, worth_filtering
+from feedweir.operators.skew import salted_join
 from feedweir.scratch import stored
 
 BROADCAST_BYTES = 32 << 20
@@ -45,12 +46,10 @@ class Lookup:
     def shuffle_to(self, many: DataFrame, key: str, how: str = "left") -> DataFrame:
         """The same join by a shuffle, in which hot keys are salted.
 
-        If the keys alone can be broadcast, they pick out the rows of `many` that need the shuffle.
+        A filter of the keys first picks out the rows of `many` that need the shuffle.
         """
-        if not fits_broadcast(self.count):
+        if not worth_filtering(self.count):
             return salted_join(many, self.rows, [key], how)
-        keys = F.broadcast(self.rows.select(key))
-        matched = salted_join(many.join(keys, key, "left_semi"), self.rows, [key], "left")
-        if how == "inner":
-            return matched
-        return matched.unionByName(many.join(keys, key, "left_anti"), allowMissingColumns=True)
+        candidates, others = split_by_keys(many, self.rows, key)
+        joined = salted_join(candidates, self.rows, [key], how, sized_by=many)
+        return joined if how == "inner" else joined.unionByName(others, allowMissingColumns=True)

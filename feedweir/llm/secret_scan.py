@@ -18,9 +18,9 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from feedweir.llm.batches import per_batch
+from feedweir.llm.key_filter import split_by_keys, worth_filtering
 from feedweir.llm.lookups import ROW_BYTES, Lookup
 from feedweir.llm.secret_rules import DEFAULT_RULES, SecretRule
-from feedweir.operators.skew import fits_broadcast
 from feedweir.sources.files import Folder
 
 MASK = "[SECRET]"
@@ -71,8 +71,8 @@ class SecretLedger:
             unseen = self._unseen(texts)
             if not unseen.count:
                 return 0
-            if fits_broadcast(unseen.count):
-                texts = texts.join(F.broadcast(unseen.rows.select("blob_id")), "blob_id", "semi")
+            if worth_filtering(unseen.count):
+                texts, _ = split_by_keys(texts, unseen.rows, "blob_id")
             due = texts.dropDuplicates(["blob_id"]).join(unseen.rows, "blob_id")
         found = per_batch(partial(_scan, self.rules), FINDINGS, F.struct("text", "rule_versions"))
         entries = due.select("blob_id", "rule_versions", found.alias("findings"))
@@ -123,13 +123,12 @@ def redact(text: Column, findings: Column, mask: str = MASK) -> Column:
 
 
 def _one_of_each(texts: DataFrame) -> DataFrame:
-    """One row per blob. If few blobs have copies, only those are shuffled."""
+    """One row per blob. A filter of the blobs with copies spares the others the shuffle."""
     repeated = Lookup.store(texts.groupBy("blob_id").count().where("count > 1"), "repeated")
-    if not fits_broadcast(repeated.count):
+    if not worth_filtering(repeated.count):
         return texts.dropDuplicates(["blob_id"])
-    ids = F.broadcast(repeated.rows.select("blob_id"))
-    copies = texts.join(ids, "blob_id", "semi").dropDuplicates(["blob_id"])
-    return texts.join(ids, "blob_id", "anti").unionByName(copies)
+    copies, singles = split_by_keys(texts, repeated.rows, "blob_id")
+    return singles.unionByName(copies.dropDuplicates(["blob_id"]))
 
 
 def _scan(rules: Sequence[SecretRule], blobs: pa.StructArray) -> pa.Array:

@@ -8,11 +8,10 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from feedweir.llm import lookups
+from feedweir.llm import key_filter, lookups
 from feedweir.llm.lookups import ROW_BYTES, Lookup
 from feedweir.llm.training import labelled_sample
 from feedweir.llm.words import letter_words, shingle_sets, split_words
-from feedweir.operators import skew
 from tests.helpers import counted, frame, tuples
 from tests.llm.corpus import documents, shingles_of, words_of
 
@@ -43,10 +42,10 @@ def test_letter_words_are_lower_cased_in_every_script():
     assert spelled_out(letter_words(texts)) == [["élan", "x", "ray", "привет"], [], []]
 
 
-@pytest.mark.parametrize("limits", [(10**6, 0), (0, 2), (0, 1)], ids=["whole", "keys", "nothing"])
+@pytest.mark.parametrize("limits", [(10**6, 0), (0, 1), (0, 0)], ids=["whole", "keys", "nothing"])
 def test_a_lookup_joins_alike_whatever_is_broadcast(spark, hot_keys, monkeypatch, limits):
     monkeypatch.setattr(lookups, "BROADCAST_BYTES", limits[0])
-    monkeypatch.setattr(skew, "BROADCAST_ROWS", limits[1])
+    monkeypatch.setattr(key_filter, "MAX_KEYS_PER_WORD", limits[1])
     names = frame(spark, "key long, name string", [(1, "one"), (3, "three")])
     many = frame(spark, "key long, n long", [(1, n) for n in range(6)] + [(2, 0), (None, 0)])
     lookup = Lookup.store(names, "names", F.length("name"))
