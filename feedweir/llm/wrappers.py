@@ -7,8 +7,9 @@ is template. The element whose slots hold most of the varying prose is the conte
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from math import sqrt
 from operator import itemgetter
@@ -16,9 +17,9 @@ from statistics import fmean
 
 from feedweir.llm.page_outline import HEADINGS, RUNNING_TEXT, Node
 
-# Matching takes the product of two trees' sizes, so a larger outline has its deepest levels
-# folded into runs of text first. No text is lost by that.
-MAX_ALIGNED_NODES = 300
+# Trying all pairings takes the product of two trees' sizes. Above this product their children are
+# paired first, so many siblings at a time, and each pair is then matched down to its leaves.
+EXHAUSTIVE_PAIRS, PIECE_SIBLINGS = 300 * 300, 32
 
 # On a site with many layouts, this many pages of one are enough to expose its template.
 SEVERAL_PAGES = 4
@@ -46,9 +47,13 @@ class Slot:
     shares: list[float] = field(default_factory=list)
 
 
+Pair = tuple[Node, Slot]
+Matching = tuple[int, tuple[Pair, ...]]
+
+
 def main_texts(pages: list[tuple[str, Node]]) -> list[str]:
     """The main text of each (title, outline), by the template that the pages have in common."""
-    roots = [_folded(root) for _, root in pages]
+    roots = [root for _, root in pages]
     wrapper, earlier = Wrapper(), []
     for (title, _), root in zip(pages, roots):
         wording = _Wording.of(title, root)
@@ -71,7 +76,7 @@ class Wrapper:
 
     def align(self, root: Node, counts: bool) -> None:
         """Give every node a slot. Only a page that `counts` can make a text look constant."""
-        self._slots.update(_match(self._root, root)[1])
+        self._slots.update(_pairs(self._root, root))
         self._pages += counts
         for node in root.walk():
             slot, place = self._slots[node], 0
@@ -168,39 +173,112 @@ class _Wording:
         return 2 * sum(map(len, self.blocks & other.blocks)) > sum(map(len, self.blocks))
 
 
-def _match(slot: Slot, node: Node) -> tuple[int, tuple[tuple[Node, Slot], ...]]:
+def _pairs(template: Slot, root: Node) -> Iterator[Pair]:
+    """The nodes of a page of any size that fit a slot of the template, each with that slot."""
+    sizes, waiting = _sizes(template) | _sizes(root), [(root, template)]
+    while waiting:
+        node, slot = waiting.pop()
+        if sizes[slot] * sizes[node] <= EXHAUSTIVE_PAIRS:
+            yield from _match(slot, node)[1]
+        else:
+            yield node, slot
+            waiting += _pair_siblings(slot.children, node.children)
+
+
+def _match(slot: Slot, node: Node) -> Matching:
     """Simple tree matching: the largest pairing that keeps tags, parents and sibling order.
 
     Returns its score and its pairs. A pair counts more if the names agree too, and if the slot has
     held the node's text before.
     """
-    row, tags = [(0, ())] * (len(node.children) + 1), [child.tag for child in node.children]
-    for child_slot in slot.children:
+    score, pairs = _best_in_order(slot.children, node.children, _match)
+    known = bool(node.blocks) and tuple(node.blocks) in slot.texts
+    return score + 1 + 2 * (slot.label == node.label) + known, (*pairs, (node, slot))
+
+
+def _best_in_order(
+    slots: list[Slot], nodes: list[Node], match: Callable[[Slot, Node], Matching]
+) -> Matching:
+    """The pairing of two lists of siblings that keeps tags and order, and scores most."""
+    row, tags = [(0, ())] * (len(nodes) + 1), [node.tag for node in nodes]
+    for slot in slots:
         above, row = row, row[:1]
-        for place, child in enumerate(node.children):
+        for place, node in enumerate(nodes):
             best = max(above[place + 1], row[place], key=itemgetter(0))
-            if child_slot.tag == tags[place]:
-                (score, pairs), (before, earlier) = _match(child_slot, child), above[place]
+            if slot.tag == tags[place]:
+                (score, pairs), (before, earlier) = match(slot, node), above[place]
                 if before + score > best[0]:
                     best = before + score, earlier + pairs
             row.append(best)
-    score, pairs = row[-1]
-    known = bool(node.blocks) and tuple(node.blocks) in slot.texts
-    return score + 1 + 2 * (slot.label == node.label) + known, (*pairs, (node, slot))
-
-
-def _folded(root: Node) -> Node:
-    level, nodes = [root], 1
-    while below := [child for node in level for child in node.children]:
-        if (nodes := nodes + len(below)) > MAX_ALIGNED_NODES:
-            break
-        level = below
-    for node in level:
-        if node.children:
-            leaves = node.leaves()
-            blocks = [block for leaf in leaves for block in leaf.blocks]
-            node.children = [Node("#text", blocks, sum(leaf.link_chars for leaf in leaves))]
-    return root
+    return row[-1]
+
+
+def _pair_siblings(slots: list[Slot], nodes: list[Node]) -> Iterator[Pair]:
+    """Pair subtrees by the traits they share. Long lists go piece by piece between anchors."""
+    traits = {tree: _traits(tree) for tree in (*slots, *nodes)}
+
+    def likeness(slot: Slot, node: Node) -> Matching:
+        return len(traits[slot] & traits[node]) + 2 * (slot.label == node.label), ((node, slot),)
+
+    is_long = max(len(slots), len(nodes)) > PIECE_SIBLINGS
+    anchors = _anchors([traits[s] for s in slots], [traits[n] for n in nodes]) if is_long else []
+    slot_at = node_at = 0
+    for slot_end, node_end in (*anchors, (len(slots), len(nodes))):
+        while slot_at < slot_end and node_at < node_end:
+            some_slots = slots[slot_at : min(slot_at + PIECE_SIBLINGS, slot_end)]
+            some_nodes = nodes[node_at : min(node_at + PIECE_SIBLINGS, node_end)]
+            if pairs := _best_in_order(some_slots, some_nodes, likeness)[1]:
+                yield from pairs
+                node_at += some_nodes.index(pairs[-1][0]) + 1
+                slot_at += some_slots.index(pairs[-1][1]) + 1
+            elif slot_end - slot_at > node_end - node_at:
+                slot_at += len(some_slots)
+            else:
+                node_at += len(some_nodes)
+        if slot_end < len(slots):
+            yield nodes[node_end], slots[slot_end]
+        slot_at, node_at = slot_end + 1, node_end + 1
+
+
+def _anchors(left: list[set[int]], right: list[set[int]]) -> list[tuple[int, int]]:
+    """The longest rising chain of pairs of places that share a trait which no other place has."""
+
+    def sole_owners(siblings: list[set[int]]) -> dict[int, int]:
+        owners = Counter(trait for traits in siblings for trait in traits)
+        return {t: at for at, traits in enumerate(siblings) for t in traits if owners[t] == 1}
+
+    ours, theirs = sole_owners(left), sole_owners(right)
+    shared = {(ours[trait], theirs[trait]) for trait in ours.keys() & theirs.keys()}
+    ends, previous = [], {}
+    for pair in sorted(shared, key=lambda pair: (pair[0], -pair[1])):
+        length = bisect_left(ends, pair[1], key=itemgetter(1))
+        previous[pair] = ends[length - 1] if length else None
+        ends[length : length + 1] = [pair]
+    chain = ends[-1:]
+    while chain and previous[chain[-1]]:
+        chain.append(previous[chain[-1]])
+    return chain[::-1]
+
+
+def _traits(tree: Slot | Node) -> set[int]:
+    """Hashes of the tag paths in a subtree, and of the names and texts at their ends."""
+    traits, waiting = set(), [(0, tree)]
+    while waiting:
+        above, part = waiting.pop()
+        path = hash((above, part.tag))
+        texts = part.texts if isinstance(part, Slot) else [tuple(part.blocks)]
+        traits.update((path, hash((path, part.label))), (hash((path, text)) for text in texts))
+        waiting += ((path, child) for child in part.children)
+    return traits
+
+
+def _sizes(tree: Slot | Node) -> dict[Slot | Node, int]:
+    parts, sizes = [tree], {}
+    for part in parts:
+        parts += part.children
+    for part in reversed(parts):
+        sizes[part] = 1 + sum(sizes[child] for child in part.children)
+    return sizes
 
 
 def _paths(path: Path) -> Iterator[Path]:

@@ -140,6 +140,27 @@ def test_very_long_articles_are_kept_whole():
     assert extracted(*pages) == ["\n\n".join(own) for own in blocks]
 
 
+def test_hundreds_of_comment_boxes_do_not_outweigh_the_article():
+    def much_discussed(title, body, noise):
+        boxes = "".join(f"<div><p>{noise} {n}</p></div>" for n in range(300 + len(noise)))
+        return unnamed_boxes(title, body, noise).replace(f"<div><p>{noise} too</p></div>", boxes)
+
+    pages, texts = site(much_discussed, 5)
+    assert extracted(*pages) == texts
+
+
+@pytest.mark.parametrize("layout", [semantic, unnamed_boxes])
+def test_the_template_goes_from_articles_with_hundreds_of_sections(layout):
+    pages, texts = [], []
+    for page, sections in enumerate((150, 400, 3, 220)):
+        parts = [(f"Part {n} of {page}", prose(10, 1000 * page + n)) for n in range(sections)]
+        body = [f"<h2>{heading}</h2><p>{text}</p>" for heading, text in parts]
+        body.insert(sections // 2, "<div>The story goes on below</div>")
+        pages.append(layout(f"Title {page}", "".join(body), prose(12, -page - 9000)))
+        texts.append("\n\n".join([f"Title {page}", *(block for part in parts for block in part)]))
+    assert extracted(*pages) == texts
+
+
 def test_a_large_host_and_odd_rows(spark):
     pages, texts = site(unnamed_boxes, 150)
     rows = [(n, f"http://Big.example/{n}", page, texts[n]) for n, page in enumerate(pages)]
