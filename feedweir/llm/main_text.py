@@ -1,8 +1,9 @@
 """Extracting the main text of web pages, by comparing each with other pages of its host.
 
-Pages are reduced to outlines where they are read, so no markup is shuffled. A host's pages are
-dealt into cohorts, and each cohort learns its own wrapper from all its pages. A large host thus
-spreads over all tasks, and a task holds one cohort at a time.
+Pages are reduced to outlines where they are read, so no markup is shuffled. Texts are first counted
+over all pages of their host. The pages are then dealt into cohorts to be aligned, and take the
+host's counts with them. A large host thus spreads over all tasks, and a task holds one cohort at a
+time.
 """
 
 from __future__ import annotations
@@ -18,8 +19,9 @@ from pyspark.sql import functions as F
 
 from feedweir.llm.batches import per_batch
 from feedweir.llm.page_outline import Node, outline
+from feedweir.llm.site_counts import repeated_leaves
 from feedweir.llm.url_filter import host_of
-from feedweir.llm.wrappers import main_texts
+from feedweir.llm.wrappers import Repeat, main_texts
 
 # A cohort has about this many pages, and at most twice as many. Large pages make it smaller.
 COHORT_PAGES = 32
@@ -59,7 +61,11 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     shard = F.zeroifnull(F.pmod("draw", F.ceil(F.col("count") / shard_pages))).alias("shard")
     outlines = per_batch(_outlines, "string", "html").alias("outline")
     reduced = sized.select("site", shard, "draw", "page_id", "url", outlines)
-    together = reduced.repartition("site", "shard").sortWithinPartitions("site", "shard", "draw")
+    # Reading the pages twice spares a stored copy of all outlines, and the union a second shuffle.
+    hosted = sized.where(F.col("site").isNotNull()).select("site", shard, "draw", "html")
+    both = reduced.unionByName(repeated_leaves(hosted), allowMissingColumns=True)
+    order = "site", "shard", "draw", F.col("repeats").isNull()
+    together = both.repartition("site", "shard").sortWithinPartitions(*order)
     return together.mapInArrow(_extract, "page_id long, url string, text string")
 
 
@@ -82,11 +88,31 @@ def _cohorts(pages: Iterator[dict]) -> Iterator[list[dict]]:
     yield waiting
 
 
+def _with_repeats(rows: Iterator[dict]) -> Iterator[dict]:
+    """The pages among `rows`, each with the `repeats` of the row that precedes its draw, if any."""
+    for _, drawn in groupby(rows, itemgetter("site", "draw")):
+        repeats = []
+        for row in drawn:
+            if row["repeats"] is None:
+                yield row | {"repeats": repeats}
+            else:
+                repeats = row["repeats"]
+
+
+def _texts(cohort: list[dict]) -> list[str]:
+    pages, repeats = [], {}
+    for page in cohort:
+        title, lists = json.loads(page["outline"])
+        pages.append((title, root := Node.from_lists(lists)))
+        leaves = root.leaves()
+        for repeat in page["repeats"]:
+            repeats[leaves[repeat["leaf"]]] = Repeat(*itemgetter(*Repeat._fields)(repeat))
+    return main_texts(pages, repeats)
+
+
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = (row for batch in batches for row in batch.to_pylist())
+    rows = _with_repeats(row for batch in batches for row in batch.to_pylist())
     for (site, _), shard in groupby(rows, itemgetter("site", "shard")):
         for cohort in ([page] for page in shard) if site is None else _cohorts(shard):
-            outlines = (json.loads(page["outline"]) for page in cohort)
-            texts = main_texts([(title, Node.from_lists(root)) for title, root in outlines])
-            results = [page | {"text": text} for page, text in zip(cohort, texts)]
+            results = [page | {"text": text} for page, text in zip(cohort, _texts(cohort))]
             yield pa.RecordBatch.from_pylist(results, RESULT)

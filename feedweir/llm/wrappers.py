@@ -2,18 +2,19 @@
 
 Pages are merged one by one into a tree of slots, by simple tree matching (Yang, "Identifying
 Syntactic Differences Between Two Programs", 1991). A slot that shows the same text on most pages
-is template. The element whose slots hold most of the varying prose is the content.
+of the site is template. The element whose slots hold most of the varying prose is the content.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
 from math import sqrt
 from operator import itemgetter
 from statistics import fmean
+from typing import NamedTuple
 
 from feedweir.llm.page_outline import HEADINGS, RUNNING_TEXT, Node
 
@@ -51,12 +52,28 @@ Pair = tuple[Node, Slot]
 Matching = tuple[int, tuple[Pair, ...]]
 
 
-def main_texts(pages: list[tuple[str, Node]]) -> list[str]:
-    """The main text of each (title, outline), by the template that the pages have in common."""
+class Repeat(NamedTuple):
+    """How many `pages`, of all `site_pages`, show a text in one place.
+
+    It is `unrivalled` if it mostly stands where several pages show it and none shows another.
+    """
+
+    pages: int = 0
+    site_pages: int = 0
+    unrivalled: bool = False
+
+
+def main_texts(
+    pages: list[tuple[str, Node]], repeats: Mapping[Node, Repeat] | None = None
+) -> list[str]:
+    """The main text of each (title, outline), by the template that the pages have in common.
+
+    If they are only a part of their site, `repeats` has the whole site's counts for their leaves.
+    """
     roots = [root for _, root in pages]
-    wrapper, earlier = Wrapper(), []
+    wrapper, earlier = Wrapper(repeats or {}), []
     for (title, _), root in zip(pages, roots):
-        wording = _Wording.of(title, root)
+        wording = Wording.of(title, root)
         is_new = not any(wording.is_version_of(other) for other in earlier)
         wrapper.align(root, counts=is_new)
         earlier.append(wording)
@@ -68,7 +85,8 @@ def main_texts(pages: list[tuple[str, Node]]) -> list[str]:
 class Wrapper:
     """The template of some pages. All are aligned first, then all are weighed, then read."""
 
-    def __init__(self) -> None:
+    def __init__(self, repeats: Mapping[Node, Repeat]) -> None:
+        self._repeats = repeats
         self._root = Slot("body", "body")
         self._slots: dict[Node, Slot] = {}
         self._shares: dict[Node, float] = {}
@@ -113,13 +131,17 @@ class Wrapper:
         return [block for leaf in root.leaves() if leaf in chosen for block in leaf.blocks]
 
     def _seen(self, leaf: Node) -> int:
-        return self._slots[leaf].texts[tuple(leaf.blocks)]
+        aligned = self._slots[leaf].texts[tuple(leaf.blocks)]
+        return max(aligned, self._repeats.get(leaf, Repeat()).pages)
 
     def _varies(self, leaf: Node) -> bool:
         """False if most pages show this text here, or several do and none shows another."""
         seen, texts = self._seen(leaf), self._slots[leaf].texts
-        on_most_pages = seen > max(self._pages / 2, 1)
-        return not (on_most_pages or SEVERAL_PAGES <= seen == texts.total() - texts[()])
+        aligned, repeat = texts[tuple(leaf.blocks)], self._repeats.get(leaf, Repeat())
+        on_most_pages = seen > max(self._pages / 2, repeat.site_pages / 2, 1)
+        alone = SEVERAL_PAGES <= aligned == texts.total() - texts[()]
+        # A slot speaks for the site only if it holds most of the pages that show the text.
+        return not (on_most_pages or repeat.unrivalled or (alone and 2 * aligned > seen))
 
     def _content_score(self, path: Path) -> float:
         own = [leaf for leaf in path[-1].children if leaf.blocks and self._varies(leaf)]
@@ -155,19 +177,19 @@ class Wrapper:
 
 
 @dataclass(frozen=True)
-class _Wording:
+class Wording:
     """What a page says. Versions of one article must count once, or it would pass for template."""
 
     names: tuple[str, ...]
     blocks: frozenset[str]
 
     @classmethod
-    def of(cls, title: str, root: Node) -> _Wording:
+    def of(cls, title: str, root: Node) -> Wording:
         blocks = [(leaf.tag == "h1", block) for leaf in root.leaves() for block in leaf.blocks]
         names = (title, *(block for is_headline, block in blocks if is_headline))
         return cls(names, frozenset(block for is_headline, block in blocks if not is_headline))
 
-    def is_version_of(self, other: _Wording) -> bool:
+    def is_version_of(self, other: Wording) -> bool:
         if self.blocks == other.blocks or self.names != other.names or not any(self.names):
             return self.blocks == other.blocks
         return 2 * sum(map(len, self.blocks & other.blocks)) > sum(map(len, self.blocks))

@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from feedweir.llm import lookups, main_text
 from feedweir.llm.main_text import extract_main_text
 from feedweir.llm.page_outline import outline
 from feedweir.llm.queries import page_main_texts
@@ -171,6 +172,31 @@ def test_a_large_host_and_odd_rows(spark):
     assert extract_main_text(frame(spark, PAGES, [])).isEmpty()
 
 
+def on_one_host(spark, pages):
+    rows = [(n, f"http://big.example/{n}", page) for n, page in enumerate(pages)]
+    found = by_id(extract_main_text(frame(spark, PAGES, rows)), "page_id")
+    return [found[n]["text"] for n in range(len(pages))]
+
+
+@pytest.mark.parametrize(("cohort_pages", "broadcast_bytes"), [(32, 32 << 20), (2, 0)])
+def test_a_rare_layout_is_learned_from_the_whole_host(
+    spark, monkeypatch, cohort_pages, broadcast_bytes
+):
+    monkeypatch.setattr(main_text, "COHORT_PAGES", cohort_pages)
+    monkeypatch.setattr(lookups, "BROADCAST_BYTES", broadcast_bytes)
+    sites = site(semantic, 400), site(generated_names, 170, 400), site(unnamed_boxes, 30, 570)
+    pages, texts = (sum(parts, []) for parts in zip(*sites))
+    assert on_one_host(spark, pages) == texts
+
+
+def test_versions_and_a_frequent_heading_are_not_template_on_a_large_host(spark):
+    headings = ["Summary" if n % 20 < 9 else f"Part {n}" for n in range(400)]
+    articles = [(f"Title {n}", prose(30, n), own, f"End {n}") for n, own in enumerate(headings)]
+    articles += [("Same", prose(80, 999), "Part", f"Edit {n}") for n in range(450)]
+    pages = ["<div><h1>{}</h1><p>{}</p><h2>{}</h2><p>{}</p></div>".format(*a) for a in articles]
+    assert on_one_host(spark, pages) == ["\n\n".join(article) for article in articles]
+
+
 def test_the_query_gives_the_blocks_of_each_article_element(spark, sample_dir):
     found = by_id(page_main_texts(spark, sample_dir), "page_id")
     for page in sample_rows(sample_dir, "pages"):
