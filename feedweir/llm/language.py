@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from feedweir.llm.adagrad import AdaGrad
 from feedweir.llm.batches import limit_batches, per_batch, records, with_fields
 from feedweir.llm.crf import forward_backward
-from feedweir.llm.training import labelled_sample
+from feedweir.llm.training import sample_of_every_class
 from feedweir.llm.words import (
     Ragged,
     Words,
@@ -143,12 +143,12 @@ def fit_language_model(
     """Learn from the rows of (doc_id, text, lang) that have a language.
 
     Lexicons are counted over all of them. The weights are fitted on a sample of at most
-    `sample_documents` whole texts and `sample_bytes`, with equal room for each language. A model
-    that had nothing to learn from calls every text `und`.
+    `sample_documents` whole texts and `sample_bytes`, with equal room for each language. Every
+    language gets at least one text, even if that takes more than its room. A model that had nothing
+    to learn from calls every text `und`.
     """
     labelled = documents.select("doc_id", "text", F.col("lang").alias("label")).dropna()
-    labels = documents.select("doc_id", F.col("lang").alias("label"))
-    sample = labelled_sample(documents, labels, sample_documents, sample_bytes).toArrow()
+    sample = sample_of_every_class(labelled, sample_documents, sample_bytes).toArrow()
     sample = sample.sort_by([("draw", "ascending"), ("label", "ascending")])
     languages = sorted(set(sample["label"].to_pylist())) or [UNDETERMINED]
     model = LanguageModel(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -48,3 +50,41 @@ def labelled_sample(
     lengths = sample.select("draw", "bytes").toArrow().sort_by("draw")
     beyond = lengths["draw"].to_numpy()[np.cumsum(lengths["bytes"].to_numpy()) > max_bytes]
     return sample.where(F.col("draw") < float(beyond.min(initial=np.inf))).drop("bytes")
+
+
+def sample_of_every_class(labelled: DataFrame, max_documents: int, max_bytes: int) -> DataFrame:
+    """(label, text, draw) of a repeatable sample of (doc_id, label, text) that misses no class.
+
+    Both bounds are shared equally among the classes, and texts are taken whole. Each class gets one
+    text in any case, with letters if it has such: its shortest, if none fits its share. Only these
+    texts can take the sample over a bound. An id counts once per label. No value may be null.
+    """
+    wordless = (~F.col("text").rlike(r"\p{L}")).alias("wordless")
+    size = F.struct(wordless, F.octet_length("text").alias("bytes"))
+    known = labelled.groupBy("doc_id", "label").agg(F.min(size).alias("size"))
+    known = stored(known.select("doc_id", "label", "size.*"), "labels")
+    sizes = known.groupBy("label").count().take(MAX_CLASSES + 1)
+    if len(sizes) > MAX_CLASSES:
+        raise ValueError(f"there are more than {MAX_CLASSES} different labels")
+    if not sizes:
+        return labelled.select("label", "text", F.lit(0.0).alias("draw"))
+    places, room = max_documents // len(sizes), max_bytes // len(sizes)
+    class_size = F.create_map(*(F.lit(value) for own in sizes for value in own))[F.col("label")]
+    drawn = known.withColumn("draw", (F.xxhash64("doc_id") / 2.0**64 + 0.5) * class_size)
+
+    fields = "draw", "label", "doc_id", "bytes"
+    preference = F.struct("wordless", F.greatest("bytes", F.lit(room)), "draw", "doc_id")
+    firsts = drawn.groupBy("label").agg(F.min_by(F.struct(*fields), preference).alias("first"))
+    chosen = set(firsts.select("first.*").collect())
+    used, taken = {row.label: row.bytes for row in chosen}, Counter(row.label for row in chosen)
+    others = drawn.where(F.col("draw") < places).select(*fields).collect()
+    for row in sorted(set(others) - chosen):
+        if taken[row.label] < places and used[row.label] + row.bytes <= room:
+            chosen.add(row)
+            taken[row.label] += 1
+            used[row.label] += row.bytes
+
+    keys = labelled.sparkSession.createDataFrame(sorted(chosen), drawn.select(*fields).schema)
+    texts = labelled.withColumn("bytes", F.octet_length("text"))
+    found = texts.join(F.broadcast(keys), ["label", "doc_id", "bytes"])
+    return found.groupBy(*fields).agg(F.min("text").alias("text")).select("label", "text", "draw")

@@ -67,6 +67,16 @@ def test_a_switching_text_is_cut_where_its_language_changes(spark, model):
     assert (result["lang_pred"], result["score"]) == ("nn", pytest.approx(31 / 41, abs=0.02))
 
 
+@pytest.mark.parametrize("bounds", [(2000, 6000), (2000, 300), (4, 4 << 20)])
+def test_no_language_is_lost_to_a_small_sample(spark, bounds):
+    alphabets = ["abc", "def", "ghi", "jkl", "mno", "pqr", "stu", "vwx"]
+    rows = [(n, prose(120, n, letters), letters) for n, letters in enumerate(alphabets * 20)]
+    model = fit_language_model(frame(spark, LABELLED, [*rows, (-1, "123", "abc")]), *bounds)
+    unseen = documents(spark, [prose(30, 999, letters) for letters in alphabets])
+    found = by_id(identify_languages(unseen, model))
+    assert [found[n]["lang_pred"] for n in range(len(alphabets))] == alphabets
+
+
 def test_odd_rows(spark, model):
     long = prose(1000, 3, ALPHABETS["aa"]) + " " + prose(150_000, 4, ALPHABETS["nn"])
     rows = with_clashes(documents(spark, [*ODD_TEXTS, long]), "score", "SPANS", "lang")
