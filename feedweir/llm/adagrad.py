@@ -19,3 +19,9 @@ class AdaGrad:
     def descend(self, gradient: np.ndarray) -> None:
         self._squares += gradient**2
         self.weights -= self.rate * gradient / np.sqrt(self._squares)
+
+    def descend_at(self, rows: np.ndarray, gradient: np.ndarray) -> None:
+        """The same step for a gradient that is zero outside these distinct `rows`."""
+        self._squares[rows] = squares = self._squares.take(rows, axis=0) + gradient**2
+        step = self.rate * gradient / np.sqrt(squares)
+        self.weights[rows] = self.weights.take(rows, axis=0) - step

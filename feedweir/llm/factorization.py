@@ -13,10 +13,28 @@ from dataclasses import dataclass
 import numpy as np
 
 from feedweir.llm.adagrad import AdaGrad
+from feedweir.llm.words import Ragged
 
 LEARNING_RATE = 0.3
 FIRST_FACTOR_SIZE = 0.02
 
+# A batch touches few parameters and the penalty all, so it is paid for so many batches at once.
+PENALTY_BATCHES = 10
+
+
+@dataclass(frozen=True)
+class SparseRows:
+    """For each row, the `columns` that aren't zero; and their `values`, laid end to end."""
+
+    columns: Ragged
+    values: np.ndarray
+
+    @classmethod
+    def of(cls, dense: np.ndarray) -> SparseRows:
+        rows, columns = np.nonzero(dense)
+        offsets = np.searchsorted(rows, np.arange(len(dense) + 1))
+        return cls(Ragged(columns, offsets), dense[rows, columns])
+
 
 @dataclass(frozen=True)
 class FactorizationMachine:
@@ -30,28 +48,51 @@ class FactorizationMachine:
         factors = np.random.default_rng(0).normal(0, FIRST_FACTOR_SIZE, (features, rank))
         return cls(*map(np.float32, ([np.log(prior / (1 - prior))], np.zeros(features), factors)))
 
-    def probabilities(self, rows: np.ndarray) -> np.ndarray:
-        return self._probabilities(rows, rows**2, rows @ self.factors)
+    def probabilities(self, rows: SparseRows | np.ndarray) -> np.ndarray:
+        return self._forward(rows if isinstance(rows, SparseRows) else SparseRows.of(rows))[0]
 
-    def fit(self, batches: Iterable[tuple[np.ndarray, np.ndarray]], penalty: float) -> None:
+    def fit(self, batches: Iterable[tuple[SparseRows, np.ndarray]], penalty: float) -> None:
         """Lower the log loss of each batch of (rows, labels) in turn, in place.
 
         `penalty` is the weight of the parameters' squares against one batch's loss.
         """
         bias, weights = (AdaGrad(part, LEARNING_RATE) for part in (self.bias, self.weights))
         factors = AdaGrad(self.factors, LEARNING_RATE / 3)
-        for rows, labels in batches:
-            squares, pooled = rows**2, rows @ self.factors
-            errors = np.float32(self._probabilities(rows, squares, pooled) - labels)
-            with_others = rows.T @ (errors[:, None] * pooled)
-            with_itself = self.factors * (errors @ squares)[:, None]
+        for step, (rows, labels) in enumerate(batches, 1):
+            probabilities, pooled = self._forward(rows)
+            errors = probabilities - labels
+            present, of_weights, of_factors = self._gradients(rows, errors, pooled)
             bias.descend(errors.sum(keepdims=True))
-            weights.descend(errors @ rows + penalty * self.weights)
-            factors.descend(with_others - with_itself + penalty * self.factors)
-
-    def _probabilities(
-        self, rows: np.ndarray, squares: np.ndarray, pooled: np.ndarray
-    ) -> np.ndarray:
-        pairs = ((pooled**2).sum(axis=1) - squares @ (self.factors**2).sum(axis=1)) / 2
-        logits = (self.bias + rows @ self.weights + pairs).astype(np.float64)
-        return (1 + np.tanh(logits / 2)) / 2
+            weights.descend_at(present, of_weights)
+            factors.descend_at(present, of_factors)
+            if step % PENALTY_BATCHES == 0:
+                weights.descend(PENALTY_BATCHES * penalty * self.weights)
+                factors.descend(PENALTY_BATCHES * penalty * self.factors)
+
+    def _forward(self, rows: SparseRows) -> tuple[np.ndarray, np.ndarray]:
+        """Each row's probability, and the weighted sum of its features' vectors."""
+        logits = np.zeros(len(rows.columns))
+        pooled = np.zeros((len(logits), self.factors.shape[1]))
+        by_row = zip(rows.columns.lists(), Ragged(rows.values, rows.columns.offsets).lists())
+        for row, (columns, values) in enumerate(by_row):
+            vectors = self.factors.take(columns, axis=0)
+            pooled[row] = values @ vectors
+            logits[row] = values @ self.weights.take(columns) - (values**2 @ vectors**2).sum() / 2
+        logits += self.bias + (pooled**2).sum(axis=1) / 2
+        return (1 + np.tanh(logits / 2)) / 2, pooled
+
+    def _gradients(
+        self, rows: SparseRows, errors: np.ndarray, pooled: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The features that `rows` hold, and the gradients of their weights and factors."""
+        held, numbers = np.zeros(len(self.weights), bool), np.empty(len(self.weights), np.intp)
+        held[rows.columns.values] = True
+        present = np.flatnonzero(held)
+        numbers[present] = np.arange(len(present))
+        ids, sizes = numbers.take(rows.columns.values), rows.columns.sizes()
+        pulls = np.repeat(errors, sizes) * rows.values
+        with_others = [np.bincount(ids, pulls * np.repeat(part, sizes)) for part in pooled.T]
+        squares = np.float32(np.bincount(ids, pulls * rows.values))
+        with_itself = self.factors.take(present, axis=0) * squares[:, None]
+        of_factors = np.stack(with_others, axis=1, dtype=np.float32) - with_itself
+        return present, np.float32(np.bincount(ids, pulls)), of_factors

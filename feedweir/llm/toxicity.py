@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedweir.llm.batches import limit_batches, per_batch, records
-from feedweir.llm.factorization import FactorizationMachine
+from feedweir.llm.factorization import FactorizationMachine, SparseRows
 from feedweir.llm.training import labelled_sample
 from feedweir.llm.words import Ragged, Words, hash_strings, letter_words, scramble
 from feedweir.scratch import stored
@@ -25,21 +25,21 @@ from feedweir.scratch import stored
 STEM_LETTERS = (4, 6)
 HASH_BITS = 30
 
-# The model's features: the terms that tell the classes apart best, and the commonest, which may
-# matter only in pairs.
+# The terms that tell the classes apart best, and the commonest, which may matter only in pairs,
+# have a feature each. Every other term is hashed into one of the shared features.
 TELLING_TERMS, COMMON_TERMS = 2048, 1024
+SHARED_FEATURES = 1 << 18
 
 # Made-up words added to each text's length, and made-up documents to each term's count, so that
 # short texts and rare terms get no extreme values.
 PRIOR_WORDS, PRIOR_DOCUMENTS = 20, 4
 
 LEARNING_STEPS, STEP_DOCUMENTS, PENALTY = 2000, 64, 0.01
-SCORED_TOGETHER = 256
 
 
 @dataclass(frozen=True)
 class TermFeatures:
-    """The hashed `terms` that a model knows, and a scale for each.
+    """The hashed `terms` whose own features follow the shared ones, and all features' `scales`.
 
     A feature is the root of its term's share of a text's words, which makes it independent of the
     text's length. The scale grows with the term's log count ratio between the classes (Wang and
@@ -54,17 +54,13 @@ class TermFeatures:
         words = letter_words(texts)
         terms = _terms(words.vocabulary)
         known = pc.index_in(terms.ravel(), pa.array(self.terms)).fill_null(-1).to_numpy()
-        columns, counts = _count_per_text(words, known.reshape(terms.shape))
+        known = known.reshape(terms.shape)
+        numbers = np.where(known >= 0, SHARED_FEATURES + known, terms % SHARED_FEATURES)
+        columns, counts = _count_per_text(words, np.where(terms >= 0, numbers, -1))
         shares = counts / (words.ids.sizes() + PRIOR_WORDS)[columns.owners()]
         values = Ragged(np.float32(np.sqrt(shares) * self.scales[columns.values]), columns.offsets)
         return records(columns=columns.to_arrow(), values=values.to_arrow())
 
-    def dense(self, sparse: pa.StructArray) -> np.ndarray:
-        columns = Ragged.from_arrow(sparse.field("columns"))
-        rows = np.zeros((len(columns), len(self.terms)), np.float32)
-        rows[columns.owners(), columns.values] = sparse.field("values").flatten()
-        return rows
-
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -72,17 +68,14 @@ class ToxicityModel:
     machine: FactorizationMachine
 
     def score(self, texts: pa.Array) -> pa.Array:
-        sparse = self.features.sparse(texts)
-        pieces = (sparse.slice(at, SCORED_TOGETHER) for at in range(0, len(texts), SCORED_TOGETHER))
-        scores = [self.machine.probabilities(self.features.dense(piece)) for piece in pieces]
-        return pa.array(np.concatenate(scores))
+        return pa.array(self.machine.probabilities(_rows(self.features.sparse(texts))))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add `score`, from 0 to 1, from each row's whole `text` and nothing else.
 
     The model weighs both classes alike, so 0.5 is the natural threshold however rare toxic texts
-    are. A null or empty text scores as one without any known term. Texts of any length are read
+    are. A null or empty text scores as one without any term. Texts of any length are read
     whole, and equal texts score alike. Every input row comes back once, repeated ones too, with its
     other columns; an earlier `score` is replaced. No rows give no rows.
     """
@@ -104,7 +97,7 @@ def fit_toxicity_model(
     is_toxic = labels.select("doc_id", (F.col("toxic") == 1).alias("label"))
     sample = labelled_sample(documents, is_toxic, sample_documents, sample_bytes)
     features = _choose_terms(sample)
-    vectors = per_batch(features.sparse, "columns array<short>, values array<float>", "text")
+    vectors = per_batch(features.sparse, "columns array<int>, values array<float>", "text")
     examples = sample.select("draw", "label", vectors.alias("vector")).toArrow()
     examples = examples.sort_by([("draw", "ascending"), ("label", "ascending")])
     toxic, sparse = examples["label"].to_numpy(), examples["vector"].combine_chunks()
@@ -113,15 +106,20 @@ def fit_toxicity_model(
         random, classes = np.random.default_rng(0), (np.flatnonzero(toxic), np.flatnonzero(~toxic))
         for _ in range(LEARNING_STEPS):
             rows = np.concatenate([random.choice(own, STEP_DOCUMENTS // 2) for own in classes])
-            yield features.dense(sparse.take(rows)), toxic[rows]
+            yield _rows(sparse.take(rows)), toxic[rows]
 
     prior = (toxic.sum() + 0.1) / (len(toxic) + 1)
-    machine = FactorizationMachine.untrained(len(features.terms), rank, prior)
+    machine = FactorizationMachine.untrained(len(features.scales), rank, prior)
     if len(features.terms):
         machine.fit(balanced_batches(), PENALTY)
     return ToxicityModel(features, machine)
 
 
+def _rows(sparse: pa.StructArray) -> SparseRows:
+    values = sparse.field("values").flatten().to_numpy()
+    return SparseRows(Ragged.from_arrow(sparse.field("columns")), values)
+
+
 def _terms(vocabulary: pa.Array) -> np.ndarray:
     """The hashes of the words, and a row of hashes for each stem length; -1 for a shorter word."""
 
@@ -163,7 +161,7 @@ def _choose_terms(sample: DataFrame) -> TermFeatures:
     counts = stored(counted.groupBy("term").agg(*sums), "terms")
     totals = counts.agg(*sums).first()
     if not all(totals):
-        return TermFeatures(np.zeros(0, np.int64), np.zeros(0))
+        return TermFeatures(np.zeros(0, np.int64), np.zeros(SHARED_FEATURES))
 
     both = F.col("toxic") + F.col("clean")
     shares = {name: totals[name] / sum(totals) for name in ("toxic", "clean")}
@@ -176,6 +174,13 @@ def _choose_terms(sample: DataFrame) -> TermFeatures:
     telling = counts.orderBy(surprise.desc(), "term").limit(TELLING_TERMS)
     common = counts.orderBy(both.desc(), "term").limit(COMMON_TERMS)
     scale = (1 + 2 * F.abs(toxic - clean)).alias("scale")
-    chosen = telling.unionByName(common).select("term", scale).toArrow()
+    own = telling.unionByName(common)
+    chosen = own.select("term", scale).toArrow()
     terms, firsts = np.unique(chosen["term"].to_numpy(), return_index=True)
-    return TermFeatures(terms, chosen["scale"].to_numpy()[firsts])
+    others = counts.join(F.broadcast(own), "term", "anti")
+    shared = others.groupBy((F.col("term") % SHARED_FEATURES).alias("feature")).agg(*sums)
+    # Rare terms are so many that the machine could learn its examples by heart from them.
+    trusted = (scale * both / (both + PRIOR_DOCUMENTS)).alias("scale")
+    seen, scales = shared.select("feature", trusted).toArrow(), np.zeros(SHARED_FEATURES)
+    scales[seen["feature"].to_numpy()] = seen["scale"].to_numpy()
+    return TermFeatures(terms, np.append(scales, chosen["scale"].to_numpy()[firsts]))

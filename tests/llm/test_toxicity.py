@@ -1,5 +1,7 @@
 """The insults and groups here are nonsense words, made up for the tests."""
 
+from itertools import product
+
 import numpy as np
 import pytest
 
@@ -41,6 +43,22 @@ def test_pairs_are_learned_that_no_linear_model_can_express(spark, model):
     assert [int(found[n]["score"] >= 0.5) for n in range(100)] == list(toxic)
 
 
+def test_a_long_tail_of_insults_is_learned(spark):
+    words = np.array(["".join(letters) for letters in product("abcdefghijklmnopqrst", repeat=3)])
+    random = np.random.default_rng(0)
+
+    def posts():
+        """Each of 4,000 harmless words and 4,000 insults once, in texts of five."""
+        groups = (random.permutation(words[kind::2]).reshape(-1, 5) for kind in (0, 1))
+        return [(" ".join(own), kind) for kind, group in enumerate(groups) for own in group]
+
+    texts, toxic = zip(*(own for _ in range(4) for own in posts()))
+    model = fit_toxicity_model(documents(spark, texts), frame(spark, LABELS, [*enumerate(toxic)]))
+    texts, toxic = zip(*posts())
+    found = by_id(score_toxicity(documents(spark, texts), model))
+    assert np.mean([(found[n]["score"] >= 0.5) == own for n, own in enumerate(toxic)]) > 0.99
+
+
 def test_odd_rows(spark, model):
     rows = with_clashes(documents(spark, [*ODD_TEXTS, prose(200_000, 0)]), "score", "toxic")
     found = counted(score_toxicity(rows.union(rows), model), "doc_id", "toxic", "score")
