@@ -9,19 +9,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Tokenizing needs tens of times the memory of its input, so Spark's default of 64 MB is too much.
-BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-BATCH_BYTES = 4 << 20
+from feedweir.session import limit_batches
 
 Kernel = Callable[[pa.Array], pa.Array]
 
 
-def limit_batches(spark: SparkSession) -> None:
-    """Have Spark hand Python a few megabytes at a time, unless the user has chosen a size."""
-    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(BATCH_BYTES_SETTING, str(BATCH_BYTES))
-
-
 def per_task(
     make_kernel: Callable[[], Kernel], result_type: str, values: Column | str, pieces: int = 1
 ) -> Column:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedweir.llm.adagrad import AdaGrad
-from feedweir.llm.batches import limit_batches, per_batch, records, with_fields
+from feedweir.llm.batches import per_batch, records, with_fields
 from feedweir.llm.crf import forward_backward
 from feedweir.llm.training import sample_of_every_class
 from feedweir.llm.words import (
@@ -31,6 +31,7 @@ from feedweir.llm.words import (
     utf8,
 )
 from feedweir.scratch import stored
+from feedweir.session import limit_batches
 
 UNDETERMINED = "und"
 

@@ -16,11 +16,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedweir.llm.batches import limit_batches, per_batch, records
+from feedweir.llm.batches import per_batch, records
 from feedweir.llm.factorization import FactorizationMachine, SparseRows
 from feedweir.llm.training import labelled_sample
 from feedweir.llm.words import Ragged, Words, hash_strings, letter_words, scramble
 from feedweir.scratch import stored
+from feedweir.session import limit_batches
 
 STEM_LETTERS = (4, 6)
 HASH_BITS = 30

@@ -18,6 +18,10 @@ OWN_SESSION_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+# Work on texts needs many times the memory of its input, so Spark's default of 64 MB is too much.
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 << 20
+
 
 def get_session(
     app_name: str = "feedweir", settings: Mapping[str, str] | None = None
@@ -34,6 +38,7 @@ def configure(spark: SparkSession) -> SparkSession:
       whole document malformed.
     * Paths are listed by two tasks per core. By default Spark starts a task for each path, and
       for tables of small folders that takes ten times longer than reading them.
+    * Python gets documents in small batches, so that its memory doesn't follow a task's size.
     """
     listing_tasks = 2 * spark.sparkContext.defaultParallelism
     needed = {
@@ -43,9 +48,16 @@ def configure(spark: SparkSession) -> SparkSession:
     for key, value in needed.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
+    limit_batches(spark)
     return spark
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark hand Python a few megabytes at a time, unless the user has chosen a size."""
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, str(BATCH_BYTES))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that a shuffle feeds, before adaptive execution merges small ones."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -34,7 +34,7 @@ def write_files(files: DataFrame, folder: str, compress: bool = False) -> int:
     With `compress`, it is gzipped and `.gz` is added to the name. An existing file is never
     overwritten. Files are drafted in a hidden folder beside `folder`.
     """
-    target = Folder(files.sparkSession, folder)
+    target = Folder(configure(files.sparkSession), folder)
     target.create()
     put = partial(transfers.put_all, folder=target.path, compress=compress)
     written = on_all_cores(files.select("filename", "content")).mapInArrow(put, "new long")

@@ -35,8 +35,8 @@ GZIP_START = b"\x1f\x8b"
 # A value can't reach 2 GiB in Spark or Arrow.
 MAX_FILE_BYTES = (2 << 30) - (1 << 20)
 
-# Files are handed to Spark in batches of about this size.
-BATCH_BYTES = 16 << 20
+# Files are handed to Spark in batches of about this size. A task holds several copies of a batch.
+BATCH_BYTES = 1 << 20
 
 # A file or, with a null size, a folder that is still to be listed.
 LISTING = pa.schema({"filename": pa.string(), "size_bytes": pa.int64(), "micros": pa.int64()})
