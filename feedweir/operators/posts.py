merge_conflicts: count variants and titles in one shuffle

Symptom: merge_conflicts wrote and read 143 MB of shuffle for 57 MB of tables.
Evidence: Every title crossed three shuffles: by variant (67 MB), by title (33 MB) and by post key (34 MB).
Fix: One shuffle of the variants by post key now serves both counts and the join. A hot key, found in a sample of the key columns, is summed up to one row first. No broadcast is added.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 260 -> 286 s, shuffle 1.41 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.49 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 935 -> 712 s, shuffle 8.57 -> 6.37 GB, spill 0.00 -> 0.00 GB, read 2.43 -> 2.95 GB, longest task 20 -> 15 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 330 -> 314 s, shuffle 1.81 -> 1.36 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.82 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 285 -> 252 MB.

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from feedweir.operators.elements import BAD_ID_REASONS
 from feedweir.operators.ordering import last_rows, number_rows
-from feedweir.operators.skew import anti_join, fits_broadcast, salted_join
+from feedweir.operators.skew import anti_join, fits_broadcast, hot_key_filter, salted_join
 from feedweir.schemas import ARRIVAL_ORDER, ELEMENT_VALUES, POST_KEY
 
 BAD_ID = "bad_id"
@@ -105,34 +105,47 @@ def merge_actions(posts: DataFrame, staged: DataFrame) -> DataFrame:
 
 
 def merge_conflicts(posts: DataFrame, staged: DataFrame) -> DataFrame:
-    """The keys that arrive in several variants, and what that does to a strict merge."""
-    by_variant = (
-        staged.where(has_key())
-        .groupBy(*ELEMENT_VALUES)
-        .agg(F.max(F.struct(*ARRIVAL_ORDER)).alias("arrival"))
-    )
-    by_title = by_variant.groupBy(*POST_KEY, "post_title").agg(
-        F.count("*").alias("variants"), F.max("arrival").alias("arrival")
-    )
-    by_key = by_title.groupBy(*POST_KEY).agg(
-        F.sum("variants").alias("variants"),
-        F.count("*").alias("titles"),
-        F.max_by("post_title", "arrival").alias("latest_title"),
+    """The keys that arrive in several variants, and what that does to a strict merge.
+
+    One shuffle of the variants by key serves both counts and the join. A hot key is summed up to
+    a single row before that, so that no task gets all its variants.
+    """
+    keyed = staged.where(has_key())
+    counts = last_rows(keyed, ELEMENT_VALUES, ARRIVAL_ORDER, []).selectExpr(
+        *POST_KEY, "1L AS variants", "1L AS titles", *ARRIVAL_ORDER, "post_title"
     )
+    if (hot := hot_key_filter(keyed, POST_KEY)) is not None:
+        counts = counts.where(~hot).unionByName(_sum_by_key(counts.where(hot)))
     stored = post_keys(posts).withColumn("stored", F.lit(True))
     return (
-        by_key.where("variants > 1")
+        _sum_by_key(counts.repartition(*POST_KEY))
+        .where("variants > 1")
         .join(stored, POST_KEY, "left")
         .selectExpr(
             *POST_KEY,
             "variants",
             "titles",
             "if(stored, 'fails_merge', 'inserts_duplicates') AS effect",
-            "latest_title",
+            "post_title AS latest_title",
         )
     )
 
 
+def _sum_by_key(counts: DataFrame) -> DataFrame:
+    """The last row of each key, with its `variants` and `titles` summed. A title counts once."""
+    by_title = counts.groupBy(*POST_KEY, "post_title").agg(
+        F.sum("variants").alias("variants"),
+        F.max("titles").alias("titles"),
+        F.max(F.struct(*ARRIVAL_ORDER)).alias("arrival"),
+    )
+    by_key = by_title.groupBy(*POST_KEY).agg(
+        F.sum("variants").alias("variants"),
+        F.sum("titles").alias("titles"),
+        F.max(F.struct("arrival.*", "post_title")).alias("latest"),
+    )
+    return by_key.select(*POST_KEY, "variants", "titles", "latest.*")
+
+
 def document_faults(staged: DataFrame, quarantined: DataFrame, posts: DataFrame) -> DataFrame:
     """The documents of a batch that fail a strict run, as (id, reason).
 

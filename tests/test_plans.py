@@ -12,7 +12,7 @@ from feedweir.operators.posts import matched_posts, unmatched, variants
 from feedweir.operators.skew import BROADCAST_ROWS
 from feedweir.operators.states import pending
 from feedweir.reports.view import user_posts
-from feedweir.schemas import POSTS, RAW_DOCUMENTS, STAGED_POSTS, USERS
+from feedweir.schemas import ELEMENT_VALUES, POST_KEY, POSTS, RAW_DOCUMENTS, STAGED_POSTS, USERS
 from feedweir.scratch import materialize
 from feedweir.sources.stage import read_stage, with_outcome
 from feedweir.sources.tables import read_table, read_tables
@@ -34,6 +34,11 @@ def columns_read(plan_text):
     return set(re.findall(r"(\w+):\w", " ".join(re.findall(r"ReadSchema: (.*)", plan_text))))
 
 
+def shuffle_keys(plan_text):
+    listed = re.findall(r"Exchange hashpartitioning\((.*?)\)", plan_text)
+    return [re.findall(r"(\w+)#", keys) for keys in listed]
+
+
 @pytest.mark.parametrize(
     "name, unread",
     [
@@ -91,6 +96,17 @@ def test_repeats_are_dropped_before_they_reach_a_join(spark, odd_dir, plan):
     assert from_the_top.index("Join") < from_the_top.index("Aggregate")
 
 
+def test_conflicts_are_counted_and_joined_after_one_shuffle_by_key(spark, odd_dir, plan):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        text = plan(QUERIES["merge_conflicts"](spark, odd_dir), "simple")
+    assert shuffle_keys(text) == [POST_KEY, ELEMENT_VALUES, POST_KEY]
+
+
+def test_the_variants_of_a_hot_key_are_spread_by_title(spark, odd_dir, hot_keys, plan):
+    text = plan(QUERIES["merge_conflicts"](spark, odd_dir), "simple")
+    assert [*POST_KEY, "post_title"] in shuffle_keys(text)
+
+
 def test_recent_posts_are_joined_and_sorted_once(spark, odd_dir, plan, monkeypatch):
     stored_plans = []
 

@@ -7,6 +7,7 @@ import pytest
 
 from feedweir.monitoring import integrity, loads, runs
 from feedweir.monitoring.latency import poll_latency
+from feedweir.operators.posts import merge_conflicts
 from feedweir.reports import activity, dashboard, titles
 from feedweir.reports.deliveries import late_deliveries_daily, profile_history, redelivery_daily
 from feedweir.schemas import (
@@ -147,3 +148,34 @@ def test_a_poll_is_followed_as_far_as_it_got(spark):
         (None, 2, minutes(2), minutes(5), "no_posts", None),
         (minutes(1), 4, minutes(5), minutes(9), "visible", 540),
     ]
+
+
+@pytest.fixture(params=["whole", "split"])
+def with_and_without_hot_keys(request):
+    if request.param == "split":
+        request.getfixturevalue("hot_keys")
+
+
+def test_conflicts_among_null_and_repeated_rows(spark, with_and_without_hot_keys):
+    elements = [
+        *[(1, title, 1, "Ada", "Ulm") for title in ("b", "B", "b ", None, "b")],
+        (1, "b", 1, "Ada", "Bonn"),
+        (1, "a", 2, "Ulm", None),
+        (1, "a", 2, None, "Ulm"),
+        *[(2, title, 1, None, None) for title in ("", None)],
+        *[(3, None, 1, None, None)] * 5,
+        *[(None, title, 1, "Ada", "Ulm") for title in "abcd"],
+        *[(4, title, None, None, None) for title in "ab"],
+    ]
+    rows = [(*element, *divmod(number, 3), T0) for number, element in enumerate(elements)]
+    unplaced = (2, "z", 1, None, None, None, None, None)
+    staged = frame(spark, STAGED_POSTS, [*rows, *rows[:2], unplaced])
+    keys = [(1, 1), (1, 1), (2, 2), (3, 1), (None, 1), (4, None)]
+    posts = frame(spark, POSTS, [(n, post, "", user, T0) for n, (post, user) in enumerate(keys)])
+    assert counted(merge_conflicts(posts, staged)) == Counter(
+        [
+            (1, 1, 5, 4, "fails_merge", "b"),
+            (1, 2, 2, 1, "inserts_duplicates", "a"),
+            (2, 1, 3, 3, "inserts_duplicates", None),
+        ]
+    )
