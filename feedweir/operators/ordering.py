title_edit_history: shuffle the states of a post once

Symptom: title_edit_history wrote and read 111 MB of shuffle for 29 MB of tables.
Evidence: An anti join read feed_posts a second time and shuffled 29 MB, only to drop earlier states that have the time of the current one. The window then shuffled all states again (82 MB).
Fix: Those states are now dropped within the window's own shuffle and sort, through the new drop_ties step of OrderedRows. The join is gone, and hot keys are still cut into slices.
Effect: at 1 GB of input CPU 225 -> 182 s, shuffle 1.17 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.30 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 201 -> 134 MB; at 6 GB of input CPU 588 -> 497 s, shuffle 7.11 -> 3.66 GB, spill 0.00 -> 0.00 GB, read 2.05 -> 1.83 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 268 -> 168 MB; with hot keys, at 1 GB of input CPU 221 -> 202 s, shuffle 1.16 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.30 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 201 -> 134 MB.

@@ -117,12 +117,14 @@ class OrderedRows:
         order: Sequence[Column | str],
         *,
         distinct: bool = False,
+        drop_ties: Callable[[DataFrame], DataFrame] | None = None,
         sized_by: DataFrame | None = None,
     ) -> OrderedRows:
         """Order `rows`. Without `keys` they form one sequence.
 
-        `distinct` drops repeated rows first. `sized_by` is the table to look for hot keys in,
-        where that is cheaper to read than `rows`.
+        `distinct` drops repeated rows first. `drop_ties` is a step that chooses among rows of the
+        same key and order; for ordinary keys it shares the window's shuffle. `sized_by` is the
+        table to look for hot keys in, where that is cheaper to read than `rows`.
         """
         window = Window.partitionBy(*keys).orderBy(*order)
         if not keys:
@@ -131,6 +133,9 @@ class OrderedRows:
             whole, hot = rows, None
         else:
             whole, hot = rows.where(~is_hot), rows.where(is_hot)
+        if drop_ties is not None:
+            whole = None if whole is None else drop_ties(whole.repartition(*keys))
+            hot = None if hot is None else drop_ties(hot)
         if distinct and whole is not None:
             whole = whole.repartition(*keys).distinct()
         if hot is None:

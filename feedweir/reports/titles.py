@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedweir.functions.text import words
@@ -39,10 +39,11 @@ def title_edits(versions: DataFrame, posts: DataFrame) -> DataFrame:
 
     An earlier state with the very time of the current one doesn't count.
     """
-    current = posts.select("sl_no", "process_ts")
-    states = all_states(versions.join(current, current.columns, "left_anti"), posts)
+    states = all_states(versions, posts)
     return (
-        OrderedRows.of(states, ["sl_no"], ["process_ts"], sized_by=versions)
+        OrderedRows.of(
+            states, ["sl_no"], ["process_ts"], drop_ties=_prefer_current, sized_by=versions
+        )
         .with_stretches(["post_title"])
         .rows()
         .where("previous IS NOT NULL AND NOT previous.post_title <=> post_title")
@@ -56,3 +57,13 @@ def title_edits(versions: DataFrame, posts: DataFrame) -> DataFrame:
             "post_title AS new_title",
         )
     )
+
+
+def _prefer_current(states: DataFrame) -> DataFrame:
+    """Drop the earlier states that tie with a current one. A null `sl_no` matches nothing."""
+    has_current = F.max("is_current").over(Window.partitionBy("sl_no", "process_ts"))
+    return (
+        states.withColumn("has_current", has_current)
+        .where("is_current OR NOT has_current OR sl_no IS NULL")
+        .drop("has_current")
+    )

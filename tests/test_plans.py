@@ -107,6 +107,12 @@ def test_the_variants_of_a_hot_key_are_spread_by_title(spark, odd_dir, hot_keys,
     assert [*POST_KEY, "post_title"] in shuffle_keys(text)
 
 
+def test_title_edits_shuffle_the_states_once(spark, odd_dir, plan):
+    text = plan(QUERIES["title_edit_history"](spark, odd_dir), "simple")
+    assert shuffle_keys(text) == [["sl_no"]]
+    assert "Join" not in text and text.count("FileScan") == 2
+
+
 def test_recent_posts_are_joined_and_sorted_once(spark, odd_dir, plan, monkeypatch):
     stored_plans = []
 

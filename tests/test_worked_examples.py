@@ -179,3 +179,43 @@ def test_conflicts_among_null_and_repeated_rows(spark, with_and_without_hot_keys
             (2, 1, 3, 3, "inserts_duplicates", None),
         ]
     )
+
+
+def test_title_edits_among_tied_null_and_repeated_states(spark, with_and_without_hot_keys):
+    def states(histories):
+        rows = [
+            (sl_no, 7, title, 8, None if minute is None else minutes(minute))
+            for sl_no, history in histories.items()
+            for minute, title in history
+        ]
+        return frame(spark, POSTS, rows)
+
+    versions = {
+        1: [(0, "a"), (1, "a"), (2, None), (2, None), (3, "A"), *[(4, "tied")] * 6, (5, "a")],
+        2: [(0, "tied"), (None, "undated")],
+        3: [(0, None), (1, "")],
+        4: [(0, "tied"), (1, "tied")],
+        None: [(0, "a"), (1, "b")],
+    }
+    posts = {
+        1: [(4, "A")],
+        2: [(0, "a")],
+        3: [(None, "undated")],
+        4: [(0, "a"), (1, "b"), (1, "b")],
+        5: [(0, "a"), (1, "b")],
+        None: [(1, "c")],
+    }
+    edits = [
+        (1, 1, 2, "a", None),
+        (1, 2, 3, None, "A"),
+        (1, 3, 5, "A", "a"),
+        (3, 1, 1, None, ""),
+        (4, 1, 1, "a", "b"),
+        (5, 1, 1, "a", "b"),
+        (None, 1, 1, "a", "b"),
+        (None, 2, 1, "b", "c"),
+    ]
+    assert counted(titles.title_edits(states(versions), states(posts))) == Counter(
+        (sl_no, number, 7, 8, minutes(minute), old, new)
+        for sl_no, number, minute, old, new in edits
+    )
