post_run_lineage: sum mentions per post before the shuffle

Symptom: post_run_lineage wrote and read 50 MB of shuffle for 27 MB of tables.
Evidence: 1.4 million pairs of post and run were shuffled only to count repeats within a run (17 MB). That scattered each post's runs, so 952,470 partial sums were shuffled next (29 MB).
Fix: Repeats are counted within each entry's sorted list, so the scan tasks already sum per post and send 441,175 rows. A log that repeats an entry's id and time keeps the shuffle per run, as such entries are one run.
Effect: at 1 GB of input CPU 213 -> 204 s, shuffle 0.60 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.13 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 302 -> 185 MB; at 6 GB of input CPU 562 -> 405 s, shuffle 3.75 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.76 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 738 -> 671 MB; with hot keys, at 1 GB of input CPU 228 -> 172 s, shuffle 0.60 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.13 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 302 -> 185 MB.

@@ -148,21 +148,44 @@ def failure_causes(run_log: DataFrame) -> DataFrame:
 
 def post_run_lineage(run_log: DataFrame, posts: DataFrame) -> DataFrame:
     """For each logged post id, the successful runs that touched it and whether it is stored."""
-    mentions = run_log.where(has_status(SUCCESS)).select(
-        *LOG_ORDER, F.explode("affected_post_ids").alias("post_id")
-    )
-    per_run = mentions.where("post_id IS NOT NULL").groupBy("post_id", *LOG_ORDER).count()
+    successes = run_log.where(has_status(SUCCESS))
+    per_run = _count_listed_ids(successes)
+    # Entries with the same id and time are one run, and only a shuffle brings their lists together.
+    if not successes.groupBy(*LOG_ORDER).count().where("count > 1").isEmpty():
+        per_run = per_run.groupBy("post_id", *LOG_ORDER).agg(F.sum("count").alias("count"))
+    last_run = F.max(F.struct(*LOG_ORDER))
     per_post = per_run.groupBy("post_id").agg(
         F.sum("count").alias("mentions"),
         F.count("*").alias("runs"),
         F.min("run_timestamp").alias("first_run_ts"),
-        F.max("run_timestamp").alias("last_run_ts"),
-        F.max(F.struct(*LOG_ORDER))["log_id"].alias("last_log_id"),
+        last_run["run_timestamp"].alias("last_run_ts"),
+        last_run["log_id"].alias("last_log_id"),
     )
     stored = posts.select("post_id").distinct().withColumn("is_stored", F.lit(True))
     return per_post.join(stored, "post_id", "left").fillna({"is_stored": False})
 
 
+def _count_listed_ids(entries: DataFrame) -> DataFrame:
+    """How often each log entry lists each post id, without a shuffle.
+
+    In a sorted list, an id's `count` is the distance from its last place to that of the id before.
+    """
+    places = "sequence(0, size(ids) - 1)"
+    last_places = F.expr(f"filter({places}, i -> NOT get(ids, i) <=> get(ids, i + 1))")
+    # An inner explode or IS NOT NULL would make Spark sort each list again, to test it early.
+    return (
+        entries.select(*LOG_ORDER, F.sort_array("affected_post_ids").alias("ids"))
+        .withColumn("last_places", last_places)
+        .select("*", F.posexplode_outer("last_places").alias("nth", "place"))
+        .selectExpr(
+            "ids[place] AS post_id",
+            *LOG_ORDER,
+            "place - coalesce(get(last_places, nth - 1), -1) AS count",
+        )
+        .dropna(subset="post_id")
+    )
+
+
 def document_sync_wait(
     raw: DataFrame, run_log: DataFrame, procedure: str = SYNC_PROCEDURE
 ) -> DataFrame:

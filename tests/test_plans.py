@@ -113,6 +113,12 @@ def test_title_edits_shuffle_the_states_once(spark, odd_dir, plan):
     assert "Join" not in text and text.count("FileScan") == 2
 
 
+def test_lineage_sums_mentions_per_post_before_any_shuffle(spark, odd_dir, plan):
+    text = plan(QUERIES["post_run_lineage"](spark, odd_dir), "simple")
+    assert shuffle_keys(text) == [["post_id"], ["post_id"]]
+    assert text.count("sort_array") == 1
+
+
 def test_recent_posts_are_joined_and_sorted_once(spark, odd_dir, plan, monkeypatch):
     stored_plans = []
 

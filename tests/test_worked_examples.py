@@ -219,3 +219,40 @@ def test_title_edits_among_tied_null_and_repeated_states(spark, with_and_without
         (sl_no, number, 7, 8, minutes(minute), old, new)
         for sl_no, number, minute, old, new in edits
     )
+
+
+def lineage(spark, entries):
+    rows = [
+        (log_id, "sync", None if minute is None else minutes(minute), 1, status, None, ids, 1.0)
+        for log_id, minute, status, ids in entries
+    ]
+    posts = frame(spark, POSTS, [(1, 1, "", None, T0), (2, 1, "", 2, T0), (3, None, "", 2, T0)])
+    return counted(runs.post_run_lineage(frame(spark, RUN_LOG, rows), posts))
+
+
+def test_lineage_among_null_and_repeated_post_ids(spark):
+    entries = [
+        (9, 0, "SUCCESS", [1, None, 2, 1, None, 1]),
+        (3, 5, "SUCCESS", [1]),
+        (2, 5, "SUCCESS", [2, 1, 2]),
+        (4, 6, "SUCCESS", None),
+        (5, 6, "SUCCESS", []),
+        (6, 6, "SUCCESS", [None]),
+        (7, 7, "FAILED", [1, 4]),
+        (8, None, "SUCCESS", [3, 2, 3]),
+    ]
+    assert lineage(spark, entries) == Counter(
+        [
+            (1, 5, 3, T0, minutes(5), 3, True),
+            (2, 4, 3, T0, minutes(5), 2, False),
+            (3, 2, 1, None, None, 8, False),
+        ]
+    )
+
+
+@pytest.mark.parametrize("log_id", [1, None])
+def test_lineage_takes_entries_with_the_same_id_and_time_as_one_run(spark, log_id):
+    lists = [(0, [1, 1]), (0, [1, 1]), (0, [2, 1]), (5, [2])]
+    assert lineage(spark, [(log_id, minute, "SUCCESS", ids) for minute, ids in lists]) == Counter(
+        [(1, 5, 1, T0, T0, log_id, True), (2, 2, 2, T0, minutes(5), log_id, False)]
+    )
